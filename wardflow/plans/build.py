@@ -28,8 +28,6 @@ from wardflow.sources.records import (
 from wardflow.sources.scratch import job_folder
 from wardflow.sources.versions import MissingOutputError
 
-STAGES = ("ehr", "note", "merge", "icd")
-
 # Each cohort extract and the raw table it is taken from.
 EXTRACTS = {
     "cohort_diagnoses": "diagnosis_codes",
@@ -37,6 +35,15 @@ EXTRACTS = {
     "cohort_prescriptions": "prescriptions",
 }
 
+# The stages in running order, and the tables that each one hands on.
+STAGE_OUTPUTS = {
+    "ehr": ("daily_panel",),
+    "note": ("clean_discharge_notes",),
+    "merge": ("multimodal_panel",),
+    "icd": tuple(EXTRACTS),
+}
+STAGES = tuple(STAGE_OUTPUTS)
+
 _REPORT = "table_name string, action string, row_count bigint, patient_count bigint, admission_count bigint"
 
 
@@ -124,19 +131,19 @@ class Build(Study):
 
     def _run_stage(self, stage: str) -> str:
         steps = {
-            "ehr": {"daily_panel": self.daily_panel},
-            "note": {"clean_discharge_notes": self.notes},
-            "merge": {"multimodal_panel": self.merge_saved},
-            "icd": {name: partial(self.extract, name) for name in EXTRACTS},
-        }[stage]
+            "ehr": [self.daily_panel],
+            "note": [self.notes],
+            "merge": [self.merge_saved],
+            "icd": [partial(self.extract, name) for name in EXTRACTS],
+        }
         try:
-            side_by_side(self.spark, *steps.values())
+            side_by_side(self.spark, *steps[stage])
         except MissingOutputError as error:
             if stage != "merge":
                 raise
             log.warning("Skipping the merge, which needs the ehr and note stages first. %s", error)
             return "skipped"
-        return "reused" if all(self.actions[name] == "reused" for name in steps) else "built"
+        return "reused" if all(self.actions[name] == "reused" for name in STAGE_OUTPUTS[stage]) else "built"
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Save a table that is recomputed on every run."""

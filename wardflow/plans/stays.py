@@ -11,17 +11,7 @@ from wardflow.functions.times import elapsed_days, parse_timestamp
 from wardflow.functions.units import los_hours
 from wardflow.keys import ADMISSION, ID_NAMES, PATIENT, STAY
 from wardflow.operators.ordered import next_start
-
-# The hand-entered time fields of both record systems, and their names once they are read.
-TIME_FIELDS = {
-    "admittime": "admission_time",
-    "dischtime": "discharge_time",
-    "deathtime": "death_time",
-    "intime": "icu_in",
-    "outtime": "icu_out",
-    "dob": "birth_date",
-    "dod": "death_date",
-}
+from wardflow.sources.schemas import TIME_FIELDS
 
 LABEL_COLUMNS = [
     *STAY,

@@ -65,11 +65,16 @@ class Location:
 
     def create(self, text: str) -> None:
         """Make this file, which must be new. It appears whole or not at all."""
-        draft = self._path.suffix(f".{uuid4().hex}.draft")
-        with closing(self._fs.create(draft, False)) as stream:
+        draft = Location(self.spark, f"{self.path}.{uuid4().hex}.draft")
+        with closing(self._fs.create(draft._path, False)) as stream:
             stream.write(text.encode())
-        if self.exists() or not self._fs.rename(draft, self._path):
-            raise FileExistsError(f"{self.path} was written by another job")
+        draft.move_to(self.path)
+
+    def move_to(self, path: str) -> None:
+        """Rename this file or folder to a path that is not taken."""
+        target = Location(self.spark, path)
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise FileExistsError(f"{path} was written by another job")
 
     def make_temporary_folder(self) -> None:
         """Make this folder, which must be new, and have it removed when the application ends."""

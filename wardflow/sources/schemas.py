@@ -44,6 +44,17 @@ SCHEMAS = {
     ),
 }
 
+# The hand-entered time fields of both record systems, and their names once they are read.
+TIME_FIELDS = {
+    "admittime": "admission_time",
+    "dischtime": "discharge_time",
+    "deathtime": "death_time",
+    "intime": "icu_in",
+    "outtime": "icu_out",
+    "dob": "birth_date",
+    "dod": "death_date",
+}
+
 
 def declared_columns(table: str, *names: str) -> dict[str, str]:
     """The type of each of a raw table's columns, or of just those named."""
