@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,8 @@ from wardflow.operators.reshape import last_non_null
 DAY_PREDICTORS = ("age", "sex", *FEATURES)
 COURSE_PREDICTORS = (*DAY_PREDICTORS, *(f"average_{name}" for name in FEATURES))
 
-_WORD_SLOTS = 1 << 16
+# A word is a predictor if this share of the training texts has it, which bounds the size of the model.
+_MIN_WORD_SHARE = 0.005
 _MAX_ITERATIONS = 40
 
 # Weights of the squared coefficients against the summed log loss. Thousands of words need the larger one.
@@ -51,12 +52,13 @@ def fit_risk(training: DataFrame, numbers: Sequence[str] = (), text: bool = Fals
         return PipelineModel([adding(f"{(positives + 1) / (rows + 2)}D AS risk")])
 
     scaled = robust_scaling(training, numbers)
-    columns = scaled | {"words": WORDS} if text else scaled
+    columns = scaled | {"words": WORDS, "text_size": "ln(1 + length(text))"} if text else scaled
     stages = [adding(*(f"{expression} AS {name}" for name, expression in columns.items()))]
     inputs = list(scaled)
     if text:
-        stages.append(HashingTF(inputCol="words", outputCol="word_slots", numFeatures=_WORD_SLOTS, binary=True))
-        inputs.append("word_slots")
+        texts = max(2.0, rows * _MIN_WORD_SHARE)
+        stages.append(CountVectorizer(inputCol="words", outputCol="word_flags", minDF=texts, binary=True))
+        inputs += ["text_size", "word_flags"]
     penalty = _TEXT_PENALTY if text else _NUMBER_PENALTY
     stages += [
         VectorAssembler(inputCols=inputs, outputCol="features"),

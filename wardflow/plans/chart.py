@@ -34,8 +34,8 @@ def join_item_dictionary(events: DataFrame, dictionary: ItemDictionary, how: str
 
 def normalize_measurements(rows: DataFrame) -> DataFrame:
     """Add `value`: each row's number in its variable's unit, or null. No range check applies."""
-    variable, text, label = rows["variable"], rows["raw_value"], rows["label"]
-    number = parse_numeric(text)
+    rows = rows.withColumn("_number", parse_numeric(rows["raw_value"]))
+    variable, text, number, label = (rows[name] for name in ("variable", "raw_value", "_number", "label"))
     value = (
         F.when(variable.isin(*COMA_PARTS), gcs_component(text, rows["valuenum"]))
         .when(variable == "capillary_refill", capillary_refill_flag(text))
@@ -44,7 +44,7 @@ def normalize_measurements(rows: DataFrame) -> DataFrame:
         .when(variable == "height", height_cm(number, label))
         .otherwise(number)
     )
-    return rows.withColumn("value", value)
+    return rows.withColumn("value", value).drop("_number")
 
 
 def chart_entries(events: DataFrame, dictionary: ItemDictionary) -> DataFrame:

@@ -10,7 +10,7 @@ from wardflow.keys import ADMISSION, ADMISSION_DAY, ID_NAMES
 from wardflow.operators.counts import filter_funnel
 from wardflow.operators.dedup import dedup_keep_first, first_per_group
 from wardflow.operators.documents import concat_notes
-from wardflow.operators.selection import filter_category, filter_required_key, filter_unflagged
+from wardflow.operators.selection import filter_category, filter_required_key, filter_unflagged, project_rename
 from wardflow.plans.stays import join_admission_patient
 
 # The note categories that make up a document, in reading order. The first really ends in a space.
@@ -22,8 +22,8 @@ NOTE_MOMENT = [*ADMISSION_DAY, "record_time"]
 
 def progress_notes(notes: DataFrame) -> DataFrame:
     """The columns of the raw notes that the documents depend on, under the standard names."""
-    names = ID_NAMES | {"chartdate": "record_date", "charttime": "record_time"}
-    return notes.withColumnsRenamed(names).select("row_id", *NOTE_MOMENT, "category", "iserror", "text")
+    renamed = ID_NAMES | {"chartdate": "record_date", "charttime": "record_time"}
+    return project_rename(notes, renamed | {name: name for name in ("row_id", "category", "iserror", "text")})
 
 
 def usable_notes(notes: DataFrame) -> DataFrame:

@@ -2,12 +2,12 @@
 
 Values are never averaged: a period takes each column's last non-null value, in the order of the stays
 and then of time. The chart is reduced in steps (stay and period, admission and period, folded history),
-so stays are joined to periods rather than to chart rows, and the only window sees one row per day.
+so the join and the windows see one row per stay and period, however densely a patient was charted.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.features import (
@@ -23,7 +23,6 @@ from wardflow.features import (
 from wardflow.functions.coma import choices_literal, gcs_total, label_to_score
 from wardflow.functions.times import to_day, to_hour
 from wardflow.keys import ADMISSION, ADMISSION_DAY, STAY, STAY_DAY
-from wardflow.operators.dedup import sort_key
 from wardflow.operators.frames import quoted
 from wardflow.operators.history import collapse_history
 from wardflow.operators.reshape import last_non_null, one_hot
@@ -92,9 +91,14 @@ def fill_gaps(panel: DataFrame, normal_values: Mapping[str, float] = NORMAL_VALU
 
 
 def _across_stays(stays: DataFrame, periods: DataFrame, period: str, columns: Sequence[str]) -> DataFrame:
-    """Label the periods, and where several stays of an admission share one, let the later stay prevail."""
-    labelled = join_stay_events(stays, periods)
-    return last_non_null(labelled, [*ADMISSION, period], columns, sort_key("icu_in", "stay_id"))
+    """Label the periods, and where several stays of an admission share one, let the later stay prevail.
+
+    Numbering those stays first keeps the order a plain integer, which allows a compiled hash aggregate.
+    """
+    keys = [*ADMISSION, period]
+    by_entry = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("icu_in"), "stay_id")
+    labelled = join_stay_events(stays, periods).withColumn("stay_order", F.row_number().over(by_entry))
+    return last_non_null(labelled, keys, columns, "stay_order")
 
 
 def _with_coma_total(

@@ -1,0 +1,9 @@
+-- uses: valued_chart_rows
+SELECT
+    patient_id, admission_id, stay_id, record_time,
+    arg_max(reading, row_id) FILTER (variable = 'systolic_bp') AS systolic_bp,
+    arg_max(reading, row_id) FILTER (variable = 'mean_bp') AS mean_bp,
+    arg_max(reading, row_id) FILTER (variable = 'diastolic_bp') AS diastolic_bp
+FROM valued_chart_rows
+WHERE placed AND variable IN ('systolic_bp', 'mean_bp', 'diastolic_bp')
+GROUP BY ALL

@@ -1,0 +1,6 @@
+-- uses: normalized_readings
+SELECT
+    patient_id, admission_id, stay_id, record_time,
+    (value = 0)::INT AS "capillary_refill->0.0", (value = 1)::INT AS "capillary_refill->1.0"
+FROM normalized_readings
+WHERE variable = 'capillary_refill'
