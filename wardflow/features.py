@@ -72,12 +72,14 @@ class Settings:
     one_hot: keep the coma scale as text and turn the categorical features into indicators.
     horizon_days: how soon after an ICU exit a return or a death counts as a readmission.
     features: the feature columns, in order.
+    merged_features: the features or single indicator columns that the merged table keeps; None for all.
     """
 
     window: int = 7
     one_hot: bool = False
     horizon_days: int = 30
     features: tuple[str, ...] = FEATURES
+    merged_features: tuple[str, ...] | None = None
 
     def __post_init__(self) -> None:
         if self.window < 0:

@@ -100,10 +100,11 @@ class Build(Study):
         inputs = ("daily_panel", "clean_discharge_notes")
 
         def build() -> DataFrame:
-            return merge_panel_and_notes(*(self.table(name).read() for name in inputs))
+            panel, notes = (self.table(name).read() for name in inputs)
+            return merge_panel_and_notes(panel, notes, self.settings.merged_features)
 
-        order = ["record_id", "record_date", "note_time"]
-        return self._saved("multimodal_panel", self._saved_state(*inputs), build, order)
+        basis = self._saved_state(*inputs) | {"merged_features": self.settings.merged_features}
+        return self._saved("multimodal_panel", basis, build, order=["record_id", "record_date", "note_time"])
 
     def extract(self, name: str) -> DataFrame:
         """One of `EXTRACTS`, for the admissions of the saved merged table."""
@@ -175,7 +176,7 @@ class Build(Study):
     def report(self, *names: str) -> DataFrame:
         """Log and return the counts of these tables as read back, or of all that were built or reused."""
         tables = {name: self.table(name).read() for name in names or self.actions}
-        counts = {name: sizes for name, *sizes in cohort_summary(tables).collect()}
+        counts = {name: sizes for name, *sizes in cohort_summary(tables).collect()} if tables else {}
         rows = [(name, self.actions[name], *counts[name]) for name in tables]
         for row, table in zip(rows, tables.values(), strict=True):
             log.info("%s %s: %d rows, %d patients, %d admissions, %d columns", *row, len(table.columns))

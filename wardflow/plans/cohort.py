@@ -1,5 +1,7 @@
 """The merged cohort: admissions that have both a daily series and a discharge note."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,19 +35,21 @@ def join_notes_panel(notes: DataFrame, panel: DataFrame) -> DataFrame:
     return panel.join(notes.withColumnRenamed("record_time", "note_time"), ADMISSION)
 
 
-def merge_panel_and_notes(panel: DataFrame, notes: DataFrame) -> DataFrame:
+def merge_panel_and_notes(panel: DataFrame, notes: DataFrame, features: Sequence[str] | None = None) -> DataFrame:
     """One row per note and daily row, with an admission's text stored once.
 
     The earliest note's text stands on the earliest day, and every other row has ''. Other notes lose
-    their text before the join, so no text is ever shuffled once per day.
+    their text before the join, so no text is ever shuffled once per day. `features` narrows the panel to
+    some of its features or indicator columns.
     """
-    leading = ["record_id", "patient_id", "record_date", "admission_id"]
-    rest = [name for name in panel.columns if name not in leading]
+    leading = ["record_id", "patient_id", "record_date", "admission_id", *PANEL_LABELS]
+    if features is None:
+        features = [name for name in panel.columns if name not in leading]
     notes = keep_on_first_row(filter_required_key(notes, *ADMISSION), ADMISSION, "text", ["record_time", "text"])
     days = panel.withColumn("record_id", record_id())
     days = days.withColumn("first_date", F.min("record_date").over(Window.partitionBy("record_id")))
     merged = join_notes_panel(notes, days).withColumn("text", F.expr("if(record_date = first_date, text, '')"))
-    return project_features(merged, leading, [*rest, "note_time", "text"])
+    return project_features(merged, leading, [*features, "note_time", "text"])
 
 
 def semi_join_cohort(df: DataFrame, cohort: DataFrame) -> DataFrame:

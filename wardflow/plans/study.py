@@ -72,7 +72,7 @@ class Study:
         return cleaned_notes(self.raw("discharge_notes"))
 
     def multimodal_panel(self) -> DataFrame:
-        return merge_panel_and_notes(self.daily_panel(), self.notes())
+        return merge_panel_and_notes(self.daily_panel(), self.notes(), self.settings.merged_features)
 
     def legacy_labelled_notes(self) -> DataFrame:
         return labelled_notes(*map(self.raw, LEGACY_SOURCES))

@@ -1,13 +1,13 @@
 """Headered CSV exports, read by column name.
 
-The dialect is the usual one for database exports: UTF-8, commas, text in double quotes with inner
-quotes doubled, and an empty field for null. Spark binds a CSV schema by position, so each file's
-header is looked at first and files that share a layout are scanned together.
+The dialect is the usual one for database exports: UTF-8, commas, text in double quotes with inner quotes
+doubled, and an empty field for null. Spark binds a CSV schema by position, so each file's header is
+looked at first and files that share a layout are scanned together.
 """
 
 import csv
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
@@ -17,37 +17,36 @@ from pyspark.sql import functions as F
 from wardflow.functions.numbers import nan_as_null
 from wardflow.functions.times import parse_timestamp
 from wardflow.operators.frames import quoted, union_all
+from wardflow.operators.ordered import running
 from wardflow.sources.files import Location
 from wardflow.sources.scratch import materialize
 
+# Spark reads a multi-line file in one task. Beyond this size it pays to split it and regroup its lines.
+MAX_UNSPLIT_BYTES = 1 << 30
+
 _HEADER_BYTES = 64 * 1024
 _HEADER_READERS = 16
+_DIALECT = {"escape": '"', "mode": "FAILFAST"}
 
-Paths = str | Sequence[str]
+# Where a record lies: its file, the split of that file, and a number that counts up within the split.
+_POSITION = {
+    "_file": "_metadata.file_path",
+    "_split": "_metadata.file_block_start",
+    "_serial": "monotonically_increasing_id()",
+}
 
+Paths = str | Sequence[str]
 
-class Layout(NamedTuple):
-    """What a file's first line tells: its column names, in lower case, and how its lines end."""
 
+class _Layout(NamedTuple):
     names: tuple[str, ...]
     line_end: str
+    worth_splitting: bool
 
-
-def csv_layouts(spark: SparkSession, paths: Paths) -> dict[Layout, list[str]]:
-    """The non-empty files at or below `paths`, grouped by layout."""
-    roots = [paths] if isinstance(paths, str) else paths
-    files = [file for root in roots for file in Location(spark, root).data_files()]
-    with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        headers = pool.map(lambda file: Location(spark, file).head(_HEADER_BYTES).partition(b"\n")[0], files)
-    layouts = defaultdict(list)
-    for file, header in zip(files, headers, strict=True):
-        if header:
-            names = next(csv.reader([header.decode("utf-8-sig")]))
-            line_end = "\r\n" if header.endswith(b"\r") else "\n"
-            layouts[Layout(tuple(name.strip().lower() for name in names), line_end)].append(file)
-    if not layouts:
-        raise FileNotFoundError(f"There is no CSV file with a header in {paths}")
-    return layouts
+    @property
+    def fields(self) -> str:
+        """A schema that takes every field as text, named by its position."""
+        return ", ".join(f"_{index} string" for index in range(len(self.names)))
 
 
 def scan_csv(
@@ -55,29 +54,30 @@ def scan_csv(
     paths: Paths,
     columns: Mapping[str, str],
     multiline: bool = False,
+    optional: Collection[str] = (),
     keep_extra: bool = False,
     line_no: str | None = None,
 ) -> DataFrame:
     """Read `columns`, a mapping from name to type, whatever their order and case in each file.
 
-    A missing column fails at once, and an unreadable id, date or time fails the job that reads it.
-    Undeclared columns are ignored, or with `keep_extra` passed on as text. `line_no` names a declared
-    column that holds the line order; where the files do not have it, it is counted from 1, without
-    gaps, through the files in name order.
+    A missing column fails at once unless it is `optional`, and an unreadable id, date or time fails the
+    job that reads it. Undeclared columns are ignored, or with `keep_extra` passed on as text. `line_no`
+    names a declared column that holds the order of the records; where the files do not have it, it is
+    counted from 1, without gaps, through the files in name order.
     """
-    layouts = csv_layouts(spark, paths)
+    layouts = _layouts(spark, paths)
     count_lines = line_no is not None and any(line_no not in layout.names for layout in layouts)
-    needed = {name: kind for name, kind in columns.items() if not (count_lines and name == line_no)}
+    declared = {name: kind for name, kind in columns.items() if not (count_lines and name == line_no)}
     scans = []
     for layout, files in layouts.items():
-        if missing := [name for name in needed if name not in layout.names]:
+        if missing := [name for name in declared if name not in layout.names and name not in optional]:
             raise ValueError(f"{files[0]} lacks the column(s) {', '.join(missing)}")
-        wanted = dict.fromkeys(filter(None, layout.names), "string") | needed if keep_extra else needed
-        fields = [_typed(f"_{layout.names.index(name)}", name, kind) for name, kind in wanted.items()]
-        positions = _position_columns() if count_lines else []
-        scans.append(_scan_text_fields(spark, files, layout, multiline).select(*fields, *positions))
+        wanted = dict.fromkeys(filter(None, layout.names), "string") | declared if keep_extra else declared
+        typed = [_typed(layout, name, kind).alias(name) for name, kind in wanted.items()]
+        fields = _scan_fields(spark, files, layout, multiline)
+        scans.append(fields.select(*typed, *(_POSITION if count_lines else ())))
     rows = union_all(scans)
-    return _number_lines(rows, line_no) if count_lines else rows
+    return _number_records(rows, line_no) if count_lines else rows
 
 
 def scan_csv_multiline(spark: SparkSession, paths: Paths, columns: Mapping[str, str]) -> DataFrame:
@@ -90,45 +90,93 @@ def scan_csv_ordered(spark: SparkSession, paths: Paths, columns: Mapping[str, st
     return scan_csv(spark, paths, {"line_no": "bigint", **columns}, line_no="line_no")
 
 
-def _scan_text_fields(spark: SparkSession, files: list[str], layout: Layout, multiline: bool) -> DataFrame:
-    # Unless it is told how lines end, the multi-line parser rewrites line ends inside quoted text.
-    options = {"multiLine": True, "lineSep": layout.line_end} if multiline else {}
-    schema = ", ".join(f"_{index} string" for index in range(len(layout.names)))
-    return spark.read.options(header=True, escape='"', mode="FAILFAST", **options).schema(schema).csv(files)
+def _layouts(spark: SparkSession, paths: Paths) -> dict[_Layout, list[str]]:
+    roots = [paths] if isinstance(paths, str) else paths
+    files = [file for root in roots for file in Location(spark, root).data_files()]
+    with ThreadPoolExecutor(_HEADER_READERS) as pool:
+        found = pool.map(lambda file: _layout_of(Location(spark, file)), files)
+    layouts = defaultdict(list)
+    for file, layout in zip(files, found, strict=True):
+        if layout:
+            layouts[layout].append(file)
+    if not layouts:
+        raise FileNotFoundError(f"There is no CSV file with a header in {paths}")
+    return layouts
+
+
+def _layout_of(file: Location) -> _Layout | None:
+    header = file.head(_HEADER_BYTES).partition(b"\n")[0]
+    if not header:
+        return None
+    return _Layout(
+        names=tuple(name.strip().lower() for name in next(csv.reader([header.decode("utf-8-sig")]))),
+        line_end="\r\n" if header.endswith(b"\r") else "\n",
+        worth_splitting=file.size() > MAX_UNSPLIT_BYTES and not file.path.endswith(".gz"),
+    )
+
 
+def _with_position(scan: DataFrame) -> DataFrame:
+    return scan.selectExpr("*", *(f"{value} AS {name}" for name, value in _POSITION.items()))
 
-def _typed(field: str, name: str, kind: str) -> Column:
-    text = F.col(field)
+
+def _scan_fields(spark: SparkSession, files: list[str], layout: _Layout, multiline: bool) -> DataFrame:
+    reader = spark.read.options(header=True, **_DIALECT).schema(layout.fields)
+    if multiline and not layout.worth_splitting:
+        # Unless it is told how records end, the parser rewrites the line ends inside quoted text.
+        return _with_position(reader.options(multiLine=True, lineSep=layout.line_end).csv(files))
+    if multiline:
+        odd_quotes = F.expr("""(octet_length(value) - octet_length(replace(value, '"'))) % 2""")
+        lines = _with_position(spark.read.text(files, lineSep="\n")).withColumn("toggle", odd_quotes)
+        if not lines.where("toggle = 1").isEmpty():
+            return _regroup_lines(lines, layout)
+    return _with_position(reader.csv(files))
+
+
+def _regroup_lines(lines: DataFrame, layout: _Layout) -> DataFrame:
+    """Put the lines of each record together again, wherever the file was split.
+
+    A line with an odd number of quotes toggles between inside and outside a text. So the n-th record that
+    spans lines runs from toggle 2n - 1 to toggle 2n, and every other line is a record by itself.
+    """
+    counts = {"toggles": F.col("toggle"), "line": F.lit(1)}
+    counted = running(lines, ["_file"], ["_split", "_serial"], F.col("_split"), "sum", counts)
+    record = F.expr("if(toggle = 1 OR toggles % 2 = 1, -((toggles + 1) div 2), line)")
+    joined = F.expr(r"array_join(sort_array(collect_list(struct(line, value))).value, '\n')")
+    records = (
+        counted.where("line > 1")
+        .groupBy("_file", record)
+        .agg(F.min("_split").alias("_split"), F.min("line").alias("line"), F.btrim(joined, F.lit("\r")).alias("text"))
+        .where("text != ''")
+    )
+    serial = F.row_number().over(Window.partitionBy("_file", "_split").orderBy("line"))
+    parsed = records.withColumns({"_serial": serial, "fields": F.from_csv("text", layout.fields, _DIALECT)})
+    return parsed.select("fields.*", *_POSITION)
+
+
+def _typed(layout: _Layout, name: str, kind: str) -> Column:
+    if name not in layout.names:
+        return F.lit(None).cast(kind)
+    text = F.col(f"_{layout.names.index(name)}")
     if kind == "string":
-        value = text
-    elif kind == "double":
-        value = nan_as_null(text.try_cast(kind))
-    elif kind in ("date", "timestamp_ntz"):
-        value = parse_timestamp(text, strict=True).cast(kind)
-    else:
-        failure = F.raise_error(F.concat(F.lit(f"Unreadable {name}: "), text))
-        value = F.coalesce(text.try_cast(kind), F.when(F.isnotnull(text), failure))
-    return value.alias(name)
-
-
-def _position_columns() -> list[Column]:
-    return [
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_serial"),
-    ]
-
-
-def _number_lines(rows: DataFrame, line_no: str) -> DataFrame:
+        return text
+    if kind == "double":
+        return nan_as_null(text.try_cast(kind))
+    if kind in ("date", "timestamp_ntz"):
+        return parse_timestamp(text, strict=True).cast(kind)
+    failure = F.raise_error(F.concat(F.lit(f"Unreadable {name}: "), text))
+    return F.coalesce(text.try_cast(kind), F.when(F.isnotnull(text), failure))
+
+
+def _number_records(rows: DataFrame, line_no: str) -> DataFrame:
     """Turn positions within file splits into one gapless count, without sorting the rows.
 
-    Serial numbers are consecutive within a split but differ from scan to scan, so the scan is saved
-    first. The running total then covers one row per split, which is as small as the file listing.
+    Serial numbers are consecutive within a split but differ from scan to scan, so the scan is saved first.
+    The running total then covers one row per split, which is no more than the file listing itself.
     """
     rows = materialize(rows)
     split = ["_file", "_split"]
-    splits = rows.groupBy(*split).agg(F.count("*").alias("lines"), F.max("_serial").alias("last_serial"))
-    lines_so_far = F.sum("lines").over(Window.orderBy(*split))
-    shifts = materialize(splits.select(*split, (lines_so_far - F.col("last_serial")).alias("_shift")))
-    data = [quoted(name) for name in rows.columns if name not in (*split, "_serial")]
+    splits = rows.groupBy(*split).agg(F.count("*").alias("records"), F.max("_serial").alias("last_serial"))
+    records_so_far = F.sum("records").over(Window.orderBy(*split))
+    shifts = materialize(splits.select(*split, (records_so_far - F.col("last_serial")).alias("_shift")))
+    data = [quoted(name) for name in rows.columns if name not in _POSITION]
     return rows.join(shifts, split).selectExpr(f"_serial + _shift AS {quoted(line_no)}", *data)

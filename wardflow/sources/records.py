@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.sources.csv import scan_csv
 from wardflow.sources.files import Location
-from wardflow.sources.parquet import scan_parquet
+from wardflow.sources.parquet import scan_parquet, sink_parquet
 from wardflow.sources.schemas import SCHEMAS, declared_columns
 from wardflow.sources.standard_items import STANDARD_ITEMS, standard_items, with_standard_choices
 
@@ -27,6 +27,17 @@ LEGACY_FILES = {"legacy_patients": "PATIENTS", "legacy_admissions": "ADMISSIONS"
 # The tables that are extracted with all their columns, declared or not.
 _PASSED_THROUGH = ("diagnosis_codes", "procedure_codes", "prescriptions")
 
+# Columns that no built table depends on, and that a delivery may therefore leave out.
+_OPTIONAL_COLUMNS = {
+    "patients": ("anchor_year",),
+    "admissions": ("admission_type", "insurance"),
+    "icu_stays": ("first_careunit", "last_careunit"),
+    "chart_events": ("caregiver_id", "storetime", "valueuom"),
+    "discharge_notes": ("note_id", "note_type", "note_seq", "storetime"),
+    "legacy_admissions": ("admission_type", "diagnosis"),
+    "legacy_notes": ("storetime", "description"),
+}
+
 
 class ParquetRecords:
     """Raw tables kept as `<folder>/<table>.parquet`."""
@@ -36,13 +47,13 @@ class ParquetRecords:
         self.folder = folder
 
     def read(self, table: str) -> DataFrame:
-        return scan_parquet(self.spark, self._path(table), SCHEMAS[table])
+        return scan_parquet(self.spark, self.path(table), SCHEMAS[table])
 
     def signature(self, table: str) -> str:
         """A digest that changes whenever the table's files do."""
-        return Location(self.spark, self._path(table)).signature()
+        return Location(self.spark, self.path(table)).signature()
 
-    def _path(self, table: str) -> str:
+    def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
 
@@ -67,6 +78,7 @@ class CsvRecords:
             self._locate(table).path,
             columns,
             multiline=True,
+            optional=_OPTIONAL_COLUMNS.get(table, ()),
             keep_extra=table in _PASSED_THROUGH,
             line_no="row_id" if "row_id" in columns else None,
         )
@@ -78,6 +90,13 @@ class CsvRecords:
             return repr(STANDARD_ITEMS)
         return location.signature()
 
+    def land(self, folder: str) -> ParquetRecords:
+        """Convert every table to Parquet in a new folder, so that later jobs need not parse CSV again."""
+        landed = ParquetRecords(self.spark, folder)
+        for table in self.paths:
+            sink_parquet(self.read(table), landed.path(table))
+        return landed
+
     def _read_items(self) -> DataFrame:
         location = self._locate("chart_items")
         if not location.exists():
