@@ -26,13 +26,13 @@ BAD_TIMES = [
     "2150-03-05 10:00:00.5",
 ]
 ODD_NUMBERS = [None, "", " ", "err", "98F", "72d", "1_0", "12,5", "NaN", "inf", "1e999", "1e", ".", "0x1F", "７２"]
-ODD_NUMBERS += [" +7.25e1\t", "-0", ".5", "64.", "1e9", "1.015", "65", "80\n", "80 ", 'a "b", c\\\r\nd']
+ODD_NUMBERS += [" +7.25e1\t", "-0", ".5", "64.", "1e9", "1.015", "65", "80\n", "80\u2028", 'a "b", c\\\r\nd']
 PHRASES = [
     "Name: ___ Unit No: ___\r\nAdmission Date: ___ Discharge Date: ___\nDate of Birth: ___ Sex: F",
     'BP 120/80, T=98.6! Said "fine", then\\left.',
     "_-_-_ a__b a___b",
-    "Café café m² İ ΟΔΟΣ 😀 中文",
-    " wide space\x1f\x85​",
+    "Café cafe\u0301 m² İ ΟΔΟΣ 😀 中文",
+    "\u00a0wide\u2003space\x1f\x85\u200b",
     "  ",
     "",
 ]

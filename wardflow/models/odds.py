@@ -1,15 +1,22 @@
-"""Adjusted odds ratios from a ridge-penalised logistic regression."""
+"""Adjusted odds ratios from a ridge-penalised logistic regression.
+
+The coefficients are the result here, so they must be exact. Newton's method gets there in a handful of
+passes, each one aggregate over the rows, where MLlib's solver needs dozens and stops digits short.
+"""
 
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Row
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.operators.frames import literal_rows, quoted
 
+# The error that remains after a Newton step is about the square of that step.
+_LAST_STEP = 1e-6
+_MAX_PASSES = 100
+
 
 def odds_ratios(rows: DataFrame, predictors: Sequence[str]) -> DataFrame:
     """The odds ratio of `label` per standard deviation of each predictor, and the intercept's odds.
@@ -26,23 +33,55 @@ def odds_ratios(rows: DataFrame, predictors: Sequence[str]) -> DataFrame:
         F.expr("min(value) < max(value) AS varies"),
     )
     facts = {row.term: row for row in summary.collect()}
-    varying = {term: row for term, row in facts.items() if row.varies and 0 < row.deviation < math.inf}
+    scores = {
+        term: f"coalesce(({quoted(term)} - {row.mean}D) / {row.deviation}D, 0D)"
+        for term, row in facts.items()
+        if term != "label" and row.varies and 0 < row.deviation < math.inf
+    }
 
     ratios = dict.fromkeys(["intercept", *predictors])
-    if "label" in varying:
-        coefficients = _fit(rows, varying["label"], [varying[term] for term in predictors if term in varying])
+    if "label" in facts and facts["label"].varies:
+        terms = {"intercept": "1D"} | scores
+        examples = rows.selectExpr("label", f"array({', '.join(terms.values())}) AS x")
+        coefficients = dict(zip(terms, _minimise(examples, len(terms)), strict=True))
         ratios = {term: math.exp(coefficients.get(term, 0.0)) for term in ratios}
     observed = {"intercept" if term == "label" else term: row.observed for term, row in facts.items()}
     lines = [(term, observed.get(term, 0), ratio) for term, ratio in ratios.items()]
     return literal_rows(rows.sparkSession, lines, "term string, observed_count bigint, odds_ratio double")
 
 
-def _fit(rows: DataFrame, label: Row, predictors: Sequence[Row]) -> dict[str, float]:
-    if not predictors:
-        return {"intercept": math.log(label.mean / (1 - label.mean))}
-    scores = [F.expr(f"coalesce(({quoted(p.term)} - {p.mean}D) / {p.deviation}D, 0D)") for p in predictors]
-    examples = rows.select("label", array_to_vector(F.array(*scores)).alias("features"))
-    # MLlib minimises the mean loss, so the penalty on the summed loss is divided by the number of rows.
-    regression = LogisticRegression(regParam=1 / label.observed, standardization=False, tol=1e-12, maxIter=500)
-    model = regression.fit(examples)
-    return {"intercept": model.intercept} | dict(zip((p.term for p in predictors), model.coefficients, strict=True))
+def _minimise(examples: DataFrame, size: int) -> np.ndarray:
+    """Newton's method from zero. A step that overshoots is halved until it does not."""
+    penalty = np.diag([0.0] + [1.0] * (size - 1))
+    accepted, step, least_loss = np.zeros(size), np.zeros(size), math.inf
+    for _ in range(_MAX_PASSES):
+        weights = accepted - step
+        loss, gradient, hessian = _log_loss(examples, weights)
+        loss += weights @ penalty @ weights / 2
+        if loss > least_loss and not math.isclose(loss, least_loss):
+            step /= 2
+            continue
+        accepted, least_loss = weights, loss
+        step = np.linalg.solve(hessian + penalty, gradient + penalty @ weights)
+        if np.abs(step).max() < _LAST_STEP:
+            return accepted - step
+    raise ArithmeticError(f"The logistic regression did not converge in {_MAX_PASSES} passes")
+
+
+def _log_loss(examples: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The summed log loss at `weights`, with its gradient and Hessian: one aggregate row per coefficient."""
+    literal = ", ".join(f"{weight}D" for weight in weights)
+    margin = f"aggregate(zip_with(x, array({literal}), (a, b) -> a * b), 0D, (a, b) -> a + b)"
+    terms = examples.selectExpr("*", f"{margin} AS margin").selectExpr(
+        "*",
+        "1 / (1 + exp(-margin)) AS p",
+        "greatest(margin, 0) + log1p(exp(-abs(margin))) - label * margin AS loss",
+    )
+    curvature = ", ".join(f"sum(p * (1 - p) * own * x[{other}])" for other in range(len(weights)))
+    sums = (
+        terms.selectExpr("*", "posexplode(x) AS (term, own)")
+        .groupBy("term")
+        .agg(F.sum("loss"), F.expr("sum((p - label) * own)"), F.expr(f"array({curvature})"))
+    )
+    _, losses, gradient, hessian = zip(*sorted(sums.collect()), strict=True)
+    return losses[0], np.array(gradient), np.array(hessian)

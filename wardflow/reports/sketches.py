@@ -71,8 +71,9 @@ def frequent_drugs(prescriptions: DataFrame, one_in: int = 200) -> DataFrame:
         .groupBy("merge_group")
         .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(drug_name, {_TRACKED_NAMES}) AS names"))
     )
-    merged = groups.selectExpr(
-        "sum(rows) AS total_rows", f"approx_top_k_combine(names, {_TRACKED_NAMES}) AS names"
+    # Grouping by a constant gives no row for empty input, where merging zero sketches would fail.
+    merged = groups.groupBy(F.lit("all")).agg(
+        F.sum("rows").alias("total_rows"), F.expr(f"approx_top_k_combine(names, {_TRACKED_NAMES}) AS names")
     )
     top = merged.selectExpr("total_rows", f"inline(approx_top_k_estimate(names, {_TRACKED_NAMES}))")
     return top.where(f"count * {one_in} >= total_rows").selectExpr(
