@@ -9,6 +9,7 @@ import random
 from datetime import datetime, timedelta
 
 START = datetime(2150, 3, 1)
+NEVER = datetime(9999, 12, 31)
 LONG_TERM_PATIENT = 2**40 + 4
 
 BAD_TIMES = [
@@ -109,7 +110,8 @@ class _Hospital:
         rows = []
         for number in range(45):
             arrival, discharge = self.span(self.time())
-            times = {"admittime": arrival, "dischtime": discharge, "deathtime": self.maybe(self.time_text(self.time()), 0.7)}
+            death = self.maybe(self.time_text(self.time()), 0.7)
+            times = {"admittime": arrival, "dischtime": discharge, "deathtime": death}
             ids = self.parent(patients) if number else {"subject_id": LONG_TERM_PATIENT}
             rows.append(ids | times | {"row_id": number, "hadm_id": 2**33 + number})
         return rows
@@ -173,7 +175,7 @@ class _Hospital:
         rows = []
         for number in range(400):
             start = self.time(30)
-            stop = self.pick([start + timedelta(days=days) for days in (-1, 0, 0.25, 1, 2, 17)] + [datetime(9999, 12, 31)])
+            stop = self.pick([start + timedelta(days=days) for days in (-1, 0, 0.25, 1, 2, 17)] + [NEVER])
             rows.append(
                 self.parent(admissions, "hadm_id")
                 | {"pharmacy_id": self.maybe(number // 2), "starttime": self.maybe(start), "stoptime": self.maybe(stop)}

@@ -11,7 +11,7 @@ from wardflow.__main__ import main
 from wardflow.crosscheck import expected_sql
 from wardflow.features import Settings
 from wardflow.plans import jobs
-from wardflow.plans.build import Build, build_from_csv, build_legacy_from_csv
+from wardflow.plans.build import Build, build_from_csv, build_legacy_from_csv, open_study
 from wardflow.sources.parquet import SavedTable
 from wardflow.sources.records import LEGACY_FILES, NOTE_FILES, RECORD_FILES, CsvRecords, ParquetRecords
 from wardflow.sources.schemas import declared_columns
@@ -90,7 +90,10 @@ def test_a_stopped_build_resumes_and_changed_settings_rebuild(spark, awkward_dir
         assert built == {"daily_panel"}
         assert_matches_sql(result, awkward_dir, expected_sql(statement))
     assert files_below(tmp_path / "wide_chart_events") == finished
+    assert open_study(spark, awkward_dir, str(tmp_path)).settings == Settings(window=3)
     assert panel(window=3, one_hot=True)[1] == {"wide_chart_events", "daily_panel"}
+    with pytest.raises(ValueError, match="numeric"):
+        open_study(spark, awkward_dir, str(tmp_path))
 
 
 def test_changed_raw_files_are_never_served_stale(spark, tmp_path):
@@ -109,7 +112,8 @@ def test_full_build_from_csv(spark, awkward_dir, delivery, tmp_path):
     report = build_from_csv(spark, delivery, delivery, str(tmp_path), log_file=str(log))
     assert_matches_sql(report.drop("action"), awkward_dir, expected_sql("build_counts"))
     assert "multimodal_panel built" in log.read_text()
-    assert_matches_sql(SavedTable(spark, f"{tmp_path}/multimodal_panel").read(), awkward_dir, expected_sql("multimodal_panel"))
+    merged = SavedTable(spark, f"{tmp_path}/multimodal_panel").read()
+    assert_matches_sql(merged, awkward_dir, expected_sql("multimodal_panel"))
     prescriptions = SavedTable(spark, f"{tmp_path}/cohort_prescriptions").read()
     assert_same_rows(prescriptions.select("site").distinct(), [("007",)])
     assert_matches_sql(prescriptions.drop("site"), awkward_dir, expected_sql("cohort_prescriptions"))

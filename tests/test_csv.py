@@ -1,4 +1,4 @@
-"""CSV round trips. The files are written by Python's csv module, and their texts are made up for the tests."""
+"""Reading CSV. The files are written by Python's csv module, and their texts are made up for the tests."""
 
 import gzip
 import random
@@ -95,7 +95,10 @@ def test_landing_notes_of_both_systems(spark, tmp_path):
     legacy = write_csv(tmp_path / "l.csv", [(*ids, "category", "row_id"), (2, 3, None, "", "Physician ", 9)])
     assert_same_rows(
         land_notes(spark, discharge, legacy, str(tmp_path / "out")),
-        [("discharge_notes", "N1", 1, None, at(0), None, "a\r\nb"), ("legacy_notes", "9", 2, 3, None, "Physician ", None)],
+        [
+            ("discharge_notes", "N1", 1, None, at(0), None, "a\r\nb"),
+            ("legacy_notes", "9", 2, 3, None, "Physician ", None),
+        ],
     )
 
 

@@ -42,7 +42,8 @@ def plain_cleaning(text: str) -> str:
         for char in "".join(re.split("_{3,}", text))
         if unicodedata.category(char)[0] in "LN" or char.isspace() or char in "_.,!?;"
     ]
-    return " ".join("".join(kept).lower().split()).replace("name unit no admission date discharge date date of birth ", "")
+    words = " ".join("".join(kept).lower().split())
+    return words.replace("name unit no admission date discharge date date of birth ", "")
 
 
 def test_clean_text(check):
@@ -104,11 +105,10 @@ def test_times_ignore_daylight_saving(check):
 
 
 def test_mortality_reads_a_bare_date_as_midnight(check):
-    def both(date, time):
-        unit = unit_mortality(date, time, *(F.lit(str(t)).cast("timestamp_ntz") for t in (at(hours=10), at(4, hours=9))))
-        stay = (F.lit(str(t)).cast("timestamp_ntz") for t in (at(hours=8), at(9, hours=12)))
-        return F.array(unit, hospital_mortality(date, time, *stay))
+    def both(date, time, icu_in, icu_out, arrival, discharge):
+        return F.array(unit_mortality(date, time, icu_in, icu_out), hospital_mortality(date, time, arrival, discharge))
 
+    stay = at(hours=10), at(4, hours=9), at(hours=8), at(9, hours=12)
     cases = [
         (None, None, [0, 0]),
         (at(0), None, [0, 0]),
@@ -117,7 +117,7 @@ def test_mortality_reads_a_bare_date_as_midnight(check):
         (None, at(9, hours=12), [0, 1]),
         (at(10), None, [0, 0]),
     ]
-    check(both, ["timestamp_ntz"] * 2, cases)
+    check(both, ["timestamp_ntz"] * 6, [(date, time, *stay, labels) for date, time, labels in cases])
 
 
 def test_age_is_capped_at_both_ends(check):

@@ -5,7 +5,7 @@ import pytest
 from tests.support import assert_matches_sql, assert_same_rows, at, raw_table
 from wardflow.crosscheck import expected_sql
 from wardflow.incremental.changes import classify_changes
-from wardflow.incremental.chart import EntryLog, PanelTable
+from wardflow.incremental.chart import MomentLog, PanelTable
 from wardflow.incremental.cohort import GrowingExtract
 from wardflow.incremental.stays import StayLabelTable
 from wardflow.operators.frames import literal_rows
@@ -49,10 +49,10 @@ def test_a_correction_erases_a_day_and_unfolds_an_older_one(spark, study, stays,
 
 
 def test_only_the_touched_days_are_recomputed(spark, study, pulses, tmp_path):
-    log = EntryLog(spark, str(tmp_path), study.dictionary)
-    log.add(pulses((1, 0, "60"), (2, 1, "61"), (3, 2, "62"), (4, 3, "63")))
-    _, entries = log.add(pulses((5, 0.5, "70"), (6, 2, "72")))
-    assert_same_rows(entries.select("row_id"), [(1,), (3,), (5,), (6,)])
+    log = MomentLog(spark, str(tmp_path), study.dictionary)
+    log.add(pulses((1, 0, "60"), (2, 1, "61"), (3, 31, "62"), (4, 400, "63")))
+    _, moments = log.add(pulses((5, 0.5, "70"), (6, 31, "72"), (0, 400, "0")))
+    assert_same_rows(moments.select("heart_rate"), [(60.0,), (70.0,), (72.0,), (63.0,)])
 
 
 def test_stay_labels_follow_new_corrected_and_repeated_stays(spark, study, awkward_dir, tmp_path):

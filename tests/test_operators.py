@@ -103,7 +103,9 @@ def test_covered_time_counts_each_hour_once(spark, rng):
     for key, start, end in spans:
         hours[key].update(range(start, end))
     counts = Counter(key for key, _, _ in spans)
-    expected = [(key, counts[key], at(hours=min(own)), at(hours=max(own) + 1), len(own) * 3600) for key, own in hours.items()]
+    expected = [
+        (key, counts[key], at(hours=min(own)), at(hours=max(own) + 1), len(own) * 3600) for key, own in hours.items()
+    ]
     rows = [(key, at(hours=start), at(hours=end)) for key, start, end in spans]
     df = literal_rows(spark, rows, "key int, start timestamp_ntz, end timestamp_ntz")
     assert_same_rows(covered_time(df, ["key"], "start", "end"), expected)
@@ -136,7 +138,8 @@ def test_co_occurrences_are_exact_with_wide_baskets(spark, rng, monkeypatch, two
         return {basket: sorted(rng.sample(range(30), 25 if basket < 4 else 3)) for basket in range(40)}
 
     def frame(baskets):
-        return literal_rows(spark, [(b, item) for b, items in baskets.items() for item in items], "basket int, item int")
+        rows = [(basket, item) for basket, items in baskets.items() for item in items]
+        return literal_rows(spark, rows, "basket int, item int")
 
     left = side()
     right = side() if two_sided else left

@@ -92,7 +92,8 @@ def test_last_entry_of_a_variable_wins_even_if_it_is_invalid(entries):
 
 
 def test_a_dictionary_too_large_to_broadcast_gives_the_same(spark, dictionary, monkeypatch):
-    events = raw_table(spark, "chart_events", [IDS | {"row_id": 1, "stay_id": 1, "charttime": at(0), "itemid": PULSE, "value": "60"}])
+    pulse = IDS | {"row_id": 1, "stay_id": 1, "charttime": at(0), "itemid": PULSE, "value": "60"}
+    events = raw_table(spark, "chart_events", [pulse])
     expected = rows_of(readings(chart_entries(events, dictionary)))
     monkeypatch.setattr(dictionary_module, "MAX_BROADCAST_ITEMS", 5)
     large = ItemDictionary(dictionary.items)
@@ -184,9 +185,8 @@ def test_readmission_boundaries(spark):
         patients.append(ids | {"dod": death and str(death)})
         stays.append(ids | {"stay_id": patient, "intime": str(at(-3)), "outtime": str(at(0))})
         stays.append(ids | {"stay_id": 100 + patient, "intime": next_entry and str(next_entry)})
-    labels = labelled_stays(
-        raw_table(spark, "icu_stays", stays), *(raw_table(spark, table, patients) for table in ("admissions", "patients"))
-    )
+    parents = [raw_table(spark, table, patients) for table in ("admissions", "patients")]
+    labels = labelled_stays(raw_table(spark, "icu_stays", stays), *parents)
     first_stays = labels.where("stay_id < 100").select("stay_id", "readmission")
     assert_same_rows(first_stays, [(patient, case[2]) for patient, case in enumerate(cases)])
 
@@ -222,7 +222,9 @@ def test_merge_stores_one_text_and_can_keep_single_indicators(spark, panel):
     )
     merged = merge_panel_and_notes(days, notes, ["heart_rate", "capillary_refill->1.0"])
     assert merged.columns[9:] == ["heart_rate", "capillary_refill->1.0", "note_time", "text"]
-    expected = [(at(day).date(), at(note), "summary" if (day, note) == (0, 4) else "") for day in range(3) for note in (4, 5)]
+    expected = [
+        (at(day).date(), at(note), "summary" if (day, note) == (0, 4) else "") for day in range(3) for note in (4, 5)
+    ]
     assert_same_rows(merged.select("record_date", "note_time", "text"), expected)
 
 

@@ -73,7 +73,13 @@ def test_the_panel_scans_the_log_once_and_only_what_it_needs(study):
 
 @pytest.mark.parametrize(
     "name",
-    ["chart_event_funnel", "item_unit_profile", "low_pressure_episodes", "readings_outside_stay", "vitals_before_prescription"],
+    [
+        "chart_event_funnel",
+        "item_unit_profile",
+        "low_pressure_episodes",
+        "readings_outside_stay",
+        "vitals_before_prescription",
+    ],
 )
 def test_reports_scan_the_log_once(spark, awkward_dir, name):
     plan = final_plan(JOBS[name](spark, awkward_dir))

@@ -36,8 +36,9 @@ def _build_legacy(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
+    deliveries = [(args.record_dir, RECORD_FILES), (args.note_dir, NOTE_FILES), (args.legacy_dir, LEGACY_FILES)]
     paths = {}
-    for folder, files in ((args.record_dir, RECORD_FILES), (args.note_dir, NOTE_FILES), (args.legacy_dir, LEGACY_FILES)):
+    for folder, files in deliveries:
         paths |= delivery_paths(folder, files) if folder else {}
     CsvRecords(spark, paths).land(args.data_dir)
 

@@ -1,14 +1,18 @@
 """Tables that follow the chart log. Each `merge` takes raw rows: new, late or corrected ones alike."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.features import Settings
 from wardflow.functions.times import to_day
-from wardflow.keys import ADMISSION, READING, STAY_DAY
+from wardflow.keys import ADMISSION, MOMENT, READING, STAY_DAY
 from wardflow.operators.dedup import dedup_keep_last
+from wardflow.operators.frames import quoted, text_literal
+from wardflow.operators.reshape import pivot_last
 from wardflow.operators.selection import filter_valid_value
-from wardflow.plans.chart import chart_entries, wide_events
+from wardflow.plans.chart import chart_entries, pivoted_variables
 from wardflow.plans.cohort import semi_join_cohort
 from wardflow.plans.panel import daily_series, stay_days
 from wardflow.sources.dictionary import ItemDictionary
@@ -34,28 +38,51 @@ class ReadingsTable:
         return filter_valid_value(self.table.read(), ["value"]).drop("row_id")
 
 
-class EntryLog:
-    """Every chart entry delivered so far, from which any day of any stay can be recomputed."""
+class MomentLog:
+    """What each delivery said about each moment: per variable, its last entry's value and row id.
+
+    Any day of any stay can be recomputed from this. The dictionary must stay the same between deliveries.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, dictionary: ItemDictionary):
         self.dictionary = dictionary
-        self.table = SavedTable(spark, f"{folder}/chart_entries")
+        self.variables = pivoted_variables(dictionary)
+        self.table = SavedTable(spark, f"{folder}/chart_moments")
 
     def add(self, events: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Save a delivery; return the stay days that it touches, and all their entries, old and new.
+        """Save a delivery; return the stay days that it touches, and those days' readings, a column each.
 
-        Deliveries cover short spans of time, so the date range lets the scan skip most older files, and a
-        new day of a six-year stay costs that day only.
+        Only the months that the delivery reaches into are read back, and only the touched days compete, so
+        a new day of a six-year stay costs that day alone.
         """
         is_first = not self.table.exists()
-        entries = chart_entries(events, self.dictionary).select(*READING, "value", "row_id")
-        arrived = self.table.append(entries.withColumn("record_date", to_day(entries["record_time"])))
-        touched = arrived.select(*STAY_DAY).distinct()
-        if is_first:
-            return touched, arrived
-        since, until = arrived.agg(F.min("record_date"), F.max("record_date")).first()
-        nearby = self.table.read().where(F.col("record_date").between(since, until))
-        return touched, nearby.join(touched, STAY_DAY, "left_semi")
+        row_ids = {name: quoted(f"{name}_row_id") for name in self.variables}
+        last_ids = [
+            F.expr(f"max(row_id) FILTER (WHERE variable = {text_literal(name)}) AS {column}")
+            for name, column in row_ids.items()
+        ]
+        sources = dict.fromkeys(self.variables, "value")
+        entries = chart_entries(events, self.dictionary)
+        delivered = pivot_last(entries, MOMENT, "variable", sources, "row_id", skip_nulls=False, also=last_ids)
+        moments = self.table.append(delivered.withColumn("record_date", to_day(delivered["record_time"])))
+        touched = moments.select(*STAY_DAY).distinct()
+        if not is_first:
+            history = self.table.read().where(_in_months_of(moments)).join(touched, STAY_DAY, "left_semi")
+            lasts = [F.expr(f"max_by({quoted(name)}, {column}) AS {quoted(name)}") for name, column in row_ids.items()]
+            moments = history.groupBy(*STAY_DAY, "record_time").agg(*lasts)
+        return touched, filter_valid_value(moments, self.variables)
+
+
+def _in_months_of(rows: DataFrame) -> str:
+    """A condition on `record_date` in a form that lets Parquet skip the files of all other months."""
+    spans: list[list[date]] = []
+    for (last,) in sorted(rows.select(F.last_day("record_date")).distinct().collect()):
+        first = last.replace(day=1)
+        if spans and (first - spans[-1][1]).days == 1:
+            spans[-1][1] = last
+        else:
+            spans.append([first, last])
+    return " OR ".join(f"record_date BETWEEN DATE'{first}' AND DATE'{last}'" for first, last in spans) or "false"
 
 
 class PanelTable:
@@ -76,13 +103,13 @@ class PanelTable:
         self.stays = stays
         self.dictionary = dictionary
         self.window = window
-        self.log = EntryLog(spark, folder, dictionary)
+        self.log = MomentLog(spark, folder, dictionary)
         self.days = SavedTable(spark, f"{folder}/stay_days", STAY_DAY)
         self.table = SavedTable(spark, f"{folder}/current_daily_panel", ADMISSION)
 
     def merge(self, events: DataFrame) -> None:
-        touched, entries = self.log.add(events)
-        self.days.merge(stay_days(wide_events(entries, self.dictionary)), touched)
+        touched, moments = self.log.add(events)
+        self.days.merge(stay_days(moments), touched)
         if self.table.settings() == {"window": self.window}:
             self.refresh(touched)
         else:

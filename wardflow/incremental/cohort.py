@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.codes import record_id
-from wardflow.incremental.chart import EntryLog
+from wardflow.incremental.chart import MomentLog
 from wardflow.keys import ADMISSION, ID_NAMES, STAY, STAY_DAY
-from wardflow.operators.frames import union_all
+from wardflow.operators.dedup import distinct_keys
+from wardflow.operators.frames import quoted, union_all
 from wardflow.operators.selection import filter_required_key
-from wardflow.plans.chart import readings
 from wardflow.plans.cohort import cohort_extract, semi_join_cohort
 from wardflow.session import side_by_side
 from wardflow.sources.dictionary import ItemDictionary
@@ -33,10 +33,11 @@ class GrowingExtract:
         Each table takes only admissions that it does not hold itself, so a run that stopped between the
         two writes neither loses nor doubles rows when it is repeated.
         """
-        entrants = semi_join_cohort(self.charted.select(*ADMISSION), notes.withColumnsRenamed(ID_NAMES))
+        noted = notes.withColumnsRenamed(ID_NAMES).select(*ADMISSION).distinct()
+        entrants = semi_join_cohort(noted, self.charted)
         self.cohort.append(_absent_from(self.cohort, entrants).withColumn("delivery", F.lit(delivery)))
         members = self.cohort.read().where(F.col("delivery") == delivery)
-        rows = cohort_extract(self.codes, _absent_from(self.table, members))
+        rows = cohort_extract(self.codes, distinct_keys(_absent_from(self.table, members), ADMISSION))
         self.table.append(rows.withColumn("delivery", F.lit(delivery)))
 
     def read(self) -> DataFrame:
@@ -59,14 +60,14 @@ class CohortRegister:
     def __init__(self, spark: SparkSession, folder: str, stays: DataFrame, dictionary: ItemDictionary):
         self.spark = spark
         self.stays = stays
-        self.log = EntryLog(spark, folder, dictionary)
+        self.log = MomentLog(spark, folder, dictionary)
         self.days = SavedTable(spark, f"{folder}/stay_day_counts", STAY_DAY)
         self.notes = SavedTable(spark, f"{folder}/note_ids")
         self.table = SavedTable(spark, f"{folder}/cohort_register", ADMISSION)
 
     def merge(self, events: DataFrame, notes: DataFrame) -> None:
         arrivals = side_by_side(self.spark, lambda: self._add_events(events), lambda: self._add_notes(notes))
-        touched = union_all(rows.select(*ADMISSION) for rows in arrivals).distinct()
+        touched = distinct_keys(union_all(arrivals), ADMISSION)
         days = semi_join_cohort(self.days.read(), touched).join(self.stays, STAY, "left_semi")
         charted = days.groupBy(*ADMISSION).agg(
             F.sum("readings").alias("reading_count"),
@@ -84,15 +85,11 @@ class CohortRegister:
         return self.table.read()
 
     def _add_events(self, events: DataFrame) -> DataFrame:
-        touched, entries = self.log.add(events)
-        counts = (
-            readings(entries, carry=["record_date"])
-            .groupBy(*STAY_DAY)
-            .agg(
-                F.count("*").alias("readings"),
-                F.min("record_time").alias("since"),
-                F.max("record_time").alias("until"),
-            )
+        touched, moments = self.log.add(events)
+        counts = moments.groupBy(*STAY_DAY).agg(
+            F.expr(" + ".join(f"count({quoted(name)})" for name in self.log.variables)).alias("readings"),
+            F.min("record_time").alias("since"),
+            F.max("record_time").alias("until"),
         )
         self.days.merge(counts, touched)
         return touched

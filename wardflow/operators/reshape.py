@@ -16,12 +16,13 @@ def pivot_last(
     sources: Mapping[str, str],
     order: str,
     skip_nulls: bool = True,
+    also: Sequence[Column] = (),
 ) -> DataFrame:
     """One row per key with a column per variable, holding its last value by the expression `order`.
 
     `sources` maps each variable to the column that holds its values, so numbers and texts can share
     one pivot. Rows with a null key are dropped. Without `skip_nulls`, a last value of null wins.
-    Conditional aggregates need a single shuffle, where `DataFrame.pivot` needs two.
+    `also` are further aggregates. This takes a single shuffle, where `DataFrame.pivot` takes two.
     """
     cells = []
     for name, source in sources.items():
@@ -29,7 +30,7 @@ def pivot_last(
         if skip_nulls:
             condition += f" AND {quoted(source)} IS NOT NULL"
         cells.append(F.expr(f"max_by({quoted(source)}, {order}) FILTER (WHERE {condition}) AS {quoted(name)}"))
-    return filter_required_key(df, *keys).groupBy(*keys).agg(*cells)
+    return filter_required_key(df, *keys).groupBy(*keys).agg(*cells, *also)
 
 
 def last_non_null(

@@ -1,16 +1,19 @@
 """Saving the derived tables into an output folder, and reusing those that are still current."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.features import Settings
+from wardflow.features import FEATURES, Settings
 from wardflow.keys import ADMISSION
 from wardflow.operators.counts import cohort_summary
+from wardflow.operators.dedup import distinct_keys
 from wardflow.operators.frames import literal_rows
 from wardflow.operators.ordered import sort_records
+from wardflow.plans.chart import in_first_day
 from wardflow.plans.cohort import cleaned_notes, cohort_extract, merge_panel_and_notes
 from wardflow.plans.legacy import admission_demographics, first_day_notes, join_demographics_notes, note_funnel
 from wardflow.plans.study import CHART_SOURCES, STAY_SOURCES, Study
@@ -75,6 +78,9 @@ class Build(Study):
         saved = self._saved("normalized_readings", self._raw_state(*CHART_SOURCES), super().readings)
         return saved.where(F.col("variable").isin(*variables)) if variables else saved
 
+    def first_day_readings(self) -> DataFrame:
+        return in_first_day(self.readings(), self.stay_labels())
+
     def wide_chart(self) -> DataFrame:
         layout = {"features": self.settings.features, "one_hot": self.settings.one_hot}
         return self._saved("wide_chart_events", self._raw_state(*CHART_SOURCES) | layout, super().wide_chart)
@@ -84,6 +90,9 @@ class Build(Study):
         basis = self._saved_state("icu_stay_labels", "wide_chart_events") | {"window": self.settings.window}
         return self._saved("daily_panel", basis, lambda: self._daily_panel(stays, wide))
 
+    def charted_admissions(self) -> DataFrame:
+        return self.daily_panel().select(*ADMISSION).distinct()
+
     def notes(self) -> DataFrame:
         def build() -> DataFrame:
             # Sorting samples its input, so cleaning comes after it and is done only once.
@@ -113,9 +122,7 @@ class Build(Study):
             raise MissingOutputError(f"{name} needs the merged table at {merged.path}: run the merge stage first")
 
         def build() -> DataFrame:
-            # Grouping on record_id too leaves the join a shuffle of its own, whose hot keys Spark can split.
-            cohort = merged.read().select("record_id", *ADMISSION).distinct()
-            return cohort_extract(self.raw(EXTRACTS[name]), cohort)
+            return cohort_extract(self.raw(EXTRACTS[name]), distinct_keys(merged.read(), ADMISSION))
 
         return self._saved(name, self._raw_state(EXTRACTS[name]) | self._saved_state("multimodal_panel"), build)
 
@@ -197,9 +204,20 @@ class Build(Study):
 
 
 def open_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Study:
-    """The tables derived from a Parquet folder: saved in `output_dir` if it is given, else computed afresh."""
+    """The numeric tables derived from a Parquet folder, for reports and models to read.
+
+    With `output_dir` they are the tables saved there, under whatever window and horizon those were built
+    with, so that a report never replaces them. Otherwise they are computed afresh.
+    """
     records = ParquetRecords(spark, data_dir)
-    return Build(records, output_dir) if output_dir else Study(records)
+    if not output_dir:
+        return Study(records)
+    recorded = asdict(Settings())
+    for name in ("icu_stay_labels", "wide_chart_events", "daily_panel"):
+        recorded |= SavedTable(spark, f"{output_dir}/{name}").settings() or {}
+    if recorded["one_hot"] or tuple(recorded["features"]) != FEATURES:
+        raise ValueError(f"This job needs all features in numeric form, and {output_dir} was built otherwise")
+    return Build(records, output_dir, Settings(window=recorded["window"], horizon_days=recorded["horizon_days"]))
 
 
 def output_path(spark: SparkSession, job: str, data_dir: str, output_dir: str | None) -> str:

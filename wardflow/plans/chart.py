@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from wardflow.features import COMA_PARTS, COMA_TOTAL, FEATURES, charted
 from wardflow.functions.coma import gcs_component, gcs_total, label_to_score
 from wardflow.functions.numbers import parse_numeric
+from wardflow.functions.times import to_day
 from wardflow.functions.units import capillary_refill_flag, height_cm, temperature_celsius, weight_kg
-from wardflow.keys import ID_NAMES, MOMENT, READING
+from wardflow.keys import ID_NAMES, MOMENT, READING, STAY, STAY_DAY
 from wardflow.operators.dedup import dedup_keep_last
 from wardflow.operators.reshape import pivot_last
 from wardflow.operators.selection import filter_required_key, filter_valid_value, project_features
@@ -58,6 +59,24 @@ def readings(entries: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return filter_valid_value(last, ["value"]).drop("row_id")
 
 
+def in_first_day(rows: DataFrame, stays: DataFrame) -> DataFrame:
+    """The entries or readings of the 24 hours from their stay's `icu_in`.
+
+    Those hours touch two dates. Joining on the date too spreads a long stay's rows over many tasks.
+    """
+    first_days = stays.selectExpr(
+        *STAY, "icu_in", "explode(array(date(icu_in), date_add(date(icu_in), 1))) AS record_date"
+    )
+    nearby = rows.withColumn("record_date", to_day(rows["record_time"])).join(first_days, STAY_DAY)
+    early = nearby.where("record_time >= icu_in AND record_time < icu_in + INTERVAL 24 HOURS")
+    return early.drop("record_date", "icu_in")
+
+
+def pivoted_variables(dictionary: ItemDictionary, features: Sequence[str] = FEATURES) -> list[str]:
+    """The charted features, and the dictionary's other variables, whose readings also make a moment count."""
+    return list(dict.fromkeys([*charted(features), *COMA_PARTS, *dictionary.variables()]))
+
+
 def wide_events(
     entries: DataFrame, dictionary: ItemDictionary, features: Sequence[str] = FEATURES, one_hot: bool = False
 ) -> DataFrame:
@@ -66,7 +85,7 @@ def wide_events(
     With `one_hot` the coma scale parts hold their text labels. Choosing the last entries and pivoting
     them is a single aggregate, so the log is shuffled once.
     """
-    variables = list(dict.fromkeys([*charted(features), *COMA_PARTS, *dictionary.variables()]))
+    variables = pivoted_variables(dictionary, features)
     sources = dict.fromkeys(variables, "value")
     if one_hot:
         entries = entries.withColumn("choice", _coma_choice(entries))

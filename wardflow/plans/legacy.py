@@ -81,10 +81,9 @@ def daily_documents(notes: DataFrame) -> DataFrame:
 
 
 def admission_demographics(admissions: DataFrame, patients: DataFrame) -> DataFrame:
-    """Age, sex and in-hospital mortality per admission. Of repeated rows, the first filed counts."""
+    """Age, sex and in-hospital mortality per admission. Of an admission filed twice, the first counts."""
     admissions = dedup_keep_first(admissions, list(ID_NAMES), "row_id").drop("row_id")
-    patients = dedup_keep_first(patients, ["subject_id"], "row_id").drop("row_id")
-    rows = join_admission_patient(admissions, patients)
+    rows = join_admission_patient(admissions, patients.drop("row_id").distinct())
     died = hospital_mortality(
         rows["death_date"], rows["death_time"], rows["admission_time"], rows["discharge_time"]
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from wardflow.features import Settings
 from wardflow.keys import ADMISSION, ID_NAMES, STAY
-from wardflow.plans.chart import chart_entries, readings, wide_events
+from wardflow.plans.chart import chart_entries, in_first_day, readings, wide_events
 from wardflow.plans.cohort import cleaned_notes, latest_labels, merge_panel_and_notes, semi_join_cohort
 from wardflow.plans.legacy import labelled_notes
 from wardflow.plans.panel import daily_series, stay_days
@@ -59,6 +59,10 @@ class Study:
         """The valid readings of these variables, or of all."""
         return readings(self.entries(*variables))
 
+    def first_day_readings(self) -> DataFrame:
+        """The readings of each labelled stay's first 24 hours. Later entries are dropped before they compete."""
+        return readings(in_first_day(self.entries(), self.stay_context()))
+
     def wide_chart(self) -> DataFrame:
         return wide_events(self.entries(), self.dictionary, self.settings.features, self.settings.one_hot)
 

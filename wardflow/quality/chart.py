@@ -9,9 +9,8 @@ from wardflow.functions.numbers import finite
 from wardflow.functions.times import to_day
 from wardflow.keys import MOMENT, READING, STAY, STAY_DAY
 from wardflow.operators.counts import filter_funnel
-from wardflow.operators.frames import union_all
 from wardflow.operators.quantiles import exact_quantiles
-from wardflow.plans.chart import chart_entries, join_item_dictionary, normalize_measurements, readings
+from wardflow.plans.chart import join_item_dictionary, normalize_measurements, readings
 from wardflow.sources.dictionary import ItemDictionary
 from wardflow.sources.scratch import materialize
 
@@ -85,26 +84,18 @@ def event_funnel(events: DataFrame, dictionary: ItemDictionary) -> DataFrame:
 def rejected_rows(events: DataFrame, dictionary: ItemDictionary) -> DataFrame:
     """Every row of a mapped item that yields no reading, with the reason and the row that overruled it.
 
-    Only the few moments with a repeated or invalid entry are joined back to the log.
+    Only the few moments with competing entries are joined back to the log.
     """
-    entries = chart_entries(events, dictionary)
-    groups = entries.groupBy(*READING).agg(
-        F.max("row_id").alias("last_row_id"), F.expr("count(*) > 1 OR count(value) = 0 AS has_rejects")
-    )
-    troubled = materialize(groups.where("has_rejects").drop("has_rejects"))
-    overruled = entries.join(troubled, READING).where("row_id < last_row_id OR value IS NULL")
-    unplaced = join_item_dictionary(events, dictionary).where(f"NOT ({_PLACED})")
-    columns = ["row_id", "itemid", "variable", "raw_value"]
-    return union_all(
-        [
-            overruled.selectExpr(
-                *columns,
-                "if(row_id < last_row_id, 'superseded', 'invalid_value') AS reason",
-                "nullif(last_row_id, row_id) AS winner_row_id",
-            ),
-            unplaced.selectExpr(*columns, "'missing_key' AS reason"),
-        ]
+    rows = normalize_measurements(join_item_dictionary(events, dictionary))
+    placed = rows.where(_PLACED).groupBy(*READING)
+    groups = placed.agg(F.max("row_id").alias("last_row_id"), F.count("*").alias("entries"))
+    contested = materialize(groups.where("entries > 1").drop("entries"))
+    reason = f"""CASE WHEN NOT ({_PLACED}) THEN 'missing_key' WHEN row_id < last_row_id THEN 'superseded'
+        WHEN value IS NULL THEN 'invalid_value' END AS reason"""
+    judged = rows.join(contested, READING, "left").selectExpr(
+        "row_id", "itemid", "variable", "raw_value", reason, "nullif(last_row_id, row_id) AS winner_row_id"
     )
+    return judged.where("reason IS NOT NULL")
 
 
 def conflicts(entries: DataFrame) -> DataFrame:

@@ -144,8 +144,9 @@ def attrition(
     evidence = {"admitted": admissions, "icu_stay": stays, "charted": charted, "noted": noted}
     marks = union_all(rows.selectExpr(*ADMISSION, f"true AS {name}") for name, rows in evidence.items())
     flags = marks.groupBy(*ADMISSION).agg(*(F.max(name).alias(name) for name in evidence))
-    known = flags.join(patients.selectExpr(*PATIENT, "true AS known_patient"), PATIENT, "left")
+    alike = flags.groupBy(*PATIENT, *evidence).count()
+    known = alike.join(patients.selectExpr(*PATIENT, "true AS known_patient"), PATIENT, "left")
     steps = {name: known[name] for name in ("admitted", "known_patient", "icu_stay", "charted", "noted")}
-    return filter_funnel(known, steps, patient="patient_id").selectExpr(
+    return filter_funnel(known, steps, dict.fromkeys(steps, known["count"]), patient="patient_id").selectExpr(
         "step_no", "step", "rows_left AS admission_count", "patient_count", "rows_removed AS admissions_lost"
     )

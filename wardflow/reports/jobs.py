@@ -60,8 +60,7 @@ def sliding_week_vitals(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def first_day_vitals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Summarise each variable over the first 24 hours of every ICU stay."""
-    study = open_study(spark, data_dir, output_dir)
-    return vitals.first_day_summary(study.readings(), study.stay_context())
+    return vitals.stay_summary(open_study(spark, data_dir, output_dir).first_day_readings())
 
 
 def low_pressure_episodes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -79,7 +78,7 @@ def vitals_before_prescription(spark: SparkSession, data_dir: str, output_dir: s
 def history_cutoffs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Show per admission where the daily series folds its older history, and how much it folds."""
     study = open_study(spark, data_dir, output_dir)
-    return features.folded_history(study.wide_chart(), study.stay_context())
+    return features.folded_history(study.wide_chart(), study.stay_context(), study.settings.window)
 
 
 def feature_missingness(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -139,7 +138,7 @@ def approx_cohort_counts(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Estimate the distribution of each variable's readings, to judge plausible ranges."""
+    """Estimate the distribution of each variable's readings, to set plausible ranges."""
     return sketches.reading_quantiles(open_study(spark, data_dir, output_dir).readings())
 
 

@@ -18,6 +18,8 @@ from wardflow.reports.cohort import cohort_size
 # A pattern that fewer admissions share is taken for chance.
 MIN_ADMISSIONS = 3
 
+_MAX_BROADCAST_CODES = 100_000
+
 
 def associations(
     diagnoses: DataFrame, drugs: DataFrame, cohort: DataFrame, min_admissions: int = MIN_ADMISSIONS
@@ -37,18 +39,20 @@ def frequent_sets(
     Rare codes are removed before an admission's codes are gathered. At most (mean codes per admission) /
     `min_support` codes can be frequent, which bounds every row.
     """
-    total = diagnoses.select("basket").distinct().count()
+    spark = diagnoses.sparkSession
+    rows, total = diagnoses.selectExpr("count(*)", "count(DISTINCT basket)").first()
     needed = max(min_admissions, math.ceil(total * min_support))
     if total < needed:
-        sets = literal_rows(diagnoses.sparkSession, [], "items array<string>, freq bigint")
+        sets = literal_rows(spark, [], "items array<string>, freq bigint")
     else:
-        common = diagnoses.groupBy("item").count().where(F.col("count") >= needed)
-        kept = diagnoses.join(common, "item", "left_semi")
-        baskets = kept.groupBy("basket").agg(F.collect_list("item").alias("items"))
-        tasks = int(diagnoses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        # FP-growth takes a share of the rows it sees, and admissions with only rare codes are not among them.
-        share = (needed - 0.5) / max(baskets.count(), needed)
-        sets = FPGrowth(minSupport=share, numPartitions=tasks).fit(baskets).freqItemsets
+        common = diagnoses.groupBy("item").agg(F.count("*").alias("uses")).where(F.col("uses") >= needed)
+        if rows / needed <= _MAX_BROADCAST_CODES:
+            common = F.broadcast(common)
+        marked = diagnoses.join(common, "item", "left")
+        baskets = marked.groupBy("basket").agg(F.expr("collect_list(item) FILTER (WHERE uses > 0) AS items"))
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        # Half an admission less keeps the threshold safe from the rounding of a share.
+        sets = FPGrowth(minSupport=(needed - 0.5) / total, numPartitions=tasks).fit(baskets).freqItemsets
     return sets.select(
         F.sort_array("items").alias("codes"),
         F.size("items").alias("set_size"),

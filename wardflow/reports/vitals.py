@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions.times import day_number, to_day
-from wardflow.keys import ADMISSION, STAY, STAY_DAY
+from wardflow.keys import ADMISSION, STAY
 from wardflow.operators.ordered import asof_join, running
 from wardflow.operators.reshape import pivot_last
 
@@ -38,20 +38,9 @@ def sliding_summary(readings: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
-def first_day_summary(readings: DataFrame, stays: DataFrame) -> DataFrame:
-    """Per stay and variable, the readings of the 24 hours from the stay's entry.
-
-    Those hours touch two dates. Joining on the date too spreads a long stay's readings over many tasks.
-    """
-    first_days = stays.selectExpr(
-        *STAY, "icu_in", "explode(array(date(icu_in), date_add(date(icu_in), 1))) AS record_date"
-    )
-    early = (
-        readings.withColumn("record_date", to_day(readings["record_time"]))
-        .join(first_days, STAY_DAY)
-        .where("record_time >= icu_in AND record_time < icu_in + INTERVAL 24 HOURS")
-    )
-    return early.groupBy("patient_id", "stay_id", "variable").agg(
+def stay_summary(readings: DataFrame) -> DataFrame:
+    """Per stay and variable, the number, range and mean of these readings, and the first and last."""
+    return readings.groupBy("patient_id", "stay_id", "variable").agg(
         F.count("*").alias("reading_count"),
         F.min("value").alias("min_value"),
         F.avg("value").alias("mean_value"),

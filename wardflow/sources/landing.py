@@ -26,9 +26,8 @@ def land_notes(spark: SparkSession, discharge_paths: Paths, legacy_paths: Paths,
         rows = scan_csv_multiline(spark, paths, columns)
         return rows.withColumns({"source": F.lit(table), "note_key": rows[key].cast("string")})
 
-    both = union_all(
-        [notes("discharge_notes", discharge_paths, "note_id"), notes("legacy_notes", legacy_paths, "row_id", "category")]
-    )
+    discharge = notes("discharge_notes", discharge_paths, "note_id")
+    both = union_all([discharge, notes("legacy_notes", legacy_paths, "row_id", "category")])
     landed = both.select("source", "note_key", "subject_id", "hadm_id", "charttime", "category", "text")
     return SavedTable(spark, table_path).replace(landed)
 

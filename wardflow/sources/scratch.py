@@ -2,41 +2,39 @@
 
 import hashlib
 import tempfile
-from functools import cache
+import threading
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.sources.files import Location
 
+_application_folders: dict[tuple[str, str | None], str] = {}
+_lock = threading.Lock()
+
 
-@cache
 def _application_folder(spark: SparkSession) -> str:
-    """A folder of this session's own inside `spark.checkpoint.dir`.
+    """A new folder of this application's own inside `spark.checkpoint.dir`.
 
-    Only a local session may leave that unset: it gets a temporary folder that ends with it.
+    Its `scratch` subfolder ends with the application. Only a local session may leave the setting unset; it
+    gets a temporary folder, all of which ends with it.
     """
-    name = f"wardflow-{uuid4().hex}"
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if shared:
-        return f"{shared.rstrip('/')}/{name}"
-    if not spark.sparkContext.master.startswith("local"):
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared and not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    folder = Location(spark, f"file:{tempfile.gettempdir()}/{name}")
-    folder.make_temporary_folder()
-    return folder.path
-
-
-@cache
-def _scratch_root(spark: SparkSession) -> str:
-    folder = Location(spark, f"{_application_folder(spark)}/scratch-{uuid4().hex[:8]}")
-    folder.make_temporary_folder()
-    return folder.path
+    with _lock:
+        key = context.applicationId, shared
+        if key not in _application_folders:
+            folder = f"{shared or 'file:' + tempfile.gettempdir()}/wardflow-{uuid4().hex}"
+            Location(spark, f"{folder}/scratch" if shared else folder).make_temporary_folder()
+            _application_folders[key] = folder
+        return _application_folders[key]
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """An unused path for intermediate data, removed when the application ends."""
-    return f"{_scratch_root(spark)}/{uuid4().hex}"
+    return f"{_application_folder(spark)}/scratch/{uuid4().hex}"
 
 
 def job_folder(spark: SparkSession, job: str, data_dir: str) -> str:
