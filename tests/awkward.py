@@ -31,7 +31,7 @@ ODD_NUMBERS += [" +7.25e1\t", "-0", ".5", "64.", "1e9", "1.015", "65", "80\n", "
 PHRASES = [
     "Name: ___ Unit No: ___\r\nAdmission Date: ___ Discharge Date: ___\nDate of Birth: ___ Sex: F",
     'BP 120/80, T=98.6! Said "fine", then\\left.',
-    "_-_-_ a__b a___b",
+    "_-_-_ a__b a___b\0",
     "Café cafe\u0301 m² İ ΟΔΟΣ 😀 中文",
     "\u00a0wide\u2003space\x1f\x85\u200b",
     "  ",

@@ -145,3 +145,10 @@ def test_jobs_run_on_a_landed_delivery(spark, awkward_dir, delivery, tmp_path):
 def test_a_delivery_without_a_dictionary_gets_the_standard_one(spark, tmp_path):
     items = CsvRecords(spark, {"chart_items": str(tmp_path / "absent")}).read("chart_items")
     assert_same_rows(items.selectExpr("count(*)", "count(DISTINCT variable)", "count(choices)"), [(37, 16, 3)])
+
+
+def test_a_csv_dictionary_can_bring_its_own_labels(spark, tmp_path):
+    own = '[{"text": "Awake", "score": 4}]'
+    lines = [declared_columns("chart_items"), (1, "gcs_eye", "Eyes", own), (2, "gcs_verbal", "Speech", "")]
+    items = CsvRecords(spark, {"chart_items": write_csv(tmp_path / "items.csv", lines)}).read("chart_items")
+    assert_same_rows(items.selectExpr("size(choices)", "choices[0].text"), [(1, "Awake"), (12, "1 No Response")])

@@ -15,7 +15,7 @@ COLUMNS = {"id": "bigint", "text": "string"}
 
 def hostile_texts(count: int, pieces: list[str]) -> list[str]:
     rng = random.Random(3)
-    pieces = [*pieces, "a", " ", '"', '""', ",", "\\", "\t", "é😀", "None", "NaN", "#", "id,text"]
+    pieces = [*pieces, "a", " ", '"', '""', ",", "\\", "\t", "é😀", "None", "NaN", "#", "id,text", "\0", "\ufeff"]
     return ["".join(rng.choices(pieces, k=rng.choice([0, 1, 2, 5, 40]))) for _ in range(count)]
 
 

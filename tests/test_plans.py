@@ -10,7 +10,7 @@ from wardflow.crosscheck import expected_sql
 from wardflow.features import COMA_PARTS, Settings
 from wardflow.operators.frames import literal_rows
 from wardflow.plans import jobs
-from wardflow.plans.chart import chart_entries, readings, wide_events
+from wardflow.plans.chart import chart_entries, charted_stays, readings, wide_events
 from wardflow.plans.cohort import cohort_extract, merge_panel_and_notes
 from wardflow.plans.display import with_display_names
 from wardflow.plans.legacy import first_day_notes
@@ -91,6 +91,18 @@ def test_last_entry_of_a_variable_wins_even_if_it_is_invalid(entries):
     assert rows_of(readings(rows).select("record_time", "value")) == [(at(0), 110.0)]
 
 
+def test_a_stay_is_charted_if_any_reading_survives(entries):
+    rows = entries(
+        (1, at(0), PULSE, "60"),
+        (2, at(0), PULSE, "60"),
+        (2, at(1), PULSE, "err"),
+        (3, at(0), PULSE, "60"),
+        (3, at(0), PULSE, "err"),
+        (4, at(0), PULSE, "err"),
+    )
+    assert_same_rows(charted_stays(rows).select("stay_id"), [(1,), (2,)])
+
+
 def test_a_dictionary_too_large_to_broadcast_gives_the_same(spark, dictionary, monkeypatch):
     pulse = IDS | {"row_id": 1, "stay_id": 1, "charttime": at(0), "itemid": PULSE, "value": "60"}
     events = raw_table(spark, "chart_events", [pulse])
@@ -167,6 +179,18 @@ def test_one_hot_panel_equals_encoding_by_hand(spark, request, data):
     assert_same_rows(jobs.daily_panel_one_hot(spark, folder), expected)
 
 
+def test_one_hot_merge_equals_merging_by_hand(spark, awkward_dir, tmp_path):
+    days = jobs.daily_panel_one_hot(spark, awkward_dir, str(tmp_path))
+    _, notes = run_sql(awkward_dir, f"{expected_sql('clean_discharge_notes')} ORDER BY record_time NULLS LAST, text")
+    expected, has_text = [], set()
+    for patient, admission, date, *values in sorted(rows_of(days)):
+        record = f"{patient}_{admission}"
+        for _, time, _, text in (note for note in notes if (note[0], note[2]) == (patient, admission)):
+            expected.append((record, patient, date, admission, *values, time, "" if record in has_text else text))
+            has_text.add(record)
+    assert_same_rows(jobs.multimodal_panel_one_hot(spark, awkward_dir, str(tmp_path)), expected)
+
+
 def test_readmission_boundaries(spark):
     cases = [
         (at(0), None, 0),

@@ -23,6 +23,7 @@ from wardflow.operators.dedup import dedup_keep_last
 from wardflow.operators.reshape import pivot_last
 from wardflow.operators.selection import filter_required_key, filter_valid_value, project_features
 from wardflow.sources.dictionary import ItemDictionary
+from wardflow.sources.scratch import materialize
 
 WIDE_KEYS = ["patient_id", "record_time", "admission_id", "stay_id"]
 
@@ -59,6 +60,23 @@ def readings(entries: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return filter_valid_value(last, ["value"]).drop("row_id")
 
 
+def charted_stays(entries: DataFrame) -> DataFrame:
+    """The stays that have at least one reading, found without shuffling the log.
+
+    Nothing overrules a stay's very last entry for a variable, so a valid one settles the question. Only
+    the rare stays whose every variable ends on an invalid entry have all their entries compete.
+    """
+    variables = entries.groupBy(*STAY, "variable").agg(
+        F.expr("max_by(value IS NOT NULL, row_id) AS certain"), F.expr("count(value) > 0 AS possible")
+    )
+    stays = materialize(variables.where("possible").groupBy(*STAY).agg(F.max("certain").alias("certain")))
+    certain, doubtful = (stays.where(condition).select(*STAY) for condition in ("certain", "NOT certain"))
+    if doubtful.isEmpty():
+        return certain
+    confirmed = readings(entries.join(materialize(doubtful), STAY, "left_semi"))
+    return certain.unionByName(confirmed.select(*STAY).distinct())
+
+
 def in_first_day(rows: DataFrame, stays: DataFrame) -> DataFrame:
     """The entries or readings of the 24 hours from their stay's `icu_in`.
 

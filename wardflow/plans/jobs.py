@@ -100,6 +100,15 @@ def multimodal_panel(
         return build.multimodal_panel()
 
 
+def multimodal_panel_one_hot(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
+) -> DataFrame:
+    """Merge the one-hot daily series with the discharge notes."""
+    settings = replace(settings, one_hot=True)
+    with _building(spark, "multimodal_panel", data_dir, output_dir, settings, "multimodal_panel_one_hot") as build:
+        return build.multimodal_panel()
+
+
 def _cohort_extract(spark: SparkSession, name: str, data_dir: str, output_dir: str | None) -> DataFrame:
     """In a given output folder the merged table must be there already; in the job's own it is built first."""
     with _building(spark, name, data_dir, output_dir) as build:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from wardflow.features import Settings
 from wardflow.keys import ADMISSION, ID_NAMES, STAY
-from wardflow.plans.chart import chart_entries, in_first_day, readings, wide_events
+from wardflow.plans.chart import chart_entries, charted_stays, in_first_day, readings, wide_events
 from wardflow.plans.cohort import cleaned_notes, latest_labels, merge_panel_and_notes, semi_join_cohort
 from wardflow.plans.legacy import labelled_notes
 from wardflow.plans.panel import daily_series, stay_days
@@ -83,8 +83,8 @@ class Study:
 
     def charted_admissions(self) -> DataFrame:
         """The admissions that have a daily series, found without building it."""
-        charted_stays = self.readings().select(*STAY).distinct()
-        return self.stay_context().join(charted_stays, STAY, "left_semi").select(*ADMISSION).distinct()
+        stays = self.stay_context().join(charted_stays(self.entries()), STAY, "left_semi")
+        return stays.select(*ADMISSION).distinct()
 
     def noted_admissions(self) -> DataFrame:
         """The admissions that have a discharge note, found without reading any text."""

@@ -26,7 +26,9 @@ MAX_UNSPLIT_BYTES = 1 << 30
 
 _HEADER_BYTES = 64 * 1024
 _HEADER_READERS = 16
-_DIALECT = {"escape": '"', "mode": "FAILFAST"}
+
+# Left at its default, the escape of the escape is the NUL character, which the parser would then drop.
+_DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"', "mode": "FAILFAST"}
 
 # Where a record lies: its file, the split of that file, and a number that counts up within the split.
 _POSITION = {
@@ -171,12 +173,12 @@ def _number_records(rows: DataFrame, line_no: str) -> DataFrame:
     """Turn positions within file splits into one gapless count, without sorting the rows.
 
     Serial numbers are consecutive within a split but differ from scan to scan, so the scan is saved first.
-    The running total then covers one row per split, which is no more than the file listing itself.
+    The running total then covers just one row per split.
     """
     rows = materialize(rows)
     split = ["_file", "_split"]
     splits = rows.groupBy(*split).agg(F.count("*").alias("records"), F.max("_serial").alias("last_serial"))
-    records_so_far = F.sum("records").over(Window.orderBy(*split))
-    shifts = materialize(splits.select(*split, (records_so_far - F.col("last_serial")).alias("_shift")))
+    counted = running(splits, [], split, splits["_file"], "sum", {"records_so_far": splits["records"]})
+    shifts = materialize(counted.selectExpr(*split, "records_so_far - last_serial AS _shift"))
     data = [quoted(name) for name in rows.columns if name not in _POSITION]
     return rows.join(shifts, split).selectExpr(f"_serial + _shift AS {quoted(line_no)}", *data)

@@ -3,12 +3,13 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardflow.sources.csv import scan_csv
 from wardflow.sources.files import Location
 from wardflow.sources.parquet import scan_parquet, sink_parquet
 from wardflow.sources.schemas import SCHEMAS, declared_columns
-from wardflow.sources.standard_items import STANDARD_ITEMS, standard_items, with_standard_choices
+from wardflow.sources.standard_items import STANDARD_ITEMS, standard_choices, standard_items
 
 # Where each table lies in a CSV delivery, without the file extension.
 RECORD_FILES = {
@@ -61,8 +62,8 @@ class CsvRecords:
     """Raw tables delivered as CSV.
 
     `paths` maps each table to a file or a folder of files; `.csv` or `.csv.gz` may be left off. Where
-    an export has no `row_id`, its line order takes that place. A delivery without an item dictionary
-    gets the standard one.
+    an export has no `row_id`, its line order takes that place. A delivery without an item dictionary gets
+    the standard one. A dictionary may give its `choices` as JSON; else the standard labels apply.
     """
 
     def __init__(self, spark: SparkSession, paths: Mapping[str, str]):
@@ -101,8 +102,11 @@ class CsvRecords:
         location = self._locate("chart_items")
         if not location.exists():
             return standard_items(self.spark)
-        columns = declared_columns("chart_items", "itemid", "variable", "label")
-        return with_standard_choices(scan_csv(self.spark, location.path, columns, multiline=True))
+        columns = declared_columns("chart_items")
+        flat = columns | {"choices": "string"}
+        items = scan_csv(self.spark, location.path, flat, multiline=True, optional=["choices"])
+        listed = F.from_json("choices", columns["choices"], {"mode": "FAILFAST"})
+        return items.withColumn("choices", F.coalesce(listed, standard_choices(items["variable"])))
 
     def _locate(self, table: str) -> Location:
         for extension in (".csv", ".csv.gz", ""):

@@ -1,6 +1,6 @@
 """The item dictionary for deliveries that bring none of their own."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.coma import choices_literal
@@ -93,13 +93,9 @@ STANDARD_CHOICES = {
 def standard_items(spark: SparkSession) -> DataFrame:
     """The standard dictionary in the layout of the `chart_items` table."""
     items = literal_rows(spark, STANDARD_ITEMS, "itemid bigint, variable string, label string")
-    return with_standard_choices(items)
+    return items.withColumn("choices", standard_choices(items["variable"]))
 
 
-def with_standard_choices(items: DataFrame) -> DataFrame:
-    """Give the coma scale items of a flat dictionary, such as a CSV file, the standard labels."""
-    choices = [
-        F.when(F.col("variable") == variable, choices_literal(scores))
-        for variable, scores in STANDARD_CHOICES.items()
-    ]
-    return items.withColumn("choices", F.coalesce(*choices))
+def standard_choices(variable: Column) -> Column:
+    """The standard labels of a coma scale part; null for any other variable."""
+    return F.coalesce(*(F.when(variable == part, choices_literal(scores)) for part, scores in STANDARD_CHOICES.items()))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.features import COMA_PARTS, COMA_TOTAL
+from wardflow.features import COMA_PARTS, COMA_TOTAL, FEATURES, charted
 from wardflow.functions.coma import gcs_component, label_to_score
 from wardflow.functions.numbers import parse_numeric
 from wardflow.keys import MOMENT, READING
@@ -13,8 +13,6 @@ from wardflow.operators.selection import filter_valid_value
 from wardflow.plans.build import open_study
 from wardflow.plans.chart import join_item_dictionary, normalize_measurements
 
-_PRESSURES = ("systolic_bp", "mean_bp", "diastolic_bp")
-
 
 def _mapped(spark: SparkSession, data_dir: str, *variables: str) -> DataFrame:
     study = open_study(spark, data_dir)
@@ -101,10 +99,10 @@ def last_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_keep_last(entries.select(*READING, "row_id", "value"), READING, "row_id")
 
 
-def pressures_by_moment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three blood pressures side by side: each one's last valid entry, even if a bad one follows it."""
-    entries = open_study(spark, data_dir).entries(*_PRESSURES)
-    return pivot_last(entries, MOMENT, "variable", dict.fromkeys(_PRESSURES, "value"), "row_id")
+def last_valid_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide chart as it would be if an invalid entry erased nothing: each feature's last valid value."""
+    entries = open_study(spark, data_dir).entries()
+    return pivot_last(entries, MOMENT, "variable", dict.fromkeys(charted(FEATURES), "value"), "row_id")
 
 
 def coma_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.features import COMA_PARTS, COMA_TOTAL, COMPUTED_VOCABULARIES, PANEL_LABELS, Settings
 from wardflow.functions.times import to_day
-from wardflow.keys import ADMISSION, ADMISSION_DAY, MOMENT
+from wardflow.keys import ADMISSION, ADMISSION_DAY
 from wardflow.operators.history import collapse_history, distinct_days, join_cutoff, nth_latest_day, rank_days_desc
 from wardflow.operators.reshape import one_hot
 from wardflow.operators.selection import project_features
@@ -55,10 +55,9 @@ def folded_entry_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return collapse_history(entry_days(spark, data_dir), ADMISSION, Settings.window)
 
 
-def refill_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every capillary refill reading as its two indicator columns."""
-    readings = open_study(spark, data_dir).readings("capillary_refill")
-    return one_hot(readings.selectExpr(*MOMENT, "value AS capillary_refill"), COMPUTED_VOCABULARIES)
+def computed_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numeric daily panel with just the refill flag and the coma scale total as indicator columns."""
+    return one_hot(open_study(spark, data_dir).daily_panel(), COMPUTED_VOCABULARIES)
 
 
 def coma_panel(spark: SparkSession, data_dir: str) -> DataFrame:
