@@ -16,6 +16,7 @@ from wardflow.operators.documents import sort_by_priority
 from wardflow.operators.frames import literal_rows
 from wardflow.operators.graph import connected_components
 from wardflow.operators.intervals import covered_time, overlap_join
+from wardflow.operators.joins import splittable_join
 from wardflow.operators.ordered import asof_join, next_start, running, sort_records
 from wardflow.operators.quantiles import exact_quantiles
 from wardflow.operators.reshape import one_hot
@@ -159,6 +160,13 @@ def test_connected_components_follow_long_paths(spark, rng):
     assert_same_rows(components, [(node, min(group)) for group in (path, ring, star) for node in group])
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_splittable_join_equals_a_plain_join_across_id_widths(spark, how):
+    left = literal_rows(spark, [(1, 1), (1, 1), (1, 2), (1, None), (None, 1), (2**40, 1)], "a bigint, b bigint")
+    right = literal_rows(spark, [(1, 1, "x"), (1, 1, "y"), (1, None, "z"), (None, 1, "z")], "a int, b int, c string")
+    assert_same_rows(splittable_join(left, right, ["a", "b"], how), left.join(right, ["a", "b"], how))
+
+
 def test_one_of_many_copies_keeps_its_text(spark):
     rows = [(1, 2, "late"), *[(1, 1, "early")] * 20, (1, None, "untimed"), (2, None, "only")]
     df = literal_rows(spark, rows, "key int, time int, text string").repartition(5)

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tests.support import final_plan, session_settings
 from wardflow.__main__ import JOBS
 from wardflow.keys import ADMISSION
+from wardflow.operators.dedup import keep_on_first_row
 from wardflow.operators.ordered import next_start, running, sort_records
 from wardflow.plans.build import open_study
 from wardflow.plans.chart import chart_entries, wide_events
-from wardflow.plans.cohort import merge_panel_and_notes
+from wardflow.plans.cohort import merge_panel_and_notes, semi_join_cohort
 from wardflow.plans.treatments import daily_treatments
 from wardflow.reports.vitals import known_at_start
 from wardflow.sources.scratch import materialize
@@ -105,11 +106,16 @@ def test_one_stay_is_spread_over_all_tasks(study, one_admission):
     assert largest_share(wide_events(chart_entries(events, study.dictionary), study.dictionary)) < 0.2
 
 
-def test_ordered_operators_spread_one_key(one_admission):
-    counted = running(one_admission, ADMISSION, ["time"], F.to_date("time"), "sum", {"so_far": F.lit(1)})
-    assert largest_share(counted) < 0.2
-    assert largest_share(next_start(one_admission, ADMISSION, "time", "id")) < 0.3
+def test_ordered_operators_spread_a_key_that_arrives_in_one_partition(one_admission):
+    rows = one_admission.repartition(*ADMISSION)
+    assert largest_share(running(rows, ADMISSION, ["time"], F.to_date("time"), "sum", {"so_far": F.lit(1)})) < 0.2
+    assert largest_share(next_start(rows, ADMISSION, "time", "id")) < 0.3
+
+
+def test_equal_rows_are_sorted_and_ranked_by_many_tasks(one_admission):
     assert largest_share(sort_records(one_admission, ADMISSION)) < 0.3
+    copies = one_admission.selectExpr(*ADMISSION, "string(patient_id) AS text")
+    assert largest_share(keep_on_first_row(copies, ADMISSION, "text", ["text"])) < 0.5
 
 
 def test_hot_keys_of_joins_are_split(study, panel, one_admission):
@@ -117,6 +123,7 @@ def test_hot_keys_of_joins_are_split(study, panel, one_admission):
     orders = one_admission.selectExpr(*ADMISSION, "id AS pharmacy_id", "string(id) AS drug", "time AS stoptime")
     orders = orders.withColumn("starttime", F.expr("least(stoptime, timestamp_ntz'2150-01-01')"))
     for joined in (
+        semi_join_cohort(one_admission, panel.select(*ADMISSION).distinct()).groupBy(*ADMISSION).max("id"),
         merge_panel_and_notes(panel, notes).where("text != ''"),
         known_at_start(orders, study.readings("heart_rate"), ["heart_rate"]),
         daily_treatments(panel, orders, study.keyed("procedure_codes")),

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from wardflow.functions.codes import record_id
 from wardflow.incremental.chart import MomentLog
 from wardflow.keys import ADMISSION, ID_NAMES, STAY, STAY_DAY
-from wardflow.operators.dedup import distinct_keys
 from wardflow.operators.frames import quoted, union_all
 from wardflow.operators.selection import filter_required_key
 from wardflow.plans.cohort import cohort_extract, semi_join_cohort
@@ -37,7 +36,7 @@ class GrowingExtract:
         entrants = semi_join_cohort(noted, self.charted)
         self.cohort.append(_absent_from(self.cohort, entrants).withColumn("delivery", F.lit(delivery)))
         members = self.cohort.read().where(F.col("delivery") == delivery)
-        rows = cohort_extract(self.codes, distinct_keys(_absent_from(self.table, members), ADMISSION))
+        rows = cohort_extract(self.codes, _absent_from(self.table, members))
         self.table.append(rows.withColumn("delivery", F.lit(delivery)))
 
     def read(self) -> DataFrame:
@@ -67,7 +66,7 @@ class CohortRegister:
 
     def merge(self, events: DataFrame, notes: DataFrame) -> None:
         arrivals = side_by_side(self.spark, lambda: self._add_events(events), lambda: self._add_notes(notes))
-        touched = distinct_keys(union_all(arrivals), ADMISSION)
+        touched = union_all(arrivals).select(*ADMISSION).distinct()
         days = semi_join_cohort(self.days.read(), touched).join(self.stays, STAY, "left_semi")
         charted = days.groupBy(*ADMISSION).agg(
             F.sum("readings").alias("reading_count"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.keys import ADMISSION, ID_NAMES
-from wardflow.operators.dedup import distinct_keys
+from wardflow.operators.joins import splittable_join
 from wardflow.operators.selection import filter_required_key
 from wardflow.plans.legacy import first_day_notes
 from wardflow.sources.parquet import SavedTable
@@ -22,8 +22,8 @@ class FirstDayNoteTable:
 
     def merge(self, notes: DataFrame) -> None:
         arrived = self.log.append(filter_required_key(notes, "hadm_id", "chartdate"))
-        touched = distinct_keys(arrived, list(ID_NAMES))
-        history = self.log.read().join(touched, list(ID_NAMES), "left_semi")
+        touched = arrived.select(*ID_NAMES).distinct()
+        history = splittable_join(self.log.read(), touched, list(ID_NAMES), "left_semi")
         self.table.merge(first_day_notes(history), touched.withColumnsRenamed(ID_NAMES))
 
     def read(self) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.features import Settings
 from wardflow.keys import PATIENT
-from wardflow.operators.dedup import distinct_keys
 from wardflow.operators.frames import union_all
+from wardflow.operators.joins import splittable_join
 from wardflow.plans.stays import LABEL_COLUMNS, join_stay_context, readmission, stay_outcomes
 from wardflow.sources.parquet import SavedTable
 
@@ -34,8 +34,8 @@ class StayLabelTable:
         saved = self.table.read()
         delivered = stays.select("stay_id")
         replaced = saved.join(delivered, "stay_id", "left_semi")
-        touched = distinct_keys(union_all([stays.selectExpr("subject_id AS patient_id"), replaced]), PATIENT)
-        neighbours = saved.join(touched, PATIENT, "left_semi").join(delivered, "stay_id", "left_anti")
+        touched = union_all([stays.selectExpr("subject_id AS patient_id"), replaced.select(*PATIENT)]).distinct()
+        neighbours = splittable_join(saved, touched, PATIENT, "left_semi").join(delivered, "stay_id", "left_anti")
         self.table.merge(self._label(union_all([arrived, neighbours])), delivered)
 
     def read(self) -> DataFrame:

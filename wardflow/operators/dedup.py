@@ -33,15 +33,6 @@ def dedup_keep_last(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame
     return _choose(df, keys, lambda column: f"max_by({column}, {order})")
 
 
-def distinct_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distinct `keys`, for use as the small side of a join on them.
-
-    Spark splits a join's hot keys only if it shuffles both sides for that join. After a plain `distinct`
-    it would reuse that shuffle, so the keys are grouped as one struct instead.
-    """
-    return df.select(F.struct(*keys).alias("key")).distinct().select("key.*")
-
-
 def first_per_group(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Per key, all the rows that tie for the lowest `order`, such as all notes of the first day.
 
@@ -67,5 +58,5 @@ def keep_on_first_row(
         return ranked.withColumn(column, F.when(F.col("_first"), F.col(column)).otherwise(fill))
 
     entrants = df.withColumns({"_origin": F.spark_partition_id(), "_first": F.lit(True)})
-    finalists = blank_losers(entrants, F.col("_origin"))
+    finalists = blank_losers(entrants.repartition(*keys, "_origin"), F.col("_origin"))
     return blank_losers(finalists, F.expr("if(_first, -1, _origin)")).drop("_origin", "_first")

@@ -3,7 +3,8 @@
 A window over a patient sorts all of that patient's rows in a single task. These operators cut each
 key into blocks of consecutive rows, usually calendar days, and work within the blocks in parallel.
 Only the rows at the edges of the blocks meet in one task per key, to pass values between blocks.
-The input is read once and nothing is joined back.
+The input is read once and nothing is joined back. It is repartitioned explicitly, because Spark would
+be content with an input that is partitioned by the key alone.
 """
 
 from collections.abc import Mapping, Sequence
@@ -39,7 +40,7 @@ def next_start(
     is one.
     """
     own = F.when(F.isnotnull(start), F.struct(start, row_id, *carry))
-    rows = df.withColumns({"_block": calendar_block(start, row_id), "_self": own})
+    rows = df.withColumns({"_block": calendar_block(start, row_id), "_self": own}).repartition(*keys, "_block")
     within = Window.partitionBy(*keys, "_block").orderBy(start, row_id)
     rows = rows.withColumns(
         {
@@ -68,7 +69,8 @@ def running(
     aggregate, combine = _OPERATIONS[operation]
     blocks = Window.partitionBy(*keys, "_block")
     so_far = blocks.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = df.withColumn("_block", block).withColumns(
+    rows = df.withColumn("_block", block).repartition(*keys, "_block")
+    rows = rows.withColumns(
         {name: aggregate(value).over(so_far) for name, value in values.items()}
         | {"_last": F.isnull(F.lead(F.lit(True)).over(blocks.orderBy(*order)))}
     )

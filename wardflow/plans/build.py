@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from wardflow.features import FEATURES, Settings
 from wardflow.keys import ADMISSION
 from wardflow.operators.counts import cohort_summary
-from wardflow.operators.dedup import distinct_keys
 from wardflow.operators.frames import literal_rows
 from wardflow.operators.ordered import sort_records
 from wardflow.plans.chart import in_first_day
@@ -122,7 +121,7 @@ class Build(Study):
             raise MissingOutputError(f"{name} needs the merged table at {merged.path}: run the merge stage first")
 
         def build() -> DataFrame:
-            return cohort_extract(self.raw(EXTRACTS[name]), distinct_keys(merged.read(), ADMISSION))
+            return cohort_extract(self.raw(EXTRACTS[name]), merged.read().select(*ADMISSION).distinct())
 
         return self._saved(name, self._raw_state(EXTRACTS[name]) | self._saved_state("multimodal_panel"), build)
 

@@ -13,6 +13,7 @@ from wardflow.functions.times import to_day
 from wardflow.keys import ADMISSION, ID_NAMES
 from wardflow.operators.dedup import dedup_keep_first, dedup_keep_last, keep_on_first_row, sort_key
 from wardflow.operators.frames import union_all
+from wardflow.operators.joins import splittable_join
 from wardflow.operators.selection import filter_required_key, project_features, project_rename
 
 _NOTE_NAMES = {
@@ -32,7 +33,7 @@ def cleaned_notes(notes: DataFrame, *carry: str) -> DataFrame:
 
 def join_notes_panel(notes: DataFrame, panel: DataFrame) -> DataFrame:
     """Pair each cleaned note, whose time becomes `note_time`, with each daily row of its admission."""
-    return panel.join(notes.withColumnRenamed("record_time", "note_time"), ADMISSION)
+    return splittable_join(notes.withColumnRenamed("record_time", "note_time"), panel, ADMISSION)
 
 
 def merge_panel_and_notes(panel: DataFrame, notes: DataFrame, features: Sequence[str] | None = None) -> DataFrame:
@@ -47,14 +48,14 @@ def merge_panel_and_notes(panel: DataFrame, notes: DataFrame, features: Sequence
         features = [name for name in panel.columns if name not in leading]
     notes = keep_on_first_row(filter_required_key(notes, *ADMISSION), ADMISSION, "text", ["record_time", "text"])
     days = panel.withColumn("record_id", record_id())
-    days = days.withColumn("first_date", F.min("record_date").over(Window.partitionBy("record_id")))
+    days = days.withColumn("first_date", F.min("record_date").over(Window.partitionBy(*ADMISSION)))
     merged = join_notes_panel(notes, days).withColumn("text", F.expr("if(record_date = first_date, text, '')"))
     return project_features(merged, leading, [*features, "note_time", "text"])
 
 
 def semi_join_cohort(df: DataFrame, cohort: DataFrame) -> DataFrame:
     """Keep the rows of the cohort's admissions, never multiplied or deduplicated. Works on streams too."""
-    return df.join(cohort.select(*ADMISSION), ADMISSION, "left_semi")
+    return splittable_join(df, cohort.select(*ADMISSION), ADMISSION, "left_semi")
 
 
 def cohort_extract(raw: DataFrame, cohort: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from wardflow.functions.labels import any_mortality, hospital_mortality, sex_fla
 from wardflow.functions.times import elapsed_days, parse_timestamp
 from wardflow.functions.units import los_hours
 from wardflow.keys import ADMISSION, ID_NAMES, PATIENT, STAY
+from wardflow.operators.joins import splittable_join
 from wardflow.operators.ordered import next_start
 from wardflow.sources.schemas import TIME_FIELDS
 
@@ -40,12 +41,13 @@ def standardize(raw: DataFrame) -> DataFrame:
 
 def join_admission_patient(admissions: DataFrame, patients: DataFrame) -> DataFrame:
     """Each admission with its patient's columns; admissions of unknown patients drop."""
-    return standardize(admissions).join(standardize(patients), PATIENT)
+    return splittable_join(standardize(admissions), standardize(patients), PATIENT)
 
 
 def join_stay_context(stays: DataFrame, admissions: DataFrame, patients: DataFrame) -> DataFrame:
     """Each stay with its admission's and patient's columns; a stay that lacks either drops."""
-    return standardize(stays).join(standardize(admissions), ADMISSION).join(standardize(patients), PATIENT)
+    admitted = splittable_join(standardize(stays), standardize(admissions), ADMISSION)
+    return splittable_join(admitted, standardize(patients), PATIENT)
 
 
 def stay_outcomes(context: DataFrame) -> DataFrame:

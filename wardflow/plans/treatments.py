@@ -11,6 +11,7 @@ from wardflow.functions.codes import drug_name, record_id, versioned_code
 from wardflow.keys import ADMISSION, ADMISSION_DAY
 from wardflow.operators.dedup import sort_key
 from wardflow.operators.frames import union_all
+from wardflow.operators.joins import splittable_join
 from wardflow.plans.cohort import semi_join_cohort
 
 
@@ -59,7 +60,7 @@ def daily_treatments(days: DataFrame, prescriptions: DataFrame, procedures: Data
     acts = coded(procedures).selectExpr(*ADMISSION, "code", "chartdate AS since", "chartdate AS until")
     treatments = union_all([courses, acts]).distinct()
     days = days.select(*ADMISSION_DAY)
-    current = treatments.join(days, ADMISSION).where("record_date BETWEEN since AND until")
+    current = splittable_join(treatments, days, ADMISSION).where("record_date BETWEEN since AND until")
     return (
         union_all([current, days])
         .groupBy(*ADMISSION_DAY)
