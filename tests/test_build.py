@@ -11,7 +11,8 @@ from wardflow.__main__ import main
 from wardflow.crosscheck import expected_sql
 from wardflow.features import Settings
 from wardflow.plans import jobs
-from wardflow.plans.build import Build, build_from_csv, build_legacy_from_csv, open_study
+from wardflow.plans.build import Build, build_from_csv, open_study
+from wardflow.plans.legacy_build import build_legacy_from_csv
 from wardflow.sources.parquet import SavedTable
 from wardflow.sources.records import LEGACY_FILES, NOTE_FILES, RECORD_FILES, CsvRecords, ParquetRecords
 from wardflow.sources.schemas import declared_columns
@@ -61,8 +62,8 @@ def test_stages_hand_over_through_saved_tables(spark, awkward_dir, tmp_path, cap
     assert files_below(tmp_path) == files
 
     build = Build(ParquetRecords(spark, awkward_dir), str(tmp_path))
-    merged = saved_rows(build.table("multimodal_panel"), "record_id", "record_date")
-    notes = saved_rows(build.table("clean_discharge_notes"), "patient_id", "record_time")
+    merged = saved_rows(build.output.table("multimodal_panel"), "record_id", "record_date")
+    notes = saved_rows(build.output.table("clean_discharge_notes"), "patient_id", "record_time")
     assert merged == sorted(merged)
     assert notes == sorted(notes, key=lambda row: (row[0], row[1] is None, row[1] or 0))
 
@@ -70,7 +71,7 @@ def test_stages_hand_over_through_saved_tables(spark, awkward_dir, tmp_path, cap
 def test_a_stopped_build_resumes_and_changed_settings_rebuild(spark, awkward_dir, tmp_path, monkeypatch):
     def panel(**settings):
         build = Build(ParquetRecords(spark, awkward_dir), str(tmp_path), Settings(**settings))
-        return build.daily_panel(), {name for name, action in build.actions.items() if action == "built"}
+        return build.daily_panel(), {name for name, action in build.output.actions.items() if action == "built"}
 
     commit = SavedTable._commit
 
@@ -85,7 +86,7 @@ def test_a_stopped_build_resumes_and_changed_settings_rebuild(spark, awkward_dir
     assert files_below(tmp_path / "daily_panel")
     finished = files_below(tmp_path / "wide_chart_events")
 
-    for window, statement in ((7, "daily_panel"), (3, "three_day_panel")):
+    for window, statement in ((7, "daily_panel"), (3, "rebuild_changed_window")):
         result, built = panel(window=window)
         assert built == {"daily_panel"}
         assert_matches_sql(result, awkward_dir, expected_sql(statement))

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from wardflow.features import FEATURES, Settings
 from wardflow.models import jobs as model_jobs
 from wardflow.plans import jobs as table_jobs
-from wardflow.plans.build import STAGES, build_from_csv, build_legacy_from_csv
+from wardflow.plans.build import STAGES, build_from_csv
 from wardflow.plans.display import with_display_names
+from wardflow.plans.legacy_build import build_legacy_from_csv
 from wardflow.quality import jobs as audit_jobs
 from wardflow.reports import jobs as report_jobs
 from wardflow.session import create_session

@@ -1,6 +1,6 @@
-"""Saving the derived tables into an output folder, and reusing those that are still current."""
+"""The current record system's build: eight saved tables, each reused for as long as it is current."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable
 from dataclasses import asdict
 from functools import partial
 
@@ -9,25 +9,13 @@ from pyspark.sql import functions as F
 
 from wardflow.features import FEATURES, Settings
 from wardflow.keys import ADMISSION
-from wardflow.operators.counts import cohort_summary
-from wardflow.operators.frames import literal_rows
 from wardflow.operators.ordered import sort_records
 from wardflow.plans.chart import in_first_day
 from wardflow.plans.cohort import cleaned_notes, cohort_extract, merge_panel_and_notes
-from wardflow.plans.legacy import admission_demographics, first_day_notes, join_demographics_notes, note_funnel
 from wardflow.plans.study import CHART_SOURCES, STAY_SOURCES, Study
 from wardflow.session import log, logging_to, side_by_side
-from wardflow.sources.parquet import SavedTable, materialize_or_reuse
-from wardflow.sources.records import (
-    LEGACY_FILES,
-    NOTE_FILES,
-    RECORD_FILES,
-    CsvRecords,
-    ParquetRecords,
-    Records,
-    delivery_paths,
-)
-from wardflow.sources.scratch import job_folder
+from wardflow.sources.output import OutputFolder
+from wardflow.sources.records import NOTE_FILES, RECORD_FILES, CsvRecords, ParquetRecords, Records, delivery_paths
 from wardflow.sources.versions import MissingOutputError
 
 # Each cohort extract and the raw table it is taken from.
@@ -46,48 +34,39 @@ STAGE_OUTPUTS = {
 }
 STAGES = tuple(STAGE_OUTPUTS)
 
-_REPORT = "table_name string, action string, row_count bigint, patient_count bigint, admission_count bigint"
+_MERGE_INPUTS = (*STAGE_OUTPUTS["ehr"], *STAGE_OUTPUTS["note"])
 
 
 class Build(Study):
-    """A study whose tables are saved under `output_dir`; cleaned notes go to `note_dir` if it is given.
+    """One run of a study whose tables are saved under `output_dir`; cleaned notes go to `note_dir`.
 
     Each table records the settings that affect it, the state of the raw files it read and the identity
-    of the saved tables it read. It is reused only while all of these are unchanged. `actions` tells
-    which tables this object has 'built' and which it has 'reused'.
+    of the saved tables it read. It is reused only while all of these are unchanged.
     """
 
-    def __init__(
-        self, records: Records, output_dir: str, settings: Settings = Settings(), note_dir: str | None = None
-    ):
+    def __init__(self, records: Records, output_dir: str, settings: Settings = Settings(), note_dir: str | None = None):
         super().__init__(records, settings)
-        self.output_dir = output_dir
-        self.note_dir = note_dir or f"{output_dir}/notes"
-        self.actions: dict[str, str] = {}
-
-    def table(self, name: str) -> SavedTable:
-        folder = self.note_dir if name == "clean_discharge_notes" else self.output_dir
-        return SavedTable(self.spark, f"{folder}/{name}")
+        self.output = OutputFolder(self.spark, output_dir, {"clean_discharge_notes": note_dir or f"{output_dir}/notes"})
 
     def stay_labels(self) -> DataFrame:
         basis = self._raw_state(*STAY_SOURCES) | {"horizon_days": self.settings.horizon_days}
-        return self._saved("icu_stay_labels", basis, super().stay_labels)
+        return self.output.reuse_or_build("icu_stay_labels", basis, super().stay_labels)
 
     def readings(self, *variables: str) -> DataFrame:
-        saved = self._saved("normalized_readings", self._raw_state(*CHART_SOURCES), super().readings)
+        saved = self.output.reuse_or_build("normalized_readings", self._raw_state(*CHART_SOURCES), super().readings)
         return saved.where(F.col("variable").isin(*variables)) if variables else saved
 
     def first_day_readings(self) -> DataFrame:
         return in_first_day(self.readings(), self.stay_labels())
 
     def wide_chart(self) -> DataFrame:
-        layout = {"features": self.settings.features, "one_hot": self.settings.one_hot}
-        return self._saved("wide_chart_events", self._raw_state(*CHART_SOURCES) | layout, super().wide_chart)
+        basis = self._raw_state(*CHART_SOURCES) | {"features": self.settings.features, "one_hot": self.settings.one_hot}
+        return self.output.reuse_or_build("wide_chart_events", basis, super().wide_chart)
 
     def daily_panel(self) -> DataFrame:
         stays, wide = side_by_side(self.spark, self.stay_labels, self.wide_chart)
-        basis = self._saved_state("icu_stay_labels", "wide_chart_events") | {"window": self.settings.window}
-        return self._saved("daily_panel", basis, lambda: self._daily_panel(stays, wide))
+        basis = self.output.state_of("icu_stay_labels", "wide_chart_events") | {"window": self.settings.window}
+        return self.output.reuse_or_build("daily_panel", basis, lambda: self._daily_panel(stays, wide))
 
     def charted_admissions(self) -> DataFrame:
         return self.daily_panel().select(*ADMISSION).distinct()
@@ -97,7 +76,7 @@ class Build(Study):
             # Sorting samples its input, so cleaning comes after it and is done only once.
             return cleaned_notes(sort_records(self.raw("discharge_notes"), ["subject_id", "charttime"]))
 
-        return self._saved("clean_discharge_notes", self._raw_state("discharge_notes"), build)
+        return self.output.reuse_or_build("clean_discharge_notes", self._raw_state("discharge_notes"), build)
 
     def multimodal_panel(self) -> DataFrame:
         side_by_side(self.spark, self.daily_panel, self.notes)
@@ -105,25 +84,25 @@ class Build(Study):
 
     def merge_saved(self) -> DataFrame:
         """The merged table from the saved daily panel and notes, which are taken as they are."""
-        inputs = ("daily_panel", "clean_discharge_notes")
 
         def build() -> DataFrame:
-            panel, notes = (self.table(name).read() for name in inputs)
+            panel, notes = (self.output.table(name).read() for name in _MERGE_INPUTS)
             return merge_panel_and_notes(panel, notes, self.settings.merged_features)
 
-        basis = self._saved_state(*inputs) | {"merged_features": self.settings.merged_features}
-        return self._saved("multimodal_panel", basis, build, order=["record_id", "record_date", "note_time"])
+        basis = self.output.state_of(*_MERGE_INPUTS) | {"merged_features": self.settings.merged_features}
+        return self.output.reuse_or_build("multimodal_panel", basis, build, ["record_id", "record_date", "note_time"])
 
     def extract(self, name: str) -> DataFrame:
         """One of `EXTRACTS`, for the admissions of the saved merged table."""
-        merged = self.table("multimodal_panel")
+        merged = self.output.table("multimodal_panel")
         if not merged.exists():
             raise MissingOutputError(f"{name} needs the merged table at {merged.path}: run the merge stage first")
 
         def build() -> DataFrame:
             return cohort_extract(self.raw(EXTRACTS[name]), merged.read().select(*ADMISSION).distinct())
 
-        return self._saved(name, self._raw_state(EXTRACTS[name]) | self._saved_state("multimodal_panel"), build)
+        basis = self._raw_state(EXTRACTS[name]) | self.output.state_of("multimodal_panel")
+        return self.output.reuse_or_build(name, basis, build)
 
     def run(self, stages: Iterable[str] = STAGES) -> dict[str, str]:
         """Run the chosen stages in their fixed order; return 'built', 'reused' or 'skipped' for each.
@@ -131,75 +110,39 @@ class Build(Study):
         A stage never builds another stage's tables. `merge` is skipped with a warning while it lacks an
         input, and `icd` raises `MissingOutputError` without the merged table.
         """
-        chosen = set(stages)
-        if unknown := chosen - set(STAGES):
-            raise ValueError(f"Unknown stage(s) {sorted(unknown)}; choose from {', '.join(STAGES)}")
-        return {stage: self._run_stage(stage) for stage in STAGES if stage in chosen}
+        return {stage: self.run_stage(stage) for stage in in_running_order(stages)}
 
-    def _run_stage(self, stage: str) -> str:
+    def run_stage(self, stage: str) -> str:
+        if stage == "merge" and not all(self.output.table(name).exists() for name in _MERGE_INPUTS):
+            log.warning("Skipping the merge, which needs the tables of the ehr and note stages")
+            return "skipped"
         steps = {
             "ehr": [self.daily_panel],
             "note": [self.notes],
             "merge": [self.merge_saved],
             "icd": [partial(self.extract, name) for name in EXTRACTS],
         }
-        try:
-            side_by_side(self.spark, *steps[stage])
-        except MissingOutputError as error:
-            if stage != "merge":
-                raise
-            log.warning("Skipping the merge, which needs the ehr and note stages first. %s", error)
-            return "skipped"
-        return "reused" if all(self.actions[name] == "reused" for name in STAGE_OUTPUTS[stage]) else "built"
-
-    def replace(self, name: str, df: DataFrame) -> DataFrame:
-        """Save a table that is recomputed on every run."""
-        saved = self.table(name).replace(df)
-        self.actions[name] = "built"
-        return saved
-
-    def save_legacy_notes(self) -> DataFrame:
-        """Save the older system's first-day documents, and log what each note filter left."""
-        notes = self.raw("legacy_notes")
-        saved, funnel = side_by_side(
-            self.spark,
-            lambda: self.replace("legacy_first_day_notes", first_day_notes(notes)),
-            lambda: note_funnel(notes).collect(),
-        )
-        for step in funnel:
-            log.info("notes left after step '%s': %d", step.step, step.rows_left)
-        return saved
-
-    def save_legacy_demographics(self) -> DataFrame:
-        demographics = admission_demographics(self.raw("legacy_admissions"), self.raw("legacy_patients"))
-        return self.replace("legacy_demographics", demographics)
-
-    def save_legacy_tables(self) -> DataFrame:
-        """Save all three tables of the older system, and return the last."""
-        parts = side_by_side(self.spark, self.save_legacy_demographics, self.save_legacy_notes)
-        return self.replace("legacy_labelled_notes", join_demographics_notes(*parts))
-
-    def report(self, *names: str) -> DataFrame:
-        """Log and return the counts of these tables as read back, or of all that were built or reused."""
-        tables = {name: self.table(name).read() for name in names or self.actions}
-        counts = {name: sizes for name, *sizes in cohort_summary(tables).collect()} if tables else {}
-        rows = [(name, self.actions[name], *counts[name]) for name in tables]
-        for row, table in zip(rows, tables.values(), strict=True):
-            log.info("%s %s: %d rows, %d patients, %d admissions, %d columns", *row, len(table.columns))
-        return literal_rows(self.spark, rows, _REPORT)
+        side_by_side(self.spark, *steps[stage])
+        return "built" if any(self.output.actions[name] == "built" for name in STAGE_OUTPUTS[stage]) else "reused"
 
     def _raw_state(self, *tables: str) -> dict:
         return {table: self.records.signature(table) for table in tables}
 
-    def _saved_state(self, *tables: str) -> dict:
-        return {table: self.table(table).manifest()["parts"] for table in tables}
 
-    def _saved(
-        self, name: str, basis: Mapping, build: Callable[[], DataFrame], order: Sequence[str] = ()
-    ) -> DataFrame:
-        saved, reused = materialize_or_reuse(self.table(name), basis, build, order)
-        self.actions[name] = "reused" if reused else "built"
-        return saved
+def in_running_order(stages: Iterable[str]) -> list[str]:
+    """The chosen stages, each once, in the order in which they depend on each other."""
+    chosen = set(stages)
+    if unknown := chosen - set(STAGES):
+        raise ValueError(f"Unknown stage(s) {sorted(unknown)}; choose from {', '.join(STAGES)}")
+    return [stage for stage in STAGES if stage in chosen]
+
+
+def recorded_settings(spark: SparkSession, output_dir: str) -> Settings:
+    """The settings that a folder's daily panel and its inputs were built with; defaults for what is missing."""
+    recorded = asdict(Settings())
+    for name in ("icu_stay_labels", "wide_chart_events", "daily_panel"):
+        recorded |= OutputFolder(spark, output_dir).table(name).settings() or {}
+    return Settings(recorded["window"], recorded["one_hot"], recorded["horizon_days"], tuple(recorded["features"]))
 
 
 def open_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Study:
@@ -211,22 +154,10 @@ def open_study(spark: SparkSession, data_dir: str, output_dir: str | None = None
     records = ParquetRecords(spark, data_dir)
     if not output_dir:
         return Study(records)
-    recorded = asdict(Settings())
-    for name in ("icu_stay_labels", "wide_chart_events", "daily_panel"):
-        recorded |= SavedTable(spark, f"{output_dir}/{name}").settings() or {}
-    if recorded["one_hot"] or tuple(recorded["features"]) != FEATURES:
+    settings = recorded_settings(spark, output_dir)
+    if settings.one_hot or settings.features != FEATURES:
         raise ValueError(f"This job needs all features in numeric form, and {output_dir} was built otherwise")
-    return Build(records, output_dir, Settings(window=recorded["window"], horizon_days=recorded["horizon_days"]))
-
-
-def output_path(spark: SparkSession, job: str, data_dir: str, output_dir: str | None) -> str:
-    """Where a job saves its own result."""
-    return f"{output_dir or job_folder(spark, job, data_dir)}/{job}"
-
-
-def publish(df: DataFrame, job: str, data_dir: str, output_dir: str | None) -> DataFrame:
-    """Save a job's result in place of any earlier one, and return it as read back."""
-    return SavedTable(df.sparkSession, output_path(df.sparkSession, job, data_dir, output_dir)).replace(df)
+    return Build(records, output_dir, settings)
 
 
 def build_from_csv(
@@ -238,7 +169,7 @@ def build_from_csv(
     settings: Settings = Settings(),
     log_file: str | None = None,
 ) -> DataFrame:
-    """Run stages of the current system's build on a CSV delivery, and return each table's counts.
+    """Run stages of the build on a CSV delivery, and return each table's counts.
 
     The cleaned notes are saved beside the raw ones, in `<note_dir>/processed`, as they are shared by all
     studies. Finished tables are reused, so the same call also resumes a build that was stopped.
@@ -247,14 +178,4 @@ def build_from_csv(
     build = Build(records, output_dir, settings, note_dir=f"{note_dir}/processed")
     with logging_to(log_file):
         build.run(stages)
-        return build.report()
-
-
-def build_legacy_from_csv(
-    spark: SparkSession, input_dir: str, output_dir: str, log_file: str | None = None
-) -> DataFrame:
-    """Build the older system's three tables from a CSV delivery, replacing earlier ones; return their counts."""
-    build = Build(CsvRecords(spark, delivery_paths(input_dir, LEGACY_FILES)), output_dir)
-    with logging_to(log_file):
-        build.save_legacy_tables()
-        return build.report()
+        return build.output.report()

@@ -4,7 +4,7 @@ Each returns its table as read back from `output_dir`. Jobs that are given the s
 their saved tables. Without one, a job works in a folder of its own under `spark.checkpoint.dir`.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
 
@@ -12,14 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.features import NORMAL_VALUES, Settings
 from wardflow.keys import ADMISSION_DAY
-from wardflow.plans.build import Build, open_study, publish
+from wardflow.operators.frames import literal_rows, union_all
+from wardflow.plans.build import STAGE_OUTPUTS, Build, in_running_order, open_study, recorded_settings
 from wardflow.plans.cohort import combine_systems, kept_notes, latest_labels
 from wardflow.plans.legacy import daily_documents
+from wardflow.plans.legacy_build import save_demographics, save_first_day_notes, save_labelled_notes
 from wardflow.plans.panel import fill_gaps, hourly_series
 from wardflow.plans.treatments import code_lists, daily_treatments
-from wardflow.session import logging_to
+from wardflow.session import log, logging_to
+from wardflow.sources.output import publish
 from wardflow.sources.records import ParquetRecords
-from wardflow.sources.scratch import job_folder, materialize
+from wardflow.sources.scratch import job_folder, materialize, scratch_folder
+from wardflow.sources.versions import MissingOutputError
+
+# Calls that ask for the later stages too early and then catch up, so that every guard is met once.
+REHEARSAL = (("icd",), ("note", "merge"), ("ehr",), ("note", "merge"), ("icd",))
 
 
 @contextmanager
@@ -36,7 +43,7 @@ def _building(
     build = Build(ParquetRecords(spark, data_dir), folder, settings)
     with logging_to():
         yield build
-        build.report(table)
+        build.output.report(table)
 
 
 def icu_stay_labels(
@@ -132,22 +139,73 @@ def cohort_prescriptions(spark: SparkSession, data_dir: str, output_dir: str | N
     return _cohort_extract(spark, "cohort_prescriptions", data_dir, output_dir)
 
 
+def full_build(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
+) -> DataFrame:
+    """Build or resume all eight tables of the current system, and report what was done with each."""
+    build = Build(ParquetRecords(spark, data_dir), output_dir or scratch_folder(spark), settings)
+    with logging_to():
+        build.run()
+        return build.output.report()
+
+
+def build_selected_stages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, calls: Sequence[Sequence[str]] = REHEARSAL
+) -> DataFrame:
+    """Run stages in separate calls that share only saved tables, and report each stage's status and rows.
+
+    A stage that cannot run yet is reported as 'skipped' or 'failed', and the later calls still take place.
+    """
+    folder = output_dir or scratch_folder(spark)
+    lines = []
+    with logging_to():
+        for call_no, stages in enumerate(calls, start=1):
+            build = Build(ParquetRecords(spark, data_dir), folder)
+            lines += [(call_no, stage, *_attempt(build, stage)) for stage in in_running_order(stages)]
+    return literal_rows(spark, lines, "call_no int, stage string, status string, row_count bigint")
+
+
+def _attempt(build: Build, stage: str) -> tuple[str, int | None]:
+    try:
+        status = build.run_stage(stage)
+    except MissingOutputError as error:
+        log.error("Stage %s failed: %s", stage, error)
+        return "failed", None
+    if status == "skipped":
+        return status, None
+    return status, union_all(build.output.table(name).read().select() for name in STAGE_OUTPUTS[stage]).count()
+
+
+def rebuild_changed_window(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, window: int = 3
+) -> DataFrame:
+    """Replace a folder's daily series by one with another window, without reading the chart log again.
+
+    Without an `output_dir`, a series with the default window is first built into a new folder.
+    """
+    if output_dir is None:
+        output_dir = scratch_folder(spark)
+        open_study(spark, data_dir, output_dir).daily_panel()
+    settings = replace(recorded_settings(spark, output_dir), window=window)
+    return daily_panel(spark, data_dir, output_dir, settings)
+
+
 def legacy_first_day_notes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Assemble one cleaned document per older-system admission from its first day of notes."""
     with _building(spark, "legacy_first_day_notes", data_dir, output_dir) as build:
-        return build.save_legacy_notes()
+        return save_first_day_notes(build.records, build.output)
 
 
 def legacy_demographics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give each older-system admission its age, sex and in-hospital mortality."""
     with _building(spark, "legacy_demographics", data_dir, output_dir) as build:
-        return build.save_legacy_demographics()
+        return save_demographics(build.records, build.output)
 
 
 def legacy_labelled_notes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the older system's training table: first-day documents with demographics and mortality."""
     with _building(spark, "legacy_labelled_notes", data_dir, output_dir) as build:
-        return build.save_legacy_tables()
+        return save_labelled_notes(build.records, build.output)
 
 
 def daily_note_documents(spark: SparkSession, data_dir: str) -> DataFrame:

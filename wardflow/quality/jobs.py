@@ -5,9 +5,10 @@ Those that take an `output_dir` use the tables saved there, building any that ar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardflow.plans.build import open_study, publish
+from wardflow.plans.build import open_study
 from wardflow.plans.legacy import note_funnel
 from wardflow.quality import chart, notes, records
+from wardflow.sources.output import publish
 
 
 def chart_item_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,13 @@ Without one they derive just what they need from the raw tables.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardflow.plans.build import open_study, publish
+from wardflow.plans.build import open_study
 from wardflow.plans.stays import stay_outcomes
 from wardflow.plans.study import Study
 from wardflow.plans.treatments import coded, cohort_baskets, named
 from wardflow.reports import cohort, drugs, features, patterns, sketches, stays, vitals
 from wardflow.session import side_by_side
+from wardflow.sources.output import publish
 from wardflow.sources.scratch import materialize
 
 

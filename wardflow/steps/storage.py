@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardflow.plans.build import output_path
 from wardflow.plans.stays import standardize
+from wardflow.sources.output import output_path
 from wardflow.sources.parquet import SavedTable, materialize_or_reuse
 from wardflow.sources.records import ParquetRecords
 
