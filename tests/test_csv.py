@@ -32,6 +32,14 @@ def test_multiline_text_survives_exactly(spark, tmp_path, monkeypatch, split, li
         assert_same_rows(scanned, [(number + 1, number, text or None, more or None) for text, number, more in rows])
 
 
+def test_filters_on_a_split_file_never_parse_headers_fragments_or_blank_lines(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_source, "MAX_UNSPLIT_BYTES", 0)
+    for name, first in (("a.csv", 1), ("b.csv", 3)):
+        write_csv(tmp_path / name, [COLUMNS, (first, "one line"), (), (first + 1, "two,\nlines, too")])
+    kept = scan_csv_multiline(spark, str(tmp_path), COLUMNS).where("id > 1")
+    assert_same_rows(kept, [(2, "two,\nlines, too"), (3, "one line"), (4, "two,\nlines, too")])
+
+
 def test_a_huge_file_without_line_breaks_in_text_is_simply_split(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_source, "MAX_UNSPLIT_BYTES", 0)
     rows = list(enumerate(hostile_texts(400, [])))
@@ -55,7 +63,7 @@ def test_lines_are_numbered_through_files_and_splits(spark, tmp_path):
 def test_columns_bind_by_name_in_each_file(spark, tmp_path):
     write_csv(tmp_path / "a.csv", [("\ufeffid", "text"), (1, "007")])
     with gzip.open(tmp_path / "b.csv.gz", "wt") as file:
-        file.write('"Text",site,ID\nx,north,2\n')
+        file.write(',"Text",site,ID,id\n0,x,north,2,3\n')
     assert_same_rows(scan_csv(spark, str(tmp_path), COLUMNS), [(1, "007"), (2, "x")])
     everything = scan_csv(spark, str(tmp_path), COLUMNS | {"seen": "date"}, optional=["seen"], keep_extra=True)
     assert_same_rows(everything.select("id", "site", "seen"), [(1, None, None), (2, "north", None)])

@@ -59,6 +59,7 @@ def test_merges_replace_and_withdraw_whole_keys_through_compaction(spark, table,
     table.merge(rows((3, 7)))
     expected = [(1, 3), (3, 7), (4, 1), (5, 1), (5, 1)]
     assert_same_rows(table.read(), expected)
+    assert_same_rows(table.read(only=rows((1, 0), (2, 0)).select("key")), [(1, 3)])
     table.merge(rows((6, 1)))
     assert len(table.manifest()["parts"]) == 2
     table.compact()
@@ -66,6 +67,13 @@ def test_merges_replace_and_withdraw_whole_keys_through_compaction(spark, table,
     assert_same_rows(spark.read.parquet(f"{table.path}/{part}"), [*expected, (6, 1)])
 
 
+def test_rows_of_another_layout_are_refused(table, rows):
+    table.append(rows((1, 1)))
+    for add in (table.append, table.merge):
+        with pytest.raises(ValueError, match="cannot take"):
+            add(rows((2, 2)).withColumn("more", F.lit(1)))
+
+
 def test_precedence_beats_arrival_order(spark, tmp_path, rows):
     table = SavedTable(spark, str(tmp_path), ["key"], precedence="value")
     for delivery in (rows((1, 5), (2, 5)), rows((1, 4), (2, 6)), rows((1, 5), (2, 5))):

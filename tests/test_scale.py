@@ -15,6 +15,7 @@ from wardflow.plans.chart import chart_entries, wide_events
 from wardflow.plans.cohort import merge_panel_and_notes, semi_join_cohort
 from wardflow.plans.treatments import daily_treatments
 from wardflow.reports.vitals import known_at_start
+from wardflow.sources.parquet import SavedTable
 from wardflow.sources.scratch import materialize
 
 # As on a cluster, no table that grows is small enough to broadcast, and a hot partition is worth splitting.
@@ -118,6 +119,14 @@ def test_equal_rows_are_sorted_and_ranked_by_many_tasks(one_admission):
     assert largest_share(keep_on_first_row(copies, ADMISSION, "text", ["text"])) < 0.5
 
 
+def test_a_merged_table_resolves_only_the_admissions_asked_for(spark, panel, tmp_path):
+    table = SavedTable(spark, str(tmp_path), ADMISSION)
+    table.merge(panel)
+    table.merge(panel)
+    plan = final_plan(table.read(only=panel.select(*ADMISSION)))
+    assert plan.index("Window") < plan.index("LeftSemi")
+
+
 def test_hot_keys_of_joins_are_split(study, panel, one_admission):
     notes = one_admission.selectExpr(*ADMISSION, "time AS record_time", "'made up' AS text")
     orders = one_admission.selectExpr(*ADMISSION, "id AS pharmacy_id", "string(id) AS drug", "time AS stoptime")

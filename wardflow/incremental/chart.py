@@ -13,7 +13,6 @@ from wardflow.operators.frames import quoted, text_literal
 from wardflow.operators.reshape import pivot_last
 from wardflow.operators.selection import filter_valid_value
 from wardflow.plans.chart import chart_entries, pivoted_variables
-from wardflow.plans.cohort import semi_join_cohort
 from wardflow.plans.panel import daily_series, stay_days
 from wardflow.sources.dictionary import ItemDictionary
 from wardflow.sources.parquet import SavedTable
@@ -118,7 +117,7 @@ class PanelTable:
     def refresh(self, admissions: DataFrame) -> None:
         """Fold these admissions again, which also picks up revised labels of their stays."""
         admissions = admissions.select(*ADMISSION).distinct()
-        self.table.merge(self._fold(semi_join_cohort(self.days.read(), admissions)), admissions)
+        self.table.merge(self._fold(self.days.read(only=admissions)), admissions)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -67,7 +67,7 @@ class CohortRegister:
     def merge(self, events: DataFrame, notes: DataFrame) -> None:
         arrivals = side_by_side(self.spark, lambda: self._add_events(events), lambda: self._add_notes(notes))
         touched = union_all(arrivals).select(*ADMISSION).distinct()
-        days = semi_join_cohort(self.days.read(), touched).join(self.stays, STAY, "left_semi")
+        days = self.days.read(only=touched).join(self.stays, STAY, "left_semi")
         charted = days.groupBy(*ADMISSION).agg(
             F.sum("readings").alias("reading_count"),
             F.min("since").alias("first_reading_time"),

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from wardflow.features import Settings
 from wardflow.keys import PATIENT
 from wardflow.operators.frames import union_all
-from wardflow.operators.joins import splittable_join
 from wardflow.plans.stays import LABEL_COLUMNS, join_stay_context, readmission, stay_outcomes
 from wardflow.sources.parquet import SavedTable
 
@@ -19,7 +18,7 @@ class StayLabelTable:
 
     def __init__(self, spark: SparkSession, folder: str, horizon_days: int = Settings.horizon_days):
         self.horizon_days = horizon_days
-        self.table = SavedTable(spark, f"{folder}/current_stay_labels", ["stay_id"])
+        self.table = SavedTable(spark, f"{folder}/current_stay_labels", [*PATIENT, "stay_id"])
 
     def merge(self, stays: DataFrame, admissions: DataFrame, patients: DataFrame) -> None:
         """Insert the delivered stays. One that is saved already is replaced, even under another patient."""
@@ -31,12 +30,11 @@ class StayLabelTable:
         if self.table.settings() != settings:
             raise ValueError(f"{self.table.path} was labelled with {self.table.settings()}, not {settings}")
 
-        saved = self.table.read()
         delivered = stays.select("stay_id")
-        replaced = saved.join(delivered, "stay_id", "left_semi")
+        replaced = self.table.read(only=delivered)
         touched = union_all([stays.selectExpr("subject_id AS patient_id"), replaced.select(*PATIENT)]).distinct()
-        neighbours = splittable_join(saved, touched, PATIENT, "left_semi").join(delivered, "stay_id", "left_anti")
-        self.table.merge(self._label(union_all([arrived, neighbours])), delivered)
+        neighbours = self.table.read(only=touched).join(delivered, "stay_id", "left_anti")
+        self.table.merge(self._label(union_all([arrived, neighbours])), replaced)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -22,7 +22,7 @@ from wardflow.sources.files import Location
 from wardflow.sources.scratch import materialize
 
 # Spark reads a multi-line file in one task. Beyond this size it pays to split it and regroup its lines.
-MAX_UNSPLIT_BYTES = 1 << 30
+MAX_UNSPLIT_BYTES = 512 * 1024 * 1024
 
 _HEADER_BYTES = 64 * 1024
 _HEADER_READERS = 16
@@ -47,8 +47,9 @@ class _Layout(NamedTuple):
 
     @property
     def fields(self) -> str:
-        """A schema that takes every field as text, named by its position."""
-        return ", ".join(f"_{index} string" for index in range(len(self.names)))
+        """A schema that takes every field as text. A blank or repeated name gives way to its position."""
+        usable = {self.names.index(name): quoted(name) for name in self.names if name}
+        return ", ".join(f"{usable.get(index, f'_{index}')} string" for index in range(len(self.names)))
 
 
 def scan_csv(
@@ -79,7 +80,7 @@ def scan_csv(
         fields = _scan_fields(spark, files, layout, multiline)
         scans.append(fields.select(*typed, *(_POSITION if count_lines else ())))
     rows = union_all(scans)
-    return _number_records(rows, line_no) if count_lines else rows
+    return _number_records(rows, line_no).drop(*_POSITION) if count_lines else rows
 
 
 def scan_csv_multiline(spark: SparkSession, paths: Paths, columns: Mapping[str, str]) -> DataFrame:
@@ -137,28 +138,39 @@ def _scan_fields(spark: SparkSession, files: list[str], layout: _Layout, multili
 def _regroup_lines(lines: DataFrame, layout: _Layout) -> DataFrame:
     """Put the lines of each record together again, wherever the file was split.
 
-    A line with an odd number of quotes toggles between inside and outside a text. So the n-th record that
-    spans lines runs from toggle 2n - 1 to toggle 2n, and every other line is a record by itself.
+    A line with an odd number of quotes toggles between outside and inside a text, so a file's n-th record
+    that spans lines runs from toggle 2n - 1 to toggle 2n. Only the lines of those records are gathered.
     """
-    counts = {"toggles": F.col("toggle"), "line": F.lit(1)}
-    counted = running(lines, ["_file"], ["_split", "_serial"], F.col("_split"), "sum", counts)
-    record = F.expr("if(toggle = 1 OR toggles % 2 = 1, -((toggles + 1) div 2), line)")
-    joined = F.expr(r"array_join(sort_array(collect_list(struct(line, value))).value, '\n')")
-    records = (
-        counted.where("line > 1")
-        .groupBy("_file", record)
-        .agg(F.min("_split").alias("_split"), F.min("line").alias("line"), F.btrim(joined, F.lit("\r")).alias("text"))
-        .where("text != ''")
+    lines = _number_records(lines, "line")
+    toggles = lines.where("toggle = 1").select("_file", "_split", "line")
+    counted = running(toggles, ["_file"], ["line"], F.col("_split"), "sum", {"toggles": F.lit(1)})
+    spans = counted.groupBy("_file", F.expr("(toggles + 1) div 2")).agg(
+        F.min("line").alias("first"), F.max("line").alias("last")
     )
+    members = spans.selectExpr("first", "explode(sequence(first, last)) AS line")
+    headers = lines.groupBy("_file").agg(F.min("line").alias("line")).drop("_file")
+    special = materialize(union_all([members, headers]).withColumn("special", F.lit(True)))
+    gathered = (
+        lines.join(special.where("first IS NOT NULL"), "line")
+        .groupBy("_file", "first")
+        .agg(
+            F.min("_split").alias("_split"),
+            F.min("line").alias("line"),
+            F.expr(r"array_join(sort_array(collect_list(struct(line, value))).value, '\n') AS value"),
+        )
+    )
+    # What is no record is made null, not just filtered out, as Spark may run a later filter's parsing first.
+    text = F.expr(r"if(special, NULL, nullif(btrim(value, '\r'), ''))")
+    records = union_all([lines.join(special, "line", "left"), gathered]).withColumn("text", text).dropna(subset="text")
     serial = F.row_number().over(Window.partitionBy("_file", "_split").orderBy("line"))
-    parsed = records.withColumns({"_serial": serial, "fields": F.from_csv("text", layout.fields, _DIALECT)})
+    parsed = records.withColumn("_serial", serial).withColumn("fields", F.from_csv("text", layout.fields, _DIALECT))
     return parsed.select("fields.*", *_POSITION)
 
 
 def _typed(layout: _Layout, name: str, kind: str) -> Column:
     if name not in layout.names:
         return F.lit(None).cast(kind)
-    text = F.col(f"_{layout.names.index(name)}")
+    text = F.col(quoted(name))
     if kind == "string":
         return text
     if kind == "double":
@@ -180,5 +192,4 @@ def _number_records(rows: DataFrame, line_no: str) -> DataFrame:
     splits = rows.groupBy(*split).agg(F.count("*").alias("records"), F.max("_serial").alias("last_serial"))
     counted = running(splits, [], split, splits["_file"], "sum", {"records_so_far": splits["records"]})
     shifts = materialize(counted.selectExpr(*split, "records_so_far - last_serial AS _shift"))
-    data = [quoted(name) for name in rows.columns if name not in _POSITION]
-    return rows.join(shifts, split).selectExpr(f"_serial + _shift AS {quoted(line_no)}", *data)
+    return rows.join(shifts, split).selectExpr(f"_serial + _shift AS {quoted(line_no)}", *map(quoted, rows.columns))

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardflow.operators.frames import union_all
+from wardflow.operators.frames import quoted, union_all
+from wardflow.operators.joins import splittable_join
 from wardflow.operators.ordered import sort_records
 from wardflow.sources.versions import VersionedFolder
 
@@ -44,14 +45,22 @@ class SavedTable(VersionedFolder):
         """The settings that the table was built with; None if there is no table."""
         return self.manifest()["settings"] if self.exists() else None
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned frame."""
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The table as it is now. Later writes do not change the returned frame.
+
+        `only` holds values of some key columns. Just their rows are returned, and only those are resolved.
+        """
         manifest = self.manifest()
-        paths = [f"{self.path}/{part}" for part in manifest["parts"]]
         schema = StructType.fromJson(manifest["schema"])
+        if "keys" in manifest:
+            schema = schema.add("_version", "long").add("_withdrawn", "boolean")
+        rows = scan_parquet(self.spark, [f"{self.path}/{part}" for part in manifest["parts"]], schema)
+        if only is not None:
+            if not set(only.columns) <= set(self.keys):
+                raise ValueError(f"{only.columns} are not all among the keys {self.keys}")
+            rows = splittable_join(rows, only, only.columns, "left_semi").selectExpr(*map(quoted, schema.names))
         if "keys" not in manifest:
-            return scan_parquet(self.spark, paths, schema)
-        rows = scan_parquet(self.spark, paths, schema.add("_version", "long").add("_withdrawn", "boolean"))
+            return rows
         newest = Window.partitionBy(*manifest["keys"]).orderBy(*map(F.desc, manifest["precedence"]))
         current = rows.withColumn("_rank", F.rank().over(newest)).where("_rank = 1 AND _withdrawn IS NULL")
         return current.drop("_rank", "_version", "_withdrawn")
@@ -63,7 +72,7 @@ class SavedTable(VersionedFolder):
 
     def append(self, df: DataFrame) -> DataFrame:
         """Add rows, and return just those as read back."""
-        return self._add(df, self._manifest_with_room()) if self.exists() else self.replace(df)
+        return self._add(df, self._ready_for(df)) if self.exists() else self.replace(df)
 
     def merge(self, df: DataFrame, touched: DataFrame | None = None) -> None:
         """Let the rows of `df` replace all saved rows of their keys.
@@ -76,7 +85,7 @@ class SavedTable(VersionedFolder):
         if not self.exists():
             self.replace(df)
             return
-        manifest = self._manifest_with_room()
+        manifest = self._ready_for(df)
         if touched is not None:
             df = union_all([df, touched.select(*self.keys, F.lit(True).alias("_withdrawn"))])
         precedence = [self.precedence, "_version"] if self.precedence else ["_version"]
@@ -87,8 +96,12 @@ class SavedTable(VersionedFolder):
         """Rewrite the table as a single part, which any Parquet reader can use."""
         return self.replace(self.read(), self.settings())
 
-    def _manifest_with_room(self) -> dict:
+    def _ready_for(self, df: DataFrame) -> dict:
+        """The manifest that `df` can be added to."""
         manifest = self.manifest()
+        saved, offered = StructType.fromJson(manifest["schema"]).simpleString(), df.schema.simpleString()
+        if saved != offered:
+            raise ValueError(f"{self.path} has the columns {saved} and cannot take {offered}")
         if len(manifest["parts"]) < COMPACT_AT:
             return manifest
         self.compact()
