@@ -1,6 +1,7 @@
 """Merged deliveries give what a full build gives, in any order, repeated or interrupted."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, at, raw_table
 from wardflow.crosscheck import expected_sql
@@ -48,6 +49,13 @@ def test_a_correction_erases_a_day_and_unfolds_an_older_one(spark, study, stays,
     assert after(pulses((3, 2, "62"), (5, 0, "err"), (6, 1, "err")), window=0) == {}
 
 
+def test_a_refresh_picks_up_revised_stay_labels(spark, study, stays, pulses, tmp_path):
+    PanelTable(spark, str(tmp_path), stays, study.dictionary).merge(pulses((1, 0, "60")))
+    revised = PanelTable(spark, str(tmp_path), stays.withColumn("age", F.lit(77)), study.dictionary)
+    revised.refresh(stays)
+    assert_same_rows(revised.read().select("age", "heart_rate"), [(77, 60.0)])
+
+
 def test_only_the_touched_days_are_recomputed(spark, study, pulses, tmp_path):
     log = MomentLog(spark, str(tmp_path), study.dictionary)
     log.add(pulses((1, 0, "60"), (2, 1, "61"), (3, 31, "62"), (4, 400, "63")))

@@ -6,7 +6,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import assert_same_rows, run_sql
+from tests.awkward import awkward_tables
+from tests.support import assert_same_rows, rows_of, run_sql, write_tables
 from wardflow.crosscheck import expected_sql
 from wardflow.models import jobs
 from wardflow.models.diagnosis import fit_word_weights, suggest_codes
@@ -15,6 +16,7 @@ from wardflow.models.phenotypes import RANKS, VITAL_SIGNS
 from wardflow.models.risk import DAY_PREDICTORS, fit_risk, score_risk
 from wardflow.models.topics import fit_topics, topic_mixes
 from wardflow.operators.frames import literal_rows
+from wardflow.session import side_by_side
 from wardflow.sources.models import SavedModel
 
 
@@ -125,6 +127,27 @@ def test_unknown_and_empty_texts_get_the_commonest_codes(spark):
     assert_same_rows(suggested, [("1", ["b", "a"]), ("2", ["b", "a"]), ("3", ["a", "b"])])
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.predict_mortality_from_panel,
+        jobs.predict_mortality_from_notes,
+        jobs.predict_readmission_multimodal,
+        jobs.predict_stay_length,
+        jobs.predict_main_diagnosis,
+    ],
+)
+def test_removing_the_held_out_patients_changes_no_other_prediction(spark, awkward_dir, tmp_path, job):
+    tables = {
+        table: [row for row in rows if row.get("subject_id", 1) % 5] for table, rows in awkward_tables().items()
+    }
+    without = write_tables(tmp_path, tables)
+    results = side_by_side(spark, lambda: job(spark, awkward_dir).where("NOT held_out"), lambda: job(spark, without))
+    for with_them, without_them in zip(*(sorted(rows_of(result)) for result in results), strict=True):
+        *given, prediction = without_them
+        assert with_them == (*given, pytest.approx(prediction) if isinstance(prediction, float) else prediction)
+
+
 def test_phenotypes(run, exact):
     stays = run(jobs.cluster_stay_phenotypes).set_index("stay_id").sort_index()
     lasts = exact("first_day_vitals").pivot(index="stay_id", columns="variable", values="last_value")

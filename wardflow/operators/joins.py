@@ -9,7 +9,7 @@ from wardflow.operators.frames import quoted
 
 
 def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join on ids, in which one key may have most of the rows of `left`.
+    """An equi-join in which one key may have most of the rows of `left`.
 
     Adaptive execution splits a hot partition only if the join has shuffles of its own and no later step
     relies on them. A `distinct` before a plain join, or a window on finer keys after it, silently leaves

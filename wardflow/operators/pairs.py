@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.operators.frames import union_all
+from wardflow.operators.joins import splittable_join
 
 # A basket with more candidate pairs than this is shared out between tasks.
 PAIRS_PER_TASK = 1_000_000
@@ -12,23 +13,26 @@ PAIRS_PER_TASK = 1_000_000
 def co_occurrences(left: DataFrame, right: DataFrame | None, min_count: int) -> DataFrame:
     """Pairs of a left and a right item that share at least `min_count` baskets.
 
-    Each side has distinct rows of `basket` and `item` and is read three times, so it should be a saved
+    Each side has distinct rows of `basket` and `item` and is read several times, so it should be a saved
     table. Without `right`, the items of `left` are paired with each other, the lesser one first. Gives
     `left_item`, `right_item`, `pair_count`, and each item's own `left_count` and `right_count`.
 
     The widest `min_count - 1` baskets propose no pairs at all: a pair that reaches `min_count` must also
-    occur in some other basket, and their share is then added by looking the two items up. Any other wide
-    basket is cut into slices. Candidates are counted as they arise and never stored.
+    occur in some other basket, and their share is then added by looking the two items up. If wide baskets
+    remain, items too rare for any pair are removed and what is still wide is cut into slices. So no task
+    sees more than about `PAIRS_PER_TASK` candidates of a basket, and those are counted, never stored.
     """
     other = left if right is None else right
-    widths = _widths(left, other)
-    widest = widths.orderBy(F.desc("pairs"), "basket").take(min_count)
+    widest = _widths(left, other).orderBy(F.desc("pairs"), "basket").take(min_count)
     set_aside = F.col("basket").isin([row.basket for row in widest[: min_count - 1]])
+    left_totals, right_totals = _item_totals(left, set_aside, "left"), _item_totals(other, set_aside, "right")
 
     lefts = left.where(~set_aside).withColumnRenamed("item", "left_item")
     rights = other.where(~set_aside).withColumnRenamed("item", "right_item")
     if any(row.pairs > PAIRS_PER_TASK for row in widest[min_count - 1 :]):
-        candidates = _join_in_slices(lefts, rights, widths)
+        lefts = splittable_join(lefts, left_totals.where(f"left_count >= {min_count}"), ["left_item"], "semi")
+        rights = splittable_join(rights, right_totals.where(f"right_count >= {min_count}"), ["right_item"], "semi")
+        candidates = _join_in_slices(lefts, rights)
     else:
         candidates = lefts.join(rights, "basket")
     if right is None:
@@ -37,8 +41,8 @@ def co_occurrences(left: DataFrame, right: DataFrame | None, min_count: int) ->
     pairs = (
         candidates.groupBy("left_item", "right_item")
         .agg(F.count("*").alias("proposals"))
-        .join(_item_totals(left, set_aside, "left"), "left_item")
-        .join(_item_totals(other, set_aside, "right"), "right_item")
+        .join(left_totals, "left_item")
+        .join(right_totals, "right_item")
         .withColumn("pair_count", F.expr("proposals + size(array_intersect(left_aside, right_aside))"))
     )
     frequent = pairs.where(F.col("pair_count") >= min_count)
@@ -57,9 +61,9 @@ def _item_totals(side: DataFrame, set_aside: Column, name: str) -> DataFrame:
     )
 
 
-def _join_in_slices(lefts: DataFrame, rights: DataFrame, widths: DataFrame) -> DataFrame:
+def _join_in_slices(lefts: DataFrame, rights: DataFrame) -> DataFrame:
     """Deal a wide basket's left items out to slices, and copy its right items to each of them."""
-    wide = widths.where(f"pairs > {PAIRS_PER_TASK}")
+    wide = _widths(lefts, rights).where(f"pairs > {PAIRS_PER_TASK}")
     wide = wide.selectExpr("basket", f"ceil(pairs / {PAIRS_PER_TASK}) AS slices")
     dealt = lefts.join(wide, "basket", "left").selectExpr(
         "basket", "left_item", "pmod(xxhash64(left_item), coalesce(slices, 1)) AS slice"
