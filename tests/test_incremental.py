@@ -3,11 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, at, raw_table
+from tests.support import assert_matches_sql, assert_same_rows, at, final_plan, raw_table
 from wardflow.crosscheck import expected_sql
 from wardflow.incremental.changes import classify_changes
 from wardflow.incremental.chart import MomentLog, PanelTable
 from wardflow.incremental.cohort import GrowingExtract
+from wardflow.incremental.pruning import in_months_of
 from wardflow.incremental.stays import StayLabelTable
 from wardflow.operators.frames import literal_rows
 from wardflow.plans.build import open_study
@@ -63,6 +64,16 @@ def test_only_the_touched_days_are_recomputed(spark, study, pulses, tmp_path):
     assert_same_rows(moments.select("heart_rate"), [(60.0,), (70.0,), (72.0,), (63.0,)])
 
 
+def test_history_is_pruned_to_whole_months_in_the_file_scan(spark):
+    def times(*values):
+        return literal_rows(spark, [[value] for value in values], "time timestamp_ntz")
+
+    inside, outside = [at(0), at(31, microseconds=-1), at(70), None], [at(microseconds=-1), at(31), at(400)]
+    nearby = in_months_of(materialize(times(*inside, *outside)), times(at(5), at(65), None), "time")
+    assert_same_rows(nearby, [(time,) for time in inside])
+    assert "PushedFilters: [Or(" in final_plan(nearby)
+
+
 def test_stay_labels_follow_new_corrected_and_repeated_stays(spark, study, awkward_dir, tmp_path):
     raw = study.raw("icu_stays")
     late = raw.where("stay_id % 3 = 0")

@@ -9,14 +9,14 @@ from tests.support import assert_matches_sql
 from wardflow.crosscheck import expected_sql
 from wardflow.incremental.chart import PanelTable, ReadingsTable
 from wardflow.incremental.cohort import CohortRegister
-from wardflow.incremental.notes import FirstDayNoteTable
+from wardflow.incremental.notes import CleanNoteTable, FirstDayNoteTable
 from wardflow.plans.build import open_study
 from wardflow.sources.parquet import SavedTable
 from wardflow.sources.scratch import materialize
 from wardflow.streaming.chart import follow_chart, follow_charting_load, follow_latest_vitals
 from wardflow.streaming.cohort import follow_cohort_entry, follow_cohort_extract
 from wardflow.streaming.feeds import read_feed
-from wardflow.streaming.notes import follow_discharge_notes, follow_first_day_notes
+from wardflow.streaming.notes import follow_notes
 
 
 @pytest.fixture(scope="module")
@@ -79,13 +79,14 @@ def test_running_aggregates(spark, study, awkward_dir, play, output, follow, sta
 
 
 def test_discharge_notes(spark, awkward_dir, play, output):
-    play(lambda notes: follow_discharge_notes(notes, output), "discharge_notes")
-    assert_matches_sql(spark.read.parquet(output), awkward_dir, expected_sql("distinct_clean_notes"))
+    cleaned = CleanNoteTable(spark, output)
+    play(lambda notes: follow_notes(notes, cleaned), "discharge_notes")
+    assert_matches_sql(cleaned.read(), awkward_dir, expected_sql("distinct_clean_notes"))
 
 
 def test_first_day_notes(spark, awkward_dir, play, output):
     documents = FirstDayNoteTable(spark, output)
-    play(lambda notes: follow_first_day_notes(notes, documents), "legacy_notes")
+    play(lambda notes: follow_notes(notes, documents), "legacy_notes")
     assert_matches_sql(documents.read(), awkward_dir, expected_sql("legacy_first_day_notes"))
 
 

@@ -1,12 +1,11 @@
 """Tables that follow the chart log. Each `merge` takes raw rows: new, late or corrected ones alike."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.features import Settings
 from wardflow.functions.times import to_day
+from wardflow.incremental.pruning import in_months_of
 from wardflow.keys import ADMISSION, MOMENT, READING, STAY_DAY
 from wardflow.operators.dedup import dedup_keep_last
 from wardflow.operators.frames import quoted, text_literal
@@ -66,24 +65,12 @@ class MomentLog:
         moments = self.table.append(delivered.withColumn("record_date", to_day(delivered["record_time"])))
         touched = moments.select(*STAY_DAY).distinct()
         if not is_first:
-            history = self.table.read().where(_in_months_of(moments)).join(touched, STAY_DAY, "left_semi")
+            history = in_months_of(self.table.read(), moments, "record_date").join(touched, STAY_DAY, "left_semi")
             lasts = [F.expr(f"max_by({quoted(name)}, {column}) AS {quoted(name)}") for name, column in row_ids.items()]
             moments = history.groupBy(*STAY_DAY, "record_time").agg(*lasts)
         return touched, filter_valid_value(moments, self.variables)
 
 
-def _in_months_of(rows: DataFrame) -> str:
-    """A condition on `record_date` in a form that lets Parquet skip the files of all other months."""
-    spans: list[list[date]] = []
-    for (last,) in sorted(rows.select(F.last_day("record_date")).distinct().collect()):
-        first = last.replace(day=1)
-        if spans and (first - spans[-1][1]).days == 1:
-            spans[-1][1] = last
-        else:
-            spans.append([first, last])
-    return " OR ".join(f"record_date BETWEEN DATE'{first}' AND DATE'{last}'" for first, last in spans) or "false"
-
-
 class PanelTable:
     """The numeric daily panel, for a fixed table of labelled `stays`.
 

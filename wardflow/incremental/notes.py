@@ -1,14 +1,34 @@
-"""First-day documents that follow deliveries of the older system's notes."""
+"""Tables that follow deliveries of notes."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardflow.incremental.pruning import in_months_of
 from wardflow.keys import ADMISSION, ID_NAMES
 from wardflow.operators.joins import splittable_join
 from wardflow.operators.selection import filter_required_key
+from wardflow.plans.cohort import cleaned_notes
 from wardflow.plans.legacy import first_day_notes
 from wardflow.sources.parquet import SavedTable
 
 
+class CleanNoteTable:
+    """The cleaned discharge notes, each exactly once, however long after the original a copy arrives."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.table = SavedTable(spark, f"{folder}/current_discharge_notes")
+
+    def merge(self, notes: DataFrame) -> None:
+        """Append the notes that are new. A copy has its original's time, so only those months are searched."""
+        fresh = notes.select("note_id", *ID_NAMES, "charttime", "text").distinct()
+        if self.table.exists():
+            saved = self.table.read().withColumnRenamed("record_time", "charttime")
+            fresh = fresh.join(in_months_of(saved, notes, "charttime"), "note_id", "left_anti")
+        self.table.append(cleaned_notes(fresh, "note_id").select("note_id", *ADMISSION, "record_time", "text"))
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+
 class FirstDayNoteTable:
     """Each admission's first-day document.
 

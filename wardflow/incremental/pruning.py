@@ -1,0 +1,30 @@
+"""Reading back only the part of a saved history that a delivery can affect."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wardflow.operators.frames import quoted
+
+
+def in_months_of(history: DataFrame, delivery: DataFrame, time: str) -> DataFrame:
+    """The rows of `history` whose date or time lies in a month that `delivery` has; null counts as a month.
+
+    Deliveries cover short spans, so the saved files do too, and a filter of plain ranges skips most of them.
+    """
+    month_ends = {last for (last,) in delivery.select(F.last_day(time)).distinct().collect()}
+    spans: list[list[date]] = []
+    for last in sorted(month_ends - {None}):
+        first = last.replace(day=1)
+        if spans and (first - spans[-1][1]).days == 1:
+            spans[-1][1] = last
+        else:
+            spans.append([first, last])
+
+    column, kind = quoted(time), history.schema[time].dataType.simpleString()
+    ranges = [
+        f"{column} BETWEEN CAST('{first}' AS {kind}) AND CAST('{last} 23:59:59.999999' AS {kind})"
+        for first, last in spans
+    ]
+    return history.where(" OR ".join([*ranges, f"{column} IS NULL" if None in month_ends else "false"]))

@@ -3,22 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wardflow.incremental.notes import FirstDayNoteTable
-from wardflow.keys import ADMISSION
-from wardflow.plans.cohort import cleaned_notes
-from wardflow.streaming.feeds import appending, merging, start
+from wardflow.incremental.notes import CleanNoteTable, FirstDayNoteTable
+from wardflow.streaming.feeds import merging, start
 
 
-def follow_discharge_notes(notes: DataFrame, table_path: str, every: str | None = None) -> StreamingQuery:
-    """Clean each discharge note and append it once, however long after the original a copy arrives.
+def follow_notes(
+    notes: DataFrame, target: CleanNoteTable | FirstDayNoteTable, every: str | None = None
+) -> StreamingQuery:
+    """Keep the cleaned discharge notes, or the older system's first-day documents, current.
 
-    Only note ids are kept in the state, and copies are dropped before any text is cleaned.
+    Copies are recognised in the saved table. A streaming `dropDuplicates` would hold every note id in its
+    state for ever, and send all copies of a note, text and all, to one task.
     """
-    fresh = cleaned_notes(notes.dropDuplicates(["note_id"]), "note_id")
-    rows = fresh.select("note_id", *ADMISSION, "record_time", "text")
-    return start(appending(rows, table_path), table_path, every)
-
-
-def follow_first_day_notes(notes: DataFrame, target: FirstDayNoteTable, every: str | None = None) -> StreamingQuery:
-    """Keep each older-system admission's first-day document current."""
     return start(merging(notes, target.merge), target.table.path, every)
