@@ -14,7 +14,7 @@ from wardflow.plans.chart import chart_entries, charted_stays, readings, wide_ev
 from wardflow.plans.cohort import cohort_extract, merge_panel_and_notes
 from wardflow.plans.display import with_display_names
 from wardflow.plans.legacy import first_day_notes
-from wardflow.plans.panel import daily_series, stay_days
+from wardflow.plans.panel import daily_series, one_hot_series, stay_days
 from wardflow.plans.stays import labelled_stays
 from wardflow.sources import dictionary as dictionary_module
 from wardflow.sources.dictionary import ItemDictionary
@@ -54,7 +54,9 @@ def panel(spark, dictionary, entries):
 
     def make(*rows, settings=Settings()):
         wide = wide_events(entries(*rows), dictionary, settings.features, settings.one_hot)
-        return daily_series(stays, stay_days(wide, settings.features), dictionary, settings)
+        if settings.one_hot:
+            return one_hot_series(stays, wide, dictionary, settings.features)
+        return daily_series(stays, stay_days(wide, settings.features), settings.features)
 
     return make
 
@@ -137,6 +139,17 @@ def test_a_chosen_feature_list_keeps_every_charted_day(panel):
     assert_same_rows(result.select("heart_rate"), [(80.0,), (None,)])
 
 
+def test_one_hot_panel_of_features_without_the_coma_scale(panel):
+    result = panel((1, at(0), 223951, "Abnormal"), settings=Settings(one_hot=True, features=("capillary_refill", "ph")))
+    assert [row[8:] for row in rows_of(result)] == [(None, 0, 1)]
+
+
+def test_one_hot_panel_needs_vocabularies(entries, dictionary):
+    bare = ItemDictionary(dictionary.items.selectExpr("* EXCEPT (choices)", "slice(choices, 1, 0) AS choices"))
+    with pytest.raises(ValueError, match="choices for gcs_eye"):
+        one_hot_series(entries(), wide_events(entries(), bare, one_hot=True), bare)
+
+
 def test_one_hot_panel_under_display_names(panel):
     result = panel(
         (1, at(0), EYE, "To Speech"),

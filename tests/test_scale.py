@@ -13,6 +13,7 @@ from wardflow.operators.ordered import next_start, running, sort_records
 from wardflow.plans.build import open_study
 from wardflow.plans.chart import chart_entries, wide_events
 from wardflow.plans.cohort import merge_panel_and_notes, semi_join_cohort
+from wardflow.plans.panel import one_hot_series
 from wardflow.plans.treatments import daily_treatments
 from wardflow.reports.vitals import known_at_start
 from wardflow.sources.parquet import SavedTable
@@ -64,6 +65,11 @@ def largest_share(df) -> float:
     return partitions.value_counts(normalize=True).max()
 
 
+def test_one_hot_labels_need_no_sorted_aggregate_after_the_wide_chart(study):
+    wide = materialize(wide_events(study.entries(), study.dictionary, one_hot=True))
+    assert "SortAggregate" not in final_plan(one_hot_series(study.stay_labels(), wide, study.dictionary))
+
+
 def test_the_panel_scans_the_log_once_and_only_what_it_needs(study):
     plan = final_plan(study.daily_panel())
     (scan,) = [line for line in plan.splitlines() if "FileScan" in line and "chart_events" in line]

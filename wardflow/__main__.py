@@ -28,7 +28,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
-    settings = Settings(args.window, args.one_hot, args.horizon_days, tuple(args.features))
+    merged_features = tuple(args.merged_features) if args.merged_features else None
+    settings = Settings(args.window, args.one_hot, args.horizon_days, tuple(args.features), merged_features)
     build_from_csv(spark, args.record_dir, args.note_dir, args.output_dir, args.stages, settings, args.log_file)
 
 
@@ -68,10 +69,11 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("note_dir")
     build.add_argument("output_dir")
     build.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
-    build.add_argument("--window", type=int, default=Settings.window)
-    build.add_argument("--one-hot", action="store_true")
-    build.add_argument("--horizon-days", type=int, default=Settings.horizon_days)
-    build.add_argument("--features", nargs="+", default=FEATURES)
+    build.add_argument("--window", type=int, default=Settings.window, help="latest charted days that keep a row")
+    build.add_argument("--one-hot", action="store_true", help="turn categorical features into indicator columns")
+    build.add_argument("--horizon-days", type=int, default=Settings.horizon_days, help="days that count as a return")
+    build.add_argument("--features", nargs="+", default=FEATURES, help="the feature columns, in order")
+    build.add_argument("--merged-features", nargs="+", help="the features or indicators that the merged table keeps")
     build.add_argument("--log-file")
     build.set_defaults(action=_build)
 
@@ -104,6 +106,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, in the active session if there is one."""
     args = _parser().parse_args(argv)
     args.action(SparkSession.getActiveSession() or create_session(), args)
 

@@ -29,10 +29,12 @@ class ReadingsTable:
         self.table = SavedTable(spark, f"{folder}/last_entries", READING, precedence="row_id")
 
     def merge(self, events: DataFrame) -> None:
+        """Insert, replace and withdraw readings by these chart rows."""
         entries = chart_entries(events, self.dictionary).select(*READING, "value", "row_id")
         self.table.merge(dedup_keep_last(entries, READING, "row_id"))
 
     def read(self) -> DataFrame:
+        """The readings of all deliveries so far."""
         return filter_valid_value(self.table.read(), ["value"]).drop("row_id")
 
 
@@ -87,13 +89,13 @@ class PanelTable:
         window: int = Settings.window,
     ):
         self.stays = stays
-        self.dictionary = dictionary
         self.window = window
         self.log = MomentLog(spark, folder, dictionary)
         self.days = SavedTable(spark, f"{folder}/stay_days", STAY_DAY)
         self.table = SavedTable(spark, f"{folder}/current_daily_panel", ADMISSION)
 
     def merge(self, events: DataFrame) -> None:
+        """Apply these chart rows. If the window has changed since the last merge, all days are folded anew."""
         touched, moments = self.log.add(events)
         self.days.merge(stay_days(moments), touched)
         if self.table.settings() == {"window": self.window}:
@@ -107,7 +109,8 @@ class PanelTable:
         self.table.merge(self._fold(self.days.read(only=admissions)), admissions)
 
     def read(self) -> DataFrame:
+        """The panel of all deliveries so far."""
         return self.table.read()
 
     def _fold(self, days: DataFrame) -> DataFrame:
-        return daily_series(self.stays, days, self.dictionary, Settings(window=self.window))
+        return daily_series(self.stays, days, window=self.window)

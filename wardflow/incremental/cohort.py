@@ -40,6 +40,7 @@ class GrowingExtract:
         self.table.append(rows.withColumn("delivery", F.lit(delivery)))
 
     def read(self) -> DataFrame:
+        """The extract for the cohort so far."""
         return self.table.read()
 
 
@@ -65,6 +66,7 @@ class CohortRegister:
         self.table = SavedTable(spark, f"{folder}/cohort_register", ADMISSION)
 
     def merge(self, events: DataFrame, notes: DataFrame) -> None:
+        """Apply raw chart rows and raw discharge notes, either of which may be empty."""
         arrivals = side_by_side(self.spark, lambda: self._add_events(events), lambda: self._add_notes(notes))
         touched = union_all(arrivals).select(*ADMISSION).distinct()
         days = self.days.read(only=touched).join(self.stays, STAY, "left_semi")
@@ -81,6 +83,7 @@ class CohortRegister:
         self.table.merge(charted.join(noted, ADMISSION).select(record_id().alias("record_id"), "*"), touched)
 
     def read(self) -> DataFrame:
+        """The register after all deliveries so far."""
         return self.table.read()
 
     def _add_events(self, events: DataFrame) -> DataFrame:

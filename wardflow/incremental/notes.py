@@ -26,6 +26,7 @@ class CleanNoteTable:
         self.table.append(cleaned_notes(fresh, "note_id").select("note_id", *ADMISSION, "record_time", "text"))
 
     def read(self) -> DataFrame:
+        """The distinct notes of all deliveries so far."""
         return self.table.read()
 
 
@@ -41,10 +42,12 @@ class FirstDayNoteTable:
         self.table = SavedTable(spark, f"{folder}/current_first_day_notes", ADMISSION)
 
     def merge(self, notes: DataFrame) -> None:
+        """Assemble the documents of the admissions that these notes belong to again."""
         arrived = self.log.append(filter_required_key(notes, "hadm_id", "chartdate"))
         touched = arrived.select(*ID_NAMES).distinct()
         history = splittable_join(self.log.read(), touched, list(ID_NAMES), "left_semi")
         self.table.merge(first_day_notes(history), touched.withColumnsRenamed(ID_NAMES))
 
     def read(self) -> DataFrame:
+        """The documents of all deliveries so far."""
         return self.table.read()

@@ -37,6 +37,7 @@ class StayLabelTable:
         self.table.merge(self._label(union_all([arrived, neighbours])), replaced)
 
     def read(self) -> DataFrame:
+        """The labelled stays of all deliveries so far."""
         return self.table.read()
 
     def _label(self, stays: DataFrame) -> DataFrame:

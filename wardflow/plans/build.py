@@ -113,6 +113,7 @@ class Build(Study):
         return {stage: self.run_stage(stage) for stage in in_running_order(stages)}
 
     def run_stage(self, stage: str) -> str:
+        """Run one stage, and tell whether it was 'built', 'reused' or 'skipped'."""
         if stage == "merge" and not all(self.output.table(name).exists() for name in _MERGE_INPUTS):
             log.warning("Skipping the merge, which needs the tables of the ehr and note stages")
             return "skipped"

@@ -42,20 +42,43 @@ def stay_days(wide: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
 
 
 def daily_series(
-    stays: DataFrame, days: DataFrame, dictionary: ItemDictionary, settings: Settings = Settings()
+    stays: DataFrame, days: DataFrame, features: Sequence[str] = FEATURES, window: int = Settings.window
 ) -> DataFrame:
-    """From `stay_days`, a row for each of an admission's latest charted days and one for all earlier ones.
+    """From numeric `stay_days`, a row for each of an admission's latest charted days and one for all before.
 
     That extra row is dated like the latest day it covers, so there are at most `window + 1` rows.
     """
-    columns = [*PANEL_LABELS, *charted(settings.features)]
-    history = collapse_history(_across_stays(stays, days, "record_date", columns), ADMISSION, settings.window)
+    columns = [*PANEL_LABELS, *charted(features)]
+    history = collapse_history(_across_stays(stays, days, "record_date", columns), ADMISSION, window)
     folded = last_non_null(history, ADMISSION_DAY, columns, "observed_date")
-    scored = _with_coma_total(folded, settings.features, dictionary if settings.one_hot else None)
-    panel = project_features(scored, [*ADMISSION_DAY, *PANEL_LABELS], settings.features)
-    if not settings.one_hot:
-        return panel
-    return one_hot(panel, COMPUTED_VOCABULARIES | {part: list(dictionary.scores(part)) for part in COMA_PARTS})
+    return project_features(_with_coma_total(folded, features), [*ADMISSION_DAY, *PANEL_LABELS], features)
+
+
+def one_hot_series(
+    stays: DataFrame,
+    wide: DataFrame,
+    dictionary: ItemDictionary,
+    features: Sequence[str] = FEATURES,
+    window: int = Settings.window,
+) -> DataFrame:
+    """From the wide chart with text labels, the daily series with indicators for the categorical features.
+
+    A label travels as two numbers, its score and its place in the vocabulary, because text in an aggregate
+    would make Spark sort the rows at every step.
+    """
+    scores = {part: dictionary.scores(part) for part in COMA_PARTS if part in features}
+    if unlisted := [part for part, listed in scores.items() if not listed and part in dictionary.variables()]:
+        raise ValueError(f"One-hot encoding needs the dictionary's choices for {', '.join(unlisted)}")
+    encoded, decoded = {}, {}
+    for part, listed in scores.items():
+        text, choices, place = wide[part], choices_literal(listed), f"{part}_place"
+        encoded[part] = F.when(F.isnotnull(text), F.coalesce(label_to_score(text, choices), F.lit(0.0)))
+        encoded[place] = F.array_position(choices["text"], text)
+        decoded[part] = F.get(choices["text"], F.col(place) - 1)
+    columns = list(dict.fromkeys([*features, *encoded]))
+    series = daily_series(stays, stay_days(wide.withColumns(encoded), columns), columns, window)
+    panel = project_features(series.withColumns(decoded), [*ADMISSION_DAY, *PANEL_LABELS], features)
+    return one_hot(panel, COMPUTED_VOCABULARIES | {part: list(listed) for part, listed in scores.items()})
 
 
 def hourly_series(stays: DataFrame, wide: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -101,14 +124,8 @@ def _across_stays(stays: DataFrame, periods: DataFrame, period: str, columns: Se
     return last_non_null(labelled, keys, columns, "stay_order")
 
 
-def _with_coma_total(
-    panel: DataFrame, features: Sequence[str], labels_from: ItemDictionary | None = None
-) -> DataFrame:
+def _with_coma_total(panel: DataFrame, features: Sequence[str]) -> DataFrame:
     """Recompute the total from the row's own parts, which may have been charted at different times."""
     if COMA_TOTAL not in features:
         return panel
-    parts = [
-        label_to_score(panel[part], choices_literal(labels_from.scores(part))) if labels_from else panel[part]
-        for part in COMA_PARTS
-    ]
-    return panel.withColumn(COMA_TOTAL, gcs_total(*parts).try_cast("int"))
+    return panel.withColumn(COMA_TOTAL, gcs_total(*(panel[part] for part in COMA_PARTS)).try_cast("int"))

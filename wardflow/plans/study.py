@@ -9,7 +9,7 @@ from wardflow.keys import ADMISSION, ID_NAMES, STAY
 from wardflow.plans.chart import chart_entries, charted_stays, in_first_day, readings, wide_events
 from wardflow.plans.cohort import cleaned_notes, latest_labels, merge_panel_and_notes, semi_join_cohort
 from wardflow.plans.legacy import labelled_notes
-from wardflow.plans.panel import daily_series, stay_days
+from wardflow.plans.panel import daily_series, one_hot_series, stay_days
 from wardflow.plans.stays import join_stay_context, labelled_stays
 from wardflow.sources.dictionary import ItemDictionary
 from wardflow.sources.records import Records
@@ -41,6 +41,7 @@ class Study:
 
     @cached_property
     def dictionary(self) -> ItemDictionary:
+        """The item dictionary, read once per study."""
         return ItemDictionary(self.raw("chart_items"))
 
     def stay_context(self) -> DataFrame:
@@ -48,6 +49,7 @@ class Study:
         return join_stay_context(*map(self.raw, STAY_SOURCES))
 
     def stay_labels(self) -> DataFrame:
+        """A row per ICU stay with its outcome labels."""
         return labelled_stays(*map(self.raw, STAY_SOURCES), self.settings.horizon_days)
 
     def entries(self, *variables: str) -> DataFrame:
@@ -64,21 +66,29 @@ class Study:
         return readings(in_first_day(self.entries(), self.stay_context()))
 
     def wide_chart(self) -> DataFrame:
+        """A row per stay and charted time with a column per feature."""
         return wide_events(self.entries(), self.dictionary, self.settings.features, self.settings.one_hot)
 
     def daily_panel(self) -> DataFrame:
+        """The labelled daily series of each admission."""
         return self._daily_panel(self.stay_labels(), self.wide_chart())
 
     def _daily_panel(self, stays: DataFrame, wide: DataFrame) -> DataFrame:
-        return daily_series(stays, stay_days(wide, self.settings.features), self.dictionary, self.settings)
+        features, window = self.settings.features, self.settings.window
+        if self.settings.one_hot:
+            return one_hot_series(stays, wide, self.dictionary, features, window)
+        return daily_series(stays, stay_days(wide, features), features, window)
 
     def notes(self) -> DataFrame:
+        """The cleaned discharge notes."""
         return cleaned_notes(self.raw("discharge_notes"))
 
     def multimodal_panel(self) -> DataFrame:
+        """The daily series merged with the notes."""
         return merge_panel_and_notes(self.daily_panel(), self.notes(), self.settings.merged_features)
 
     def legacy_labelled_notes(self) -> DataFrame:
+        """The older system's first-day documents with demographics and mortality."""
         return labelled_notes(*map(self.raw, LEGACY_SOURCES))
 
     def charted_admissions(self) -> DataFrame:

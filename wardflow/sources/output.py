@@ -26,6 +26,7 @@ class OutputFolder:
         self.actions: dict[str, str] = {}
 
     def table(self, name: str) -> SavedTable:
+        """The table of this name, whether or not it has been built."""
         return SavedTable(self.spark, f"{self.elsewhere.get(name, self.path)}/{name}")
 
     def state_of(self, *names: str) -> dict:

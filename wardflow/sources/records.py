@@ -48,6 +48,7 @@ class ParquetRecords:
         self.folder = folder
 
     def read(self, table: str) -> DataFrame:
+        """A raw table with its declared columns."""
         return scan_parquet(self.spark, self.path(table), SCHEMAS[table])
 
     def signature(self, table: str) -> str:
@@ -71,6 +72,7 @@ class CsvRecords:
         self.paths = dict(paths)
 
     def read(self, table: str) -> DataFrame:
+        """A raw table with its declared columns; the code tables also keep any others, as text."""
         if table == "chart_items":
             return self._read_items()
         columns = declared_columns(table)
