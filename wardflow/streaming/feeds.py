@@ -1,6 +1,7 @@
 """Reading feeds and starting streams."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -23,6 +24,21 @@ def start(writer: DataStreamWriter, table_path: str, every: str | None = None) -
     return writer.option("checkpointLocation", f"{table_path}.checkpoint").trigger(**trigger).start()
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """Give the streams started inside this many state partitions; None leaves the session's number.
+
+    A stream fixes that number at its first start, and every batch then writes a file for each partition.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, count or before)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def merging(stream: DataFrame, merge: Callable[[DataFrame], None]) -> DataStreamWriter:
     """Hand each batch's new or changed rows to `merge`, which must tolerate seeing a batch twice."""
     return stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: merge(batch))
