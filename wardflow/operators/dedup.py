@@ -1,7 +1,7 @@
-"""Choosing one row per key.
+"""Choosing a key's first or last rows.
 
-The choice is an aggregate rather than a window: every task first reduces its own rows, so a key with
-a billion copies sends one row per task into the shuffle. Null keys are equal to each other.
+Rows always compete within their own input partition first, so of a key with a billion copies only the
+winners of those partitions ever meet in one task. Null keys are equal to each other.
 """
 
 from collections.abc import Callable, Sequence

@@ -19,8 +19,8 @@ def co_occurrences(left: DataFrame, right: DataFrame | None, min_count: int) ->
 
     The widest `min_count - 1` baskets propose no pairs at all: a pair that reaches `min_count` must also
     occur in some other basket, and their share is then added by looking the two items up. If wide baskets
-    remain, items too rare for any pair are removed and what is still wide is cut into slices. So no task
-    sees more than about `PAIRS_PER_TASK` candidates of a basket, and those are counted, never stored.
+    remain, items too rare for any pair are removed and what is still wide is cut into slices of about
+    `PAIRS_PER_TASK` candidates. Candidates are counted as they arise, and only the counts are shuffled.
     """
     other = left if right is None else right
     widest = _widths(left, other).orderBy(F.desc("pairs"), "basket").take(min_count)
