@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from wardflow.operators.frames import quoted
 
@@ -17,6 +18,7 @@ def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     join a partitioning that no other step can share. A small side is still broadcast as usual.
     """
     # An id must hash alike whether a side holds it as int or as bigint.
-    checksum = F.expr(f"hash(try_cast({quoted(keys[0])} AS bigint))")
+    is_number = isinstance(left.schema[keys[0]].dataType, NumericType)
+    checksum = F.expr(f"hash(try_cast({quoted(keys[0])} AS {'bigint' if is_number else 'string'}))")
     left, right = left.withColumn("_checksum", checksum), right.withColumn("_checksum", checksum)
     return left.join(right, [*keys, "_checksum"], how).drop("_checksum")

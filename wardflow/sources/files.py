@@ -24,6 +24,10 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def qualified(self) -> str:
+        """The full path, with its file system's scheme."""
+        return self._fs.makeQualified(self._path).toString()
+
     def size(self) -> int:
         return self._fs.getFileStatus(self._path).getLen()
 
