@@ -1,17 +1,20 @@
 """Saved builds: stages, reuse, restarts, CSV deliveries and the command line."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import awkward_tables
+from tests.small_hospital import day, small_hospital
 from tests.support import assert_matches_sql, assert_same_rows, files_below, write_csv, write_tables
 from wardflow.__main__ import main
 from wardflow.crosscheck import expected_sql
-from wardflow.features import Settings
+from wardflow.features import MappingFile, Settings
 from wardflow.plans import jobs
-from wardflow.plans.build import Build, build_from_csv, open_study
+from wardflow.plans.build import Build, build_from_csv, open_study, read_settings
+from wardflow.plans.erasure import erase_patients
 from wardflow.plans.legacy_build import build_legacy_from_csv
 from wardflow.sources.parquet import SavedTable
 from wardflow.sources.records import LEGACY_FILES, NOTE_FILES, RECORD_FILES, CsvRecords, ParquetRecords
@@ -36,11 +39,16 @@ def delivery(spark, tmp_path_factory):
 
 def saved_rows(table: SavedTable, *columns: str) -> list[tuple]:
     """The rows in the order that the files have them."""
-    (part,) = table.manifest()["parts"]
-    files = sorted(Path(table.path, part).glob("part-*"))
+    files = sorted(Path(table.path).glob("part-*"))
     return [tuple(row.values()) for file in files for row in pq.read_table(file, columns=list(columns)).to_pylist()]
 
 
+def assert_plain_parquet(spark, path, expected) -> None:
+    assert_same_rows(spark.read.parquet(str(path)), expected)
+    assert_same_rows([tuple(row.values()) for row in pq.read_table(path).to_pylist()], expected)
+    assert sum(pq.read_metadata(file).num_rows for file in Path(path).rglob("*.parquet")) == expected.count()
+
+
 def test_stages_hand_over_through_saved_tables(spark, awkward_dir, tmp_path, caplog):
     def call(*stages):
         return Build(ParquetRecords(spark, awkward_dir), str(tmp_path)).run(stages)
@@ -83,13 +91,14 @@ def test_a_stopped_build_resumes_and_changed_settings_rebuild(spark, awkward_dir
     with monkeypatch.context() as patched, pytest.raises(ConnectionError):
         patched.setattr(SavedTable, "_commit", stop_at_the_panel)
         panel()
-    assert files_below(tmp_path / "daily_panel")
+    assert files_below(tmp_path / "_history" / "daily_panel") and not (tmp_path / "daily_panel").exists()
     finished = files_below(tmp_path / "wide_chart_events")
 
     for window, statement in ((7, "daily_panel"), (3, "rebuild_changed_window")):
         result, built = panel(window=window)
         assert built == {"daily_panel"}
         assert_matches_sql(result, awkward_dir, expected_sql(statement))
+        assert_plain_parquet(spark, tmp_path / "daily_panel", result)
     assert files_below(tmp_path / "wide_chart_events") == finished
     assert open_study(spark, awkward_dir, str(tmp_path)).settings == Settings(window=3)
     assert panel(window=3, one_hot=True)[1] == {"wide_chart_events", "daily_panel"}
@@ -108,7 +117,7 @@ def test_changed_raw_files_are_never_served_stale(spark, tmp_path):
     assert_same_rows(cleaned("Two").select("text"), [("two",)])
 
 
-def test_full_build_from_csv(spark, awkward_dir, delivery, tmp_path):
+def test_full_build_from_csv(spark, awkward_dir, delivery, tmp_path, monkeypatch):
     log = tmp_path / "build.log"
     report = build_from_csv(spark, delivery, delivery, str(tmp_path), log_file=str(log))
     assert_matches_sql(report.drop("action"), awkward_dir, expected_sql("build_counts"))
@@ -119,6 +128,7 @@ def test_full_build_from_csv(spark, awkward_dir, delivery, tmp_path):
     assert_same_rows(prescriptions.select("site").distinct(), [("007",)])
     assert_matches_sql(prescriptions.drop("site"), awkward_dir, expected_sql("cohort_prescriptions"))
 
+    monkeypatch.delattr("wardflow.sources.output.cohort_summary")
     main(["build", delivery, delivery, str(tmp_path), "--log-file", str(log)])
     assert log.read_text().count(" reused: ") == 8
 
@@ -130,6 +140,7 @@ def test_legacy_build_from_csv_and_export(spark, awkward_dir, delivery, tmp_path
     assert_matches_sql(report.drop("action"), awkward_dir, expected_sql("legacy_build_counts"))
     assert "notes left after step 'loaded': 400" in log.read_text()
     assert SavedTable(spark, f"{tmp_path}/legacy_labelled_notes").version() == 2
+    assert_plain_parquet(spark, tmp_path / "legacy_labelled_notes", jobs.legacy_labelled_notes(spark, awkward_dir))
 
     main(["export", f"{tmp_path}/legacy_labelled_notes", f"{tmp_path}/plain", "--names", "legacy"])
     exported = spark.read.parquet(f"{tmp_path}/plain")
@@ -153,3 +164,65 @@ def test_a_csv_dictionary_can_bring_its_own_labels(spark, tmp_path):
     lines = [declared_columns("chart_items"), (1, "gcs_eye", "Eyes", own), (2, "gcs_verbal", "Speech", "")]
     items = CsvRecords(spark, {"chart_items": write_csv(tmp_path / "items.csv", lines)}).read("chart_items")
     assert_same_rows(items.selectExpr("size(choices)", "choices[0].text"), [(1, "Awake"), (12, "1 No Response")])
+
+
+@pytest.fixture(scope="module")
+def small_records(spark, tmp_path_factory):
+    return ParquetRecords(spark, write_tables(tmp_path_factory.mktemp("hospital"), small_hospital()))
+
+
+def test_a_study_chooses_its_labels_vocabularies_and_scores(spark, small_records, tmp_path):
+    (tmp_path / "study.toml").write_text("""
+        one_hot = true
+        labels = ["in_unit_outcome"]
+        demographics = []
+        merged_features = ["gcs_eye", "gcs_total", "heart_rate->55"]
+        categorical = { heart_rate = [55, 100] }
+        scores = { gcs_eye = { None = 2 } }
+    """)
+    settings, output = read_settings(spark, str(tmp_path / "study.toml")), str(tmp_path / "out")
+    merged = Build(small_records, output, settings).multimodal_panel()
+    assert merged.columns[4:-2] == ["in_unit_outcome", "gcs_eye", "gcs_total", "heart_rate->55"]
+    firsts = merged.where(merged["record_date"] == day(0)).select(merged.columns[4:-2])
+    assert_same_rows(firsts, [(1, None, 0, 0), (0, " 3", 3, 1)])
+    with pytest.raises(ValueError, match="There is no column heart_rate->56"):
+        Build(small_records, output, replace(settings, merged_features=("heart_rate->56",))).multimodal_panel()
+
+    changed = Build(small_records, output, replace(settings, demographics=("sex",)))
+    assert "sex" in changed.daily_panel().columns
+    assert [name for name, action in changed.output.actions.items() if action == "built"] == ["daily_panel"]
+
+
+def test_an_own_mapping_file_rebuilds_what_depends_on_it(spark, small_records, tmp_path, caplog):
+    def build(mapping):
+        run = Build(small_records, str(tmp_path / "out"), Settings(dictionary=mapping))
+        return run.daily_panel().where("admission_id = 21").select("glucose", "mean_bp"), run.output.actions
+
+    path = write_csv(tmp_path / "mine.csv", [("Code", "Measure", "Caption"), (3, "BLOOD SUGAR", "Sugar, ward")])
+    headers = {"itemid": "Code", "variable": "Measure", "label": "Caption"}
+    build(None)
+    with caplog.at_level("INFO", "wardflow"):
+        panel, actions = build(MappingFile(path, headers, {"BLOOD SUGAR": "glucose"}))
+    assert_same_rows(panel, [(64.0, None), (50.0, None)])
+    assert actions == {"icu_stay_labels": "reused", "wide_chart_events": "built", "daily_panel": "built"}
+    assert f"Item dictionary: {path}" in caplog.text
+    assert open_study(spark, small_records.folder, str(tmp_path / "out")).source("chart_items") == path
+    with pytest.raises(ValueError, match="lacks the column"):
+        build(MappingFile(path))
+    with pytest.raises(FileNotFoundError):
+        build(MappingFile(str(tmp_path / "absent.csv"), headers))
+
+
+def test_an_erased_patient_is_in_no_file_and_stays_erased(spark, small_records, tmp_path):
+    folder = tmp_path / "out"
+    build = Build(small_records, str(folder))
+    build.run()
+    report = erase_patients(build.output, spark.range(1, 1000, 500).toDF("patient_id"))
+    counts = {name: sizes for name, *sizes in report.collect()}
+    assert len(counts) == 8 and counts["multimodal_panel"] == [16, 1, 3, 2, 2]
+    assert counts["cohort_procedures"] == [2, 1, 0, 0, 0]
+    assert not any(1 in pq.read_table(file)["patient_id"].to_pylist() for file in folder.rglob("*.parquet"))
+
+    files = files_below(folder)
+    main(["erase", write_csv(tmp_path / "withdrawn.csv", [["patient_id"], [1]]), str(folder)])
+    assert set(Build(small_records, str(folder)).run().values()) == {"reused"} and files_below(folder) == files

@@ -5,10 +5,11 @@ import random
 
 import pytest
 
-from tests.support import assert_same_rows, at, rows_of, session_settings, write_csv
-from wardflow.sources import csv as csv_source
+from tests.support import assert_same_rows, at, final_plan, rows_of, session_settings, write_csv
+from wardflow.plans.study import Study
 from wardflow.sources.csv import scan_csv, scan_csv_multiline, scan_csv_ordered
 from wardflow.sources.landing import land_admissions, land_chart, land_notes
+from wardflow.sources.records import CsvRecords
 
 COLUMNS = {"id": "bigint", "text": "string"}
 
@@ -20,34 +21,44 @@ def hostile_texts(count: int, pieces: list[str]) -> list[str]:
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-@pytest.mark.parametrize("split", [False, True])
-def test_multiline_text_survives_exactly(spark, tmp_path, monkeypatch, split, line_end):
-    if split:
-        monkeypatch.setattr(csv_source, "MAX_UNSPLIT_BYTES", 0)
+@pytest.mark.parametrize("multiline", [False, True])
+def test_text_survives_exactly_and_in_order(spark, tmp_path, multiline, line_end):
     texts = [*hostile_texts(400, ["\n", "\r\n", "\n\n", "\r"]), "long line\n" * 2000]
+    texts = texts if multiline else [text.replace("\n", "") for text in texts]
     rows = [(text, number, texts[number - 1]) for number, text in enumerate(texts)]
-    path = write_csv(tmp_path / "notes.csv", [("TEXT", "ID", "MORE"), *rows], line_end)
+    path = write_csv(tmp_path / "my notes.csv", [("TEXT", "ID", "MORE"), *rows], line_end)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        scanned = scan_csv(spark, path, {"line": "bigint", **COLUMNS, "more": "string"}, multiline=True, line_no="line")
-        assert_same_rows(scanned, [(number + 1, number, text or None, more or None) for text, number, more in rows])
+        scanned = scan_csv(spark, path, {"line": "bigint", **COLUMNS, "more": "string"}, multiline, order="line")
+        assert (scanned.rdd.getNumPartitions() == 1) == multiline
+        in_order = rows_of(scanned.orderBy("line").drop("line"))
+    assert in_order == [(number, text or None, more or None) for text, number, more in rows]
 
 
-def test_filters_on_a_split_file_never_parse_headers_fragments_or_blank_lines(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_source, "MAX_UNSPLIT_BYTES", 0)
+@pytest.mark.parametrize("multiline", [False, True])
+def test_a_quoted_cr_and_an_unquoted_inch_mark(spark, tmp_path, multiline):
+    (tmp_path / "a.csv").write_bytes(b'id,text\n1,"a\rb"\n2,70"\n3,plain\n4,71"\n')
+    expected = [(1, "a\rb"), (2, '70"'), (3, "plain"), (4, '71"')]
+    assert_same_rows(scan_csv(spark, str(tmp_path), COLUMNS, multiline), expected)
+
+
+def test_filters_never_parse_headers_fragments_or_blank_lines(spark, tmp_path):
     for name, first in (("a.csv", 1), ("b.csv", 3)):
         write_csv(tmp_path / name, [COLUMNS, (first, "one line"), (), (first + 1, "two,\nlines, too")])
     kept = scan_csv_multiline(spark, str(tmp_path), COLUMNS).where("id > 1")
     assert_same_rows(kept, [(2, "two,\nlines, too"), (3, "one line"), (4, "two,\nlines, too")])
 
 
-def test_a_huge_file_without_line_breaks_in_text_is_simply_split(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_source, "MAX_UNSPLIT_BYTES", 0)
-    rows = list(enumerate(hostile_texts(400, [])))
-    path = write_csv(tmp_path / "log.csv", [COLUMNS, *rows])
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2048"}):
-        scanned = scan_csv_multiline(spark, path, COLUMNS)
-        assert scanned.rdd.getNumPartitions() > 2
-        assert_same_rows(scanned, [(number, text or None) for number, text in rows])
+def test_files_with_and_without_their_order_are_refused_together(spark, tmp_path):
+    write_csv(tmp_path / "a.csv", [COLUMNS, (7, "x")])
+    write_csv(tmp_path / "b.csv", [["text"], ["y"]])
+    with pytest.raises(ValueError, match="b.csv lacks id"):
+        scan_csv(spark, str(tmp_path), COLUMNS, order="id")
+
+
+def test_a_file_without_a_line_end_has_no_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,text," + "x" * 100_000)
+    with pytest.raises(ValueError, match="no header line"):
+        scan_csv(spark, str(tmp_path), COLUMNS)
 
 
 def test_lines_are_numbered_through_files_and_splits(spark, tmp_path):
@@ -94,7 +105,22 @@ def test_an_unreadable_chart_time_fails_and_lands_nothing(spark, tmp_path):
     path = write_csv(tmp_path / "chart.csv", [CHART_HEADER, (1, 2, 3, None, "2180-02-30", None, 4, "", "", "")])
     with pytest.raises(Exception, match="Unreadable time: 2180-02-30"):
         land_chart(spark, path, str(tmp_path / "out"))
-    assert not list(tmp_path.glob("out/*.json"))
+    assert not (tmp_path / "out").exists()
+
+
+@pytest.mark.parametrize("single_line", [[], ["chart_events"]])
+def test_a_log_without_row_ids_is_read_in_one_pruned_pass(spark, tmp_path, single_line):
+    def readings(name, *lines):
+        path = write_csv(tmp_path / name, [CHART_HEADER, *((1, 2, 3, "?", *line, "", "") for line in lines)])
+        return Study(CsvRecords(spark, {"chart_events": path, "chart_items": f"{path}-none"}, single_line)).readings()
+
+    pulse = 220045
+    found = readings("a.csv", (at(0), "?", pulse, "60"), (at(0), "?", pulse, "50"), ("?", "?", 1, "unmapped"))
+    assert_same_rows(found.select("value"), [(50.0,)])
+    (scan,) = [line for line in final_plan(found).splitlines() if "FileScan" in line]
+    assert "FileScan csv" in scan and "storetime" not in scan
+    with pytest.raises(Exception, match="Unreadable time"):
+        readings("b.csv", ("?", at(0), pulse, "60")).collect()
 
 
 def test_landing_notes_of_both_systems(spark, tmp_path):

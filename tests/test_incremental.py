@@ -3,12 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, at, final_plan, raw_table
+from tests.support import assert_matches_sql, assert_same_rows, at, raw_table
 from wardflow.crosscheck import expected_sql
-from wardflow.incremental.changes import classify_changes
+from wardflow.incremental.changes import classify_changes, classify_group_changes
 from wardflow.incremental.chart import MomentLog, PanelTable
 from wardflow.incremental.cohort import GrowingExtract
-from wardflow.incremental.pruning import in_months_of
+from wardflow.incremental.merged import MergedPanelTable
+from wardflow.incremental.notes import FirstDayNoteTable
 from wardflow.incremental.stays import StayLabelTable
 from wardflow.operators.frames import literal_rows
 from wardflow.plans.build import open_study
@@ -64,14 +65,42 @@ def test_only_the_touched_days_are_recomputed(spark, study, pulses, tmp_path):
     assert_same_rows(moments.select("heart_rate"), [(60.0,), (70.0,), (72.0,), (63.0,)])
 
 
-def test_history_is_pruned_to_whole_months_in_the_file_scan(spark):
-    def times(*values):
-        return literal_rows(spark, [[value] for value in values], "time timestamp_ntz")
+def test_one_day_reads_few_files_of_a_bulk_loaded_history(spark, study, pulses, tmp_path):
+    log = MomentLog(spark, str(tmp_path), study.dictionary)
+    log.add(pulses(*((day, day, "60") for day in range(0, 1090, 10))))
+    _, moments = log.add(pulses((5000, 500.5, "70")))
+    assert_same_rows(moments.select("heart_rate"), [(60.0,), (70.0,)])
+    assert (len(moments.inputFiles()), len(log.table.read().inputFiles())) == (2, 37)
+
+
+def test_a_late_note_fetches_text_from_its_first_day_alone(spark, tmp_path, monkeypatch):
+    def notes(*days):
+        # The text is made up.
+        note = {"subject_id": 1, "hadm_id": 1, "category": "Nursing", "text": "made up"}
+        return raw_table(spark, "legacy_notes", [note | {"row_id": day, "chartdate": at(day).date()} for day in days])
+
+    documents, changes = FirstDayNoteTable(spark, str(tmp_path)), []
+    documents.merge(notes(*range(0, 700, 20)))
+    monkeypatch.setattr(documents.table, "merge", lambda rows, _: changes.append(rows))
+    documents.merge(notes(701))
+    assert_same_rows(changes[0].select("record_date"), [(at(0).date(),)])
+    assert sum("progress_notes" in file for file in changes[0].inputFiles()) == 1
+
 
-    inside, outside = [at(0), at(31, microseconds=-1), at(70), None], [at(microseconds=-1), at(31), at(400)]
-    nearby = in_months_of(materialize(times(*inside, *outside)), times(at(5), at(65), None), "time")
-    assert_same_rows(nearby, [(time,) for time in inside])
-    assert "PushedFilters: [Or(" in final_plan(nearby)
+def test_the_one_text_moves_to_an_earlier_day_and_an_earlier_note(spark, study, stays, pulses, tmp_path):
+    stay, merged = stays.first(), MergedPanelTable(spark, str(tmp_path), stays, study.dictionary)
+
+    def after(delivery, events, *texts):
+        ids = {"subject_id": stay.patient_id, "hadm_id": stay.admission_id}
+        notes = raw_table(spark, "discharge_notes", [ids | {"charttime": at(day), "text": text} for day, text in texts])
+        merged.merge(events, notes, delivery)
+        return merged.read().selectExpr("day(record_date) - 1", "text")
+
+    assert_same_rows(after(1, pulses((1, 5, "60")), (9, "Later")), [(5, "later")])
+    for _ in range(2):
+        rows = after(2, pulses((2, 4, "61")), (8, "Earlier"), (8, "Earlier"))
+        assert_same_rows(rows, [(4, "earlier"), (4, ""), (4, ""), (5, ""), (5, ""), (5, "")])
+    assert after(3, pulses((3, 4, "err"), (4, 5, "err"))).isEmpty()
 
 
 def test_stay_labels_follow_new_corrected_and_repeated_stays(spark, study, awkward_dir, tmp_path):
@@ -111,3 +140,10 @@ def test_changes_take_nulls_for_equal(spark):
     after = literal_rows(spark, [(1, None), (2, 1), (3, 1), (5, None)], "key int, value int")
     expected = [(1, None, "unchanged"), (2, 1, "updated"), (3, 1, "unchanged"), (5, None, "inserted")]
     assert_same_rows(classify_changes(before, after, ["key"]), expected)
+
+
+def test_a_group_changes_with_the_number_of_its_copies(spark):
+    before = literal_rows(spark, [(1, None), (1, None), (2, 1)], "key int, value int")
+    after = literal_rows(spark, [(1, None), (1, None), (2, 1), (2, 1), (3, 1)], "key int, value int")
+    expected = [*[(1, None, "unchanged"), (2, 1, "updated")] * 2, (3, 1, "inserted")]
+    assert_same_rows(classify_group_changes(before, after, ["key"]), expected)

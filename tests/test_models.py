@@ -18,6 +18,7 @@ from wardflow.models.topics import fit_topics, topic_mixes
 from wardflow.operators.frames import literal_rows
 from wardflow.session import side_by_side
 from wardflow.sources.models import SavedModel
+from wardflow.sources.scratch import materialize
 
 
 @pytest.fixture(scope="module")
@@ -101,6 +102,14 @@ def test_risk_is_constant_without_both_labels_or_any_word(spark, texts, labels):
     assert len({row.risk for row in score_risk(fit_risk(rows, text=True), rows).collect()}) == 1
 
 
+def test_a_rare_word_moves_the_risk(spark):
+    text = "if(id < 20, 'resting moribund', 'resting quietly') AS text"
+    model = fit_risk(spark.range(20_000).selectExpr(text, "int(id < 20 OR id % 10 = 0) AS label"), text=True)
+    rows = literal_rows(spark, [["resting moribund"], ["resting cheerful"]], "text string")
+    rare, unseen = (row.risk for row in score_risk(model, rows).collect())
+    assert rare > 1.1 * unseen
+
+
 def test_stay_length_beats_the_median(run, exact):
     scored, stays = run(jobs.predict_stay_length), exact("icu_stay_labels")
     wanted = stays.stay_id[(stays.los_hours > 0) & stays.stay_id.isin(exact("first_day_vitals").stay_id)]
@@ -172,6 +181,29 @@ def test_topics_tell_planted_themes_apart(spark):
         assert set(label.split()[:5]) == set(words)
 
 
+def test_a_rare_theme_is_found_among_many_short_notes(spark):
+    rng = random.Random(2)
+    themes = [[f"{theme}{letter}" for letter in "abcdefgh"] for theme in ("lung", "bone", "rare")]
+    texts = [[" ".join(rng.choices(themes[at % 2 if at % 100 else 2], k=8))] for at in range(24_000)]
+    notes = materialize(literal_rows(spark, texts, "text string"))
+    rare = topic_mixes(fit_topics(notes), notes.where("text LIKE 'rare%'"))
+    assert {frozenset(row.topic_words.split()) for row in rare.collect()} == {frozenset(themes[2])}
+
+
+def test_similar_stays_are_within_their_bound(run, exact):
+    found, stays = run(jobs.similar_stays).sort_values(["stay_id", "neighbour_no"]), exact("icu_stay_labels")
+    lasts = exact("first_day_vitals").pivot(index="stay_id", columns="variable", values="last_value")
+    points, stays = lasts[list(VITAL_SIGNS)].rank(method="max", pct=True).fillna(0.5), stays.set_index("stay_id")
+    assert list(found.neighbour_no) == list(range(1, 11)) * len(points)
+    assert list(found.neighbour_outcome) == list(stays.outcome[found.neighbour_stay_id])
+    matrix, patients = points.to_numpy(), stays.patient_id[points.index].to_numpy()
+    chosen = points.index.get_indexer(found.neighbour_stay_id).reshape(-1, 10)
+    for at, stated in enumerate(found.distance.to_numpy().reshape(-1, 10)):
+        true = np.where(patients == patients[at], np.inf, np.linalg.norm(matrix - matrix[at], axis=1))
+        assert len(set(chosen[at])) == 10 and np.allclose(stated, true[chosen[at]])
+        assert (np.diff(stated) >= 0).all() and (stated <= 1.2 * np.sort(true)[:10]).all()
+
+
 def test_every_distinct_note_gets_a_topic_mix(spark, awkward_dir):
     mixes = jobs.discharge_note_topics(spark, awkward_dir)
     assert_same_rows(mixes.selectExpr("note_id", "size(topic_mix)"), [(f"N{number}", 10) for number in range(80)])

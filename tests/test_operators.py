@@ -17,6 +17,7 @@ from wardflow.operators.frames import literal_rows
 from wardflow.operators.graph import connected_components
 from wardflow.operators.intervals import covered_time, overlap_join
 from wardflow.operators.joins import splittable_join
+from wardflow.operators.nearest import nearest_points
 from wardflow.operators.ordered import asof_join, next_start, running, sort_records
 from wardflow.operators.quantiles import exact_quantiles
 from wardflow.operators.reshape import one_hot
@@ -192,3 +193,11 @@ def test_indicator_names_may_hold_any_character(spark):
     encoded = one_hot(df, {"speech": values, "absent": ["x"], "pulse": []})
     assert encoded.columns == ["pulse", *(f"speech->{value}" for value in values)]
     assert rows_of(project_features(encoded, [], ["speech"])) == [(1, 0), (0, 1), (0, 0), (0, 0)]
+
+
+def test_nearest_points_with_a_dominant_owner_on_one_spot(spark):
+    rows = [(at, 0, 0.5, 0.5) for at in range(600)] + [(600, 1, 0.5, 0.5), (601, 2, 0.2, 0.9)]
+    found = nearest_points(literal_rows(spark, rows, "id int, owner int, x double, y double"), "id", "owner", "xy", 3)
+    expected = [(at, place, distance) for at in range(600) for place, distance in ((1, 0.0), (2, 0.5))]
+    expected += [(at, place, distance) for at, distance in ((600, 0.0), (601, 0.5)) for place in (1, 2, 3)]
+    assert_same_rows(found.drop("neighbour"), expected)

@@ -55,7 +55,7 @@ def panel(spark, dictionary, entries):
     def make(*rows, settings=Settings()):
         wide = wide_events(entries(*rows), dictionary, settings.features, settings.one_hot)
         if settings.one_hot:
-            return one_hot_series(stays, wide, dictionary, settings.features)
+            return one_hot_series(stays, wide, dictionary, settings)
         return daily_series(stays, stay_days(wide, settings.features), settings.features)
 
     return make
@@ -257,7 +257,7 @@ def test_merge_stores_one_text_and_can_keep_single_indicators(spark, panel):
         [(1, at(5), 1, "addendum"), (1, at(4), 1, "summary")],
         "patient_id long, record_time timestamp_ntz, admission_id long, text string",
     )
-    merged = merge_panel_and_notes(days, notes, ["heart_rate", "capillary_refill->1.0"])
+    merged = merge_panel_and_notes(days, notes, Settings(merged_features=("heart_rate", "capillary_refill->1.0")))
     assert merged.columns[9:] == ["heart_rate", "capillary_refill->1.0", "note_time", "text"]
     expected = [
         (at(day).date(), at(note), "summary" if (day, note) == (0, 4) else "") for day in range(3) for note in (4, 5)
@@ -271,7 +271,10 @@ def test_extract_neither_multiplies_nor_deduplicates(spark):
     assert rows_of(cohort_extract(codes, cohort).select("record_id", "icd_code")) == [("1_1", "007")] * 2
 
 
-@pytest.mark.parametrize("choice", [{"window": -1}, {"horizon_days": 0}, {"features": ("gcs_total",)}])
+@pytest.mark.parametrize(
+    "choice",
+    [{"window": -1}, {"horizon_days": 0}, {"features": ("gcs_total",)}, {"categorical": {"mood": []}}, {"windows": 1}],
+)
 def test_impossible_settings_are_refused(choice):
     with pytest.raises(ValueError):
-        Settings(**choice)
+        Settings.from_values(choice)

@@ -1,12 +1,12 @@
-from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, files_below
 from wardflow.operators.frames import literal_rows
-from wardflow.sources import parquet
+from wardflow.sources import versions
 from wardflow.sources.parquet import SavedTable, materialize_or_reuse
 from wardflow.sources.scratch import materialize, scratch_folder
 from wardflow.sources.versions import MissingOutputError
@@ -19,7 +19,7 @@ def rows(spark):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return SavedTable(spark, str(tmp_path / "table"), ["key"])
+    return SavedTable(spark, str(tmp_path / "table"))
 
 
 def test_a_missing_table_fails_clearly(table):
@@ -35,13 +35,29 @@ def test_a_failed_write_leaves_the_previous_version(table, rows):
     assert_same_rows(table.read(), [(1, 1)])
 
 
-def test_replacing_deletes_nothing_and_disturbs_no_reader(table, rows):
-    earlier = table.replace(rows((1, 1)))
-    files = files_below(table.path)
+def test_replacing_deletes_nothing_and_leaves_plain_parquet(spark, table, rows, tmp_path):
+    table.replace(rows((1, 1)))
+    files = {path.name for path in files_below(tmp_path)}
     assert_same_rows(table.replace(rows((2, 2))), [(2, 2)])
-    assert_same_rows(earlier, [(1, 1)])
-    assert files.items() <= files_below(table.path).items()
-    assert table.superseded() == [str(path) for path in Path(table.path).glob("v000001-*")]
+    assert pq.read_table(table.path).to_pylist() == [{"key": 2, "value": 2}]
+    assert files <= {path.name for path in files_below(tmp_path)}
+    assert_same_rows(spark.read.parquet(*table.superseded()), [(1, 1)])
+
+
+def test_a_folder_of_other_files_is_left_alone(spark, rows, tmp_path):
+    (tmp_path / "thesis.txt").touch()
+    with pytest.raises(FileExistsError):
+        SavedTable(spark, str(tmp_path)).replace(rows((1, 1)))
+    assert [path.name for path in tmp_path.iterdir()] == ["thesis.txt"]
+
+
+def test_versions_of_an_earlier_run_are_never_removed(table, rows, monkeypatch):
+    table.replace(rows((1, 1)))
+    monkeypatch.setattr(versions, "_made_here", set())
+    table.replace(rows((2, 2)))
+    table.replace(rows((3, 3)))
+    first, _ = table.superseded()
+    assert table.discard_own_superseded() == [first]
 
 
 def test_reuse_depends_on_the_settings(table, rows):
@@ -52,35 +68,6 @@ def test_reuse_depends_on_the_settings(table, rows):
     assert outcomes == [False, True, False, False]
 
 
-def test_merges_replace_and_withdraw_whole_keys_through_compaction(spark, table, rows, monkeypatch):
-    monkeypatch.setattr(parquet, "COMPACT_AT", 3)
-    table.merge(rows((1, 1), (1, 2), (2, 1), (3, 1), (4, 1)))
-    table.merge(rows((1, 3), (5, 1), (5, 1)), touched=rows((1, 0), (2, 0), (3, 0), (9, 0)))
-    table.merge(rows((3, 7)))
-    expected = [(1, 3), (3, 7), (4, 1), (5, 1), (5, 1)]
-    assert_same_rows(table.read(), expected)
-    assert_same_rows(table.read(only=rows((1, 0), (2, 0)).select("key")), [(1, 3)])
-    table.merge(rows((6, 1)))
-    assert len(table.manifest()["parts"]) == 2
-    table.compact()
-    (part,) = table.manifest()["parts"]
-    assert_same_rows(spark.read.parquet(f"{table.path}/{part}"), [*expected, (6, 1)])
-
-
-def test_rows_of_another_layout_are_refused(table, rows):
-    table.append(rows((1, 1)))
-    for add in (table.append, table.merge):
-        with pytest.raises(ValueError, match="cannot take"):
-            add(rows((2, 2)).withColumn("more", F.lit(1)))
-
-
-def test_precedence_beats_arrival_order(spark, tmp_path, rows):
-    table = SavedTable(spark, str(tmp_path), ["key"], precedence="value")
-    for delivery in (rows((1, 5), (2, 5)), rows((1, 4), (2, 6)), rows((1, 5), (2, 5))):
-        table.merge(delivery)
-    assert_same_rows(table.read(), [(1, 5), (2, 6)])
-
-
 def test_intermediate_results_go_to_the_shared_folder(spark, rows):
     files = materialize(rows((1, 1))).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)

@@ -7,16 +7,19 @@ from pyspark.sql import functions as F
 
 from tests.support import final_plan, session_settings
 from wardflow.__main__ import JOBS
+from wardflow.incremental.state import StateTable
 from wardflow.keys import ADMISSION
+from wardflow.models.diagnosis import suggest_codes
+from wardflow.models.phenotypes import vital_ranks
 from wardflow.operators.dedup import keep_on_first_row
 from wardflow.operators.ordered import next_start, running, sort_records
 from wardflow.plans.build import open_study
-from wardflow.plans.chart import chart_entries, wide_events
+from wardflow.plans.chart import chart_entries, charted_stays, wide_events
 from wardflow.plans.cohort import merge_panel_and_notes, semi_join_cohort
+from wardflow.plans.legacy import first_day_notes
 from wardflow.plans.panel import one_hot_series
 from wardflow.plans.treatments import daily_treatments
 from wardflow.reports.vitals import known_at_start
-from wardflow.sources.parquet import SavedTable
 from wardflow.sources.scratch import materialize
 
 # As on a cluster, no table that grows is small enough to broadcast, and a hot partition is worth splitting.
@@ -126,7 +129,7 @@ def test_equal_rows_are_sorted_and_ranked_by_many_tasks(one_admission):
 
 
 def test_a_merged_table_resolves_only_the_admissions_asked_for(spark, panel, tmp_path):
-    table = SavedTable(spark, str(tmp_path), ADMISSION)
+    table = StateTable(spark, str(tmp_path), ADMISSION)
     table.merge(panel)
     table.merge(panel)
     plan = final_plan(table.read(only=panel.select(*ADMISSION)))
@@ -139,8 +142,65 @@ def test_hot_keys_of_joins_are_split(study, panel, one_admission):
     orders = orders.withColumn("starttime", F.expr("least(stoptime, timestamp_ntz'2150-01-01')"))
     for joined in (
         semi_join_cohort(one_admission, panel.select(*ADMISSION).distinct()).groupBy(*ADMISSION).max("id"),
-        merge_panel_and_notes(panel, notes).where("text != ''"),
+        merge_panel_and_notes(panel, notes).where("hour(note_time) > 21 + day(record_date)"),
         known_at_start(orders, study.readings("heart_rate"), ["heart_rate"]),
         daily_treatments(panel, orders, study.keyed("procedure_codes")),
     ):
         assert "skew=true" in final_plan(joined)
+
+
+def test_a_doubtful_stay_a_common_word_and_a_common_value_are_split(spark, one_admission):
+    entries = one_admission.selectExpr(
+        *ADMISSION,
+        "patient_id AS stay_id",
+        "time AS record_time",
+        "id AS row_id",
+        "'heart_rate' AS variable",
+        f"if(id < {ROWS - 1}, 70D, NULL) AS value",
+    )
+    texts = one_admission.selectExpr("string(id) AS record_id", "'cough' AS text")
+    weights = materialize(spark.range(1).selectExpr("'cough' AS word", "'a' AS code", "id AS weight", "id AS records"))
+    vitals = entries.selectExpr("row_id AS stay_id", "variable", "70D AS last_value")
+    for joined in (charted_stays(entries), suggest_codes(weights, texts), vital_ranks(vitals)):
+        assert "skew=true" in final_plan(joined)
+
+
+def test_only_coma_rows_reach_a_sorted_aggregate(study):
+    plan = final_plan(wide_events(study.entries(), study.dictionary, one_hot=True))
+    numbers, labels, _ = re.split("FileScan.*chart_events.*", plan)
+    assert "HashAggregate" in numbers and "SortAggregate" not in numbers
+    assert "SortAggregate" in labels and "heart_rate" not in labels
+
+
+def shuffled_bytes(df) -> int:
+    """The bytes that all shuffles of `df` write, before compression."""
+
+    def below(node):
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("dataSize").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(at)) for at in range(node.children().size()))
+
+    df.collect()
+    return below(df._jdf.queryExecution().executedPlan().executedPlan())
+
+
+def test_a_note_text_is_shuffled_once_on_its_way_into_the_merged_table(panel):
+    admissions = panel.select(*ADMISSION).distinct()
+    notes = admissions.selectExpr("*", "timestamp_ntz'2150-01-01' AS record_time", "repeat('x', 500000) AS text")
+    passes = shuffled_bytes(merge_panel_and_notes(panel, materialize(notes))) / (500_000 * admissions.count())
+    assert 1 < passes < 1.1
+
+
+def test_the_text_of_unusable_notes_is_never_shuffled(one_admission):
+    notes = one_admission.where("id < 100").selectExpr(
+        "id AS row_id",
+        "patient_id AS subject_id",
+        "admission_id AS hadm_id",
+        "date(time) AS chartdate",
+        "time AS charttime",
+        "if(id % 2 = 0, 'Nursing', 'Radiology') AS category",
+        "if(id > 0 AND id % 2 = 0, '1', NULL) AS iserror",
+        "repeat('x', if(id = 0, 1, 100000)) AS text",
+    )
+    assert 0 < shuffled_bytes(first_day_notes(materialize(notes))) < 100_000

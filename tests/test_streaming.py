@@ -10,8 +10,8 @@ from wardflow.crosscheck import expected_sql
 from wardflow.incremental.chart import PanelTable, ReadingsTable
 from wardflow.incremental.cohort import CohortRegister
 from wardflow.incremental.notes import CleanNoteTable, FirstDayNoteTable
+from wardflow.incremental.state import StateTable
 from wardflow.plans.build import open_study
-from wardflow.sources.parquet import SavedTable
 from wardflow.sources.scratch import materialize
 from wardflow.streaming.chart import follow_chart, follow_charting_load, follow_latest_vitals
 from wardflow.streaming.cohort import follow_cohort_entry, follow_cohort_extract
@@ -75,7 +75,7 @@ def test_daily_panel(spark, study, stays, awkward_dir, play, output):
 )
 def test_running_aggregates(spark, study, awkward_dir, play, output, follow, statement):
     play(lambda events: follow(events, study.dictionary, output), "chart_events")
-    assert_matches_sql(SavedTable(spark, output).read(), awkward_dir, expected_sql(statement))
+    assert_matches_sql(StateTable(spark, output).read(), awkward_dir, expected_sql(statement))
 
 
 def test_discharge_notes(spark, awkward_dir, play, output):
@@ -99,3 +99,8 @@ def test_cohort_entry(spark, study, stays, awkward_dir, play, output):
     register = CohortRegister(spark, output, stays, study.dictionary)
     play(lambda events, notes: follow_cohort_entry(events, notes, register), "chart_events", "discharge_notes")
     assert_matches_sql(register.read(), awkward_dir, expected_sql("cohort_register"))
+
+
+def test_state_partitions_leave_the_shared_session_alone(spark, tmp_path):
+    own = read_feed(spark, str(tmp_path), "chart_events", state_partitions=3).sparkSession
+    assert [session.conf.get("spark.sql.shuffle.partitions") for session in (own, spark)] == ["3", "8"]

@@ -3,18 +3,21 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardflow.features import FEATURES, Settings
+from wardflow.features import Settings
 from wardflow.models import jobs as model_jobs
 from wardflow.plans import jobs as table_jobs
-from wardflow.plans.build import STAGES, build_from_csv
+from wardflow.plans.build import STAGES, build_folder, build_from_csv, read_settings
 from wardflow.plans.display import with_display_names
+from wardflow.plans.erasure import erase_patients
 from wardflow.plans.legacy_build import build_legacy_from_csv
 from wardflow.quality import jobs as audit_jobs
 from wardflow.reports import jobs as report_jobs
 from wardflow.session import create_session
+from wardflow.sources.csv import scan_csv
 from wardflow.sources.parquet import SavedTable, sink_parquet
 from wardflow.sources.records import LEGACY_FILES, NOTE_FILES, RECORD_FILES, CsvRecords, delivery_paths
 from wardflow.steps import chart, cohort, notes, panel, stays, storage
@@ -28,9 +31,15 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
-    merged_features = tuple(args.merged_features) if args.merged_features else None
-    settings = Settings(args.window, args.one_hot, args.horizon_days, tuple(args.features), merged_features)
-    build_from_csv(spark, args.record_dir, args.note_dir, args.output_dir, args.stages, settings, args.log_file)
+    chosen = asdict(read_settings(spark, args.settings) if args.settings else Settings())
+    chosen |= {name: value for name, value in vars(args).items() if name in chosen and value is not None}
+    folders = args.record_dir, args.note_dir, args.output_dir
+    build_from_csv(spark, *folders, args.stages, Settings.from_values(chosen), args.log_file, args.single_line)
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    output = build_folder(spark, args.output_dir, args.note_dir and f"{args.note_dir}/processed")
+    erase_patients(output, scan_csv(spark, args.withdrawn, {"patient_id": "bigint"})).show(truncate=False)
 
 
 def _build_legacy(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -42,7 +51,7 @@ def _land(spark: SparkSession, args: argparse.Namespace) -> None:
     paths = {}
     for folder, files in deliveries:
         paths |= delivery_paths(folder, files) if folder else {}
-    CsvRecords(spark, paths).land(args.data_dir)
+    CsvRecords(spark, paths, args.single_line).land(args.data_dir)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -69,10 +78,11 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("note_dir")
     build.add_argument("output_dir")
     build.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
-    build.add_argument("--window", type=int, default=Settings.window, help="latest charted days that keep a row")
-    build.add_argument("--one-hot", action="store_true", help="turn categorical features into indicator columns")
-    build.add_argument("--horizon-days", type=int, default=Settings.horizon_days, help="days that count as a return")
-    build.add_argument("--features", nargs="+", default=FEATURES, help="the feature columns, in order")
+    build.add_argument("--settings", help="a TOML or JSON file of settings, which the options below override")
+    build.add_argument("--window", type=int, help="latest charted days that keep a row")
+    build.add_argument("--one-hot", action="store_true", default=None, help="turn categorical features into indicators")
+    build.add_argument("--horizon-days", type=int, help="days that count as a return")
+    build.add_argument("--features", nargs="+", help="the feature columns, in order")
     build.add_argument("--merged-features", nargs="+", help="the features or indicators that the merged table keeps")
     build.add_argument("--log-file")
     build.set_defaults(action=_build)
@@ -89,6 +99,14 @@ def _parser() -> argparse.ArgumentParser:
     land.add_argument("--note-dir")
     land.add_argument("--legacy-dir")
     land.set_defaults(action=_land)
+    for command in (build, land):
+        command.add_argument("--single-line", nargs="+", default=(), help="raw tables whose files may be split by line")
+
+    erase = commands.add_parser("erase", help="erase withdrawn patients from the saved tables of a build")
+    erase.add_argument("withdrawn", help="a CSV file with the column patient_id")
+    erase.add_argument("output_dir")
+    erase.add_argument("--note-dir", help="the note folder of a build from CSV")
+    erase.set_defaults(action=_erase)
 
     run = commands.add_parser("run", help="run one job on a folder of raw Parquet tables")
     run.add_argument("job", choices=sorted(JOBS), metavar="job", help="one of: %(choices)s")
@@ -97,7 +115,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--to", help="a new folder for the result; without it the first rows are shown")
     run.set_defaults(action=_run)
 
-    export = commands.add_parser("export", help="copy a saved table to a new, plain Parquet folder")
+    export = commands.add_parser("export", help="copy a saved table to a new folder, under other column names")
     export.add_argument("table")
     export.add_argument("to")
     export.add_argument("--names", choices=("current", "legacy"), help="use that system's spelled-out names")

@@ -1,7 +1,7 @@
 """The feature catalogue and the settings that shape the derived tables."""
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, fields
 
 # The bedside features, in column order.
 FEATURES = (
@@ -29,7 +29,9 @@ COMA_PARTS = ("gcs_eye", "gcs_motor", "gcs_verbal")
 COMA_TOTAL = "gcs_total"
 
 # The labels and demographics that a stay passes on to the rows of a panel.
-PANEL_LABELS = ("outcome", "los_hours", "readmission", "age", "sex")
+LABELS = ("outcome", "los_hours", "readmission")
+DEMOGRAPHICS = ("age", "sex")
+PANEL_LABELS = (*LABELS, *DEMOGRAPHICS)
 
 # The value assumed for a feature that has not been measured yet.
 NORMAL_VALUES = {
@@ -64,6 +66,19 @@ def charted(features: Iterable[str]) -> list[str]:
     return [name for name in features if name != COMA_TOTAL]
 
 
+@dataclass(frozen=True)
+class MappingFile:
+    """A study's own item dictionary, as a CSV file.
+
+    headers: what the file calls the columns `itemid`, `variable` and `label`.
+    variables: the feature that each of the file's variable names stands for.
+    """
+
+    path: str
+    headers: Mapping[str, str] = field(default_factory=dict)
+    variables: Mapping[str, str] = field(default_factory=dict)
+
+
 @dataclass(frozen=True)
 class Settings:
     """What a study can choose about its tables.
@@ -73,6 +88,10 @@ class Settings:
     horizon_days: how soon after an ICU exit a return or a death counts as a readmission.
     features: the feature columns, in order.
     merged_features: the features or single indicator columns that the merged table keeps; None for all.
+    labels, demographics: the columns of the stay labels that a panel carries.
+    categorical: the features that `one_hot` encodes, each with its vocabulary; None for the usual five.
+    scores: per coma scale part, the score of each text label, in place of the dictionary's choices.
+    dictionary: an item dictionary to use in place of the one among the records.
     """
 
     window: int = 7
@@ -80,6 +99,25 @@ class Settings:
     horizon_days: int = 30
     features: tuple[str, ...] = FEATURES
     merged_features: tuple[str, ...] | None = None
+    labels: tuple[str, ...] = LABELS
+    demographics: tuple[str, ...] = DEMOGRAPHICS
+    categorical: Mapping[str, Sequence[str | float]] | None = None
+    scores: Mapping[str, Mapping[str, int | None]] | None = None
+    dictionary: MappingFile | None = None
+
+    @classmethod
+    def from_values(cls, values: Mapping) -> "Settings":
+        """Settings from the plain values of a TOML or JSON document."""
+        if unknown := values.keys() - {setting.name for setting in fields(cls)}:
+            raise ValueError(f"Unknown setting(s) {', '.join(sorted(unknown))}")
+        given = {name: tuple(value) if isinstance(value, list) else value for name, value in values.items()}
+        mapping = given.pop("dictionary", None)
+        return cls(**given, dictionary=mapping and MappingFile(**mapping))
+
+    @property
+    def stay_columns(self) -> tuple[str, ...]:
+        """The labels, then the demographics."""
+        return (*self.labels, *self.demographics)
 
     def __post_init__(self) -> None:
         if self.window < 0:
@@ -88,3 +126,5 @@ class Settings:
             raise ValueError(f"horizon_days must be positive, got {self.horizon_days}")
         if COMA_TOTAL in self.features and not set(COMA_PARTS) <= set(self.features):
             raise ValueError(f"{COMA_TOTAL} needs the features {', '.join(COMA_PARTS)}")
+        if unknown := set(self.categorical or ()) - set(self.features):
+            raise ValueError(f"The categorical {', '.join(sorted(unknown))} must be among the features")

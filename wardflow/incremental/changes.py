@@ -3,8 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardflow.operators.frames import quoted
+from wardflow.operators.joins import splittable_join
 
 
 def classify_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -17,3 +19,13 @@ def classify_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -
         f"""CASE WHEN _before IS NULL THEN 'inserted' WHEN _before <=> {row} THEN 'unchanged'
             ELSE 'updated' END AS change_type""",
     )
+
+
+def classify_group_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like `classify_changes`, for keys with many rows: a key is unchanged if it has the same rows as often."""
+    row = F.struct(*map(quoted, after.columns)).alias("row")
+    both = before.select(*keys, row, F.lit(-1).alias("side")).union(after.select(*keys, row, F.lit(1)))
+    balances = both.groupBy(*keys, "row").agg(F.sum("side").alias("balance"), F.min("side").alias("side"))
+    change = "CASE WHEN min(side) = 1 THEN 'inserted' WHEN every(balance = 0) THEN 'unchanged' ELSE 'updated' END"
+    changes = balances.groupBy(*keys).agg(F.expr(change).alias("change_type"))
+    return splittable_join(after, changes, keys).select(*map(quoted, after.columns), "change_type")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardflow.features import Settings
 from wardflow.functions.times import to_day
-from wardflow.incremental.pruning import in_months_of
+from wardflow.incremental.state import PATIENT_SHARDS, StateTable, by_month, by_patient
 from wardflow.keys import ADMISSION, MOMENT, READING, STAY_DAY
 from wardflow.operators.dedup import dedup_keep_last
 from wardflow.operators.frames import quoted, text_literal
@@ -14,7 +14,6 @@ from wardflow.operators.selection import filter_valid_value
 from wardflow.plans.chart import chart_entries, pivoted_variables
 from wardflow.plans.panel import daily_series, stay_days
 from wardflow.sources.dictionary import ItemDictionary
-from wardflow.sources.parquet import SavedTable
 
 
 class ReadingsTable:
@@ -26,7 +25,7 @@ class ReadingsTable:
 
     def __init__(self, spark: SparkSession, folder: str, dictionary: ItemDictionary):
         self.dictionary = dictionary
-        self.table = SavedTable(spark, f"{folder}/last_entries", READING, precedence="row_id")
+        self.table = StateTable(spark, f"{folder}/last_entries", READING, by_month("record_time"), precedence="row_id")
 
     def merge(self, events: DataFrame) -> None:
         """Insert, replace and withdraw readings by these chart rows."""
@@ -47,7 +46,7 @@ class MomentLog:
     def __init__(self, spark: SparkSession, folder: str, dictionary: ItemDictionary):
         self.dictionary = dictionary
         self.variables = pivoted_variables(dictionary)
-        self.table = SavedTable(spark, f"{folder}/chart_moments")
+        self.table = StateTable(spark, f"{folder}/chart_moments", sharding=by_month("record_date"))
 
     def add(self, events: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Save a delivery; return the stay days that it touches, and those days' readings, a column each.
@@ -67,7 +66,7 @@ class MomentLog:
         moments = self.table.append(delivered.withColumn("record_date", to_day(delivered["record_time"])))
         touched = moments.select(*STAY_DAY).distinct()
         if not is_first:
-            history = in_months_of(self.table.read(), moments, "record_date").join(touched, STAY_DAY, "left_semi")
+            history = self.table.read(only=touched)
             lasts = [F.expr(f"max_by({quoted(name)}, {column}) AS {quoted(name)}") for name, column in row_ids.items()]
             moments = history.groupBy(*STAY_DAY, "record_time").agg(*lasts)
         return touched, filter_valid_value(moments, self.variables)
@@ -87,21 +86,26 @@ class PanelTable:
         stays: DataFrame,
         dictionary: ItemDictionary,
         window: int = Settings.window,
+        shards: int = PATIENT_SHARDS,
     ):
         self.stays = stays
         self.window = window
         self.log = MomentLog(spark, folder, dictionary)
-        self.days = SavedTable(spark, f"{folder}/stay_days", STAY_DAY)
-        self.table = SavedTable(spark, f"{folder}/current_daily_panel", ADMISSION)
+        self.days = StateTable(spark, f"{folder}/stay_days", STAY_DAY, by_patient(shards))
+        self.table = StateTable(spark, f"{folder}/current_daily_panel", ADMISSION, by_patient(shards))
 
-    def merge(self, events: DataFrame) -> None:
-        """Apply these chart rows. If the window has changed since the last merge, all days are folded anew."""
+    def merge(self, events: DataFrame) -> DataFrame:
+        """Apply these chart rows, and return the stay days that they touch.
+
+        If the window has changed since the last merge, all days are folded anew.
+        """
         touched, moments = self.log.add(events)
         self.days.merge(stay_days(moments), touched)
         if self.table.settings() == {"window": self.window}:
             self.refresh(touched)
         else:
             self.table.replace(self._fold(self.days.read()), {"window": self.window})
+        return touched
 
     def refresh(self, admissions: DataFrame) -> None:
         """Fold these admissions again, which also picks up revised labels of their stays."""

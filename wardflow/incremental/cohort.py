@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.codes import record_id
 from wardflow.incremental.chart import MomentLog
+from wardflow.incremental.state import StateTable, by_patient
 from wardflow.keys import ADMISSION, ID_NAMES, STAY, STAY_DAY
 from wardflow.operators.frames import quoted, union_all
 from wardflow.operators.selection import filter_required_key
 from wardflow.plans.cohort import cohort_extract, semi_join_cohort
 from wardflow.session import side_by_side
 from wardflow.sources.dictionary import ItemDictionary
-from wardflow.sources.parquet import SavedTable
 
 
 class GrowingExtract:
@@ -23,8 +23,8 @@ class GrowingExtract:
     def __init__(self, spark: SparkSession, folder: str, charted: DataFrame, codes: DataFrame):
         self.charted = charted
         self.codes = codes
-        self.cohort = SavedTable(spark, f"{folder}/cohort")
-        self.table = SavedTable(spark, f"{folder}/extract")
+        self.cohort = StateTable(spark, f"{folder}/cohort", sharding=by_patient())
+        self.table = StateTable(spark, f"{folder}/extract", sharding=by_patient())
 
     def backfill(self, notes: DataFrame, delivery: int) -> None:
         """Append the rows of the admissions that these notes bring in, marked with the `delivery` number.
@@ -44,7 +44,7 @@ class GrowingExtract:
         return self.table.read()
 
 
-def _absent_from(table: SavedTable, admissions: DataFrame) -> DataFrame:
+def _absent_from(table: StateTable, admissions: DataFrame) -> DataFrame:
     if not table.exists():
         return admissions
     return admissions.join(table.read().select(*ADMISSION).distinct(), ADMISSION, "left_anti")
@@ -61,9 +61,9 @@ class CohortRegister:
         self.spark = spark
         self.stays = stays
         self.log = MomentLog(spark, folder, dictionary)
-        self.days = SavedTable(spark, f"{folder}/stay_day_counts", STAY_DAY)
-        self.notes = SavedTable(spark, f"{folder}/note_ids")
-        self.table = SavedTable(spark, f"{folder}/cohort_register", ADMISSION)
+        self.days = StateTable(spark, f"{folder}/stay_day_counts", STAY_DAY, by_patient())
+        self.notes = StateTable(spark, f"{folder}/note_ids", sharding=by_patient())
+        self.table = StateTable(spark, f"{folder}/cohort_register", ADMISSION, by_patient())
 
     def merge(self, events: DataFrame, notes: DataFrame) -> None:
         """Apply raw chart rows and raw discharge notes, either of which may be empty."""
@@ -76,7 +76,7 @@ class CohortRegister:
             F.max("until").alias("last_reading_time"),
         )
         noted = (
-            semi_join_cohort(self.notes.read(), touched)
+            self.notes.read(only=touched)
             .groupBy(*ADMISSION)
             .agg(F.count_distinct("note_id").alias("note_count"), F.min("charttime").alias("first_note_time"))
         )

@@ -1,28 +1,28 @@
 """Tables that follow deliveries of notes."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wardflow.incremental.pruning import in_months_of
+from wardflow.incremental.state import StateTable, by_month, by_patient
 from wardflow.keys import ADMISSION, ID_NAMES
-from wardflow.operators.joins import splittable_join
 from wardflow.operators.selection import filter_required_key
 from wardflow.plans.cohort import cleaned_notes
-from wardflow.plans.legacy import first_day_notes
-from wardflow.sources.parquet import SavedTable
+from wardflow.plans.legacy import first_day_notes, usable_notes
+from wardflow.sources.scratch import materialize
 
 
 class CleanNoteTable:
     """The cleaned discharge notes, each exactly once, however long after the original a copy arrives."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = SavedTable(spark, f"{folder}/current_discharge_notes")
+        self.table = StateTable(spark, f"{folder}/current_discharge_notes", sharding=by_month("record_time"))
 
     def merge(self, notes: DataFrame) -> None:
         """Append the notes that are new. A copy has its original's time, so only those months are searched."""
         fresh = notes.select("note_id", *ID_NAMES, "charttime", "text").distinct()
         if self.table.exists():
-            saved = self.table.read().withColumnRenamed("record_time", "charttime")
-            fresh = fresh.join(in_months_of(saved, notes, "charttime"), "note_id", "left_anti")
+            saved = self.table.read(near=notes.selectExpr("charttime AS record_time"))
+            fresh = fresh.join(saved, "note_id", "left_anti")
         self.table.append(cleaned_notes(fresh, "note_id").select("note_id", *ADMISSION, "record_time", "text"))
 
     def read(self) -> DataFrame:
@@ -38,14 +38,18 @@ class FirstDayNoteTable:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.log = SavedTable(spark, f"{folder}/progress_notes")
-        self.table = SavedTable(spark, f"{folder}/current_first_day_notes", ADMISSION)
+        self.log = StateTable(spark, f"{folder}/progress_notes", sharding=by_month("chartdate"))
+        self.table = StateTable(spark, f"{folder}/current_first_day_notes", ADMISSION, by_patient())
 
     def merge(self, notes: DataFrame) -> None:
-        """Assemble the documents of the admissions that these notes belong to again."""
+        """Assemble the documents of the admissions that these notes belong to again.
+
+        Their first days are found without reading any text, which is then fetched from those days' months alone.
+        """
         arrived = self.log.append(filter_required_key(notes, "hadm_id", "chartdate"))
         touched = arrived.select(*ID_NAMES).distinct()
-        history = splittable_join(self.log.read(), touched, list(ID_NAMES), "left_semi")
+        first_days = usable_notes(self.log.read(only=touched)).groupBy(*ADMISSION).agg(F.min("record_date"))
+        history = self.log.read(only=materialize(first_days.toDF(*ID_NAMES, "chartdate")))
         self.table.merge(first_day_notes(history), touched.withColumnsRenamed(ID_NAMES))
 
     def read(self) -> DataFrame:

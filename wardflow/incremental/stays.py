@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.features import Settings
+from wardflow.incremental.state import StateTable, by_patient
 from wardflow.keys import PATIENT
 from wardflow.operators.frames import union_all
 from wardflow.plans.stays import LABEL_COLUMNS, join_stay_context, readmission, stay_outcomes
-from wardflow.sources.parquet import SavedTable
 
 
 class StayLabelTable:
@@ -18,7 +18,7 @@ class StayLabelTable:
 
     def __init__(self, spark: SparkSession, folder: str, horizon_days: int = Settings.horizon_days):
         self.horizon_days = horizon_days
-        self.table = SavedTable(spark, f"{folder}/current_stay_labels", [*PATIENT, "stay_id"])
+        self.table = StateTable(spark, f"{folder}/current_stay_labels", [*PATIENT, "stay_id"], by_patient())
 
     def merge(self, stays: DataFrame, admissions: DataFrame, patients: DataFrame) -> None:
         """Insert the delivered stays. One that is saved already is replaced, even under another patient."""

@@ -11,16 +11,12 @@ from wardflow.functions.codes import record_id
 from wardflow.keys import ADMISSION
 from wardflow.models.inputs import WORDS
 from wardflow.operators.frames import union_all
+from wardflow.operators.joins import splittable_join
 from wardflow.plans.cohort import semi_join_cohort
 from wardflow.plans.treatments import coded
 
 SUGGESTIONS = 5
 
-# A word points to a code if they meet in this many records, this many times as often as by chance, and
-# the word raises the code's share by this much. Shares sum to 1, so a word points to at most 50 codes.
-_MIN_RECORDS = 2
-_MIN_LIFT = 2
-_MIN_GAIN = 0.02
 # Rare words are trusted less, as if they had been seen in this many more records.
 _SMOOTHING = 3
 # Weights are whole millionths, so their sums and ties do not depend on the order of addition.
@@ -36,19 +32,25 @@ def diagnosis_examples(cohort: DataFrame, notes: DataFrame, diagnoses: DataFrame
     return examples.select(record_id().alias("record_id"), "patient_id", "main_code", "text")
 
 
-def fit_word_weights(training: DataFrame) -> DataFrame:
-    """The model: rows of `word`, `code`, `weight` and the code's number of training `records`."""
+def fit_word_weights(
+    training: DataFrame, min_records: int = 2, min_lift: float = 2.0, min_gain: float = 0.02
+) -> DataFrame:
+    """The model: rows of `word`, `code`, `weight` and the code's number of training `records`.
+
+    A word points to a code if they meet in `min_records`, `min_lift` times as often as by chance, and the word
+    raises the code's share by `min_gain`. Shares sum to 1, so a word points to at most `1 / min_gain` codes.
+    """
     total = training.count()
     codes = training.groupBy(F.col("main_code").alias("code")).agg(F.count("*").alias("records"))
     mentions = training.selectExpr("main_code AS code", f"explode(array_distinct({WORDS})) AS word")
     together = mentions.groupBy("word", "code").agg(F.count("*").alias("together"))
     evidence = (
         together.withColumn("uses", F.sum("together").over(Window.partitionBy("word")))
-        .where(F.col("together") >= _MIN_RECORDS)
+        .where(F.col("together") >= min_records)
         .join(codes, "code")
         .withColumn("by_chance", F.expr(f"uses * (records / {total})"))
         .withColumn("gain", F.expr(f"(together - by_chance) / (uses + {_SMOOTHING})"))
-        .where(f"together >= {_MIN_LIFT} * by_chance AND gain >= {_MIN_GAIN}")
+        .where(f"together >= {min_lift} * by_chance AND gain >= {min_gain}")
     )
     commonest = codes.orderBy(F.desc("records"), "code").limit(SUGGESTIONS)
     return union_all(
@@ -62,7 +64,8 @@ def fit_word_weights(training: DataFrame) -> DataFrame:
 def suggest_codes(weights: DataFrame, rows: DataFrame) -> DataFrame:
     """Add `suggested_codes` to rows of `record_id` and `text`: the best-supported codes, likeliest first."""
     words = rows.selectExpr("record_id", f"explode(array_append({WORDS}, '{_ANY_TEXT}')) AS word")
-    support = words.join(weights, "word").groupBy("record_id", "code", "records").agg(F.sum("weight").alias("score"))
+    evidence = splittable_join(words.groupBy("record_id", "word").count(), weights, ["word"])
+    support = evidence.groupBy("record_id", "code", "records").agg(F.expr("sum(count * weight) AS score"))
     best_first = Window.partitionBy("record_id").orderBy(F.desc("score"), F.desc("records"), "code")
     suggestions = (
         support.withColumn("place", F.row_number().over(best_first))

@@ -1,4 +1,4 @@
-"""Phenotypes of ICU stays, by k-means on the ranks of their first-day vital signs."""
+"""Phenotypes of ICU stays by k-means, and each stay's closest others, on the ranks of their first-day vital signs."""
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.models.inputs import adding
+from wardflow.operators.frames import union_all
+from wardflow.operators.joins import splittable_join
+from wardflow.operators.nearest import nearest_points
 from wardflow.operators.quantiles import cumulative_counts
 from wardflow.sources.scratch import materialize
 
@@ -21,12 +24,12 @@ def vital_ranks(vitals: DataFrame) -> DataFrame:
     """
     lasts = materialize(vitals.selectExpr("stay_id", "variable", "last_value AS value"))
     signs = lasts.where(F.col("variable").isin(*VITAL_SIGNS))
-    ranked = lasts.join(cumulative_counts(signs, ["variable"], "value"), ["variable", "value"], "left")
+    ranked = splittable_join(signs, cumulative_counts(signs, ["variable"], "value"), ["variable", "value"])
     ranks = [
         F.expr(f"coalesce(max(at_most / at_most_overall) FILTER (WHERE variable = '{name}'), 0.5) AS {name}_rank")
         for name in VITAL_SIGNS
     ]
-    return ranked.groupBy("stay_id").agg(*ranks)
+    return union_all([ranked, lasts.select("stay_id")]).groupBy("stay_id").agg(*ranks)
 
 
 def fit_phenotypes(points: DataFrame, count: int = 6) -> PipelineModel:
@@ -38,3 +41,13 @@ def fit_phenotypes(points: DataFrame, count: int = 6) -> PipelineModel:
         KMeans(k=count, predictionCol="phenotype", seed=1, maxIter=30, tol=5e-3),
     ]
     return Pipeline(stages=stages).fit(points)
+
+
+def closest_stays(ranks: DataFrame, stays: DataFrame, count: int = 10, slack: float = 1.19) -> DataFrame:
+    """Per stay, the `count` nearest of other patients with their outcomes, each within `slack` of the true distance."""
+    points = materialize(ranks.join(stays.select("stay_id", "patient_id", "outcome"), "stay_id"))
+    outcomes = points.selectExpr("stay_id AS neighbour", "outcome AS neighbour_outcome")
+    nearest = nearest_points(points, "stay_id", "patient_id", RANKS, count, slack)
+    return splittable_join(nearest, outcomes, ["neighbour"]).selectExpr(
+        "stay_id", "neighbour_no", "neighbour AS neighbour_stay_id", "distance", "neighbour_outcome"
+    )

@@ -2,9 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +15,13 @@ from wardflow.keys import ADMISSION
 from wardflow.models.inputs import WORDS, adding, robust_scaling
 from wardflow.operators.dedup import dedup_keep_first
 from wardflow.operators.reshape import last_non_null
+from wardflow.sources.scratch import materialize
 
 DAY_PREDICTORS = ("age", "sex", *FEATURES)
 COURSE_PREDICTORS = (*DAY_PREDICTORS, *(f"average_{name}" for name in FEATURES))
 
-# A word is a predictor if this share of the training texts has it, which bounds the size of the model.
-_MIN_WORD_SHARE = 0.005
+# Every word is a predictor, however rare. Hashing them to this many slots bounds the size of the model.
+WORD_SLOTS = 1 << 17
 _MAX_ITERATIONS = 40
 
 # Weights of the squared coefficients against the summed log loss. Thousands of words need the larger one.
@@ -42,7 +43,9 @@ def courses(panel: DataFrame, notes: DataFrame) -> DataFrame:
     return summary.join(notes.select(*ADMISSION, "text"), ADMISSION).withColumn("record_id", record_id())
 
 
-def fit_risk(training: DataFrame, numbers: Sequence[str] = (), text: bool = False) -> PipelineModel:
+def fit_risk(
+    training: DataFrame, numbers: Sequence[str] = (), text: bool = False, slots: int = WORD_SLOTS
+) -> PipelineModel:
     """Fit on the columns `numbers` and, with `text`, on which words occur in the `text` column.
 
     Unless `training` has both labels there is nothing to learn, and the risk is a constant.
@@ -56,15 +59,14 @@ def fit_risk(training: DataFrame, numbers: Sequence[str] = (), text: bool = Fals
     stages = [adding(*(f"{expression} AS {name}" for name, expression in columns.items()))]
     inputs = list(scaled)
     if text:
-        texts = max(2.0, rows * _MIN_WORD_SHARE)
-        stages.append(CountVectorizer(inputCol="words", outputCol="word_flags", minDF=texts, binary=True))
+        stages.append(HashingTF(inputCol="words", outputCol="word_flags", numFeatures=slots, binary=True))
         inputs += ["text_size", "word_flags"]
+    stages.append(VectorAssembler(inputCols=inputs, outputCol="features"))
+    # The assembler names every slot. Saving the vectors without those names keeps them out of each fitting task.
+    examples = materialize(PipelineModel(stages).transform(training).withMetadata("features", {})["label", "features"])
     penalty = _TEXT_PENALTY if text else _NUMBER_PENALTY
-    stages += [
-        VectorAssembler(inputCols=inputs, outputCol="features"),
-        LogisticRegression(regParam=penalty / rows, standardization=False, maxIter=_MAX_ITERATIONS, tol=1e-4),
-    ]
-    return Pipeline(stages=stages).fit(training)
+    regression = LogisticRegression(regParam=penalty / rows, standardization=False, maxIter=_MAX_ITERATIONS, tol=1e-4)
+    return PipelineModel([*stages, regression.fit(examples)])
 
 
 def score_risk(model: PipelineModel, rows: DataFrame) -> DataFrame:

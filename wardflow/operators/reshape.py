@@ -47,17 +47,17 @@ def last_non_null(
     return df.groupBy(*keys).agg(*lasts, *also)
 
 
-def one_hot(df: DataFrame, vocabularies: Mapping[str, Sequence[str]]) -> DataFrame:
+def one_hot(df: DataFrame, vocabularies: Mapping[str, Sequence[str | float]]) -> DataFrame:
     """Replace each column that has a vocabulary by 0/1 columns named `<column>-><value>`, at the end.
 
-    Values are compared as text. A missing or unlisted value gives all zeros, so the layout depends on
-    the vocabularies alone and never on the data.
+    A text must match exactly, and a number by its value. A missing or unlisted value gives all zeros, so the
+    layout depends on the vocabularies alone and never on the data.
     """
-    columns = df.columns
+    columns = dict(df.dtypes)
     kept = [quoted(name) for name in columns if not vocabularies.get(name)]
     indicators = [
-        f"int(string({quoted(name)}) <=> {text_literal(value)}) AS {quoted(f'{name}->{value}')}"
-        for name in columns
-        for value in dict.fromkeys(vocabularies.get(name, ()))
+        f"int(({quoted(name)} = try_cast({text_literal(value)} AS {kind})) IS TRUE) AS {quoted(f'{name}->{value}')}"
+        for name, kind in columns.items()
+        for value in dict.fromkeys(map(str, vocabularies.get(name, ())))
     ]
     return df.selectExpr(*kept, *indicators)

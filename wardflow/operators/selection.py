@@ -19,6 +19,8 @@ def project_features(df: DataFrame, leading: Sequence[str], features: Sequence[s
     chosen = list(leading)
     for feature in features:
         chosen += [name for name in columns if name.startswith(f"{feature}->")] or [feature]
+    if unknown := [name for name in chosen if name not in columns]:
+        raise ValueError(f"There is no column {', '.join(unknown)}; choose from {', '.join(columns)}")
     return df.selectExpr(*map(quoted, chosen))
 
 

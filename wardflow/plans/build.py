@@ -1,21 +1,25 @@
 """The current record system's build: eight saved tables, each reused for as long as it is current."""
 
-from collections.abc import Iterable
+import json
+import tomllib
+from collections.abc import Collection, Iterable
 from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.features import FEATURES, Settings
+from wardflow.features import FEATURES, PANEL_LABELS, Settings
 from wardflow.keys import ADMISSION
 from wardflow.operators.ordered import sort_records
 from wardflow.plans.chart import in_first_day
 from wardflow.plans.cohort import cleaned_notes, cohort_extract, merge_panel_and_notes
 from wardflow.plans.study import CHART_SOURCES, STAY_SOURCES, Study
 from wardflow.session import log, logging_to, side_by_side
+from wardflow.sources.files import Location, signatures
 from wardflow.sources.output import OutputFolder
 from wardflow.sources.records import NOTE_FILES, RECORD_FILES, CsvRecords, ParquetRecords, Records, delivery_paths
+from wardflow.sources.standard_items import STANDARD_ITEMS
 from wardflow.sources.versions import MissingOutputError
 
 # Each cohort extract and the raw table it is taken from.
@@ -33,6 +37,13 @@ STAGE_OUTPUTS = {
     "icd": tuple(EXTRACTS),
 }
 STAGES = tuple(STAGE_OUTPUTS)
+TABLES = ("icu_stay_labels", "wide_chart_events", *(name for names in STAGE_OUTPUTS.values() for name in names))
+
+# The tables that are saved in order.
+TABLE_ORDERS = {
+    "clean_discharge_notes": ("patient_id", "record_time"),
+    "multimodal_panel": ("record_id", "record_date", "note_time"),
+}
 
 _MERGE_INPUTS = (*STAGE_OUTPUTS["ehr"], *STAGE_OUTPUTS["note"])
 
@@ -46,26 +57,28 @@ class Build(Study):
 
     def __init__(self, records: Records, output_dir: str, settings: Settings = Settings(), note_dir: str | None = None):
         super().__init__(records, settings)
-        self.output = OutputFolder(self.spark, output_dir, {"clean_discharge_notes": note_dir or f"{output_dir}/notes"})
+        self.output = build_folder(self.spark, output_dir, note_dir)
+        self._signatures: dict[str | None, str] = {None: repr(STANDARD_ITEMS)}
 
     def stay_labels(self) -> DataFrame:
-        basis = self._raw_state(*STAY_SOURCES) | {"horizon_days": self.settings.horizon_days}
+        basis = self._raw_state(*STAY_SOURCES) | self._chosen("horizon_days")
         return self.output.reuse_or_build("icu_stay_labels", basis, super().stay_labels)
 
     def readings(self, *variables: str) -> DataFrame:
-        saved = self.output.reuse_or_build("normalized_readings", self._raw_state(*CHART_SOURCES), super().readings)
+        saved = self.output.reuse_or_build("normalized_readings", self._chart_state(), super().readings)
         return saved.where(F.col("variable").isin(*variables)) if variables else saved
 
     def first_day_readings(self) -> DataFrame:
         return in_first_day(self.readings(), self.stay_labels())
 
     def wide_chart(self) -> DataFrame:
-        basis = self._raw_state(*CHART_SOURCES) | {"features": self.settings.features, "one_hot": self.settings.one_hot}
+        basis = self._chart_state() | self._chosen("features", "one_hot", "scores")
         return self.output.reuse_or_build("wide_chart_events", basis, super().wide_chart)
 
     def daily_panel(self) -> DataFrame:
         stays, wide = side_by_side(self.spark, self.stay_labels, self.wide_chart)
-        basis = self.output.state_of("icu_stay_labels", "wide_chart_events") | {"window": self.settings.window}
+        basis = self.output.state_of("icu_stay_labels", "wide_chart_events")
+        basis |= self._chosen("window", "labels", "demographics", "categorical")
         return self.output.reuse_or_build("daily_panel", basis, lambda: self._daily_panel(stays, wide))
 
     def charted_admissions(self) -> DataFrame:
@@ -87,10 +100,10 @@ class Build(Study):
 
         def build() -> DataFrame:
             panel, notes = (self.output.table(name).read() for name in _MERGE_INPUTS)
-            return merge_panel_and_notes(panel, notes, self.settings.merged_features)
+            return merge_panel_and_notes(panel, notes, self.settings)
 
-        basis = self.output.state_of(*_MERGE_INPUTS) | {"merged_features": self.settings.merged_features}
-        return self.output.reuse_or_build("multimodal_panel", basis, build, ["record_id", "record_date", "note_time"])
+        basis = self.output.state_of(*_MERGE_INPUTS) | self._chosen("merged_features")
+        return self.output.reuse_or_build("multimodal_panel", basis, build, TABLE_ORDERS["multimodal_panel"])
 
     def extract(self, name: str) -> DataFrame:
         """One of `EXTRACTS`, for the admissions of the saved merged table."""
@@ -127,7 +140,23 @@ class Build(Study):
         return "built" if any(self.output.actions[name] == "built" for name in STAGE_OUTPUTS[stage]) else "reused"
 
     def _raw_state(self, *tables: str) -> dict:
-        return {table: self.records.signature(table) for table in tables}
+        """The state of these tables' files, which is looked at once per run."""
+        paths = {table: self.source(table) for table in tables}
+        if unseen := [path for path in paths.values() if path not in self._signatures]:
+            self._signatures.update(zip(unseen, signatures(self.spark, unseen), strict=True))
+        return {table: self._signatures[path] for table, path in paths.items()}
+
+    def _chart_state(self) -> dict:
+        log.info("Item dictionary: %s", self.source("chart_items") or "none was delivered, so the standard one")
+        return self._raw_state(*CHART_SOURCES) | self._chosen("dictionary")
+
+    def _chosen(self, *names: str) -> dict:
+        return {name: value for name, value in asdict(self.settings).items() if name in names}
+
+
+def build_folder(spark: SparkSession, output_dir: str, note_dir: str | None = None) -> OutputFolder:
+    """The tables of a build, whose cleaned notes may lie in a folder of their own."""
+    return OutputFolder(spark, output_dir, {"clean_discharge_notes": note_dir or f"{output_dir}/notes"})
 
 
 def in_running_order(stages: Iterable[str]) -> list[str]:
@@ -140,10 +169,16 @@ def in_running_order(stages: Iterable[str]) -> list[str]:
 
 def recorded_settings(spark: SparkSession, output_dir: str) -> Settings:
     """The settings that a folder's daily panel and its inputs were built with; defaults for what is missing."""
-    recorded = asdict(Settings())
+    recorded = {}
     for name in ("icu_stay_labels", "wide_chart_events", "daily_panel"):
         recorded |= OutputFolder(spark, output_dir).table(name).settings() or {}
-    return Settings(recorded["window"], recorded["one_hot"], recorded["horizon_days"], tuple(recorded["features"]))
+    return Settings.from_values({name: recorded[name] for name in asdict(Settings()) if name in recorded})
+
+
+def read_settings(spark: SparkSession, path: str) -> Settings:
+    """Settings from a TOML file, or from a JSON file if it is named so. What it leaves out has its default."""
+    text = Location(spark, path).read_text()
+    return Settings.from_values(json.loads(text) if path.endswith(".json") else tomllib.loads(text))
 
 
 def open_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Study:
@@ -156,8 +191,8 @@ def open_study(spark: SparkSession, data_dir: str, output_dir: str | None = None
     if not output_dir:
         return Study(records)
     settings = recorded_settings(spark, output_dir)
-    if settings.one_hot or settings.features != FEATURES:
-        raise ValueError(f"This job needs all features in numeric form, and {output_dir} was built otherwise")
+    if settings.one_hot or settings.features != FEATURES or settings.stay_columns != PANEL_LABELS:
+        raise ValueError(f"This job needs the usual labels and all features in numeric form, unlike {output_dir}")
     return Build(records, output_dir, settings)
 
 
@@ -167,15 +202,20 @@ def build_from_csv(
     note_dir: str,
     output_dir: str,
     stages: Iterable[str] = STAGES,
-    settings: Settings = Settings(),
+    settings: Settings | str = Settings(),
     log_file: str | None = None,
+    single_line: Collection[str] = (),
 ) -> DataFrame:
     """Run stages of the build on a CSV delivery, and return each table's counts.
 
     The cleaned notes are saved beside the raw ones, in `<note_dir>/processed`, as they are shared by all
     studies. Finished tables are reused, so the same call also resumes a build that was stopped.
+    `settings` may be the path of a settings file, and `single_line` is as for `CsvRecords`.
     """
-    records = CsvRecords(spark, delivery_paths(record_dir, RECORD_FILES) | delivery_paths(note_dir, NOTE_FILES))
+    if isinstance(settings, str):
+        settings = read_settings(spark, settings)
+    paths = delivery_paths(record_dir, RECORD_FILES) | delivery_paths(note_dir, NOTE_FILES)
+    records = CsvRecords(spark, paths, single_line)
     build = Build(records, output_dir, settings, note_dir=f"{note_dir}/processed")
     with logging_to(log_file):
         build.run(stages)

@@ -10,7 +10,7 @@ tasks, and repeated entries are combined before they are shuffled.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.features import COMA_PARTS, COMA_TOTAL, FEATURES, charted
@@ -20,6 +20,7 @@ from wardflow.functions.times import to_day
 from wardflow.functions.units import capillary_refill_flag, height_cm, temperature_celsius, weight_kg
 from wardflow.keys import ID_NAMES, MOMENT, READING, STAY, STAY_DAY
 from wardflow.operators.dedup import dedup_keep_last
+from wardflow.operators.joins import splittable_join
 from wardflow.operators.reshape import pivot_last
 from wardflow.operators.selection import filter_required_key, filter_valid_value, project_features
 from wardflow.sources.dictionary import ItemDictionary
@@ -73,7 +74,7 @@ def charted_stays(entries: DataFrame) -> DataFrame:
     certain, doubtful = (stays.where(condition).select(*STAY) for condition in ("certain", "NOT certain"))
     if doubtful.isEmpty():
         return certain
-    confirmed = readings(entries.join(materialize(doubtful), STAY, "left_semi"))
+    confirmed = readings(splittable_join(entries, materialize(doubtful), STAY, "left_semi"))
     return certain.unionByName(confirmed.select(*STAY).distinct())
 
 
@@ -100,25 +101,26 @@ def wide_events(
 ) -> DataFrame:
     """One row per stay and time that has a reading, with a column per feature.
 
-    With `one_hot` the coma scale parts hold their text labels. Choosing the last entries and pivoting
-    them is a single aggregate, so the log is shuffled once.
+    Choosing the last entries and pivoting them is a single aggregate, so the log is shuffled once. With
+    `one_hot` the coma scale parts hold their text labels. An aggregate over text has to sort its rows, so
+    those parts are pivoted apart, and meet the numbers without a further shuffle.
     """
     variables = pivoted_variables(dictionary, features)
-    sources = dict.fromkeys(variables, "value")
+    numbers = {name: "value" for name in variables if not (one_hot and name in COMA_PARTS)}
+    numeric = entries.where(~entries["variable"].isin(*COMA_PARTS)) if one_hot else entries
+    wide = pivot_last(numeric, MOMENT, "variable", numbers, "row_id", skip_nulls=False, also=[F.count("*")])
     if one_hot:
-        entries = entries.withColumn("choice", _coma_choice(entries))
-        sources |= dict.fromkeys(COMA_PARTS, "choice")
-    pivoted = pivot_last(entries, MOMENT, "variable", sources, "row_id", skip_nulls=False)
-    wide = filter_valid_value(pivoted, variables)
-    if one_hot:
-        total = gcs_total(*(wide[f"{part}.score"] for part in COMA_PARTS))
-        wide = wide.withColumns({COMA_TOTAL: total} | {part: wide[f"{part}.text"] for part in COMA_PARTS})
+        wide = wide.join(_coma_labels(entries), MOMENT, "full").fillna({COMA_TOTAL: 0.0})
     else:
         wide = wide.withColumn(COMA_TOTAL, gcs_total(*(wide[part] for part in COMA_PARTS)))
-    return project_features(wide, WIDE_KEYS, features)
+    return project_features(filter_valid_value(wide, variables), WIDE_KEYS, features)
 
 
-def _coma_choice(entries: DataFrame) -> Column:
+def _coma_labels(entries: DataFrame) -> DataFrame:
+    """Per moment, the last text of each coma scale part, and the total of their scores."""
     text = gcs_component(entries["raw_value"], entries["valuenum"], one_hot=True)
     choice = F.struct(text.alias("text"), label_to_score(text, entries["choices"]).alias("score"))
-    return F.when(entries["variable"].isin(*COMA_PARTS) & F.isnotnull(text), choice)
+    coma = entries.where(entries["variable"].isin(*COMA_PARTS)).withColumn("choice", choice)
+    parts = pivot_last(coma, MOMENT, "variable", dict.fromkeys(COMA_PARTS, "choice"), "row_id")
+    total = gcs_total(*(parts[f"{part}.score"] for part in COMA_PARTS))
+    return parts.withColumns({COMA_TOTAL: total} | {part: parts[f"{part}.text"] for part in COMA_PARTS})

@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardflow.features import PANEL_LABELS
+from wardflow.features import PANEL_LABELS, Settings
 from wardflow.functions.codes import code_as_string, record_id
 from wardflow.functions.labels import AGE_CAP
 from wardflow.functions.text import clean_text
 from wardflow.functions.times import to_day
 from wardflow.keys import ADMISSION, ID_NAMES
-from wardflow.operators.dedup import dedup_keep_first, dedup_keep_last, keep_on_first_row, sort_key
+from wardflow.operators.dedup import dedup_keep_last, keep_on_first_row
 from wardflow.operators.frames import union_all
 from wardflow.operators.joins import splittable_join
 from wardflow.operators.selection import filter_required_key, project_features, project_rename
@@ -36,21 +36,24 @@ def join_notes_panel(notes: DataFrame, panel: DataFrame) -> DataFrame:
     return splittable_join(notes.withColumnRenamed("record_time", "note_time"), panel, ADMISSION)
 
 
-def merge_panel_and_notes(panel: DataFrame, notes: DataFrame, features: Sequence[str] | None = None) -> DataFrame:
+def merge_panel_and_notes(panel: DataFrame, notes: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """One row per note and daily row, with an admission's text stored once.
 
-    The earliest note's text stands on the earliest day, and every other row has ''. Other notes lose
-    their text before the join, so no text is ever shuffled once per day. `features` narrows the panel to
-    some of its features or indicator columns.
+    The earliest note's text stands on the earliest day, and every other row has ''. That one row is made
+    apart from the others, which never read any text, so a text is shuffled just once. The settings'
+    `merged_features` narrow the panel to some of its features or indicator columns.
     """
-    leading = ["record_id", "patient_id", "record_date", "admission_id", *PANEL_LABELS]
+    leading = ["record_id", "patient_id", "record_date", "admission_id", *settings.stay_columns]
+    features = settings.merged_features
     if features is None:
         features = [name for name in panel.columns if name not in leading]
-    notes = keep_on_first_row(filter_required_key(notes, *ADMISSION), ADMISSION, "text", ["record_time", "text"])
-    days = panel.withColumn("record_id", record_id())
-    days = days.withColumn("first_date", F.min("record_date").over(Window.partitionBy(*ADMISSION)))
-    merged = join_notes_panel(notes, days).withColumn("text", F.expr("if(record_date = first_date, text, '')"))
-    return project_features(merged, leading, [*features, "note_time", "text"])
+    first_date = F.min("record_date").over(Window.partitionBy(*ADMISSION))
+    days = panel.withColumns({"record_id": record_id(), "first_day": F.col("record_date") == first_date})
+    with_text = kept_notes(notes).withColumnRenamed("record_time", "note_time").join(days.where("first_day"), ADMISSION)
+    times = filter_required_key(notes, *ADMISSION).select(*ADMISSION, "record_time", F.lit("first").alias("turn"))
+    others = join_notes_panel(keep_on_first_row(times, ADMISSION, "turn", ["record_time"]), days)
+    blank = others.where("NOT (first_day AND turn = 'first')").withColumn("text", F.lit(""))
+    return project_features(union_all([with_text, blank]), leading, [*features, "note_time", "text"])
 
 
 def semi_join_cohort(df: DataFrame, cohort: DataFrame) -> DataFrame:
@@ -72,7 +75,9 @@ def latest_labels(panel: DataFrame) -> DataFrame:
 
 def kept_notes(notes: DataFrame) -> DataFrame:
     """Per admission, the cleaned note whose text the merged table keeps: the earliest, then least text."""
-    return dedup_keep_first(filter_required_key(notes, *ADMISSION), ADMISSION, sort_key("record_time", "text"))
+    first = F.min(F.struct(F.isnull("record_time"), "record_time", "text")).alias("first")
+    chosen = filter_required_key(notes, *ADMISSION).groupBy(*ADMISSION).agg(first)
+    return chosen.select(*ADMISSION, "first.record_time", "first.text")
 
 
 def combine_systems(legacy: DataFrame, labels: DataFrame, notes: DataFrame) -> DataFrame:

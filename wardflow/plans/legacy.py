@@ -29,10 +29,12 @@ def progress_notes(notes: DataFrame) -> DataFrame:
 def usable_notes(notes: DataFrame) -> DataFrame:
     """The first-filed note of each moment, if it is unflagged and from a physician or nurse.
 
-    Repeats go first, so a flagged note can displace a good one that was filed after it.
+    Repeats go first, so a flagged note can displace a good one that was filed after it. It
+    competes without its text, as does a note of another category.
     """
     placed = filter_required_key(progress_notes(notes), "admission_id", "record_date")
-    first_filed = dedup_keep_first(placed, NOTE_MOMENT, "row_id")
+    text = F.when(F.isnull("iserror") & placed["category"].isin(*NOTE_CATEGORIES), placed["text"])
+    first_filed = dedup_keep_first(placed.withColumn("text", text), NOTE_MOMENT, "row_id")
     return filter_category(filter_unflagged(first_filed, "iserror"), "category", NOTE_CATEGORIES)
 
 

@@ -30,9 +30,9 @@ from wardflow.operators.selection import project_features
 from wardflow.sources.dictionary import ItemDictionary
 
 
-def join_stay_events(stays: DataFrame, events: DataFrame) -> DataFrame:
+def join_stay_events(stays: DataFrame, events: DataFrame, labels: Sequence[str] = PANEL_LABELS) -> DataFrame:
     """Copy each stay's entry time and labels onto its rows, whenever those were charted."""
-    return events.join(stays.selectExpr(*STAY, "icu_in", *PANEL_LABELS), STAY)
+    return events.join(project_features(stays, STAY, list(dict.fromkeys(["icu_in", *labels]))), STAY)
 
 
 def stay_days(wide: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -42,50 +42,53 @@ def stay_days(wide: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
 
 
 def daily_series(
-    stays: DataFrame, days: DataFrame, features: Sequence[str] = FEATURES, window: int = Settings.window
+    stays: DataFrame,
+    days: DataFrame,
+    features: Sequence[str] = FEATURES,
+    window: int = Settings.window,
+    labels: Sequence[str] = PANEL_LABELS,
 ) -> DataFrame:
     """From numeric `stay_days`, a row for each of an admission's latest charted days and one for all before.
 
     That extra row is dated like the latest day it covers, so there are at most `window + 1` rows.
     """
-    columns = [*PANEL_LABELS, *charted(features)]
-    history = collapse_history(_across_stays(stays, days, "record_date", columns), ADMISSION, window)
+    columns = [*labels, *charted(features)]
+    history = collapse_history(_across_stays(stays, days, "record_date", labels, features), ADMISSION, window)
     folded = last_non_null(history, ADMISSION_DAY, columns, "observed_date")
-    return project_features(_with_coma_total(folded, features), [*ADMISSION_DAY, *PANEL_LABELS], features)
+    return project_features(_with_coma_total(folded, features), [*ADMISSION_DAY, *labels], features)
 
 
 def one_hot_series(
-    stays: DataFrame,
-    wide: DataFrame,
-    dictionary: ItemDictionary,
-    features: Sequence[str] = FEATURES,
-    window: int = Settings.window,
+    stays: DataFrame, wide: DataFrame, dictionary: ItemDictionary, settings: Settings = Settings()
 ) -> DataFrame:
     """From the wide chart with text labels, the daily series with indicators for the categorical features.
 
     A label travels as two numbers, its score and its place in the vocabulary, because text in an aggregate
-    would make Spark sort the rows at every step.
+    would make Spark sort the rows at every step. Only a part that is not categorical has to keep its text.
     """
+    features, labels = settings.features, settings.stay_columns
     scores = {part: dictionary.scores(part) for part in COMA_PARTS if part in features}
     if unlisted := [part for part, listed in scores.items() if not listed and part in dictionary.variables()]:
         raise ValueError(f"One-hot encoding needs the dictionary's choices for {', '.join(unlisted)}")
+    vocabularies = COMPUTED_VOCABULARIES | scores if settings.categorical is None else settings.categorical
     encoded, decoded = {}, {}
     for part, listed in scores.items():
-        text, choices, place = wide[part], choices_literal(listed), f"{part}_place"
-        encoded[part] = F.when(F.isnotnull(text), F.coalesce(label_to_score(text, choices), F.lit(0.0)))
-        encoded[place] = F.array_position(choices["text"], text)
-        decoded[part] = F.get(choices["text"], F.col(place) - 1)
+        text, label = wide[part], f"{part}_label"
+        score = F.coalesce(label_to_score(text, choices_literal(listed)), F.lit(0.0))
+        encoded[part], encoded[label], decoded[part] = F.when(F.isnotnull(text), score), text, F.col(label)
+        if vocabularies.get(part):
+            vocabulary = F.lit([str(value) for value in vocabularies[part]])
+            encoded[label], decoded[part] = F.array_position(vocabulary, text), F.get(vocabulary, F.col(label) - 1)
     columns = list(dict.fromkeys([*features, *encoded]))
-    series = daily_series(stays, stay_days(wide.withColumns(encoded), columns), columns, window)
-    panel = project_features(series.withColumns(decoded), [*ADMISSION_DAY, *PANEL_LABELS], features)
-    return one_hot(panel, COMPUTED_VOCABULARIES | {part: list(listed) for part, listed in scores.items()})
+    series = daily_series(stays, stay_days(wide.withColumns(encoded), columns), columns, settings.window, labels)
+    return one_hot(project_features(series.withColumns(decoded), [*ADMISSION_DAY, *labels], features), vocabularies)
 
 
 def hourly_series(stays: DataFrame, wide: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """From the numeric wide chart, a row for every charted hour of an admission; none is folded."""
     timed = wide.withColumn("record_hour", to_hour(wide["record_time"]))
     hours = last_non_null(timed, [*STAY, "record_hour"], charted(features), "record_time")
-    labelled = _across_stays(stays, hours, "record_hour", [*PANEL_LABELS, *charted(features)])
+    labelled = _across_stays(stays, hours, "record_hour", PANEL_LABELS, features)
     return project_features(
         _with_coma_total(labelled, features), [*ADMISSION, "record_hour", *PANEL_LABELS], features
     )
@@ -113,15 +116,17 @@ def fill_gaps(panel: DataFrame, normal_values: Mapping[str, float] = NORMAL_VALU
     return _with_coma_total(filled, panel.columns).drop(*(f"_known_{name}" for name in features))
 
 
-def _across_stays(stays: DataFrame, periods: DataFrame, period: str, columns: Sequence[str]) -> DataFrame:
+def _across_stays(
+    stays: DataFrame, periods: DataFrame, period: str, labels: Sequence[str], features: Sequence[str]
+) -> DataFrame:
     """Label the periods, and where several stays of an admission share one, let the later stay prevail.
 
     Numbering those stays first keeps the order a plain integer, which allows a compiled hash aggregate.
     """
     keys = [*ADMISSION, period]
     by_entry = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("icu_in"), "stay_id")
-    labelled = join_stay_events(stays, periods).withColumn("stay_order", F.row_number().over(by_entry))
-    return last_non_null(labelled, keys, columns, "stay_order")
+    labelled = join_stay_events(stays, periods, labels).withColumn("stay_order", F.row_number().over(by_entry))
+    return last_non_null(labelled, keys, [*labels, *charted(features)], "stay_order")
 
 
 def _with_coma_total(panel: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -3,8 +3,10 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardflow.features import Settings
+from wardflow.functions.coma import choices_literal
 from wardflow.keys import ADMISSION, ID_NAMES, STAY
 from wardflow.plans.chart import chart_entries, charted_stays, in_first_day, readings, wide_events
 from wardflow.plans.cohort import cleaned_notes, latest_labels, merge_panel_and_notes, semi_join_cohort
@@ -12,7 +14,7 @@ from wardflow.plans.legacy import labelled_notes
 from wardflow.plans.panel import daily_series, one_hot_series, stay_days
 from wardflow.plans.stays import join_stay_context, labelled_stays
 from wardflow.sources.dictionary import ItemDictionary
-from wardflow.sources.records import Records
+from wardflow.sources.records import Records, read_mapping
 from wardflow.sources.scratch import materialize
 
 STAY_SOURCES = ("icu_stays", "admissions", "patients")
@@ -33,7 +35,20 @@ class Study:
 
     def raw(self, table: str) -> DataFrame:
         """A raw table under its own column names."""
-        return self.records.read(table)
+        return self._items() if table == "chart_items" else self.records.read(table)
+
+    def source(self, table: str) -> str | None:
+        """Where a raw table is read from; None for the standard item dictionary."""
+        own = self.settings.dictionary
+        return own.path if own and table == "chart_items" else self.records.path(table)
+
+    def _items(self) -> DataFrame:
+        own = self.settings.dictionary
+        items = read_mapping(self.spark, own) if own else self.records.read("chart_items")
+        for part, scores in (self.settings.scores or {}).items():
+            choices = F.when(items["variable"] == part, choices_literal(scores)).otherwise(items["choices"])
+            items = items.withColumn("choices", choices)
+        return items
 
     def keyed(self, table: str) -> DataFrame:
         """A raw table with its ids called `patient_id` and `admission_id`."""
@@ -74,10 +89,11 @@ class Study:
         return self._daily_panel(self.stay_labels(), self.wide_chart())
 
     def _daily_panel(self, stays: DataFrame, wide: DataFrame) -> DataFrame:
-        features, window = self.settings.features, self.settings.window
-        if self.settings.one_hot:
-            return one_hot_series(stays, wide, self.dictionary, features, window)
-        return daily_series(stays, stay_days(wide, features), features, window)
+        settings = self.settings
+        if settings.one_hot:
+            return one_hot_series(stays, wide, self.dictionary, settings)
+        days = stay_days(wide, settings.features)
+        return daily_series(stays, days, settings.features, settings.window, settings.stay_columns)
 
     def notes(self) -> DataFrame:
         """The cleaned discharge notes."""
@@ -85,7 +101,7 @@ class Study:
 
     def multimodal_panel(self) -> DataFrame:
         """The daily series merged with the notes."""
-        return merge_panel_and_notes(self.daily_panel(), self.notes(), self.settings.merged_features)
+        return merge_panel_and_notes(self.daily_panel(), self.notes(), self.settings)
 
     def legacy_labelled_notes(self) -> DataFrame:
         """The older system's first-day documents with demographics and mortality."""

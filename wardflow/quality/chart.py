@@ -102,7 +102,7 @@ def conflicts(entries: DataFrame) -> DataFrame:
     """The moments whose entries for a variable disagree; `kept_value` is null where the reading was erased."""
     groups = entries.groupBy(*READING).agg(
         F.count("*").alias("entry_count"),
-        F.count_distinct("itemid").alias("item_count"),
+        F.size(F.collect_set("itemid")).cast("long").alias("item_count"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
         F.max_by("value", "row_id").alias("kept_value"),

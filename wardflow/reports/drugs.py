@@ -1,11 +1,18 @@
-"""Drug exposure during intensive care."""
+"""Drug exposure during intensive care, and drugs as the discharge notes tell of them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from wardflow.functions.codes import record_id
+from wardflow.functions.text import clean_text
 from wardflow.functions.times import SECONDS_PER_HOUR
 from wardflow.keys import ADMISSION, STAY
+from wardflow.operators.frames import union_all
 from wardflow.operators.intervals import covered_time, overlap_join
+from wardflow.operators.joins import splittable_join
+from wardflow.plans.cohort import semi_join_cohort
 from wardflow.plans.treatments import named
+from wardflow.sources.scratch import materialize
 
 
 def exposure(prescriptions: DataFrame, stays: DataFrame) -> DataFrame:
@@ -21,3 +28,31 @@ def exposure(prescriptions: DataFrame, stays: DataFrame) -> DataFrame:
         "last_end AS last_stop",
         f"double(covered_seconds) / {SECONDS_PER_HOUR} AS exposure_hours",
     )
+
+
+def reconciliation(prescriptions: DataFrame, notes: DataFrame, cohort: DataFrame) -> DataFrame:
+    """Per cohort admission and drug, its prescription rows, the raw `notes` that name it, and which side has it.
+
+    A note offers each of its runs of words that is as long as some drug's name, and a join keeps the names.
+    """
+    spellings = prescriptions.select("drug").distinct().withColumn("words", _words("drug")).where("size(words) > 0")
+    names = materialize(spellings.selectExpr("drug", "array_join(words, ' ') AS drug_name", "size(words) AS length"))
+    lengths = [length for (length,) in names.select("length").distinct().collect()]
+    ordered = semi_join_cohort(prescriptions, cohort).groupBy(*ADMISSION, "drug").agg(F.count("*").alias("order_rows"))
+
+    texts = semi_join_cohort(notes, cohort).select(*ADMISSION, "note_id", _words("text").alias("words"))
+    runs = "array_distinct(transform(words, (word, at) -> array_join(slice(words, at + 1, length), ' ')))"
+    offered = texts.withColumn("length", F.explode(F.lit(lengths).cast("array<int>")))
+    offered = offered.selectExpr(*ADMISSION, "note_id", f"explode({runs}) AS drug_name")
+    mentions = splittable_join(offered, names, ["drug_name"], "left_semi").distinct()
+
+    both = union_all([splittable_join(ordered, names, ["drug"]), mentions])
+    counted = both.groupBy(record_id().alias("record_id"), "drug_name").agg(
+        F.expr("coalesce(sum(order_rows), 0) AS order_rows"), F.count("note_id").alias("note_count")
+    )
+    status = "CASE WHEN note_count = 0 THEN 'prescribed_only' WHEN order_rows = 0 THEN 'mentioned_only' ELSE 'both' END"
+    return counted.withColumn("status", F.expr(status))
+
+
+def _words(text: str) -> Column:
+    return F.regexp_extract_all(clean_text(F.col(text)), F.lit(r"[\p{L}\p{N}]+"), 0)

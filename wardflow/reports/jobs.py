@@ -54,6 +54,11 @@ def outcome_rates_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return stays.outcome_rollup(_stays(spark, data_dir))
 
 
+def survival_after_icu(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate survival from each patient's first ICU entry by care unit, allowing for follow-up that ends alive."""
+    return stays.survival_curves(_stays(spark, data_dir))
+
+
 def sliding_week_vitals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Summarise each variable over a sliding week of calendar days within the admission."""
     return vitals.sliding_summary(open_study(spark, data_dir, output_dir).readings())
@@ -114,6 +119,12 @@ def icu_drug_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return drugs.exposure(study.keyed("prescriptions"), study.stay_context())
 
 
+def note_drug_reconciliation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Hold the drugs named in each cohort admission's discharge notes against those prescribed in it."""
+    study = open_study(spark, data_dir, output_dir)
+    return drugs.reconciliation(study.keyed("prescriptions"), study.keyed("discharge_notes"), study.cohort)
+
+
 def diagnosis_drug_pairs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find which drugs go with which diagnoses in the cohort."""
     study = open_study(spark, data_dir, output_dir)

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.features import Settings
+from wardflow.functions.times import day_number
 from wardflow.keys import ADMISSION, PATIENT
+from wardflow.operators.dedup import dedup_keep_first
 from wardflow.operators.ordered import calendar_block, running
 from wardflow.plans.stays import join_admission_patient, readmission, within_horizon
 
@@ -99,3 +101,29 @@ def outcome_rollup(stays: DataFrame, horizon_days: int = Settings.horizon_days)
         F.avg("los_hours").alias("mean_los_hours"),
     )
     return rates.select("depth", *(name for name in rates.columns if name != "depth"))
+
+
+def survival_curves(stays: DataFrame) -> DataFrame:
+    """Kaplan-Meier survival from each patient's first ICU entry, per care unit and day with a death or censoring.
+
+    A patient without a date of death is followed until the study closes, on the last day that any stay names.
+    The windows see one row per unit and day, so the calendar bounds them.
+    """
+    dated = stays.select(
+        *PATIENT,
+        "stay_id",
+        "icu_in",
+        F.expr("coalesce(first_careunit, 'unknown') AS care_unit"),
+        day_number(stays["icu_in"]).alias("entry"),
+        day_number(stays["death_date"]).alias("death"),
+    )
+    closing = dated.select(F.expr("max(greatest(entry, death))")).scalar()
+    firsts = dedup_keep_first(dated.where("entry IS NOT NULL"), PATIENT, "struct(icu_in, stay_id)")
+    followed = firsts.withColumn("day_no", F.coalesce("death", closing) - F.col("entry")).where("day_no >= 0")
+    days = followed.groupBy("care_unit", "day_no").agg(
+        F.count("death").alias("deaths"), F.count_if(F.isnull("death")).alias("censored")
+    )
+    unit = Window.partitionBy("care_unit")
+    days = days.withColumn("at_risk", F.sum(F.expr("deaths + censored")).over(unit.orderBy(F.desc("day_no"))))
+    survival = F.product(F.expr("1 - deaths / at_risk")).over(unit.orderBy("day_no"))
+    return days.select("care_unit", "day_no", "at_risk", "deaths", "censored", survival.alias("survival"))

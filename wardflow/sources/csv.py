@@ -3,39 +3,37 @@
 The dialect is the usual one for database exports: UTF-8, commas, text in double quotes with inner quotes
 doubled, and an empty field for null. Spark binds a CSV schema by position, so each file's header is
 looked at first and files that share a layout are scanned together.
+
+A file whose quoted text may span lines is read by one task. If the caller declares that every record is one
+line, files are split among many. The size of a file never changes how it is parsed.
 """
 
 import csv
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.numbers import nan_as_null
 from wardflow.functions.times import parse_timestamp
-from wardflow.operators.frames import quoted, union_all
+from wardflow.operators.frames import literal_rows, quoted, union_all
 from wardflow.operators.ordered import running
 from wardflow.sources.files import Location
 from wardflow.sources.scratch import materialize
 
-# Spark reads a multi-line file in one task. Beyond this size it pays to split it and regroup its lines.
-MAX_UNSPLIT_BYTES = 512 * 1024 * 1024
-
 _HEADER_BYTES = 64 * 1024
 _HEADER_READERS = 16
 
 # Left at its default, the escape of the escape is the NUL character, which the parser would then drop.
 _DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"', "mode": "FAILFAST"}
 
-# Where a record lies: its file, the split of that file, and a number that counts up within the split.
-_POSITION = {
-    "_file": "_metadata.file_path",
-    "_split": "_metadata.file_block_start",
-    "_serial": "monotonically_increasing_id()",
-}
+# A record's position is the place of its split among all bytes, then its serial number within the reading task.
+_PLACES = 1 << 29
+_SERIALS = 1 << 33
 
 Paths = str | Sequence[str]
 
@@ -43,7 +41,6 @@ Paths = str | Sequence[str]
 class _Layout(NamedTuple):
     names: tuple[str, ...]
     line_end: str
-    worth_splitting: bool
 
     @property
     def fields(self) -> str:
@@ -59,28 +56,32 @@ def scan_csv(
     multiline: bool = False,
     optional: Collection[str] = (),
     keep_extra: bool = False,
-    line_no: str | None = None,
+    order: str | None = None,
 ) -> DataFrame:
     """Read `columns`, a mapping from name to type, whatever their order and case in each file.
 
-    A missing column fails at once unless it is `optional`, and an unreadable id, date or time fails the
-    job that reads it. Undeclared columns are ignored, or with `keep_extra` passed on as text. `line_no`
-    names a declared column that holds the order of the records; where the files do not have it, it is
-    counted from 1, without gaps, through the files in name order.
+    A missing column fails at once unless it is `optional`, and an unreadable id, date or time fails a
+    job that uses that column. Undeclared columns are ignored, or with `keep_extra` passed on as text.
+    `order` names a declared column that tells which of two records is later. If no file has it, it rises,
+    with gaps, through the files in name order. Files with and without it are refused together.
     """
     layouts = _layouts(spark, paths)
-    count_lines = line_no is not None and any(line_no not in layout.names for layout in layouts)
-    declared = {name: kind for name, kind in columns.items() if not (count_lines and name == line_no)}
+    unordered = [files[0] for layout, files in layouts.items() if order and order not in layout.names]
+    if 0 < len(unordered) < len(layouts):
+        raise ValueError(f"{unordered[0]} lacks {order}, so its records cannot be ordered among the other files'")
+    declared = {name: kind for name, kind in columns.items() if not (unordered and name == order)}
+    places = _file_places(spark, [file for files in layouts.values() for file in files]) if unordered else None
     scans = []
     for layout, files in layouts.items():
         if missing := [name for name in declared if name not in layout.names and name not in optional]:
             raise ValueError(f"{files[0]} lacks the column(s) {', '.join(missing)}")
         wanted = dict.fromkeys(filter(None, layout.names), "string") | declared if keep_extra else declared
         typed = [_typed(layout, name, kind).alias(name) for name, kind in wanted.items()]
-        fields = _scan_fields(spark, files, layout, multiline)
-        scans.append(fields.select(*typed, *(_POSITION if count_lines else ())))
-    rows = union_all(scans)
-    return _number_records(rows, line_no).drop(*_POSITION) if count_lines else rows
+        # Unless it is told how records end, the parser takes a quoted CR for a line end, or rewrites it.
+        reader = spark.read.options(header=True, multiLine=multiline, lineSep=layout.line_end, **_DIALECT)
+        fields = reader.schema(layout.fields).csv(files)
+        scans.append(_positioned(fields, places, order).select(order, *typed) if unordered else fields.select(*typed))
+    return union_all(scans)
 
 
 def scan_csv_multiline(spark: SparkSession, paths: Paths, columns: Mapping[str, str]) -> DataFrame:
@@ -89,8 +90,18 @@ def scan_csv_multiline(spark: SparkSession, paths: Paths, columns: Mapping[str,
 
 
 def scan_csv_ordered(spark: SparkSession, paths: Paths, columns: Mapping[str, str]) -> DataFrame:
-    """Read a log with one record per line, and number its lines as `line_no`."""
-    return scan_csv(spark, paths, {"line_no": "bigint", **columns}, line_no="line_no")
+    """Read a log with one record per line, and number its lines as `line_no`, from 1 and without gaps.
+
+    A first pass only counts each split's lines, so no row is sorted or copied. The result must be read with the
+    same splits, and fails if the session's settings for them have changed in between.
+    """
+    rows = scan_csv(spark, paths, {"_position": "bigint", **columns}, order="_position")
+    rows = rows.withColumn("_split", F.expr(f"_position div {_SERIALS}"))
+    splits = rows.groupBy("_split").agg(F.min("_position").alias("_from"), F.max("_position").alias("_to"))
+    counted = running(splits, [], ["_split"], F.expr("_split div 65536"), "sum", {"_end": F.expr("_to - _from + 1")})
+    line_no = "if(_position BETWEEN _from AND _to, _end - (_to - _position), raise_error('The files were split anew'))"
+    numbered = rows.join(materialize(counted), "_split", "left")
+    return numbered.selectExpr(f"{line_no} AS line_no", *map(quoted, columns))
 
 
 def _layouts(spark: SparkSession, paths: Paths) -> dict[_Layout, list[str]]:
@@ -111,60 +122,33 @@ def _layout_of(file: Location) -> _Layout | None:
     header = file.head(_HEADER_BYTES).partition(b"\n")[0]
     if not header:
         return None
+    if len(header) == _HEADER_BYTES:
+        raise ValueError(f"{file.path} has no header line within its first {_HEADER_BYTES} bytes")
     return _Layout(
         names=tuple(name.strip().lower() for name in next(csv.reader([header.decode("utf-8-sig")]))),
         line_end="\r\n" if header.endswith(b"\r") else "\n",
-        worth_splitting=file.size() > MAX_UNSPLIT_BYTES and not file.path.endswith(".gz"),
     )
 
 
-def _with_position(scan: DataFrame) -> DataFrame:
-    return scan.selectExpr("*", *(f"{value} AS {name}" for name, value in _POSITION.items()))
-
-
-def _scan_fields(spark: SparkSession, files: list[str], layout: _Layout, multiline: bool) -> DataFrame:
-    reader = spark.read.options(header=True, **_DIALECT).schema(layout.fields)
-    if multiline and not layout.worth_splitting:
-        # Unless it is told how records end, the parser rewrites the line ends inside quoted text.
-        return _with_position(reader.options(multiLine=True, lineSep=layout.line_end).csv(files))
-    if multiline:
-        odd_quotes = F.expr("""(octet_length(value) - octet_length(replace(value, '"'))) % 2""")
-        lines = _with_position(spark.read.text(files, lineSep="\n")).withColumn("toggle", odd_quotes)
-        if not lines.where("toggle = 1").isEmpty():
-            return _regroup_lines(lines, layout)
-    return _with_position(reader.csv(files))
-
+def _file_places(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """Where each file starts among all in name order, counted in a `_unit` that is far smaller than any split."""
+    locations = [Location(spark, file) for file in sorted(files)]
+    sizes = [location.size() for location in locations]
+    unit = sum(sizes) // _PLACES + 1
+    starts = accumulate((size // unit + 1 for size in sizes), initial=0)
+    rows = [(location.uri(), start, unit) for location, start in zip(locations, starts, strict=False)]
+    return literal_rows(spark, rows, "_file string, _start bigint, _unit bigint")
 
-def _regroup_lines(lines: DataFrame, layout: _Layout) -> DataFrame:
-    """Put the lines of each record together again, wherever the file was split.
 
-    A line with an odd number of quotes toggles between outside and inside a text, so a file's n-th record
-    that spans lines runs from toggle 2n - 1 to toggle 2n. Only the lines of those records are gathered.
-    """
-    lines = _number_records(lines, "line")
-    toggles = lines.where("toggle = 1").select("_file", "_split", "line")
-    counted = running(toggles, ["_file"], ["line"], F.col("_split"), "sum", {"toggles": F.lit(1)})
-    spans = counted.groupBy("_file", F.expr("(toggles + 1) div 2")).agg(
-        F.min("line").alias("first"), F.max("line").alias("last")
-    )
-    members = spans.selectExpr("first", "explode(sequence(first, last)) AS line")
-    headers = lines.groupBy("_file").agg(F.min("line").alias("line")).drop("_file")
-    special = materialize(union_all([members, headers]).withColumn("special", F.lit(True)))
-    gathered = (
-        lines.join(special.where("first IS NOT NULL"), "line")
-        .groupBy("_file", "first")
-        .agg(
-            F.min("_split").alias("_split"),
-            F.min("line").alias("line"),
-            F.expr(r"array_join(sort_array(collect_list(struct(line, value))).value, '\n') AS value"),
-        )
+def _positioned(fields: DataFrame, places: DataFrame, name: str) -> DataFrame:
+    located = fields.selectExpr(
+        "*",
+        "replace(_metadata.file_path, ':///', ':/') AS _file",
+        "_metadata.file_block_start AS _offset",
+        f"monotonically_increasing_id() % {_SERIALS} AS _serial",
     )
-    # What is no record is made null, not just filtered out, as Spark may run a later filter's parsing first.
-    text = F.expr(r"if(special, NULL, nullif(btrim(value, '\r'), ''))")
-    records = union_all([lines.join(special, "line", "left"), gathered]).withColumn("text", text).dropna(subset="text")
-    serial = F.row_number().over(Window.partitionBy("_file", "_split").orderBy("line"))
-    parsed = records.withColumn("_serial", serial).withColumn("fields", F.from_csv("text", layout.fields, _DIALECT))
-    return parsed.select("fields.*", *_POSITION)
+    position = f"coalesce((_start + _offset div _unit) * {_SERIALS} + _serial, raise_error(_file || ' is not listed'))"
+    return located.join(places, "_file", "left").withColumn(name, F.expr(position))
 
 
 def _typed(layout: _Layout, name: str, kind: str) -> Column:
@@ -179,17 +163,3 @@ def _typed(layout: _Layout, name: str, kind: str) -> Column:
         return parse_timestamp(text, strict=True).cast(kind)
     failure = F.raise_error(F.concat(F.lit(f"Unreadable {name}: "), text))
     return F.coalesce(text.try_cast(kind), F.when(F.isnotnull(text), failure))
-
-
-def _number_records(rows: DataFrame, line_no: str) -> DataFrame:
-    """Turn positions within file splits into one gapless count, without sorting the rows.
-
-    Serial numbers are consecutive within a split but differ from scan to scan, so the scan is saved first.
-    The running total then covers just one row per split.
-    """
-    rows = materialize(rows)
-    split = ["_file", "_split"]
-    splits = rows.groupBy(*split).agg(F.count("*").alias("records"), F.max("_serial").alias("last_serial"))
-    counted = running(splits, [], split, splits["_file"], "sum", {"records_so_far": splits["records"]})
-    shifts = materialize(counted.selectExpr(*split, "records_so_far - last_serial AS _shift"))
-    return rows.join(shifts, split).selectExpr(f"_serial + _shift AS {quoted(line_no)}", *map(quoted, rows.columns))

@@ -1,12 +1,13 @@
 """File listings and small metadata files, on whichever file system Spark can reach."""
 
-import hashlib
-from collections.abc import Iterator
+from collections.abc import Sequence
 from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from wardflow.operators.frames import union_all
+
 
 class Location:
     """A file or folder, addressed through the session's Hadoop configuration."""
@@ -28,6 +29,10 @@ class Location:
         """The full path, with its file system's scheme."""
         return self._fs.makeQualified(self._path).toString()
 
+    def uri(self) -> str:
+        """The full path in the escaped form that Spark's file metadata has."""
+        return self._fs.makeQualified(self._path).toUri().toString().replace(":///", ":/", 1)
+
     def size(self) -> int:
         return self._fs.getFileStatus(self._path).getLen()
 
@@ -37,27 +42,17 @@ class Location:
 
     def data_files(self) -> list[str]:
         """This file, or the files below this folder in name order, less markers and hidden files."""
-        return sorted(entry.getPath().toString() for entry in self._data_entries())
-
-    def signature(self) -> str:
-        """A digest that changes when a data file is added, removed or rewritten."""
-        facts = sorted(
-            (entry.getPath().toString(), entry.getLen(), entry.getModificationTime())
-            for entry in self._data_entries()
-        )
-        return hashlib.sha256(repr(facts).encode()).hexdigest()
-
-    def _data_entries(self) -> Iterator:
         if not self.exists():
             raise FileNotFoundError(f"{self.path} does not exist")
-        pending = [self._fs.getFileStatus(self._path)]
+        files, pending = [], [self._fs.getFileStatus(self._path)]
         while pending:
             entry = pending.pop()
             if entry.isDirectory():
                 children = self._fs.listStatus(entry.getPath())
                 pending += [child for child in children if child.getPath().getName()[0] not in "._"]
             else:
-                yield entry
+                files.append(entry.getPath().toString())
+        return sorted(files)
 
     def head(self, size: int) -> bytes:
         """The first bytes of this file, decompressed if its name says that it is compressed."""
@@ -83,9 +78,30 @@ class Location:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise FileExistsError(f"{path} was written by another job")
 
+    def remove(self) -> None:
+        """Delete this folder. It is only for folders that the caller itself has made."""
+        self._fs.delete(self._path, True)
+
     def make_temporary_folder(self) -> None:
         """Make this folder, which must be new, and have it removed when the application ends."""
         if self.exists():
             raise FileExistsError(f"{self.path} already exists")
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
+
+
+def signatures(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """For each file or folder, a digest that changes when a data file is added, removed or rewritten.
+
+    Spark lists the files and sums over the listing in one job. No file is opened.
+    """
+    for path in paths:
+        if not Location(spark, path).exists():
+            raise FileNotFoundError(f"{path} does not exist")
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = union_all(
+        reader.load(path).selectExpr(f"{at} AS at", "xxhash64(path, length, modificationTime) AS mark")
+        for at, path in enumerate(paths)
+    )
+    digests = files.selectExpr(*(f"bit_xor(if(at = {at}, mark, 0))" for at in range(len(paths)))).collect()[0]
+    return [str(digest or 0) for digest in digests]

@@ -1,5 +1,6 @@
 """Where jobs save their tables, and the account of what a run did with them."""
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardflow.operators.counts import cohort_summary
 from wardflow.operators.frames import literal_rows
 from wardflow.session import log
+from wardflow.sources.files import Location
 from wardflow.sources.parquet import SavedTable, materialize_or_reuse
 from wardflow.sources.scratch import job_folder
 
@@ -31,7 +33,7 @@ class OutputFolder:
 
     def state_of(self, *names: str) -> dict:
         """What identifies the present content of these tables, for a table that is built from them."""
-        return {name: self.table(name).manifest()["parts"] for name in names}
+        return {name: self.table(name).manifest()["build"] for name in names}
 
     def reuse_or_build(
         self, name: str, basis: Mapping, build: Callable[[], DataFrame], order: Sequence[str] = ()
@@ -47,13 +49,24 @@ class OutputFolder:
         self.actions[name] = "built"
         return saved
 
+    def counts(self, *names: str) -> dict[str, list[int]]:
+        """Each table's rows, patients and admissions. A version is counted once, as read back, and that is saved."""
+        tables = {name: self.table(name) for name in names}
+        files = {
+            name: Location(self.spark, f"{table.history}/{table.manifest()['name']}.counts")
+            for name, table in tables.items()
+        }
+        if uncounted := {name: tables[name].read() for name, file in files.items() if not file.exists()}:
+            for name, *sizes in cohort_summary(uncounted).collect():
+                files[name].create(json.dumps(sizes))
+        return {name: json.loads(file.read_text()) for name, file in files.items()}
+
     def report(self, *names: str) -> DataFrame:
-        """Log and return the counts of these tables as read back, or of all that were built or reused."""
-        tables = {name: self.table(name).read() for name in names or self.actions}
-        counts = {name: sizes for name, *sizes in cohort_summary(tables).collect()} if tables else {}
-        rows = [(name, self.actions[name], *counts[name]) for name in tables]
-        for row, table in zip(rows, tables.values(), strict=True):
-            log.info("%s %s: %d rows, %d patients, %d admissions, %d columns", *row, len(table.columns))
+        """Log and return the counts of these tables, or of all that were built or reused."""
+        rows = [(name, self.actions[name], *sizes) for name, sizes in self.counts(*names or self.actions).items()]
+        for row in rows:
+            columns = len(self.table(row[0]).manifest()["schema"]["fields"])
+            log.info("%s %s: %d rows, %d patients, %d admissions, %d columns", *row, columns)
         return literal_rows(self.spark, rows, _REPORT)
 
 

@@ -1,118 +1,48 @@
-"""Parquet in and out, and saved tables that are safe to rerun, resume and update."""
+"""Parquet in and out, and saved tables that are safe to rerun and resume."""
 
 import json
 from collections.abc import Callable, Mapping, Sequence
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wardflow.operators.frames import quoted, union_all
-from wardflow.operators.joins import splittable_join
 from wardflow.operators.ordered import sort_records
 from wardflow.sources.versions import VersionedFolder
 
-# A table that has grown to this many parts is rewritten as one before it takes another.
-COMPACT_AT = 200
-
 
 def scan_parquet(spark: SparkSession, paths: str | Sequence[str], schema: str | StructType) -> DataFrame:
     """Read the declared columns by name. No file is opened until the result is used."""
     return spark.read.schema(schema).parquet(*([paths] if isinstance(paths, str) else paths))
 
 
-def sink_parquet(df: DataFrame, path: str, order: Sequence[str] = ()) -> DataFrame:
-    """Write a new folder, with its files and rows sorted by `order` if given, and read it back."""
+def sink_parquet(df: DataFrame, path: str, order: Sequence[str] = ()) -> None:
+    """Write a new folder, with its files and rows sorted by `order` if given."""
     (sort_records(df, order) if order else df).write.parquet(path)
-    return scan_parquet(df.sparkSession, path, df.schema)
 
 
 class SavedTable(VersionedFolder):
-    """A Parquet table that remembers the settings it was built with.
-
-    `keys` are needed to `merge` into it. If `precedence` names a column, a key's row with the highest
-    value there wins, whichever merge brought it; otherwise the latest merge wins.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str] = (), precedence: str | None = None
-    ):
-        super().__init__(spark, path)
-        self.keys = list(keys)
-        self.precedence = precedence
+    """A plain Parquet folder that remembers the settings it was built with. Any reader can open its `path`."""
 
     def settings(self) -> dict | None:
         """The settings that the table was built with; None if there is no table."""
         return self.manifest()["settings"] if self.exists() else None
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned frame.
-
-        `only` holds values of some key columns. Just their rows are returned, and only those are resolved.
-        """
-        manifest = self.manifest()
-        schema = StructType.fromJson(manifest["schema"])
-        if "keys" in manifest:
-            schema = schema.add("_version", "long").add("_withdrawn", "boolean")
-        rows = scan_parquet(self.spark, [f"{self.path}/{part}" for part in manifest["parts"]], schema)
-        if only is not None:
-            if not set(only.columns) <= set(self.keys):
-                raise ValueError(f"{only.columns} are not all among the keys {self.keys}")
-            rows = splittable_join(rows, only, only.columns, "left_semi").selectExpr(*map(quoted, schema.names))
-        if "keys" not in manifest:
-            return rows
-        newest = Window.partitionBy(*manifest["keys"]).orderBy(*map(F.desc, manifest["precedence"]))
-        current = rows.withColumn("_rank", F.rank().over(newest)).where("_rank = 1 AND _withdrawn IS NULL")
-        return current.drop("_rank", "_version", "_withdrawn")
+    def read(self) -> DataFrame:
+        """The table as it is now. The frame is good until the table is replaced."""
+        return scan_parquet(self.spark, self.path, StructType.fromJson(self.manifest()["schema"]))
 
     def replace(self, df: DataFrame, settings: Mapping | None = None, order: Sequence[str] = ()) -> DataFrame:
         """Make `df` the whole table, and return it as read back."""
-        empty = {"version": self.version(), "parts": [], "schema": df.schema.jsonValue()}
-        return self._add(df, empty | {"settings": dict(settings or {})}, order)
-
-    def append(self, df: DataFrame) -> DataFrame:
-        """Add rows, and return just those as read back."""
-        return self._add(df, self._ready_for(df)) if self.exists() else self.replace(df)
-
-    def merge(self, df: DataFrame, touched: DataFrame | None = None) -> None:
-        """Let the rows of `df` replace all saved rows of their keys.
-
-        Keys that `touched` lists and `df` lacks lose their rows. Only the change is written; `read`
-        resolves it, until `compact` makes the table one plain Parquet folder again.
-        """
-        if not self.keys:
-            raise ValueError(f"Open {self.path} with its keys to merge into it")
-        if not self.exists():
-            self.replace(df)
-            return
-        manifest = self._ready_for(df)
-        if touched is not None:
-            df = union_all([df, touched.select(*self.keys, F.lit(True).alias("_withdrawn"))])
-        precedence = [self.precedence, "_version"] if self.precedence else ["_version"]
-        change = df.withColumn("_version", F.lit(manifest["version"] + 1).cast("long"))
-        self._add(change, manifest | {"keys": self.keys, "precedence": precedence})
-
-    def compact(self) -> DataFrame:
-        """Rewrite the table as a single part, which any Parquet reader can use."""
-        return self.replace(self.read(), self.settings())
-
-    def _ready_for(self, df: DataFrame) -> dict:
-        """The manifest that `df` can be added to."""
-        manifest = self.manifest()
-        saved, offered = StructType.fromJson(manifest["schema"]).simpleString(), df.schema.simpleString()
-        if saved != offered:
-            raise ValueError(f"{self.path} has the columns {saved} and cannot take {offered}")
-        if len(manifest["parts"]) < COMPACT_AT:
-            return manifest
-        self.compact()
-        return self.manifest()
-
-    def _add(self, df: DataFrame, manifest: dict, order: Sequence[str] = ()) -> DataFrame:
-        version = manifest["version"] + 1
-        part = self._new_part(version)
-        written = sink_parquet(df, f"{self.path}/{part}", order)
-        self._commit(manifest | {"version": version, "parts": [*manifest["parts"], part]})
-        return written
+        return self._save(df, {"settings": dict(settings or {}), "build": uuid4().hex}, order)
+
+    def amend(self, df: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+        """Like `replace`, but it still counts as the same build, so no later run rebuilds it or what follows."""
+        return self._save(df, self.manifest(), order)
+
+    def _save(self, df: DataFrame, facts: dict, order: Sequence[str]) -> DataFrame:
+        self._replace(lambda folder: sink_parquet(df, folder, order), facts | {"schema": df.schema.jsonValue()})
+        return scan_parquet(self.spark, self.path, df.schema)
 
 
 def materialize_or_reuse(

@@ -1,15 +1,16 @@
 """The raw tables of a hospital's record systems, by name, from Parquet or from a CSV delivery."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow.features import MappingFile
 from wardflow.sources.csv import scan_csv
 from wardflow.sources.files import Location
 from wardflow.sources.parquet import scan_parquet, sink_parquet
 from wardflow.sources.schemas import SCHEMAS, declared_columns
-from wardflow.sources.standard_items import STANDARD_ITEMS, standard_choices, standard_items
+from wardflow.sources.standard_items import standard_choices, standard_items
 
 # Where each table lies in a CSV delivery, without the file extension.
 RECORD_FILES = {
@@ -51,11 +52,8 @@ class ParquetRecords:
         """A raw table with its declared columns."""
         return scan_parquet(self.spark, self.path(table), SCHEMAS[table])
 
-    def signature(self, table: str) -> str:
-        """A digest that changes whenever the table's files do."""
-        return Location(self.spark, self.path(table)).signature()
-
     def path(self, table: str) -> str:
+        """The table's file or folder."""
         return f"{self.folder}/{table}.parquet"
 
 
@@ -64,34 +62,36 @@ class CsvRecords:
 
     `paths` maps each table to a file or a folder of files; `.csv` or `.csv.gz` may be left off. Where
     an export has no `row_id`, its line order takes that place. A delivery without an item dictionary gets
-    the standard one. A dictionary may give its `choices` as JSON; else the standard labels apply.
+    the standard one. Name in `single_line` the tables whose texts never span lines: only their files can be
+    split among tasks.
     """
 
-    def __init__(self, spark: SparkSession, paths: Mapping[str, str]):
+    def __init__(self, spark: SparkSession, paths: Mapping[str, str], single_line: Collection[str] = ()):
         self.spark = spark
         self.paths = dict(paths)
+        self.single_line = single_line
 
     def read(self, table: str) -> DataFrame:
         """A raw table with its declared columns; the code tables also keep any others, as text."""
+        path, columns = self.path(table), declared_columns(table)
         if table == "chart_items":
-            return self._read_items()
-        columns = declared_columns(table)
+            return read_mapping(self.spark, MappingFile(path)) if path else standard_items(self.spark)
         return scan_csv(
             self.spark,
-            self._locate(table).path,
+            path,
             columns,
-            multiline=True,
+            multiline=table not in self.single_line,
             optional=_OPTIONAL_COLUMNS.get(table, ()),
             keep_extra=table in _PASSED_THROUGH,
-            line_no="row_id" if "row_id" in columns else None,
+            order="row_id" if "row_id" in columns else None,
         )
 
-    def signature(self, table: str) -> str:
-        """A digest that changes whenever the table's files do."""
-        location = self._locate(table)
-        if table == "chart_items" and not location.exists():
-            return repr(STANDARD_ITEMS)
-        return location.signature()
+    def path(self, table: str) -> str | None:
+        """The table's file or folder; None for an item dictionary that was not delivered."""
+        for path in (f"{self.paths[table]}{extension}" for extension in (".csv", ".csv.gz", "")):
+            if Location(self.spark, path).exists():
+                return path
+        return None if table == "chart_items" else path
 
     def land(self, folder: str) -> ParquetRecords:
         """Convert every table to Parquet in a new folder, so that later jobs need not parse CSV again."""
@@ -100,23 +100,6 @@ class CsvRecords:
             sink_parquet(self.read(table), landed.path(table))
         return landed
 
-    def _read_items(self) -> DataFrame:
-        location = self._locate("chart_items")
-        if not location.exists():
-            return standard_items(self.spark)
-        columns = declared_columns("chart_items")
-        flat = columns | {"choices": "string"}
-        items = scan_csv(self.spark, location.path, flat, multiline=True, optional=["choices"])
-        listed = F.from_json("choices", columns["choices"], {"mode": "FAILFAST"})
-        return items.withColumn("choices", F.coalesce(listed, standard_choices(items["variable"])))
-
-    def _locate(self, table: str) -> Location:
-        for extension in (".csv", ".csv.gz", ""):
-            location = Location(self.spark, f"{self.paths[table]}{extension}")
-            if location.exists():
-                break
-        return location
-
 
 Records = ParquetRecords | CsvRecords
 
@@ -124,3 +107,15 @@ Records = ParquetRecords | CsvRecords
 def delivery_paths(folder: str, files: Mapping[str, str]) -> dict[str, str]:
     """The path of each table of a delivery that lies in `folder`."""
     return {table: f"{folder}/{file}" for table, file in files.items()}
+
+
+def read_mapping(spark: SparkSession, mapping: MappingFile) -> DataFrame:
+    """An item dictionary from CSV. It may give its `choices` as JSON; else the standard labels apply."""
+    kinds = declared_columns("chart_items")
+    headers = {name: mapping.headers.get(name, name).strip().lower() for name in kinds}
+    flat = {headers[name]: kind for name, kind in (kinds | {"choices": "string"}).items()}
+    items = scan_csv(spark, mapping.path, flat, multiline=True, optional=[headers["choices"]]).toDF(*kinds)
+    if mapping.variables:
+        items = items.replace(dict(mapping.variables), subset="variable")
+    listed = F.from_json("choices", kinds["choices"], {"mode": "FAILFAST"})
+    return items.withColumn("choices", F.coalesce(listed, standard_choices(items["variable"])))

@@ -1,26 +1,35 @@
-"""Output folders whose content is replaced by adding to them, never by deleting.
+"""Output folders that are replaced as a whole, by renaming.
 
-Every write goes to a new subfolder and ends by creating a small numbered manifest. The latest manifest
-names the subfolders that count. A write that stops halfway is simply never named, and a reader of the
-previous version is not disturbed by the next.
+A write goes to a new folder under `_history/<name>` beside the output, and ends with a manifest. Only then does
+it change places with the current version. So the output's own path holds exactly one finished version, and a
+write that stops halfway is never seen.
 """
 
 import json
 import re
+from collections.abc import Callable, Mapping
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 from wardflow.sources.files import Location
 
-_MANIFEST = re.compile(r"v([0-9]+)\.json")
-_PART = re.compile(r"v([0-9]+)-[0-9a-f]+")
+_VERSION = re.compile(r"v[0-9]+-[0-9a-f]+")
+
+# The folders that this process has made. No others are ever removed.
+_made_here: set[str] = set()
 
 
 class MissingOutputError(FileNotFoundError):
     """A table or model that a step needs has not been built."""
 
 
+def version_name(number: int) -> str:
+    """An unused name for the folder of one write."""
+    return f"v{number:06d}-{uuid4().hex[:12]}"
+
+
 class VersionedFolder:
     """One saved table or model. It takes one writer at a time."""
 
@@ -28,39 +37,53 @@ class VersionedFolder:
         self.spark = spark
         self.path = str(path)
 
-    def version(self) -> int:
-        """The number of the latest finished write; 0 if there is none."""
-        names = Location(self.spark, self.path).names()
-        return max((int(found[1]) for found in map(_MANIFEST.fullmatch, names) if found), default=0)
+    @cached_property
+    def history(self) -> str:
+        """Where versions lie while they are written, and after they are replaced."""
+        parent, name = Location(self.spark, self.path).qualified().rsplit("/", 1)
+        return f"{parent}/_history/{name}"
+
+    @cached_property
+    def _manifest_file(self) -> Location:
+        return Location(self.spark, f"{self.path}/_manifest.json")
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return self.version() > 0
+        return self._manifest_file.exists()
+
+    def version(self) -> int:
+        """The number of the latest finished write; 0 if there is none."""
+        return self.manifest()["version"] if self.exists() else 0
 
     def manifest(self) -> dict:
-        """The latest manifest: its `version`, the names of its `parts`, and what the writer added."""
-        version = self.version()
-        if not version:
+        """The current `version` number, its `name`, and what the writer added."""
+        if not self.exists():
             raise MissingOutputError(f"Nothing has been built at {self.path}")
-        return json.loads(self._manifest_file(version).read_text())
+        return json.loads(self._manifest_file.read_text())
 
     def superseded(self) -> list[str]:
-        """Paths of replaced and abandoned parts, for their owner to delete once nobody reads them."""
-        current = self.manifest()
-        return sorted(
-            f"{self.path}/{name}"
-            for name in Location(self.spark, self.path).names()
-            if (found := _PART.fullmatch(name))
-            and int(found[1]) <= current["version"]
-            and name not in current["parts"]
-        )
-
-    @staticmethod
-    def _new_part(version: int) -> str:
-        return f"v{version:06d}-{uuid4().hex[:12]}"
+        """Paths of replaced and abandoned versions, for their owner to delete."""
+        names = Location(self.spark, self.history).names()
+        return sorted(f"{self.history}/{name}" for name in names if _VERSION.fullmatch(name))
+
+    def discard_own_superseded(self) -> list[str]:
+        """Remove the superseded versions that this very process wrote, and return the paths of the others."""
+        for folder in _made_here.intersection(self.superseded()):
+            Location(self.spark, folder).remove()
+        return self.superseded()
+
+    def _replace(self, write: Callable[[str], None], facts: Mapping) -> None:
+        if not self.exists() and Location(self.spark, self.path).names():
+            raise FileExistsError(f"{self.path} holds files that were not saved by this library")
+        number = self.version() + 1
+        name = version_name(number)
+        _made_here.add(f"{self.history}/{name}")
+        write(f"{self.history}/{name}")
+        self._commit({**facts, "version": number, "name": name})
 
     def _commit(self, manifest: dict) -> None:
-        self._manifest_file(manifest["version"]).create(json.dumps(manifest))
-
-    def _manifest_file(self, version: int) -> Location:
-        return Location(self.spark, f"{self.path}/v{version:06d}.json")
+        staged, current = f"{self.history}/{manifest['name']}", Location(self.spark, self.path)
+        Location(self.spark, f"{staged}/_manifest.json").create(json.dumps(manifest))
+        if current.exists():
+            current.move_to(f"{self.history}/{self.manifest()['name'] if self.exists() else version_name(0)}")
+        Location(self.spark, staged).move_to(self.path)

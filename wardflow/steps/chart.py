@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.features import COMA_PARTS, COMA_TOTAL, FEATURES, charted
+from wardflow.features import COMA_PARTS, COMA_TOTAL
 from wardflow.functions.coma import gcs_component, label_to_score
 from wardflow.functions.numbers import parse_numeric
 from wardflow.keys import MOMENT, READING
 from wardflow.operators.dedup import dedup_keep_last
-from wardflow.operators.reshape import pivot_last
 from wardflow.operators.selection import filter_valid_value
 from wardflow.plans.build import open_study
-from wardflow.plans.chart import join_item_dictionary, normalize_measurements
+from wardflow.plans.chart import join_item_dictionary, normalize_measurements, wide_events
 
 
 def _mapped(spark: SparkSession, data_dir: str, *variables: str) -> DataFrame:
@@ -101,8 +100,8 @@ def last_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_valid_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide chart as it would be if an invalid entry erased nothing: each feature's last valid value."""
-    entries = open_study(spark, data_dir).entries()
-    return pivot_last(entries, MOMENT, "variable", dict.fromkeys(charted(FEATURES), "value"), "row_id")
+    study = open_study(spark, data_dir)
+    return wide_events(filter_valid_value(study.entries(), ["value"]), study.dictionary)
 
 
 def coma_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,8 +28,13 @@ def note_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def notes_with_text_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned discharge notes, with text on only the one note per admission that keeps it."""
-    return keep_on_first_row(open_study(spark, data_dir).notes(), ADMISSION, "text", ["record_time", "text"])
+    """The cleaned discharge notes, with text on only the one note per admission that keeps it.
+
+    A note outside any admission competes with none, and keeps its text.
+    """
+    notes, admitted = open_study(spark, data_dir).notes(), record_id().isNotNull()
+    once = keep_on_first_row(notes.where(admitted), ADMISSION, "text", ["record_time", "text"])
+    return once.unionByName(notes.where(~admitted))
 
 
 def cohort_admissions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.features import COMA_PARTS, COMA_TOTAL, COMPUTED_VOCABULARIES, PANEL_LABELS, Settings
 from wardflow.functions.times import to_day
-from wardflow.keys import ADMISSION, ADMISSION_DAY
+from wardflow.keys import ADMISSION, ADMISSION_DAY, STAY
 from wardflow.operators.history import collapse_history, distinct_days, join_cutoff, nth_latest_day, rank_days_desc
+from wardflow.operators.joins import splittable_join
 from wardflow.operators.reshape import one_hot
 from wardflow.operators.selection import project_features
 from wardflow.plans.build import open_study
@@ -30,8 +31,10 @@ def stay_day_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entry_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dates on which each admission has chart entries, valid or not, and how many."""
-    return distinct_days(open_study(spark, data_dir).entries(), ADMISSION, "record_time")
+    """The dates that each admission's daily series is made from, and how many `labelled_moments` each has."""
+    study = open_study(spark, data_dir)
+    moments = splittable_join(study.wide_chart(), study.stay_context(), STAY, "left_semi")
+    return distinct_days(moments, ADMISSION, "record_time")
 
 
 def ranked_entry_days(spark: SparkSession, data_dir: str) -> DataFrame:

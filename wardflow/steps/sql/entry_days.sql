@@ -1,5 +1,4 @@
--- uses: valued_chart_rows
-SELECT patient_id, admission_id, record_time::DATE AS record_date, count(*) AS row_count
-FROM valued_chart_rows
-WHERE placed
+-- uses: labelled_chart
+SELECT patient_id, admission_id, day AS record_date, count(*) AS row_count
+FROM labelled_chart
 GROUP BY ALL

@@ -1,11 +1,13 @@
 -- uses: valued_chart_rows
 SELECT
-    patient_id, admission_id, stay_id, record_time,
+    patient_id, record_time, admission_id, stay_id,
     arg_max(reading, row_id) FILTER (variable = 'capillary_refill') AS capillary_refill,
     arg_max(reading, row_id) FILTER (variable = 'diastolic_bp') AS diastolic_bp,
     arg_max(reading, row_id) FILTER (variable = 'fio2') AS fio2,
     arg_max(reading, row_id) FILTER (variable = 'gcs_eye') AS gcs_eye,
     arg_max(reading, row_id) FILTER (variable = 'gcs_motor') AS gcs_motor,
+    coalesce(gcs_eye, 0) + coalesce(gcs_motor, 0)
+        + coalesce(arg_max(reading, row_id) FILTER (variable = 'gcs_verbal'), 0) AS gcs_total,
     arg_max(reading, row_id) FILTER (variable = 'gcs_verbal') AS gcs_verbal,
     arg_max(reading, row_id) FILTER (variable = 'glucose') AS glucose,
     arg_max(reading, row_id) FILTER (variable = 'heart_rate') AS heart_rate,
@@ -18,5 +20,5 @@ SELECT
     arg_max(reading, row_id) FILTER (variable = 'weight') AS weight,
     arg_max(reading, row_id) FILTER (variable = 'ph') AS ph
 FROM valued_chart_rows
-WHERE placed
-GROUP BY ALL
+WHERE placed AND reading IS NOT NULL
+GROUP BY patient_id, record_time, admission_id, stay_id

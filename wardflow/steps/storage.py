@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.plans.stays import standardize
+from wardflow.sources.files import signatures
 from wardflow.sources.output import output_path
 from wardflow.sources.parquet import SavedTable, materialize_or_reuse
 from wardflow.sources.records import ParquetRecords
@@ -23,6 +24,6 @@ def typed_admissions(spark: SparkSession, data_dir: str, output_dir: str | None
     """A saved copy of the admissions with their times read, rebuilt only when the raw files change."""
     records = ParquetRecords(spark, data_dir)
     table = SavedTable(spark, output_path(spark, "typed_admissions", data_dir, output_dir))
-    basis = {"admissions": records.signature("admissions")}
+    basis = {"admissions": signatures(spark, [records.path("admissions")])}
     saved, _ = materialize_or_reuse(table, basis, lambda: standardize(records.read("admissions")))
     return saved

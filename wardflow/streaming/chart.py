@@ -6,20 +6,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardflow.functions.times import to_day
 from wardflow.incremental.chart import PanelTable, ReadingsTable
+from wardflow.incremental.state import StateTable, by_patient
 from wardflow.keys import STAY
 from wardflow.operators.selection import filter_required_key, filter_valid_value
 from wardflow.plans.chart import chart_entries, join_item_dictionary, normalize_measurements
 from wardflow.sources.dictionary import ItemDictionary
-from wardflow.sources.parquet import SavedTable
-from wardflow.streaming.feeds import merging, start, state_partitions
+from wardflow.streaming.feeds import merging, start
 
 BOARD_KEYS = [*STAY, "variable"]
 LOAD_KEYS = ["chart_date", "variable"]
 LATE_AFTER_HOURS = 24
 
-# Three counts per date and variable stay small however large the feed is.
-_LOAD_PARTITIONS = 4
-
 
 def follow_chart(events: DataFrame, target: ReadingsTable | PanelTable, every: str | None = None) -> StreamingQuery:
     """Keep the readings or the daily panel current, inserting, replacing and withdrawing rows."""
@@ -56,25 +53,16 @@ def charting_load(events: DataFrame, dictionary: ItemDictionary) -> DataFrame:
 
 
 def follow_latest_vitals(
-    events: DataFrame,
-    dictionary: ItemDictionary,
-    table_path: str,
-    every: str | None = None,
-    partitions: int | None = None,
+    events: DataFrame, dictionary: ItemDictionary, table_path: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep `latest_vitals` in a saved table.
-
-    The state is one small row per stay and variable, spread over `partitions`; one per core suits it.
-    """
-    board = SavedTable(events.sparkSession, table_path, BOARD_KEYS)
-    with state_partitions(events.sparkSession, partitions):
-        return start(merging(latest_vitals(events, dictionary), board.merge), table_path, every)
+    """Keep `latest_vitals` in a `StateTable`. Its state is a small row per stay and variable."""
+    board = StateTable(events.sparkSession, table_path, BOARD_KEYS, by_patient())
+    return start(merging(latest_vitals(events, dictionary), board.merge), table_path, every)
 
 
 def follow_charting_load(
     events: DataFrame, dictionary: ItemDictionary, table_path: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep `charting_load` in a saved table."""
-    counts = SavedTable(events.sparkSession, table_path, LOAD_KEYS)
-    with state_partitions(events.sparkSession, _LOAD_PARTITIONS):
-        return start(merging(charting_load(events, dictionary), counts.merge), table_path, every)
+    """Keep `charting_load` in a `StateTable`. A few state partitions are enough, however large the feed is."""
+    counts = StateTable(events.sparkSession, table_path, LOAD_KEYS)
+    return start(merging(charting_load(events, dictionary), counts.merge), table_path, every)

@@ -1,7 +1,6 @@
 """Reading feeds and starting streams."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -9,8 +8,19 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from wardflow.sources.schemas import SCHEMAS
 
 
-def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files that land anywhere below `folder`, as a stream of one raw table's rows."""
+def read_feed(
+    spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000, state_partitions: int | None = None
+) -> DataFrame:
+    """The Parquet files that land anywhere below `folder`, as a stream of one raw table's rows.
+
+    A stateful stream fixes its number of partitions at its first start, and every batch then writes a file for
+    each. With `state_partitions` it gets a session of its own for that number, so other jobs keep theirs.
+    """
+    if state_partitions:
+        settings, spark = spark.conf.getAll, spark.newSession()
+        for name, value in (settings | {"spark.sql.shuffle.partitions": state_partitions}).items():
+            if spark.conf.get(name, None) != value:
+                spark.conf.set(name, value)
     reader = spark.readStream.schema(SCHEMAS[table])
     return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).parquet(folder)
 
@@ -24,21 +34,6 @@ def start(writer: DataStreamWriter, table_path: str, every: str | None = None) -
     return writer.option("checkpointLocation", f"{table_path}.checkpoint").trigger(**trigger).start()
 
 
-@contextmanager
-def state_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
-    """Give the streams started inside this many state partitions; None leaves the session's number.
-
-    A stream fixes that number at its first start, and every batch then writes a file for each partition.
-    """
-    setting = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, count or before)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
-
-
 def merging(stream: DataFrame, merge: Callable[[DataFrame], None]) -> DataStreamWriter:
     """Hand each batch's new or changed rows to `merge`, which must tolerate seeing a batch twice."""
     return stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: merge(batch))
