@@ -7,7 +7,7 @@ with the logarithm of the longest path, and no node's neighbours are ever gather
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.sources.scratch import materialize
+from wardflow.sources.scratch import materialize, release
 
 
 def connected_components(edges: DataFrame, source: str, target: str) -> DataFrame:
@@ -15,7 +15,8 @@ def connected_components(edges: DataFrame, source: str, target: str) -> DataFram
     downward = edges.select(F.greatest(source, target).alias("high"), F.least(source, target).alias("low"))
     links = materialize(downward.where("high != low"))
     while not _all_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        earlier, links = links, materialize(_small_star(_large_star(links)))
+        release(earlier)
     return links.selectExpr("explode(array(high, low)) AS node", "low AS component").distinct()
 
 

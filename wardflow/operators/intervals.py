@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions.times import day_number, elapsed_seconds
+from wardflow.operators.ordered import running
 
 # Join cells repeat after this many, so an end date in the year 9999 cannot multiply a row any further.
 _CELL_CYCLE = 1024
@@ -44,23 +45,17 @@ def overlap_join(
 def covered_time(df: DataFrame, keys: Sequence[str], start: str, end: str, cell_days: int = 7) -> DataFrame:
     """Per key, the length of the union of its intervals, none of which may end before it starts.
 
-    Gives `interval_count`, `first_start`, `last_end` and `covered_seconds`. Intervals are cut at the cell
-    borders, so each cell's union is independent of the others and the lengths simply add up.
+    Gives `interval_count`, `first_start`, `last_end` and `covered_seconds`. However long it is, an interval is
+    two events. A running count of open intervals tells at which of them the union opens or closes.
     """
-    first = _cell(F.col(start), cell_days)
-    pieces = df.withColumn("_cell", F.explode(F.sequence(first, _cell(F.col(end), cell_days))))
-
-    def border(offset: int) -> Column:
-        return F.expr(f"CAST(date_from_unix_date(int((_cell + {offset}) * {cell_days})) AS timestamp_ntz)")
-
-    longest = pieces.groupBy(*keys, "_cell", F.greatest(start, border(0)).alias("since")).agg(
-        F.max(F.least(end, border(1))).alias("until"), F.count_if(F.col("_cell") == first).alias("opened")
-    )
-    earlier = Window.partitionBy(*keys, "_cell").orderBy("since").rowsBetween(Window.unboundedPreceding, -1)
-    uncovered = longest.withColumn("new_since", F.greatest("since", F.max("until").over(earlier)))
-    return uncovered.groupBy(*keys).agg(
+    ends = F.explode(F.create_map(F.lit(1), start, F.lit(-1), end)).alias("step", "at")
+    events = df.select(*keys, ends).groupBy(*keys, "at")
+    events = events.agg(F.sum("step").alias("change"), F.count_if(F.col("step") > 0).alias("opened"))
+    swept = running(events, keys, ["at"], _cell(F.col("at"), cell_days), "sum", {"open": F.col("change")})
+    seconds = elapsed_seconds(F.expr("timestamp_ntz'1970-01-01'"), F.col("at"))
+    return swept.groupBy(*keys).agg(
         F.sum("opened").alias("interval_count"),
-        F.min("since").alias("first_start"),
-        F.max("until").alias("last_end"),
-        F.sum(elapsed_seconds(F.least("new_since", "until"), F.col("until"))).alias("covered_seconds"),
+        F.min("at").alias("first_start"),
+        F.max("at").alias("last_end"),
+        F.sum(seconds * F.expr("tinyint(open = 0) - tinyint(open = change)")).alias("covered_seconds"),
     )

@@ -1,7 +1,5 @@
 """The merged cohort: admissions that have both a daily series and a discharge note."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 

@@ -4,12 +4,14 @@ import hashlib
 import tempfile
 import threading
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.sources.files import Location
 
 _application_folders: dict[tuple[str, str | None], str] = {}
+_materialized: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _lock = threading.Lock()
 
 
@@ -53,4 +55,12 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     path = scratch_folder(df.sparkSession)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    saved = df.sparkSession.read.schema(df.schema).parquet(path)
+    _materialized[saved] = path
+    return saved
+
+
+def release(*saved: DataFrame) -> None:
+    """Free the files of results of `materialize` that nothing will read again."""
+    for df in saved:
+        Location(df.sparkSession, _materialized.pop(df)).remove()
