@@ -3,9 +3,14 @@
 Only the centroids and their graph are held in memory. Every vector is posted to its nearest list, and to a few
 more if it lies on a boundary. A query probes the lists whose distance is within a ratio of its nearest's. How
 wide that ratio must be depends on the data, so it is set by measuring recall against brute force.
+
+Neighbouring lists form a shard. A vector or query travels once to each shard that concerns it, with a bitmap of
+its lists there, and a shard answers with the best of all those lists.
 """
 
 import math
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -13,8 +18,9 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, MapType, StructType
 
 from wardflow.llm.centroid_graph import CentroidGraph
 from wardflow.llm.frames import bounded_sample
@@ -23,7 +29,9 @@ from wardflow.sources.scratch import materialize
 
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 _FOUND_COLUMNS = "query_id long, vec_id long, score double"
-_RATIOS = (*(1 + 0.01 * 1.2**step for step in range(40)), math.inf)
+_RATIOS = (*(1 + 0.01 * 1.05**step for step in range(140)), math.inf)
+_SHARD_LISTS = 32
+_PRODUCTS_AT_ONCE = 1 << 20
 _PAIRS_AT_ONCE = 1 << 14
 
 
@@ -43,8 +51,8 @@ class IndexSettings:
     # The pruning ratio is the least that gives this recall for `probe_queries` of the indexed vectors.
     target_recall: float = 0.97
     probe_queries: int = 256
-    # A task compares about this many of a list's vectors with about this many of its queries, at most.
-    tile_side: int = 2048
+    # A task gets about this many of a shard's vectors and about this many of its queries, at most.
+    tile_side: int = 16_384
 
 
 @dataclass(frozen=True)
@@ -67,24 +75,25 @@ class VectorIndex:
         """
         choose = partial(CentroidGraph.probes, ratio=self.ratio, at_least=self.k + 1)
         probes = _with_lists(_usable(queries).where(F.size("embedding") == self.dimensions), self.graph, choose)
-        asked, posted = (side.withColumn("list", F.explode("lists")) for side in (probes, self.postings))
+        asked, posted = (side.selectExpr("*", "explode(shards) AS (shard, bitmap)") for side in (probes, self.postings))
         parts = F.ceil(F.count("*") / self.settings.tile_side)
-        rows = asked.groupBy("list").agg(parts.alias("rows"))
-        grid = F.broadcast(materialize(rows.join(posted.groupBy("list").agg(parts.alias("columns")), "list")))
+        rows = asked.groupBy("shard").agg(parts.alias("rows"))
+        grid = F.broadcast(materialize(rows.join(posted.groupBy("shard").agg(parts.alias("columns")), "shard")))
 
-        def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
-            placed = side.join(grid, "list").selectExpr(
-                "list",
+        def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
+            placed = side.join(grid, "shard").selectExpr(
+                "shard",
                 f"pmod(xxhash64(vec_id), {own}s) AS {own}",
                 f"explode(sequence(0L, {other}s - 1)) AS {other}",
                 "vec_id",
                 "embedding",
+                "bitmap",
             )
-            return placed.groupBy("list", "row", "column")
+            return placed.groupBy("shard", "row", "column")
 
         k = self.k
         tiles = tiled(asked, "row", "column").cogroup(tiled(posted, "column", "row"))
-        return _best(tiles.applyInArrow(lambda some, others: _nearest(some, others, k), _FOUND_COLUMNS), k)
+        return _best(tiles.applyInArrow(lambda some, others: _scan_lists(some, others, k), _FOUND_COLUMNS), k)
 
 
 def build_index(vectors: DataFrame, k: int, settings: IndexSettings = IndexSettings()) -> VectorIndex:
@@ -100,15 +109,17 @@ def build_index(vectors: DataFrame, k: int, settings: IndexSettings = IndexSetti
     usable = usable.where(F.size("embedding") == dimensions)
 
     lists = min(math.ceil(count / settings.list_size), settings.max_lists)
-    wanted = min(max(lists * settings.sample_per_list, settings.probe_queries), settings.max_sample)
+    wanted = min(lists * settings.sample_per_list, settings.max_sample) + settings.probe_queries
     sample = bounded_sample(usable, wanted, "vec_id", "embedding").toArrow()
-    points = _directions(sample) if len(sample) else np.ones((1, dimensions))
+    # A vector that helped to place a centroid lies unusually near it, so the probe queries take no part in the fit.
+    probe_queries = sample[: min(settings.probe_queries, len(sample) * 2 // 3)]
+    points = _directions(sample[len(probe_queries) :]) if len(sample) else np.ones((1, dimensions))
     graph = CentroidGraph.fit(points, min(max(lists, 1), len(points)))
     shared = vectors.sparkSession.sparkContext.broadcast((graph.centroids, graph.edges))
 
     choose = partial(CentroidGraph.homes, ratio=settings.boundary_ratio, replicas=settings.replicas)
     postings = _with_lists(usable, shared, choose)
-    ratio, recall = _calibrate(postings, graph, sample[: settings.probe_queries], k, settings.target_recall)
+    ratio, recall = _calibrate(postings, graph, probe_queries, k, settings.target_recall)
     log.info("Indexed %d vectors in %d lists; the ratio %.3f gives a recall of %.3f", count, lists, ratio, recall)
     return VectorIndex(postings, shared, dimensions, k, ratio, recall, settings)
 
@@ -130,17 +141,24 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _with_lists(vectors: DataFrame, shared: Broadcast, choose: Callable) -> DataFrame:
-    """Save the vectors with the `lists` that `choose` finds for them in the graph."""
+    """Save the vectors with the `lists` that `choose` finds for them in the graph, and their bitmap per shard."""
+
+    def bitmaps(lists: np.ndarray) -> list[tuple[int, int]]:
+        shards = Counter()
+        for number in lists.tolist():
+            shards[number // _SHARD_LISTS] |= 1 << number % _SHARD_LISTS
+        return list(shards.items())
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         graph = CentroidGraph(*shared.value)
         for batch in batches:
             for block in pa.table(batch).to_batches(graph.block_rows()):
                 lists = choose(graph, _directions(pa.table(block)))
-                yield block.append_column("lists", pa.array(lists, pa.list_(pa.int64())))
+                shards = pa.array(map(bitmaps, lists), pa.map_(pa.int64(), pa.int64()))
+                yield block.append_column("lists", pa.array(lists)).append_column("shards", shards)
 
-    schema = vectors.withColumn("lists", F.lit(None).cast("array<long>")).schema
-    return materialize(vectors.mapInArrow(route, schema))
+    schema = StructType(list(vectors.schema)).add("lists", ArrayType(LongType()))
+    return materialize(vectors.mapInArrow(route, schema.add("shards", MapType(LongType(), LongType()))))
 
 
 def _calibrate(
@@ -156,14 +174,14 @@ def _calibrate(
     row_of = {query_id: row for row, query_id in enumerate(queries["vec_id"].to_pylist())}
     exact = exact_neighbours(queries.take(list(row_of.values())), postings, k)
     truth = postings.join(F.broadcast(exact), "vec_id").select("query_id", "vec_id", "lists").distinct().collect()
-    for ratio in _RATIOS:
-        blocks = np.split(directions, range(graph.block_rows(), len(directions), graph.block_rows()))
+    blocks = np.split(directions, range(graph.block_rows(), len(directions), graph.block_rows()))
+
+    def recall(ratio: float) -> float:
         probed = [set(lists.tolist()) for block in blocks for lists in graph.probes(block, ratio, k + 1)]
-        missed = sum(probed[row_of[query_id]].isdisjoint(lists) for query_id, _, lists in truth)
-        recall = 1 - missed / max(len(truth), 1)
-        if recall >= target:
-            break
-    return ratio, recall
+        return 1 - sum(probed[row_of[query_id]].isdisjoint(lists) for query_id, _, lists in truth) / max(len(truth), 1)
+
+    least = _RATIOS[bisect_left(_RATIOS, target, hi=len(_RATIOS) - 1, key=recall)]
+    return least, recall(least)
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:
@@ -184,8 +202,22 @@ def _directions(rows: pa.Table) -> np.ndarray:
     return (matrix / lengths[:, None]).astype(np.float32)
 
 
+def _scan_lists(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
+    """The `k` nearest of each query among the lists that it probes in one tile."""
+    asked, posted = queries["bitmap"].to_numpy(), candidates["bitmap"].to_numpy()
+    lists = [(asked >> bit & 1 == 1, posted >> bit & 1 == 1) for bit in range(_SHARD_LISTS)]
+    found = pa.concat_tables(_nearest(queries.filter(some), candidates.filter(others), k) for some, others in lists)
+    return _first(found.group_by(found.column_names, use_threads=False).aggregate([]), k)
+
+
+def _first(found: pa.Table, k: int) -> pa.Table:
+    ordered = found.sort_by([("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")])
+    query_ids = ordered["query_id"].to_numpy()
+    return ordered.filter(np.arange(len(ordered)) - np.searchsorted(query_ids, query_ids) < k)
+
+
 def _nearest(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
-    """The exact `k` nearest of each query within one tile.
+    """The exact `k` nearest of each query among some candidates.
 
     A matrix product can round equal vectors differently, so it only draws up a shortlist. That is scored again
     pair by pair, which gives a pair the same score in every tile.
@@ -201,13 +233,13 @@ def _nearest(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     order = order[np.arange(len(order)) - np.searchsorted(values[order], values[order]) <= k]
     posted, posted_lengths, vec_ids = posted[order], posted_lengths[order], vec_ids[order]
 
-    rough = (asked / asked_lengths[:, None]) @ (posted / posted_lengths[:, None]).T
-    rough[query_ids[:, None] == vec_ids] = -np.inf
-    last = max(len(vec_ids) - k, 0)
-    rows, columns = np.nonzero(rough > np.partition(rough, last, axis=1)[:, [last]] - 1e-12)
-    steps = [slice(at, at + _PAIRS_AT_ONCE) for at in range(0, len(rows) + 1, _PAIRS_AT_ONCE)]
-    products = np.concatenate([(asked[rows[some]] * posted[columns[some]]).sum(axis=1) for some in steps])
-    scores = products / (asked_lengths[rows] * posted_lengths[columns])
-    order = np.lexsort((vec_ids[columns], -scores, rows))
-    best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-    return pa.table([query_ids[rows[best]], vec_ids[columns[best]], scores[best]], schema=_FOUND)
+    directions, last, found = (posted / posted_lengths[:, None]).T, max(len(vec_ids) - k, 0), []
+    for block in np.array_split(np.arange(len(asked)), len(asked) * len(posted) // _PRODUCTS_AT_ONCE + 1):
+        rough = (asked[block] / asked_lengths[block, None]) @ directions
+        rough[query_ids[block, None] == vec_ids] = -np.inf
+        rows, columns = np.nonzero(rough > np.partition(rough, last, axis=1)[:, [last]] - 1e-12)
+        rows, steps = block[rows], [slice(at, at + _PAIRS_AT_ONCE) for at in range(0, len(rows) + 1, _PAIRS_AT_ONCE)]
+        products = np.concatenate([(asked[rows[some]] * posted[columns[some]]).sum(axis=1) for some in steps])
+        scores = products / (asked_lengths[rows] * posted_lengths[columns])
+        found.append(_first(pa.table([query_ids[rows], vec_ids[columns], scores], schema=_FOUND), k))
+    return pa.concat_tables(found)
