@@ -5,19 +5,20 @@ are first clustered by exact exchange, on their bigram counts. Then all words ta
 sweeps (Uszkoreit and Brants, ACL 2008), each moving to the class that suits its neighbours best.
 
 Texts are never shuffled: tasks count before they emit. They look words up in a dictionary of bounded size, and
-pass the pairs with any other word to a join, so the scores do not depend on where a word was found.
+pass any other token, with its neighbours' classes, to a join. Scores do not depend on where a word was found.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.llm.exchange import (
@@ -29,15 +30,15 @@ from wardflow.llm.exchange import (
     exchange,
     transition_probabilities,
 )
-from wardflow.llm.words import Words, offsets_of, owners, text_slices
-from wardflow.operators.frames import literal_rows
+from wardflow.llm.words import Words, offsets_of, text_slices
 from wardflow.operators.joins import splittable_join
-from wardflow.sources.scratch import materialize
+from wardflow.sources.scratch import materialize, release
 
 # The token that ends every text, and that stands before its first word.
 _END = 0
 _TOKENS_AT_ONCE = 2_000_000
-_PENDING_PAIRS = "previous array<long>, word array<long>"
+# Tokens beyond the dictionary. A neighbour's class is null if it is beyond it too; then `previous` names it.
+_PENDING = "pending array<struct<word: long, previous: long, previous_class: int, next_class: int>>"
 
 
 @dataclass(frozen=True)
@@ -53,8 +54,8 @@ class ModelSettings:
     # The count added to every word and to the unknown word, and the weight of class unigrams in a transition.
     added_count: float = 0.5
     backoff: float = 0.01
-    # The commonest words, which are broadcast.
-    dictionary_words: int = 200_000
+    # At most this many of the commonest words are broadcast.
+    dictionary_words: int = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -76,18 +77,17 @@ class ClassModel:
         an empty table gives no rows.
         """
         added, steps = self.settings.added_count, self.log_steps()
-        schema = f"doc_id long, n_tokens long, n_known long, words double, steps double, {_PENDING_PAIRS}"
+        schema = f"doc_id long, n_tokens long, n_known long, words double, steps double, {_PENDING}"
         texts = docs.select(F.col("doc_id").cast("long"), "text")
         partial_scores = texts.mapInArrow(partial(_score, self.dictionary, steps, added), schema)
         scored = materialize(partial_scores.withColumn("row", F.monotonically_increasing_id()))
 
-        pairs = _looked_up(scored.selectExpr("row", "inline(arrays_zip(previous, word))"), self.vocabulary)
-        step_rows = [(*classes, float(step)) for classes, step in np.ndenumerate(steps)]
-        step_table = literal_rows(docs.sparkSession, step_rows, "previous_class int, class int, step double")
-        rest = pairs.join(F.broadcast(step_table), ["previous_class", "class"]).groupBy("row").agg(
+        table = F.split(F.lit(",".join(map(repr, steps.ravel().tolist()))), ",").cast("array<double>")
+        step_in, step_out = (table[cell] for cell in _cells(len(steps)))
+        rest = _looked_up(scored.selectExpr("row", "inline(pending)"), self.vocabulary).groupBy("row").agg(
             F.count_if(F.col("count") > 0).alias("more_known"),
             F.sum(F.log10(F.col("count") + added)).alias("more_words"),
-            F.sum("step").alias("more_steps"),
+            F.sum(step_in + F.zeroifnull(step_out)).alias("more_steps"),
         )
 
         tokens = int(self.bigrams.sum())
@@ -129,7 +129,7 @@ def train_class_model(docs: DataFrame, settings: ModelSettings = ModelSettings()
         choose = partial(_choose_classes, affinities(bigrams, settings.backoff), settings.min_count)
         by_word = contexts.repartition("word").sortWithinPartitions("word")
         vocabulary = materialize(by_word.mapInArrow(choose, "word long, count long, class int"))
-        dictionary = _share(texts, *(column.to_numpy() for column in _commonest(vocabulary, settings.dictionary_words)))
+        dictionary = _dictionary(vocabulary, settings.dictionary_words)
         bigrams = _count_class_bigrams(texts, vocabulary, dictionary, classes)
     class_words = np.zeros(classes, np.int64)
     for word_class, count in vocabulary.groupBy("class").count().collect():
@@ -141,8 +141,15 @@ def _share(docs: DataFrame, words: np.ndarray, counts: np.ndarray, classes: np.n
     return docs.sparkSession.sparkContext.broadcast((words, counts, classes))
 
 
-def _commonest(counted: DataFrame, words: int) -> pa.Table:
-    return counted.orderBy(F.desc("count"), "word").limit(words).toArrow()
+def _dictionary(vocabulary: DataFrame, size: int) -> Broadcast:
+    """Share the end token and up to `size` words. A histogram of their counts' logarithms saves sorting them."""
+    level = F.floor(8 * F.log2("count"))
+    levels = sorted(vocabulary.groupBy(level).count().collect(), reverse=True)
+    totals = accumulate(words for _, words in levels)
+    too_low = next((own for (own, _), total in zip(levels, totals, strict=True) if total > size), -1)
+    common = vocabulary.where((level > too_low) | (F.col("word") == _END)).toArrow()
+    columns = [column.to_numpy() for column in common] if len(common) else np.array([[_END], [0], [RARE_CLASS]])
+    return _share(vocabulary, *columns)
 
 
 def _as_table(cells: DataFrame, side: int) -> np.ndarray:
@@ -154,7 +161,8 @@ def _as_table(cells: DataFrame, side: int) -> np.ndarray:
 def _seed_classes(texts: DataFrame, settings: ModelSettings) -> tuple[Broadcast, np.ndarray]:
     """Cluster the commonest words, with all others in the rare class."""
     counted = texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("count"))
-    words = _commonest(counted.where(F.col("word") != _END), settings.seed_words)["word"].to_numpy()
+    commonest = counted.where(F.col("word") != _END).orderBy(F.desc("count"), "word").limit(settings.seed_words)
+    words = commonest.toArrow()["word"].to_numpy()
     words, side = np.r_[_END, words], FIRST_FREE_CLASS + len(words)
     apart = np.r_[END_CLASS, FIRST_FREE_CLASS:side]
     seeds = _share(texts, words, np.zeros_like(words), apart)
@@ -165,20 +173,29 @@ def _seed_classes(texts: DataFrame, settings: ModelSettings) -> tuple[Broadcast,
 
 
 def _count_class_bigrams(texts: DataFrame, vocabulary: DataFrame, dictionary: Broadcast, classes: int) -> np.ndarray:
-    schema = f"cells array<long>, {_PENDING_PAIRS}"
+    schema = f"cells array<long>, {_PENDING}"
     counted = materialize(texts.mapInArrow(partial(_count_bigrams, dictionary, classes), schema))
-    pairs = _looked_up(counted.selectExpr("inline(arrays_zip(previous, word))"), vocabulary)
-    cells = counted.selectExpr("posexplode(cells) AS (cell, n)")
-    return _as_table(cells.union(pairs.selectExpr(f"previous_class * {classes} + class", "1")), classes)
+    late = _looked_up(counted.selectExpr("inline(pending)"), vocabulary)
+    late_cells = late.select(F.explode(F.array(*_cells(classes))), F.lit(1)).dropna()
+    bigrams = _as_table(counted.selectExpr("posexplode(cells) AS (cell, n)").union(late_cells), classes)
+    release(counted)
+    return bigrams
 
 
-def _looked_up(pairs: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Give pairs of `previous` and `word` the `previous_class`, and the word's `count` and `class`."""
+def _looked_up(pending: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Give pending tokens their `count` and `class`, and the few that follow another their `previous_class`."""
     as_previous = vocabulary.selectExpr("word AS previous", "class AS previous_class")
-    known = splittable_join(splittable_join(pairs, vocabulary, ["word"], "left"), as_previous, ["previous"], "left")
+    chained = pending.where("previous IS NOT NULL").drop("previous_class")
+    placed = pending.where("previous IS NULL").unionByName(splittable_join(chained, as_previous, ["previous"], "left"))
+    known = splittable_join(placed.drop("previous"), vocabulary, ["word"], "left")
     return known.fillna({"count": 0, "class": RARE_CLASS, "previous_class": RARE_CLASS})
 
 
+def _cells(classes: int) -> list[Column]:
+    """Where a looked-up token's two bigrams lie in the flattened class table."""
+    return [F.expr(f"previous_class * {classes} + class"), F.expr(f"class * {classes} + next_class")]
+
+
 class _Dictionary:
     """A task's view of the broadcast words. The index -1, for any other word, has no count and the rare class."""
 
@@ -187,6 +204,18 @@ class _Dictionary:
         self.find = pd.Index(words).get_indexer
         self.counts, self.classes = np.r_[counts, 0], np.r_[classes, RARE_CLASS].astype(np.int32)
 
+    def pending(self, tokens: np.ndarray, found: np.ndarray, offsets: Sequence[int]) -> pa.ListArray:
+        """The tokens that were not found, in a list for each run that `offsets` marks. An end is always found."""
+        at = np.flatnonzero(found < 0)
+        before, after = found[at - 1], found[at + 1]
+        fields = {
+            "word": tokens[at],
+            "previous": pa.array(tokens[at - 1], mask=before >= 0),
+            "previous_class": pa.array(self.classes[before], mask=before < 0),
+            "next_class": pa.array(self.classes[after], mask=after < 0),
+        }
+        return pa.ListArray.from_arrays(np.searchsorted(at, offsets), pa.record_batch(fields).to_struct_array())
+
 
 def _tokens(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """All tokens, and how many each text has. As the last is an end, `np.roll` gives every token's previous."""
@@ -257,36 +286,36 @@ def _choose_classes(gains: np.ndarray, min_count: int, batches: Iterator[pa.Reco
 
 
 def _count_bigrams(shared: Broadcast, classes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the class bigrams of words in the dictionary, and list the pairs that are left to look up."""
+    """Count the class bigrams of words in the dictionary, and list the tokens that are left to look up."""
     dictionary = _Dictionary(shared)
     for tokens in _token_runs(batches, _TOKENS_AT_ONCE // 4):
         found = dictionary.find(tokens)
-        own, left = dictionary.classes[found], (found < 0) | (np.roll(found, 1) < 0)
-        cells = np.bincount((np.roll(own, 1) * classes + own)[~left], minlength=classes * classes)
-        row = {"cells": cells, "previous": np.roll(tokens, 1)[left], "word": tokens[left]}
-        yield pa.record_batch({name: pa.ListArray.from_arrays([0, len(items)], items) for name, items in row.items()})
+        own, both = dictionary.classes[found], (found >= 0) & (np.roll(found, 1) >= 0)
+        cells = np.bincount((np.roll(own, 1) * classes + own)[both], minlength=classes * classes)
+        # Short lists keep the batches small in which these rows are read back. The first row has all cells.
+        pending = dictionary.pending(tokens, found, range(0, len(tokens) + 1024, 1024))
+        cell_lists = pa.ListArray.from_arrays([0, *[len(cells)] * len(pending)], cells)
+        yield pa.record_batch({"cells": cell_lists, "pending": pending})
 
 
 def _score(
     shared: Broadcast, steps: np.ndarray, added: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Sum each text's pairs of words in the dictionary, and list the pairs that are left to look up."""
+    """Sum what the dictionary tells of each text, and list the tokens that are left to look up."""
     dictionary = _Dictionary(shared)
-    log_counts = np.log10(dictionary.counts + added)
+    log_counts = np.r_[np.log10(dictionary.counts[:-1] + added), 0]
     for batch in batches:
         for rows, texts in text_slices(batch["text"]):
             tokens, lengths = _tokens(texts)
-            found, starts = dictionary.find(tokens), offsets_of(lengths)[:-1]
-            own, left = dictionary.classes[found], (found < 0) | (np.roll(found, 1) < 0)
-            pending = np.bincount(owners(lengths)[left], minlength=len(texts))
+            found, offsets = dictionary.find(tokens), offsets_of(lengths)
+            own, both = dictionary.classes[found], (found >= 0) & (np.roll(found, 1) >= 0)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"][rows],
                     "n_tokens": lengths,
-                    "n_known": lengths - pending,
-                    "words": np.add.reduceat(np.where(left, 0, log_counts[found]), starts),
-                    "steps": np.add.reduceat(np.where(left, 0, steps[np.roll(own, 1), own]), starts),
-                    "previous": pa.ListArray.from_arrays(offsets_of(pending), np.roll(tokens, 1)[left]),
-                    "word": pa.ListArray.from_arrays(offsets_of(pending), tokens[left]),
+                    "n_known": np.add.reduceat(dictionary.counts[found] > 0, offsets[:-1], dtype=np.int64),
+                    "words": np.add.reduceat(log_counts[found], offsets[:-1]),
+                    "steps": np.add.reduceat(np.where(both, steps[np.roll(own, 1), own], 0), offsets[:-1]),
+                    "pending": dictionary.pending(tokens, found, offsets),
                 }
             )
