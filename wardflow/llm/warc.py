@@ -99,7 +99,7 @@ def read_archives(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(path).where("length > 0")
     starts = F.expr(f"explode(sequence(0L, length - 1, {split_bytes}L))")
     splits = files.select("path", "length", starts.alias("start"))
-    spread = splits.repartition(max(splits.count(), 1))
+    spread = splits.repartitionByRange(max(splits.count(), 1), "path", "start")
     return spread.mapInArrow(partial(_read_ranges, split_bytes), from_arrow_schema(_RECORDS))
 
 
