@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import ODD_TEXTS, prose, table
 from tests.support import assert_same_rows, rows_of
 from wardflow.llm.jobs import quality_scores, read_table
-from wardflow.llm.quality_vote import fit_neighbour_vote, term_weights
+from wardflow.llm.quality_vote import SHARPNESS, fit_neighbour_vote, term_weights
 
 LABELS = "doc_id long, label int"
 
 
-def test_held_out_accuracy(spark, large_sample_dir):
-    scores = quality_scores(spark, large_sample_dir)
-    rows = scores.join(read_table(spark, large_sample_dir, "labels"), "doc_id", "left").collect()
-    assert len(rows) == 10_000 and all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
+@pytest.mark.parametrize(("data", "count"), [("sample_dir", 1000), ("large_sample_dir", 10_000)])
+def test_held_out_accuracy(spark, request, data, count):
+    folder = request.getfixturevalue(data)
+    rows = quality_scores(spark, folder).join(read_table(spark, folder, "labels"), "doc_id", "left").collect()
+    assert len(rows) == count and all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
     for quality in (0, 1):
         assert np.mean([row.predicted == quality for row in rows if row.held_out and row.quality == quality]) > 0.95
@@ -38,7 +39,7 @@ def test_votes_match_brute_force(spark):
         latent = term_weights([text.encode()])[0] @ model.projection
         cosines = np.array([example @ latent / np.linalg.norm(latent) for example in model.examples])
         voters = cosines >= np.sort(cosines)[-3] - 1e-10
-        assert score == pytest.approx(np.average(model.labels[voters], weights=cosines[voters]), abs=1e-8)
+        assert score == pytest.approx(np.average(model.labels[voters], weights=cosines[voters] ** SHARPNESS), abs=1e-8)
 
 
 def test_odd_rows(spark):

@@ -19,6 +19,9 @@ from wardflow.sources.scratch import materialize
 
 WORD_TERMS, FORM_TERMS = 512, 256
 
+# Cosines in the latent space are all high, so a vote weighs this power of its cosine.
+SHARPNESS = 8
+
 _TERMS = WORD_TERMS + FORM_TERMS
 _PRODUCTS_AT_ONCE = 1 << 19
 # Cosines this close are taken as equal, since a matrix product's rounding depends on the block.
@@ -63,7 +66,7 @@ class NeighbourVote:
         last = max(len(self.labels) - self.neighbours, 0)
         least = np.maximum(np.partition(cosines, last, axis=1)[:, [last]] - _TIE, _TIE)
         rows, voters = np.divmod(np.flatnonzero(cosines >= least), len(self.labels))
-        weights = cosines[rows, voters]
+        weights = cosines[rows, voters] ** SHARPNESS
         total, good = (np.bincount(rows, part, len(latent)) for part in (weights, weights * self.labels[voters]))
         return np.divide(good, total, out=np.full(len(latent), self.labels.mean()), where=total > 0)
 
