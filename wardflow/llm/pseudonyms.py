@@ -256,7 +256,7 @@ def _formats() -> list[Format]:
     """All formats. Where two match at the same place, the earlier one is taken."""
     month = f"({'|'.join(_MONTHS)})"
     mailbox = r"[\p{L}\d._%+-]"
-    email = rf"(?<!{mailbox}){mailbox}++@(?:[\p{{L}}\d-]++\.){{1,16}}\p{{L}}{{2,}}+"
+    email = rf"(?<!{mailbox}){mailbox}{{1,254}}+@(?:[\p{{L}}\d-]{{1,63}}+\.){{1,16}}\p{{L}}{{2,63}}+"
     north_american = r"(?<!\d)(?:\+1\d{10}|(?:\+?1[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[ .-]\d{3}[.-])\d{4})(?!\d)"
     prefixes = [(0, 199), (200, 999)]
     secret = r"(?![A-Za-z]{0,15}+(?![\w+/-]))[\w+/-]{8,}+"
