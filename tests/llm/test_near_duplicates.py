@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, edited, prose, shingles_of, table
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, final_plan, rows_of, session_settings
+from wardflow.llm import frames
 from wardflow.llm.components import components
 from wardflow.llm.jobs import near_duplicate_classes, read_table
 from wardflow.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
@@ -75,6 +76,15 @@ def test_one_whole_row_of_each_class_stays(spark):
     assert_same_rows(kept, [(mark, doc_id, own) for doc_id, own, mark in (rows[0], *rows[3:])])
 
 
+def test_nothing_depends_on_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", -1)
+    docs = [(at, edited(prose(at % 3, 100), at, at % 4)) for at in range(60)]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_near_duplicates(table(spark, docs))
+        assert "Broadcast" not in final_plan(kept)
+        assert_same_rows(kept, [docs[doc_id] for doc_id, _, _, stays in brute_force(docs, 5) if stays])
+
+
 def test_no_rows(spark):
     assert drop_near_duplicates(table(spark, [])).count() == 0
 

@@ -29,8 +29,11 @@ def bounded_sample(df: DataFrame, rows: int, *keys: Column | str) -> DataFrame:
 
 
 def broadcast_if_small(keys: DataFrame) -> DataFrame:
-    """Spare the other side of a join its shuffle if this narrow, saved table has few enough rows."""
-    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
+    """Spare the other side of a join its shuffle if this narrow, saved set has few enough rows.
+
+    A larger one loses its repeated rows before it is shuffled, so that none of them can be a hot key.
+    """
+    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys.distinct()
 
 
 def number_repeats(df: DataFrame, name: str) -> DataFrame:
