@@ -16,6 +16,7 @@ from wardflow.plans import jobs
 from wardflow.plans.build import Build, build_from_csv, open_study, read_settings
 from wardflow.plans.erasure import erase_patients
 from wardflow.plans.legacy_build import build_legacy_from_csv
+from wardflow.sources.files import signatures
 from wardflow.sources.parquet import SavedTable
 from wardflow.sources.records import LEGACY_FILES, NOTE_FILES, RECORD_FILES, CsvRecords, ParquetRecords
 from wardflow.sources.schemas import declared_columns
@@ -117,6 +118,17 @@ def test_changed_raw_files_are_never_served_stale(spark, tmp_path):
     assert_same_rows(cleaned("Two").select("text"), [("two",)])
 
 
+def test_signatures_follow_single_files_and_nested_folders(spark, tmp_path):
+    paths = [write_csv(tmp_path / "one.csv", [["a"]]), str(tmp_path / "many")]
+    write_csv(tmp_path / "many" / "deep" / "first.csv", [["a"]])
+    before = signatures(spark, paths)
+    (tmp_path / "many" / "_SUCCESS").write_text("done")
+    assert signatures(spark, paths[::-1]) == before[::-1]
+    for changed in ("one.csv", "many/deep/second.csv"):
+        write_csv(tmp_path / changed, [["longer"]])
+    assert not set(signatures(spark, paths)) & set(before)
+
+
 def test_full_build_from_csv(spark, awkward_dir, delivery, tmp_path, monkeypatch):
     log = tmp_path / "build.log"
     report = build_from_csv(spark, delivery, delivery, str(tmp_path), log_file=str(log))

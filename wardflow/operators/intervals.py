@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions.times import day_number, elapsed_seconds
-from wardflow.operators.ordered import running
 
 # Join cells repeat after this many, so an end date in the year 9999 cannot multiply a row any further.
 _CELL_CYCLE = 1024
@@ -46,16 +45,27 @@ def covered_time(df: DataFrame, keys: Sequence[str], start: str, end: str, cell_
     """Per key, the length of the union of its intervals, none of which may end before it starts.
 
     Gives `interval_count`, `first_start`, `last_end` and `covered_seconds`. However long it is, an interval is
-    two events. A running count of open intervals tells at which of them the union opens or closes.
+    two events. A running count of open intervals tells at which of them the union opens or closes. Within a
+    cell that can only be at its lowest count, so cells are summed apart and just their totals meet per key.
     """
     ends = F.explode(F.create_map(F.lit(1), start, F.lit(-1), end)).alias("step", "at")
     events = df.select(*keys, ends).groupBy(*keys, "at")
     events = events.agg(F.sum("step").alias("change"), F.count_if(F.col("step") > 0).alias("opened"))
-    swept = running(events, keys, ["at"], _cell(F.col("at"), cell_days), "sum", {"open": F.col("change")})
+    cell = Window.partitionBy(*keys, "_cell")
+    swept = events.withColumn("_cell", _cell(F.col("at"), cell_days))
+    swept = swept.withColumn("open", F.sum("change").over(cell.orderBy("at")))
+    swept = swept.withColumn("lowest", F.least(F.min("open").over(cell), F.lit(0)))
     seconds = elapsed_seconds(F.expr("timestamp_ntz'1970-01-01'"), F.col("at"))
-    return swept.groupBy(*keys).agg(
+    cells = swept.groupBy(*keys, "_cell", "lowest").agg(
+        F.sum(seconds * F.expr("tinyint(open = lowest) - tinyint(open - change = lowest)")).alias("seconds"),
+        *(F.sum(name).alias(name) for name in ("change", "opened")),
+        F.min("at").alias("since"),
+        F.max("at").alias("until"),
+    )
+    carried = F.sum("change").over(Window.partitionBy(*keys).orderBy("_cell")) - F.col("change")
+    return cells.withColumn("carried", carried).groupBy(*keys).agg(
         F.sum("opened").alias("interval_count"),
-        F.min("at").alias("first_start"),
-        F.max("at").alias("last_end"),
-        F.sum(seconds * F.expr("tinyint(open = 0) - tinyint(open = change)")).alias("covered_seconds"),
+        F.min("since").alias("first_start"),
+        F.max("until").alias("last_end"),
+        F.expr("sum(seconds) FILTER (WHERE carried + lowest = 0) AS covered_seconds"),
     )

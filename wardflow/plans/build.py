@@ -45,6 +45,7 @@ TABLE_ORDERS = {
     "multimodal_panel": ("record_id", "record_date", "note_time"),
 }
 
+_STAGE_SOURCES = {"ehr": (*STAY_SOURCES, *CHART_SOURCES), "note": ("discharge_notes",), "icd": EXTRACTS.values()}
 _MERGE_INPUTS = (*STAGE_OUTPUTS["ehr"], *STAGE_OUTPUTS["note"])
 
 
@@ -123,7 +124,9 @@ class Build(Study):
         A stage never builds another stage's tables. `merge` is skipped with a warning while it lacks an
         input, and `icd` raises `MissingOutputError` without the merged table.
         """
-        return {stage: self.run_stage(stage) for stage in in_running_order(stages)}
+        stages = in_running_order(stages)
+        self._raw_state(*(table for stage in stages for table in _STAGE_SOURCES.get(stage, ())))
+        return {stage: self.run_stage(stage) for stage in stages}
 
     def run_stage(self, stage: str) -> str:
         """Run one stage, and tell whether it was 'built', 'reused' or 'skipped'."""

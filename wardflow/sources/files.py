@@ -36,6 +36,13 @@ class Location:
     def size(self) -> int:
         return self._fs.getFileStatus(self._path).getLen()
 
+    def file_state(self) -> str | None:
+        """This file's path, size and time of last change; None for a folder."""
+        if not self.exists():
+            raise FileNotFoundError(f"{self.path} does not exist")
+        status = self._fs.getFileStatus(self._path)
+        return None if status.isDirectory() else f"{status.getPath()} {status.getLen()} {status.getModificationTime()}"
+
     def names(self) -> list[str]:
         """The names directly inside this folder; none if it does not exist."""
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)] if self.exists() else []
@@ -91,17 +98,17 @@ class Location:
 
 
 def signatures(spark: SparkSession, paths: Sequence[str]) -> list[str]:
-    """For each file or folder, a digest that changes when a data file is added, removed or rewritten.
+    """For each file or folder, a text that changes when a data file is added, removed or rewritten.
 
-    Spark lists the files and sums over the listing in one job. No file is opened.
+    Spark lists the folders and sums over their files in one job. No file is opened.
     """
-    for path in paths:
-        if not Location(spark, path).exists():
-            raise FileNotFoundError(f"{path} does not exist")
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = union_all(
-        reader.load(path).selectExpr(f"{at} AS at", "xxhash64(path, length, modificationTime) AS mark")
-        for at, path in enumerate(paths)
-    )
-    digests = files.selectExpr(*(f"bit_xor(if(at = {at}, mark, 0))" for at in range(len(paths)))).collect()[0]
-    return [str(digest or 0) for digest in digests]
+    states = {at: Location(spark, path).file_state() for at, path in enumerate(paths)}
+    if folders := [at for at, state in states.items() if state is None]:
+        reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = union_all(
+            reader.load(paths[at]).selectExpr(f"{at} AS at", "xxhash64(path, length, modificationTime) AS mark")
+            for at in folders
+        )
+        (digests,) = files.selectExpr(*(f"bit_xor(if(at = {at}, mark, 0))" for at in folders)).collect()
+        states |= {at: str(digest or 0) for at, digest in zip(folders, digests, strict=True)}
+    return list(states.values())
