@@ -12,6 +12,7 @@ from wardflow.keys import ADMISSION
 from wardflow.models.diagnosis import suggest_codes
 from wardflow.models.phenotypes import vital_ranks
 from wardflow.operators.dedup import keep_on_first_row
+from wardflow.operators.graph import large_star, small_star
 from wardflow.operators.ordered import next_start, running, sort_records
 from wardflow.plans.build import open_study
 from wardflow.plans.chart import chart_entries, charted_stays, wide_events
@@ -204,3 +205,11 @@ def test_the_text_of_unusable_notes_is_never_shuffled(one_admission):
         "repeat('x', if(id = 0, 1, 100000)) AS text",
     )
     assert 0 < shuffled_bytes(first_day_notes(materialize(notes))) < 100_000
+
+
+@pytest.mark.parametrize(
+    ("step", "high", "low"), [(large_star, "id + 1", f"id div {ROWS}"), (small_star, f"{ROWS} + id div {ROWS}", "id")]
+)
+def test_the_links_of_one_hub_are_split(one_admission, step, high, low):
+    links = materialize(one_admission.selectExpr(f"{high} AS high", f"{low} AS low"))
+    assert "skew=true" in final_plan(step(links))

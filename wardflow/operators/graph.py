@@ -7,6 +7,7 @@ with the logarithm of the longest path, and no node's neighbours are ever gather
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.operators.joins import splittable_join
 from wardflow.sources.scratch import materialize, release
 
 
@@ -15,7 +16,7 @@ def connected_components(edges: DataFrame, source: str, target: str) -> DataFram
     downward = edges.select(F.greatest(source, target).alias("high"), F.least(source, target).alias("low"))
     links = materialize(downward.where("high != low"))
     while not _all_stars(links):
-        earlier, links = links, materialize(_small_star(_large_star(links)))
+        earlier, links = links, materialize(small_star(large_star(links)))
         release(earlier)
     return links.selectExpr("explode(array(high, low)) AS node", "low AS component").distinct()
 
@@ -24,15 +25,15 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("high").agg(F.min("low").alias("hub"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def large_star(links: DataFrame) -> DataFrame:
     """Every node hands its greater neighbours on to its least one."""
     hubs = _least_neighbours(links).withColumnRenamed("high", "low")
-    return links.join(hubs, "low", "left").selectExpr("high", "coalesce(hub, low) AS low")
+    return splittable_join(links, hubs, ["low"], "left").selectExpr("high", "coalesce(hub, low) AS low")
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def small_star(links: DataFrame) -> DataFrame:
     """Every node keeps only its least neighbour, and ties its other lesser neighbours to that one."""
-    joined = links.join(_least_neighbours(links), "high")
+    joined = splittable_join(links, _least_neighbours(links), ["high"])
     return joined.selectExpr("if(low = hub, high, low) AS high", "hub AS low").distinct()
 
 
