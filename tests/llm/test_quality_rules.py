@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 from hypothesis import given
@@ -22,6 +23,12 @@ def test_repeated_words_match_brute_force(texts):
     assert list(MEASURES["n_repeat_words"]([text.encode() for text in texts])) == expected
 
 
+@given(st.lists(st.text("aA \n", max_size=12), max_size=4))
+def test_echoed_words_match_brute_force(texts):
+    expected = [sum(word == before for before, word in pairwise(words_of(text))) for text in texts]
+    assert list(MEASURES["n_echo_words"]([text.encode() for text in texts])) == expected
+
+
 def test_sample_corpus_matches_sql_and_its_labels(spark, sample_dir):
     verdicts = rule_verdicts(spark, sample_dir)
     assert_matches_sql(verdicts, sample_dir, expected_sql("text_measures"))
@@ -47,6 +54,7 @@ def test_each_rule_catches_its_kind_of_junk_in_one_pass(spark):
         "numeric": " ".join(map(str, range(1000, 1040))),
         "word_length": clean.replace(" ", "x" * 12 + " "),
         "repeated_lines": clean + "\nmenu" * 7,
+        "stuttering": " ".join(f"{word} {word}" for word in clean.split()),
     }
     docs = table(spark, [(1, text, name) for name, text in junk.items()], "doc_id long, text string, note string")
     judged = apply_rules(docs.withColumns(dict.fromkeys(["kept", "rejected_by"], F.lit(0))))

@@ -47,6 +47,13 @@ def _repeat_words(texts: Sequence[bytes]) -> np.ndarray:
     return np.diff(np.searchsorted(np.flatnonzero(covered), words.offsets))
 
 
+def _echo_words(texts: Sequence[bytes]) -> np.ndarray:
+    words = Words(texts)
+    hashes, text_of = words.hashes(), owners(words.counts)
+    echoes = (hashes[1:] == hashes[:-1]) & (text_of[1:] == text_of[:-1])
+    return np.bincount(text_of[1:][echoes], minlength=len(texts))
+
+
 MEASURES: Mapping[str, Measure] = {
     "n_words": lambda texts: Words(texts).counts,
     # Code points within words.
@@ -59,6 +66,8 @@ MEASURES: Mapping[str, Measure] = {
     "n_dup_lines": lambda texts: [len(lines) - len(set(lines)) for lines in map(_lines, texts)],
     # Words within any window that the text has twice or more, its first occurrence included.
     "n_repeat_words": _repeat_words,
+    # Words that equal the word before them.
+    "n_echo_words": _echo_words,
 }
 
 
@@ -82,6 +91,7 @@ RULES = (
     Rule("numeric", ("n_digits", "word_chars"), lambda digits, chars: 2 * digits > chars),
     Rule("word_length", ("word_chars", "n_words"), lambda chars, words: (chars < 2 * words) | (chars > 15 * words)),
     Rule("repeated_lines", ("n_dup_lines", "n_lines"), lambda repeats, lines: 10 * repeats > 7 * lines),
+    Rule("stuttering", ("n_echo_words", "n_words"), lambda echoes, words: 10 * echoes > 3 * words),
 )
 
 

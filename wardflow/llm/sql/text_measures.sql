@@ -26,6 +26,7 @@ WITH texts AS (
            length(regexp_replace(text, '[^0-9]', '', 'g')) AS n_digits,
            len(lines) AS n_lines,
            len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+           len([place FOR place IN range(1, len(words)) IF words[place] = words[place + 1]]) AS n_echo_words,
            coalesce(n_repeat_words, 0) AS n_repeat_words
     FROM split LEFT JOIN covered USING (row)
 )
@@ -36,5 +37,6 @@ SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
            AND 10 * n_capitals <= 3 * word_chars
            AND 2 * n_digits <= word_chars
            AND word_chars BETWEEN 2 * n_words AND 15 * n_words
-           AND 10 * n_dup_lines <= 7 * n_lines AS kept
+           AND 10 * n_dup_lines <= 7 * n_lines
+           AND 10 * n_echo_words <= 3 * n_words AS kept
 FROM measured
