@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, table, words_of
-from tests.support import assert_same_rows, final_plan, rows_of
+from tests.support import assert_same_rows, final_plan, rows_of, session_settings
 from wardflow.llm.jobs import read_table, source_mix, standard_mix
 from wardflow.llm.mixing import mix_sources
 
@@ -80,6 +80,20 @@ def test_odd_rows_and_sources_that_run_dry(spark):
     assert_same_rows(used.select("doc_id"), expected)
 
 
+def test_sources_that_span_many_tasks_and_fill_one_after_another(spark):
+    docs = [(at, "w " * (1 + 20_000 // (1 + at) ** 2), f"host{at % 700}" if at % 97 else None) for at in range(1500)]
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        check_account(standard_mix(table(spark, docs, DOCS)).account().collect(), docs)
+
+
+def test_a_budget_beyond_all_sources_and_unusable_weights(spark):
+    weights = {"a": 0.1, "b": 7.0, "c": 0.0, "d": -1.0, "e": float("nan"), "f": float("inf")}
+    docs = table(spark, [(1, "w w", source) for source in weights], DOCS)
+    mix = mix_sources(docs, table(spark, weights.items(), WEIGHTS), share=10.0)
+    expected = [(source, 6.0, 6) if source in "ab" else (source, 0.0, 0) for source in weights]
+    assert_same_rows(mix.account().select("source", "target", "taken"), expected)
+
+
 @pytest.mark.parametrize("docs", [[], [(1, None, None)]])
 def test_nothing_to_mix(spark, docs):
     assert rows_of(standard_mix(table(spark, docs, DOCS)).account()) == [(1, 0, 0, 0.0, 0, None)] * len(docs)

@@ -5,7 +5,8 @@ virtual finish time is the words that its queue has served up to its end, divide
 all queues by that time interleaves them, so every prefix of the mix has the target proportions.
 
 The text is read once to be measured and is in none of the queue's shuffles. Running totals over `n` rows are
-taken in about `sqrt(n)` blocks, so neither a source nor the mix is ever sorted in one task.
+taken in about `sqrt(n)` blocks, so neither a source nor the mix is ever sorted in one task. Nor is the list of
+sources, which may be as long as that of the web's hosts.
 """
 
 import math
@@ -43,9 +44,11 @@ class Mix:
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Deal the weights of `cycle` to the sources in turn, in code point order with null last."""
-    turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.get(F.lit([float(weight) for weight in cycle]), turn % len(cycle))
-    return docs.select("source").distinct().withColumn("weight", weight)
+    ranges = docs.select("source").distinct().withColumn("queue", _queue()).repartitionByRange("queue")
+    sources = materialize(ranges.withColumns({"block": F.spark_partition_id(), "size": F.lit(1)}))
+    ranked = _total_within_blocks(sources, [], ["queue"]).join(F.broadcast(_total_before_blocks(sources, [])), "block")
+    weight = F.get(F.lit([float(weight) for weight in cycle]), F.expr(f"int((before + within - 1) % {len(cycle)})"))
+    return ranked.select("source", weight.alias("weight"))
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_uses: int = 3, seed: int = 0) -> Mix:
@@ -57,15 +60,16 @@ def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_use
     result depends on the rows and the seed alone.
 
     Null is a source like any other, and an id like any other. Rows without words, and sources without a
-    positive weight, are never taken. Repeated rows are queued one by one, and ties in finish time go to the
-    source that sorts first. Other columns take no part, and an empty table gives an empty mix.
+    positive, finite weight, are never taken. Repeated rows are queued one by one, and ties in finish time go to
+    the source that sorts first. Other columns take no part, and an empty table gives an empty mix.
     """
     measured = docs.select("doc_id", "source", word_count("text").alias("size"), _content().alias("content"))
     sizes = materialize(number_repeats(measured, "repeat").withColumn("queue", _queue()))
-    sources = materialize(_targets(sizes, weights, share, max_uses))
+    sources = materialize(_sources(sizes, weights))
     rows, words = (total or 0 for total in sources.agg(F.sum("rows"), F.sum("source_size")).first())
+    targets = _targets(sources, share * words, max_uses)
 
-    shuffled = splittable_join(sizes, sources, ["queue"]).withColumn("turn", draw(F.lit(seed), "content", "repeat"))
+    shuffled = splittable_join(sizes, targets, ["queue"]).withColumn("turn", draw(F.lit(seed), "content", "repeat"))
     shuffled = shuffled.withColumn("block", F.floor(F.col("turn") * F.sqrt("rows"))).drop("rows")
     within = _total_within_blocks(shuffled, ["queue"], ["turn", "content", "repeat"])
     served = within.join(_total_before_blocks(shuffled, ["queue"]), ["queue", "block"])
@@ -80,26 +84,34 @@ def _content() -> Column:
 
 
 def _queue() -> Column:
-    """The source as a join key that is never null."""
+    """The source as a key that is never null. That of the null source sorts last."""
     return F.coalesce(F.concat(F.lit(":"), "source"), F.lit("none"))
 
 
-def _targets(sizes: DataFrame, weights: DataFrame, share: float, max_uses: int) -> DataFrame:
+def _sources(sizes: DataFrame, weights: DataFrame) -> DataFrame:
+    """Each queue's `rows`, `source_size` and `weight`, which is null unless it is positive and finite."""
+    usable = weights.where("weight > 0 AND weight < double('inf')").groupBy(_queue().alias("queue"))
+    sources = sizes.groupBy("queue").agg(F.count("*").alias("rows"), F.sum("size").alias("source_size"))
+    return sources.join(usable.agg(F.max("weight").cast("double").alias("weight")), "queue", "left")
+
+
+def _targets(sources: DataFrame, budget: float, max_uses: int) -> DataFrame:
     """Fill the sources like vessels: all rise to one level of words per weight, and each stops when it is full.
 
-    Supposing that any other sources than the right ones are full gives too low a level, so the level is the
-    highest that is found while taking them out in the order in which they fill. This has one row per source.
+    Each pass shares what the full sources leave of the budget among the others, until no further one fills. That
+    is Newton's method, so it takes few passes. Weights are added as decimals, whose sum is the same in any order.
     """
-    weighted = weights.where("weight > 0 AND NOT isnan(weight)").groupBy(_queue().alias("queue"))
-    sources = sizes.groupBy("queue").agg(F.count("*").alias("rows"), F.sum("size").alias("source_size"))
-    sources = sources.join(weighted.agg(F.max("weight").cast("double").alias("weight")), "queue", "left")
-    weight, room = F.col("weight"), F.col("source_size") * float(max_uses)
-    everything, filling = Window.partitionBy(), Window.orderBy(F.asc_nulls_last(room / weight), "queue")
-    full = F.sum(room).over(filling) - room
-    open_weight = F.sum(weight).over(Window.orderBy(F.desc_nulls_first(room / weight), F.desc("queue")))
-    levels = sources.withColumn("level", (share * F.sum("source_size").over(everything) - full) / open_weight)
-    target = F.least(room, F.coalesce(F.max("level").over(everything) * weight, F.lit(0.0)))
-    return levels.select("queue", "rows", "source_size", target.alias("target"))
+    weight, room = F.col("weight"), F.col("source_size") * max_uses
+    level, filled = 0.0, None
+    while True:
+        full = room <= level * weight
+        count, supplied, open_weight = sources.agg(
+            F.count_if(full), F.sum(F.when(full, room)), F.sum(F.when(~full, weight).cast("decimal(38, 18)"))
+        ).first()
+        if count == filled or not open_weight:
+            target = F.least(room, F.zeroifnull(level * weight))
+            return sources.select("queue", "rows", "source_size", target.alias("target"))
+        level, filled = max(level, (budget - (supplied or 0)) / float(open_weight)), count
 
 
 def _schedule(queues: DataFrame, budget: float, max_uses: int, blocks: int) -> DataFrame:
