@@ -85,6 +85,13 @@ def test_nothing_depends_on_a_broadcast(spark, monkeypatch):
         assert_same_rows(kept, [docs[doc_id] for doc_id, _, _, stays in brute_force(docs, 5) if stays])
 
 
+def test_ids_that_only_fit_a_bloom_filter(spark, monkeypatch):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 5)
+    docs = [(at, edited(prose(at % 40, 100), at, at % 3)) for at in range(90)]
+    kept = drop_near_duplicates(table(spark, docs, "doc_id int, text string"))
+    assert_same_rows(kept, [docs[doc_id] for doc_id, _, _, stays in brute_force(docs, 5) if stays])
+
+
 def test_no_rows(spark):
     assert drop_near_duplicates(table(spark, [])).count() == 0
 

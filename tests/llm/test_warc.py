@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, prose, table
 from tests.support import assert_same_rows, rows_of
+from wardflow.llm import frames
 from wardflow.llm.jobs import archived_pages, read_table
 from wardflow.llm.warc import read_archives, write_archives
 
@@ -51,6 +52,13 @@ def test_odd_pages_round_trip(spark, tmp_path):
         write_archives(clashing, str(folder))
 
 
+def test_shared_payloads_that_only_fit_a_bloom_filter(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 5)
+    pages = [(at, f"http://a/{at}", prose(at % 70, 5)) for at in range(100)]
+    table(spark, pages, PAGES).write.parquet(str(tmp_path / "pages.parquet"))
+    assert_same_rows(archived_pages(spark, str(tmp_path)).drop("url"), expected_records(pages))
+
+
 def test_small_payloads_need_not_be_revisited(spark, tmp_path):
     pages = table(spark, [(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc")], PAGES)
     assert write_archives(pages, str(tmp_path / "out"), min_revisit_bytes=3) == 4

@@ -1,13 +1,22 @@
 """DataFrame steps that several corpus operators share."""
 
+from typing import Literal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.operators.joins import splittable_join
+from wardflow.sources.scratch import materialize
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 # The most rows of a few ids each that are worth sending to every executor.
 BROADCAST_ROWS = 1_000_000
 
+# A block of a Bloom filter is eight 64-bit words. With the first number of keys in it, about 1% of all other keys
+# pass as well; beyond the second, most do.
+_BLOCK_WORDS, _BLOCK_KEYS, _MAX_BLOCK_KEYS = 8, 48, 160
+
 _DRAWS = 1 << 52
 _REPEATS_PER_ROW = 1 << 16
 
@@ -36,6 +45,39 @@ def broadcast_if_small(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys.distinct()
 
 
+def sparse_join(
+    rows: DataFrame, keys: DataFrame, key: str, how: Literal["left", "left_semi", "left_anti"]
+) -> DataFrame:
+    """Join wide `rows`, most of which have no partner, with a narrow, saved set of `keys`.
+
+    A small set is broadcast. Of a larger one only a Bloom filter is, in at most `BROADCAST_ROWS` blocks, and just
+    the rows that pass it are shuffled to the exact join. A set that would flood the filter is joined plainly. The
+    result is the same in each case, provided that `key` has one type on both sides.
+    """
+    count = keys.count()
+    if count <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(keys), key, how)
+    partners = keys if how == "left" else keys.select(key).distinct()
+    if count > BROADCAST_ROWS * _MAX_BLOCK_KEYS:
+        return splittable_join(rows, partners, [key], how)
+    passed, others = _bloom_split(rows, keys, key, min(count // _BLOCK_KEYS + 1, BROADCAST_ROWS))
+    joined = splittable_join(passed, partners, [key], how)
+    return joined if how == "left_semi" else joined.unionByName(others, allowMissingColumns=True)
+
+
+def _bloom_split(rows: DataFrame, keys: DataFrame, key: str, blocks: int) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be among `keys`, and the others. A key sets one bit in each word of its block."""
+    block = F.pmod(F.xxhash64(key), F.lit(blocks)).alias("_block")
+    bits = {
+        f"_word{at}": F.expr(f"shiftleft(1L, int(shiftright(xxhash64({key}, 0), {6 * at}) & 63))")
+        for at in range(_BLOCK_WORDS)
+    }
+    words = materialize(keys.groupBy(block).agg(*(F.bit_or(bit).alias(word) for word, bit in bits.items())))
+    probed = rows.select("*", block).join(F.broadcast(words), "_block", "left")
+    passes = F.least(*(F.zeroifnull(word).bitwiseAND(bit) != 0 for word, bit in bits.items()))
+    return probed.where(passes).drop("_block", *bits), probed.where(~passes).drop("_block", *bits)
+
+
 def number_repeats(df: DataFrame, name: str) -> DataFrame:
     """Tell equal rows apart by a column that counts them from 0. They are counted before the shuffle."""
     counted = df.groupBy(*df.columns).agg((F.count("*") - 1).alias("_last"))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.llm.components import components
-from wardflow.llm.frames import broadcast_if_small
+from wardflow.llm.frames import broadcast_if_small, sparse_join
 from wardflow.llm.signatures import Similarity, least_differences, parities
 from wardflow.llm.words import (
     SLICE_BYTES,
@@ -80,11 +80,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """One whole row of each class of `find_near_duplicates`; of rows that share the kept id, the greatest."""
     per_id = find_near_duplicates(docs, similarity).where("doc_id IS NOT NULL").groupBy("doc_id", "kept").count()
     affected = materialize(per_id.where("NOT kept OR count > 1"))
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    kept = splittable_join(rows, broadcast_if_small(affected), ["doc_id"], "left_anti")
+    rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
+    kept = sparse_join(rows, affected, "doc_id", "left_anti")
     repeated = affected.where("kept")
     if not repeated.isEmpty():
-        rivals = splittable_join(rows, broadcast_if_small(repeated), ["doc_id"], "left_semi")
+        rivals = sparse_join(rows, repeated, "doc_id", "left_semi")
         kept = kept.union(rivals.groupBy("doc_id").agg(F.max_by("row", F.to_json("row"))))
     return kept.select("row.*")
 
@@ -146,8 +146,7 @@ def _remaining_candidates(
 def _confirmed(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Save the candidate pairs whose full shingle sets are similar enough."""
     candidates = materialize(candidates)
-    involved = broadcast_if_small(candidates.selectExpr("explode(array(low, high)) AS doc_id"))
-    needed = texts.join(involved, "doc_id", "left_semi")
+    needed = sparse_join(texts, candidates.selectExpr("explode(array(low, high)) AS doc_id"), "doc_id", "left_semi")
     pairs = splittable_join(candidates, needed.toDF("high", "right"), ["high"])
     pairs = splittable_join(pairs, needed.toDF("low", "left"), ["low"])
     return materialize(pairs.mapInArrow(partial(_confirm, similarity), _PAIRS))

@@ -26,9 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wardflow.llm.frames import broadcast_if_small
+from wardflow.llm.frames import sparse_join
 from wardflow.llm.words import SLICE_BYTES, slices, text_weights
-from wardflow.operators.joins import splittable_join
 from wardflow.sources.files import Location
 from wardflow.sources.scratch import materialize
 
@@ -79,7 +78,7 @@ def write_archives(
     rows = pages.select("page_id", "url", payload.alias("payload"), F.unhex(F.sha1(payload)).alias("digest"))
     shared = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("digest")
     originals = shared.agg(F.min("page_id").alias("original"), F.count("*").alias("pages")).where("pages > 1")
-    marked = splittable_join(rows, broadcast_if_small(materialize(originals.drop("pages"))), ["digest"], "left")
+    marked = sparse_join(rows, materialize(originals.drop("pages")), "digest", "left")
     records = marked.withColumns({"original": F.nullif("original", "page_id"), "row": F.monotonically_increasing_id()})
     date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     written = records.mapInArrow(partial(_write_file, target.qualified(), date, level), "records long")
