@@ -12,7 +12,7 @@ from wardflow.llm.jobs import pseudonym_key, read_table, standard_mix, standard_
 from wardflow.llm.near_duplicates import drop_near_duplicates
 from wardflow.llm.pseudonyms import pseudonymize
 from wardflow.llm.quality_rules import apply_rules
-from wardflow.sources.scratch import materialize
+from wardflow.sources.scratch import materialize, release
 
 
 def _wrapped(docs: DataFrame, *needed: str) -> DataFrame:
@@ -59,8 +59,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in `sf_dir`, and return where each piece of them is placed."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to the documents in `sf_dir`, and return where each piece of them is placed.
+
+    A stage's table is freed once the next is written, so working space holds two copies of the corpus at most.
+    """
+    docs, used = read_table(spark, sf_dir, "documents"), []
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
+        release(*used)
+        used = [docs]
     return docs

@@ -1,10 +1,11 @@
 from collections import Counter
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, run
 from tests.llm.corpus import ODD_TEXTS, edited, prose, table, words_of
-from tests.support import rows_of
+from tests.support import files_below, rows_of
 from wardflow.sources.scratch import materialize
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -40,6 +41,17 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert packed == mixed
 
 
+def test_a_run_leaves_no_copy_of_the_texts(spark, tmp_path):
+    rows = [(at, prose(at % 5, 60), "en", "a", None) for at in range(10)]
+    table(spark, rows, DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
+    shared = spark.conf.get("spark.checkpoint.dir")
+    inputs, earlier = files_below(tmp_path), files_below(shared)
+    assert sorted(rows_of(run(spark, str(tmp_path)).select("doc_id", "length"))) == [(at, 60) for at in range(5)]
+    left = [file for file in files_below(shared).keys() - earlier.keys() if file.suffix == ".parquet"]
+    assert left and not any("text" in pq.read_schema(file).names for file in left)
+    assert files_below(tmp_path) == inputs
+
+
 def test_no_documents(spark, tmp_path):
     table(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert run(spark, str(tmp_path)).count() == 0
