@@ -10,7 +10,8 @@ from wardflow.__main__ import JOBS
 from wardflow.incremental.state import StateTable
 from wardflow.keys import ADMISSION
 from wardflow.models.diagnosis import suggest_codes
-from wardflow.models.phenotypes import vital_ranks
+from wardflow.models.phenotypes import RANKS, closest_stays, vital_ranks
+from wardflow.operators import nearest
 from wardflow.operators.dedup import keep_on_first_row
 from wardflow.operators.graph import large_star, small_star
 from wardflow.operators.ordered import next_start, running, sort_records
@@ -213,3 +214,19 @@ def test_the_text_of_unusable_notes_is_never_shuffled(one_admission):
 def test_the_links_of_one_hub_are_split(one_admission, step, high, low):
     links = materialize(one_admission.selectExpr(f"{high} AS high", f"{low} AS low"))
     assert "skew=true" in final_plan(step(links))
+
+
+def test_the_search_for_similar_stays_broadcasts_nothing_however_small_its_files(spark, monkeypatch):
+    plans = []
+
+    def recording(df):
+        plans.append(final_plan(df))
+        return materialize(df)
+
+    monkeypatch.setattr(nearest, "materialize", recording)
+    stays = spark.range(200).selectExpr("id AS stay_id", "id div 2 AS patient_id", "int(id % 2) AS outcome")
+    ranks = stays.select("stay_id", *(F.rand(seed).alias(name) for seed, name in enumerate(RANKS)))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        found = recording(closest_stays(ranks, stays))
+    assert found.count() == 2000 and any("Generate explode" in plan for plan in plans)
+    assert not any("BroadcastExchange" in plan for plan in plans)

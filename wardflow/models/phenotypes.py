@@ -46,7 +46,7 @@ def fit_phenotypes(points: DataFrame, count: int = 6) -> PipelineModel:
 def closest_stays(ranks: DataFrame, stays: DataFrame, count: int = 10, slack: float = 1.19) -> DataFrame:
     """Per stay, the `count` nearest of other patients with their outcomes, each within `slack` of the true distance."""
     points = materialize(ranks.join(stays.select("stay_id", "patient_id", "outcome"), "stay_id"))
-    outcomes = points.selectExpr("stay_id AS neighbour", "outcome AS neighbour_outcome")
+    outcomes = points.selectExpr("stay_id AS neighbour", "outcome AS neighbour_outcome").hint("shuffle_hash")
     nearest = nearest_points(points, "stay_id", "patient_id", RANKS, count, slack)
     return splittable_join(nearest, outcomes, ["neighbour"]).selectExpr(
         "stay_id", "neighbour_no", "neighbour AS neighbour_stay_id", "distance", "neighbour_outcome"

@@ -49,15 +49,18 @@ def nearest_points(
         probes = corners.selectExpr(
             "*", *(f"floor(x{axis} / {2 * radius}D - 0.5) + getbit(corner, {axis}) AS cell{axis}" for axis in axes)
         )
-        pairs = probes.join(in_cells(radius), cell).where(F.expr("owner != other_owner") & (distance <= slack * radius))
+        # The planner takes the probes to be as small as the points' files, and unless told otherwise broadcasts them.
+        cells = in_cells(radius).hint("shuffle_hash")
+        pairs = probes.join(cells, cell).where(F.expr("owner != other_owner") & (distance <= slack * radius))
         found = pairs.select("id", "neighbour", distance.alias("distance"))
-        found = materialize(_first(found, ["id"], ["distance", "neighbour"], k))
-        complete = found.where(F.col("rank") == k).select("id")
+        found = _first(found, ["id"], ["distance", "neighbour"], k)
+        found = materialize(found.withColumn("enough", F.count("*").over(Window.partitionBy("id")) == k))
+        complete = found.where(F.col("rank") == k).select("id").hint("shuffle_hash")
         own = materialize(own.join(complete, "id", "left_anti"))
         if radius >= math.sqrt(len(axes)) or own.isEmpty():
             ranked = union_all([*settled, found])
             return ranked.selectExpr(f"id AS {quoted(key)}", "rank AS neighbour_no", "neighbour", "distance")
-        settled.append(found.join(complete, "id", "left_semi"))
+        settled.append(found.where("enough"))
         radius *= _GROWTH
 
 
