@@ -5,12 +5,15 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import HashingTF
 
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, rows_of, run_sql, write_tables
+from tests.support import assert_same_rows, rows_of, run_sql, session_settings, write_tables
 from wardflow.crosscheck import expected_sql
 from wardflow.models import jobs
 from wardflow.models.diagnosis import fit_word_weights, suggest_codes
+from wardflow.models.dirichlet import fit_lda
 from wardflow.models.odds import odds_ratios
 from wardflow.models.phenotypes import RANKS, VITAL_SIGNS
 from wardflow.models.risk import DAY_PREDICTORS, fit_risk, score_risk
@@ -190,6 +193,29 @@ def test_a_rare_theme_is_found_among_many_short_notes(spark):
     assert {frozenset(row.topic_words.split()) for row in rare.collect()} == {frozenset(themes[2])}
 
 
+@pytest.mark.parametrize("size", [1, 900])
+def test_inference_in_blocks_learns_the_model_of_mllib(spark, size):
+    rng = random.Random(4)
+    rows = [[[f"w{at % 3 * 60 + rng.randrange(90)}" for _ in range(rng.choice([1, 9, 150]))]] for at in range(size)]
+    terms = literal_rows(spark, rows, "terms array<string>").coalesce(2)
+    documents = HashingTF(inputCol="terms", outputCol="features", numFeatures=512).transform(terms)
+    lda = LDA(k=4, seed=1, maxIter=5, subsamplingRate=1.0, learningOffset=0.01, topicConcentration=0.01)
+    expected = lda.fit(documents)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "400"}):
+        model = fit_lda(documents, slots=512, count=4, passes=5, slot_prior=0.01, learning_offset=0.01, seed=1)
+    np.testing.assert_allclose(model.topicsMatrix().toArray(), expected.topicsMatrix().toArray(), rtol=1e-9)
+    np.testing.assert_allclose(model.estimatedDocConcentration(), expected.estimatedDocConcentration(), rtol=1e-9)
+    assert (model.getK(), model.getSeed(), model.getMaxIter()) == (4, 1, 5)
+
+
+def test_topics_are_not_fitted_one_note_at_a_time(spark, monkeypatch):
+    passes, fit = [], LDA.fit
+    monkeypatch.setattr(LDA, "fit", lambda lda, rows: passes.append(lda.getMaxIter()) or fit(lda, rows))
+    notes = literal_rows(spark, [["wheeze cough"], ["femur splint"]] * 20, "text string")
+    mixes = topic_mixes(fit_topics(notes, 2, passes=2), notes)
+    assert mixes.where("size(topic_mix) = 2").count() == 40 and not any(passes)
+
+
 def test_similar_stays_are_within_their_bound(run, exact):
     found, stays = run(jobs.similar_stays).sort_values(["stay_id", "neighbour_no"]), exact("icu_stay_labels")
     lasts = exact("first_day_vitals").pivot(index="stay_id", columns="variable", values="last_value")
