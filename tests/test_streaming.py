@@ -12,6 +12,7 @@ from wardflow.incremental.cohort import CohortRegister
 from wardflow.incremental.notes import CleanNoteTable, FirstDayNoteTable
 from wardflow.incremental.state import StateTable
 from wardflow.plans.build import open_study
+from wardflow.session import create_session
 from wardflow.sources.scratch import materialize
 from wardflow.streaming.chart import follow_chart, follow_charting_load, follow_latest_vitals
 from wardflow.streaming.cohort import follow_cohort_entry, follow_cohort_extract
@@ -104,3 +105,13 @@ def test_cohort_entry(spark, study, stays, awkward_dir, play, output):
 def test_state_partitions_leave_the_shared_session_alone(spark, tmp_path):
     own = read_feed(spark, str(tmp_path), "chart_events", state_partitions=3).sparkSession
     assert [session.conf.get("spark.sql.shuffle.partitions") for session in (own, spark)] == ["3", "8"]
+
+
+def test_a_feed_gets_its_own_partitions_after_the_checkpoint_folder_was_named_anew(spark, tmp_path):
+    shared = spark.conf.get("spark.checkpoint.dir")
+    try:
+        create_session(conf={"spark.checkpoint.dir": str(tmp_path / "shared")})
+        feed = read_feed(spark, str(tmp_path), "chart_events", state_partitions=3)
+    finally:
+        create_session(conf={"spark.checkpoint.dir": shared})
+    assert feed.sparkSession.conf.get("spark.sql.shuffle.partitions") == "3"

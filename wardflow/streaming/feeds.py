@@ -19,7 +19,8 @@ def read_feed(
     if state_partitions:
         settings, spark = spark.conf.getAll, spark.newSession()
         for name, value in (settings | {"spark.sql.shuffle.partitions": state_partitions}).items():
-            if spark.conf.get(name, None) != value:
+            # The checkpoint folder belongs to the application, and Spark refuses to set it on a running session.
+            if name != "spark.checkpoint.dir" and spark.conf.get(name, None) != value:
                 spark.conf.set(name, value)
     reader = spark.readStream.schema(SCHEMAS[table])
     return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).parquet(folder)
