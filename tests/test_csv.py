@@ -141,3 +141,18 @@ def test_landing_admissions_names_unreadable_times(spark, tmp_path):
     path = write_csv(tmp_path / "a.csv", [header, ("?", "", "2180-02-30", 2, 1), ("", "2180-01-02", at(0), 3, 1)])
     landed = land_admissions(spark, path, str(tmp_path / "out"))
     assert sorted(rows_of(landed)) == [(1, 2, None, None, None, "admittime,deathtime"), (1, 3, at(0), at(1), None, "")]
+
+
+@pytest.fixture
+def log_in_parts(spark, tmp_path):
+    """Ids 1 to 30 in three files, for a session that broadcasts nothing by its size."""
+    for part in range(3):
+        write_csv(tmp_path / f"{part}.csv", [("id", "text"), *((10 * part + line, "x") for line in range(1, 11))])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield str(tmp_path)
+
+
+def test_records_get_their_order_without_being_shuffled(spark, log_in_parts):
+    scanned = scan_csv(spark, log_in_parts, {"line": "bigint", **COLUMNS}, order="line")
+    assert [row[1] for row in sorted(rows_of(scanned))] == list(range(1, 31))
+    assert "Exchange hashpartitioning" not in final_plan(scanned)
