@@ -80,3 +80,18 @@ def test_a_cluster_must_name_a_shared_folder():
 
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(Cluster())
+
+
+def test_tables_are_saved_with_zstandard_unless_the_session_names_a_codec(spark, tmp_path):
+    session = spark.newSession()
+
+    def saved(name: str) -> tuple[str, int]:
+        SavedTable(session, str(tmp_path / name)).replace(session.range(0, 50_000, numPartitions=1))
+        (file,) = (tmp_path / name).glob("part-*")
+        assert pq.read_table(file)["id"].to_pylist() == list(range(50_000))
+        return pq.read_metadata(file).row_group(0).column(0).compression, file.stat().st_size
+
+    codec, size = saved("usual")
+    session.conf.set("spark.sql.parquet.compression.codec", "snappy")
+    own_codec, own_size = saved("own")
+    assert (codec, own_codec) == ("ZSTD", "SNAPPY") and 2 * size < own_size
