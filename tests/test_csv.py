@@ -156,3 +156,9 @@ def test_records_get_their_order_without_being_shuffled(spark, log_in_parts):
     scanned = scan_csv(spark, log_in_parts, {"line": "bigint", **COLUMNS}, order="line")
     assert [row[1] for row in sorted(rows_of(scanned))] == list(range(1, 31))
     assert "Exchange hashpartitioning" not in final_plan(scanned)
+
+
+def test_lines_get_their_numbers_without_being_shuffled(spark, log_in_parts):
+    numbered = scan_csv_ordered(spark, log_in_parts, COLUMNS)
+    assert_same_rows(numbered, [(line, line, "x") for line in range(1, 31)])
+    assert "Exchange hashpartitioning" not in final_plan(numbered)
