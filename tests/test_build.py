@@ -8,7 +8,15 @@ import pytest
 
 from tests.awkward import awkward_tables
 from tests.small_hospital import day, small_hospital
-from tests.support import assert_matches_sql, assert_same_rows, files_below, write_csv, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    files_below,
+    final_plan,
+    session_settings,
+    write_csv,
+    write_tables,
+)
 from wardflow.__main__ import main
 from wardflow.crosscheck import expected_sql
 from wardflow.features import MappingFile, Settings
@@ -17,9 +25,10 @@ from wardflow.plans.build import Build, build_from_csv, open_study, read_setting
 from wardflow.plans.erasure import erase_patients
 from wardflow.plans.legacy_build import build_legacy_from_csv
 from wardflow.sources.files import signatures
-from wardflow.sources.parquet import SavedTable
+from wardflow.sources.parquet import SavedTable, sink_parquet
 from wardflow.sources.records import LEGACY_FILES, NOTE_FILES, RECORD_FILES, CsvRecords, ParquetRecords
 from wardflow.sources.schemas import declared_columns
+from wardflow.sources.scratch import scratch_folder
 from wardflow.sources.versions import MissingOutputError
 
 
@@ -238,3 +247,23 @@ def test_an_erased_patient_is_in_no_file_and_stays_erased(spark, small_records,
     files = files_below(folder)
     main(["erase", write_csv(tmp_path / "withdrawn.csv", [["patient_id"], [1]]), str(folder)])
     assert set(Build(small_records, str(folder)).run().values()) == {"reused"} and files_below(folder) == files
+
+
+def test_an_extract_is_not_shuffled_for_a_small_cohort_with_much_text(spark, tmp_path, monkeypatch):
+    codes = [{"subject_id": key, "hadm_id": key, "icd_code": "007"} for key in (*range(20), 3)]
+    build = Build(ParquetRecords(spark, write_tables(tmp_path, {"diagnosis_codes": codes})), str(tmp_path / "out"))
+    columns = "id % 10 AS patient_id", "id % 10 AS admission_id", "sha2(string(id), 512) AS text"
+    build.output.table("multimodal_panel").replace(spark.range(20_000).selectExpr(*columns))
+    scratch, plans = scratch_folder(spark).removeprefix("file:").rpartition("/")[0], []
+    before = files_below(scratch)
+
+    def watched_sink(df, *args):
+        plans.append(final_plan(df))
+        sink_parquet(df, *args)
+
+    monkeypatch.setattr("wardflow.sources.parquet.sink_parquet", watched_sink)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        extract = build.extract("cohort_diagnoses")
+    assert_same_rows(extract.select("admission_id", "icd_code"), [(key, "007") for key in (*range(10), 3)])
+    assert len(plans) == 1 and "Exchange hashpartitioning" not in plans[0]
+    assert files_below(scratch) == before
